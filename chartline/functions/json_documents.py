@@ -1,0 +1,139 @@
+"""Typed documents and a verdict from the text of one source file, inside the JVM.
+
+Only a file's first JSON value counts. It gives documents if it is an object, or an array of
+objects, that all fit the document schema; otherwise the file gives none, so that a damaged file
+is never half loaded.
+"""
+
+from collections.abc import Callable, Iterator
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from chartline.schemas import DOCUMENT
+
+OK = "ok"
+TRAILING = "trailing"
+MISFIT = "misfit"
+NOT_DOCUMENTS = "not_documents"
+MALFORMED = "malformed"
+BLANK = "blank"
+
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+_WHITE_SPACE = " \t\r\n"
+_START = rf"\A[{_WHITE_SPACE}]*+"
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+_STARTS_WITH_SCALAR = rf"{_START}(?:true|false|null|{_NUMBER}|{_STRING})"
+# A field holding a number that may not print as it was written, such as 1e1, 10.50 or -0.
+_UNUSUAL_NUMBER = r':(?<=["\s]:)\s*+(?!\d{1,7}\.\d[\s,}])(?:-0|-?\d++[.eE])'
+
+_ENVELOPE = T.StructType(
+    [
+        T.StructField("enclosed", T.ArrayType(T.ArrayType(DOCUMENT))),
+        T.StructField("rejected", T.StringType()),
+    ]
+)
+
+
+def parse_file(content: Column) -> Column:
+    """Give struct<status, documents> for a file's text.
+
+    The status is the first that applies of: blank; malformed (no complete first value);
+    not_documents (not an object or array of objects); misfit (an object does not fit the
+    schema); trailing (something follows the value); ok. Only the last two have documents.
+    A sound file is parsed once, and only the others are examined further.
+    """
+
+    def judge(text: Column) -> Column:
+        return _bind(
+            _sole_value(text),
+            lambda found: F.when(found.isNotNull(), _outcome(OK, found)).otherwise(_examine(text)),
+        )
+
+    return _bind(_keep_number_spelling(content), judge)
+
+
+def top_level_fields(content: Column) -> Column:
+    """Give each document of a file as a map from its field names to their values as text."""
+    fields = T.MapType(T.StringType(), T.StringType())
+    return F.when(
+        _is_object(content), F.array(F.from_json(content, fields, STRICT_JSON))
+    ).otherwise(F.from_json(content, T.ArrayType(fields), STRICT_JSON))
+
+
+def _sole_value(text: Column) -> Column:
+    """Give the documents of a text that is exactly one fitting value, else null.
+
+    from_json reports misfits only for a struct and ignores what follows the first value. So the
+    text is put inside a struct, ahead of an end marker that anything left over would displace.
+    """
+    is_object = _is_object(text)
+    envelope = F.concat(
+        F.when(is_object, '{"enclosed":[[').otherwise('{"enclosed":['),
+        text,
+        F.when(is_object, "],[]]}").otherwise(",[]]}"),
+    )
+
+    def unwrap(parsed: Column) -> Column:
+        documents = F.get(parsed["enclosed"], 0)
+        sound = (
+            parsed["rejected"].isNull()
+            & (F.array_size(parsed["enclosed"]) == 2)
+            & (~is_object | (F.array_size(documents) == 1))
+            & F.forall(documents, F.isnotnull)
+        )
+        return F.when(sound, documents)
+
+    options = {**STRICT_JSON, "columnNameOfCorruptRecord": "rejected"}
+    return _bind(F.from_json(envelope, _ENVELOPE, options), unwrap)
+
+
+def _examine(text: Column) -> Column:
+    """Tell what is wrong with a text that is not exactly one fitting value."""
+    objects = F.from_json(text, T.ArrayType(T.StructType()), STRICT_JSON)
+    elements = F.from_json(text, T.ArrayType(T.StringType()), STRICT_JSON)
+    first_value = _bind(
+        _sole_value(F.get_json_object(text, "$")),
+        lambda found: F.when(found.isNull(), _outcome(MISFIT)).otherwise(_outcome(TRAILING, found)),
+    )
+    return (
+        F.when(text.rlike(rf"{_START}\z"), _outcome(BLANK))
+        .when(F.forall(objects, F.isnotnull), first_value)
+        .when(elements.isNotNull() | text.rlike(_STARTS_WITH_SCALAR), _outcome(NOT_DOCUMENTS))
+        .otherwise(_outcome(MALFORMED))
+    )
+
+
+def _keep_number_spelling(text: Column) -> Column:
+    """Quote numbers in string fields where from_json would respell them, as 1e1 to 10.0."""
+    names = "|".join(sorted(set(_string_fields(DOCUMENT))))
+    quoted = F.regexp_replace(text, rf'("(?:{names})"\s*+:\s*+)({_NUMBER})', '$1"$2"')
+    return F.when(text.rlike(_UNUSUAL_NUMBER), quoted).otherwise(text)
+
+
+def _string_fields(kind: T.DataType) -> Iterator[str]:
+    if isinstance(kind, T.ArrayType):
+        yield from _string_fields(kind.elementType)
+    elif isinstance(kind, T.StructType):
+        for field in kind:
+            if isinstance(field.dataType, T.StringType):
+                yield field.name
+            yield from _string_fields(field.dataType)
+
+
+def _is_object(text: Column) -> Column:
+    return F.ltrim(text, F.lit(_WHITE_SPACE)).startswith("{")
+
+
+def _outcome(status: str, documents: Column | None = None) -> Column:
+    if documents is None:
+        documents = F.array().cast(T.ArrayType(DOCUMENT))
+    return F.struct(F.lit(status).alias("status"), documents.alias("documents"))
+
+
+def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Evaluate a costly value once, however often `use` mentions it."""
+    return F.transform(F.array(value), use)[0]
