@@ -81,7 +81,8 @@ def estimate_common_profiles(deliveries: DataFrame, one_in: int = 1000) -> DataF
             F.count("*").alias("rows"),
         )
     )
-    merged = groups.agg(
+    # Grouped by a constant, because combining fails in a task that has no summary to combine.
+    merged = groups.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_combine", "summary", tracked).alias("summary"),
         F.sum("rows").alias("total_rows"),
     )

@@ -64,6 +64,6 @@ def run_incremental_ingest(
     with screened(parse_files(files), f"{quarantine}/run_number={run}", "overwrite") as parsed:
         records = flatten(documents_of(parsed, "path")).withColumn("run_number", F.lit(run))
         target.create_if_absent(records.schema)
-        target.replace_partition(records, {"run_number": run})
+        target.replace_partitions(records, outdated=[(run,)])
         ledger.record(parsed, run)
     return target

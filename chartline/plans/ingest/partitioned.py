@@ -33,7 +33,7 @@ def replace_month(deliveries: DataFrame, table: Table, year: int, month: int) ->
     of_month = deliveries.where(in_month(leading_date("updatedAt"), month, year))
     records = by_month(without_retries(flatten(of_month), *RECORD_COLUMNS))
     table.create_if_absent(records.schema)
-    table.replace_partition(records, {"ano": year, "mes": month})
+    table.replace_partitions(records, outdated=[(year, month)])
 
 
 def partitioned_flat_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,9 +73,7 @@ def refresh_reports(deliveries: DataFrame, reports: Table, built_at: datetime) -
     stale = checkpoint(find_stale_reports(deliveries, built_at))
     months = stale.select(*MONTH).distinct()
     affected = dated(deliveries).join(months, list(MONTH), "left_semi")
-    # A month can only end up empty if every one of its stale reports was removed.
-    shrunk = stale.groupBy(*MONTH).agg(F.max("rows_after").alias("most")).where("most = 0")
-    reports.replace_partitions(shared_reports(affected), outdated=shrunk)
+    reports.replace_partitions(shared_reports(affected), outdated=months.collect())
     return stale
 
 

@@ -1,17 +1,21 @@
 """Catalog tables that a job can create, append to and replace without leaving them half written."""
 
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chartline.storage import Folder, beside
+from chartline.sinks.ddl import column_list, name_list, pair_list, quote_name, quote_text
+from chartline.storage import Folder, beside, literal_glob
 
 _OPTIONS = {"compression": "gzip"}
 _STANDBY = "standby"
 _GENERATION = "_generation_"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class ColumnMismatch(ValueError):
@@ -23,7 +27,7 @@ class Table:
     """An external table in the session's catalog, stored as gzip Parquet by default.
 
     `location`, `partition_by`, `format` and `properties` say how to create it. Once the catalog
-    has the table, the catalog's definition holds.
+    has the table, the catalog's definition holds. A table takes one writer at a time.
     """
 
     spark: SparkSession
@@ -42,18 +46,22 @@ class Table:
         """Tell whether the database has the table. A temporary view of that name is not it."""
         return self.spark.catalog.tableExists(self.identifier)
 
-    def attach(self) -> bool:
+    def attach(self, expected: Iterable[T.StructField] = ()) -> bool:
         """Tell whether the table exists, first registering files that the catalog has forgotten.
 
-        That happens between runs when the session has no metastore.
+        That happens between runs when the session has no metastore. Folder names do not tell the
+        types of partition columns, so these come from `expected` where it has them.
         """
         if self.exists():
             return True
-        live = max((self.location, _twin(self.location)), key=self._generation)
-        if not Folder(self.spark, live).holds_data():
+        live = Folder(self.spark, max((self.location, _twin(self.location)), key=self._generation))
+        if not live.holds_data():
             return False
-        self._register(live, options={"mergeSchema": "true"})
-        if self.partition_columns():
+        files = self.spark.read.load(literal_glob(live.uri), self.format, mergeSchema=True)
+        split = [name for name in files.columns if name in _partition_names(live)]
+        known = {column.name: column for column in expected if column.name in split}
+        self._register(live, [known.get(column.name, column) for column in files.schema], split)
+        if split:
             self.spark.catalog.recoverPartitions(self.identifier)
         return True
 
@@ -61,28 +69,19 @@ class Table:
         self.spark.catalog.refreshTable(self.identifier)
         return self.spark.table(self.identifier)
 
-    def partition_columns(self) -> list[str]:
-        return self._describe().get("partition_columns", [])
-
     def create_database(self, location: str | None = None) -> None:
-        place = f"LOCATION {quote_text(Folder(self.spark, location).uri)}" if location else ""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._namespace} {place}")
-
-    def create_empty(self, schema: T.StructType) -> None:
-        """Create the table without rows; fail if it exists."""
-        layout = f"({_column_list(schema)})"
-        partitions = ", ".join(map(quote_name, self.partition_by))
-        self._register(self.location, layout, f"PARTITIONED BY ({partitions})" * bool(partitions))
-        Folder(self.spark, self.location).create()
+        if not self.spark.catalog.databaseExists(self._namespace):
+            place = f"LOCATION {quote_text(Folder(self.spark, location).uri)}" if location else ""
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._namespace} {place}")
 
     def create_if_absent(self, schema: T.StructType) -> None:
-        if not self.attach():
-            self.create_empty(schema)
+        if not self.attach(schema):
+            self._register(Folder(self.spark, self.location), schema, self.partition_by)
 
     def create(self, rows: DataFrame) -> None:
         """Create the table from rows; fail if it exists, if only as files at its location."""
-        self.attach()
-        self.create_empty(rows.schema)
+        self.attach(rows.schema)
+        self._register(Folder(self.spark, self.location), rows.schema, self.partition_by)
         self.append(rows)
 
     def append(self, rows: DataFrame) -> None:
@@ -90,12 +89,11 @@ class Table:
         definition = self._describe()
         if "compression" not in definition.get("storage_properties", {}):
             # An insert takes its options from the table, not from the writer.
-            options = _pairs(_OPTIONS)
-            self.spark.sql(f"ALTER TABLE {self.identifier} SET SERDEPROPERTIES ({options})")
-        # A streaming batch has a session of its own, which may remember an earlier location.
+            self._alter(f"SET SERDEPROPERTIES ({pair_list(_OPTIONS)})")
+        # A streaming batch has a session of its own, and each session remembers a table's files.
         rows.sparkSession.catalog.refreshTable(self.identifier)
-        rows = _clustered(self._aligned(rows), definition.get("partition_columns"))
-        rows.write.insertInto(self.identifier)
+        self._fitted(rows, definition).write.insertInto(self.identifier)
+        self.spark.catalog.refreshTable(self.identifier)
 
     def create_or_append(self, rows: DataFrame) -> None:
         self.create_if_absent(rows.schema)
@@ -103,7 +101,7 @@ class Table:
 
     def add_columns(self, columns: T.StructType) -> None:
         """Widen the table without rewriting it: earlier rows read as null in the new columns."""
-        self.spark.sql(f"ALTER TABLE {self.identifier} ADD COLUMNS ({_column_list(columns)})")
+        self._alter(f"ADD COLUMNS ({column_list(columns)})")
 
     def replace(self, rows: DataFrame) -> None:
         """Replace all content by rows, which may be computed from the table itself.
@@ -114,65 +112,63 @@ class Table:
         """
         self.create_if_absent(rows.schema)
         definition = self._describe()
-        if partitions := definition.get("partition_columns"):
-            self.replace_partitions(rows, self.read().select(*partitions))
-            return
         live = definition["location"]
-        idle = _twin(live)
-        writer = self._aligned(rows).write.format(definition["provider"]).options(**_OPTIONS)
-        writer.save(idle, mode="overwrite")
-        self.spark.sql(f"ALTER TABLE {self.identifier} SET LOCATION {quote_text(idle)}")
-        Folder(self.spark, idle).touch(f"{_GENERATION}{self._generation(live) + 1}")
+        if not Folder(self.spark, live).holds_data():
+            self.append(rows)
+        elif "partition_columns" in definition:
+            self.replace_partitions(rows, self._partitions())
+        else:
+            idle = _twin(live)
+            _overwriting(self._fitted(rows, definition), definition).save(idle)
+            self._alter(f"SET LOCATION {quote_text(idle)}")
+            Folder(self.spark, idle).touch(f"{_GENERATION}{self._generation(live) + 1}")
 
     def forget_previous_content(self) -> None:
         """Overwrite what the last replacement left in the idle folder, when rows must be erased."""
-        if not self.partition_columns():
+        if "partition_columns" not in self._describe():
             self.replace(self.read())
 
-    def replace_partitions(self, rows: DataFrame, outdated: DataFrame) -> None:
-        """Replace the partitions that rows fall in, and empty the other `outdated` ones."""
+    def replace_partitions(self, rows: DataFrame, outdated: Iterable[Sequence]) -> None:
+        """Replace the partitions that rows fall in, and empty the other `outdated` ones.
+
+        The rest are not touched. Nothing is replaced before every task has succeeded.
+        """
         definition = self._describe()
-        partitions = definition["partition_columns"]
-        emptied = outdated.select(*partitions).subtract(rows.select(*partitions)).collect()
-        writer = _clustered(self._aligned(rows), partitions).write.partitionBy(*partitions)
-        writer.format(definition["provider"]).options(**_OPTIONS).save(
-            definition["location"], mode="overwrite", partitionOverwriteMode="dynamic"
-        )
-        self.spark.catalog.recoverPartitions(self.identifier)
+        split = definition["partition_columns"]
+        seen = Observation()
+        partitions = F.collect_set(F.array(*(F.col(name).cast("string") for name in split)))
+        observed = self._fitted(rows, definition).observe(seen, partitions.alias("partitions"))
+        writer = _overwriting(observed, definition).option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*split).save(definition["location"])
+
+        written = {_partition_clause(split, values) for values in seen.get["partitions"]}
+        emptied = {_partition_clause(split, values) for values in outdated} - written
+        if written or emptied:
+            self._alter(f"ADD IF NOT EXISTS {' '.join(written | emptied)}")
         for partition in emptied:
-            self.replace_partition(self.spark.createDataFrame([], rows.schema), partition.asDict())
-
-    def replace_partition(self, rows: DataFrame, partition: Mapping[str, object]) -> None:
-        """Make rows, even none, the whole content of one partition; the others stay untouched."""
-        values = ", ".join(
-            f"{quote_name(name)} = {'NULL' if value is None else quote_text(str(value))}"
-            for name, value in partition.items()
-        )
-        self.spark.sql(
-            f"INSERT OVERWRITE TABLE {self.identifier} PARTITION ({values}) SELECT * FROM {{rows}}",
-            rows=self._aligned(rows).drop(*partition),
-        )
+            nothing = self.read().drop(*split).limit(0)
+            _overwriting(nothing, definition).save(self._describe(partition)["location"])
+        self.spark.catalog.refreshTable(self.identifier)
 
     @property
     def _namespace(self) -> str:
         return ".".join(map(quote_name, self.database.split(".")))
 
     def _register(
-        self,
-        location: str,
-        columns: str = "",
-        partitions: str = "",
-        options: Mapping[str, str] | None = None,
+        self, folder: Folder, columns: Iterable[T.StructField], split: Sequence[str]
     ) -> None:
         self.create_database()
-        properties = f"TBLPROPERTIES ({_pairs(self.properties)})" if self.properties else ""
-        self.spark.sql(
-            f"CREATE TABLE {self.identifier} {columns} USING {self.format} "
-            f"OPTIONS ({_pairs({**_OPTIONS, **(options or {})})}) {partitions} "
-            f"LOCATION {quote_text(Folder(self.spark, location).uri)} {properties}"
-        )
-
-    def _aligned(self, rows: DataFrame) -> DataFrame:
+        folder.create()
+        clauses = [
+            f"CREATE TABLE {self.identifier} ({column_list(columns)}) USING {self.format}",
+            f"OPTIONS ({pair_list(_OPTIONS)}) LOCATION {quote_text(folder.uri)}",
+            f"PARTITIONED BY ({name_list(split)})" if split else "",
+            f"TBLPROPERTIES ({pair_list(self.properties)})" if self.properties else "",
+        ]
+        self.spark.sql(" ".join(clauses))
+
+    def _fitted(self, rows: DataFrame, definition: dict) -> DataFrame:
+        """Check the rows' columns against the table's, and lay them out like the table."""
         stored = self.spark.table(self.identifier)
         wanted, offered = (
             {f"{name.lower()} {kind}" for name, kind in frame.dtypes} for frame in (stored, rows)
@@ -182,29 +178,30 @@ class Table:
                 f"rows for {self.identifier} lack {sorted(wanted - offered)} "
                 f"and add {sorted(offered - wanted)}"
             )
-        return rows.select(*map(quote_name, stored.columns))
+        rows = rows.select(*map(quote_name, stored.columns))
+        split = definition.get("partition_columns")
+        # This gathers each partition into few files, while adaptive execution splits large ones.
+        return rows.hint("rebalance", *split) if split else rows
 
-    def _describe(self) -> dict:
-        described = self.spark.sql(f"DESCRIBE EXTENDED {self.identifier} AS JSON")
+    def _alter(self, change: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.identifier} {change}")
+
+    def _describe(self, partition: str = "") -> dict:
+        described = self.spark.sql(f"DESCRIBE EXTENDED {self.identifier} {partition} AS JSON")
         return json.loads(described.collect()[0][0])
 
+    def _partitions(self) -> list[list[str | None]]:
+        paths = self.spark.sql(f"SHOW PARTITIONS {self.identifier}").collect()
+        listed = ([part.partition("=")[2] for part in path.split("/")] for (path,) in paths)
+        return [[None if v == _NULL_PARTITION else unquote(v) for v in values] for values in listed]
+
     def _generation(self, location: str) -> int:
         markers = Folder(self.spark, location).names(f"{_GENERATION}*")
         return max((int(name.removeprefix(_GENERATION)) for name in markers), default=0)
 
 
-def quote_name(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
-def quote_text(text: str) -> str:
-    # '$' is escaped because Spark would substitute ${...} even inside a literal.
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
-
-
-def _clustered(rows: DataFrame, partitions: list[str] | None) -> DataFrame:
-    """Gather each partition's rows into few files. Adaptive execution splits the large ones."""
-    return rows.hint("rebalance", *partitions) if partitions else rows
+def _overwriting(rows: DataFrame, definition: dict) -> DataFrameWriter:
+    return rows.write.format(definition["provider"]).options(**_OPTIONS).mode("overwrite")
 
 
 def _twin(location: str) -> str:
@@ -213,14 +210,14 @@ def _twin(location: str) -> str:
     return own if own != location.rstrip("/") else beside(own, _STANDBY)
 
 
-def _pairs(values: Mapping[str, str]) -> str:
-    return ", ".join(f"{quote_text(key)} = {quote_text(value)}" for key, value in values.items())
-
+def _partition_names(folder: Folder) -> list[str]:
+    names: list[str] = []
+    while found := folder.names("/".join(["[!_.]*=*"] * (len(names) + 1))):
+        names.append(found[0].partition("=")[0])
+    return names
 
-def _column_list(columns: Iterable[T.StructField]) -> str:
-    def declare(column: T.StructField) -> str:
-        comment = column.metadata.get("comment")
-        note = "" if comment is None else f" COMMENT {quote_text(comment)}"
-        return f"{quote_name(column.name)} {column.dataType.simpleString()}{note}"
 
-    return ", ".join(map(declare, columns))
+def _partition_clause(names: Sequence[str], values: Sequence) -> str:
+    texts = ("NULL" if value is None else quote_text(str(value)) for value in values)
+    pairs = (f"{quote_name(name)} = {text}" for name, text in zip(names, texts, strict=True))
+    return f"PARTITION ({', '.join(pairs)})"

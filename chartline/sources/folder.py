@@ -5,6 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartline.functions.dates import in_utc
 from chartline.functions.json_documents import OK, STRICT_JSON, parse_file
 from chartline.storage import Folder, literal_glob
 
@@ -25,10 +26,9 @@ def read_folder(spark: SparkSession, root: str, skip: DataFrame | None = None) -
     files = files.coalesce(_task_count(listed))
     if skip is not None:
         files = _other_than(files, skip.select("path"))
-    since_epoch = F.col("modificationTime") - F.timestamp_seconds(F.lit(0))
     return files.select(
         "path",
-        (F.lit("1970-01-01").cast("timestamp_ntz") + since_epoch).alias("modified_at"),
+        in_utc(F.col("modificationTime")).alias("modified_at"),
         F.col("content").cast("string").alias("content"),
     )
 

@@ -65,6 +65,7 @@ class ChapterCounts(StreamJob):
         changes = (
             cells(revised, 1)
             .unionByName(cells(revised.select("old.*"), -1))
+            .where(F.col("mes").isNotNull())
             .groupBy(*_CELL)
             .agg(F.sum("change").alias("change"))
             .where(F.col("change") != 0)

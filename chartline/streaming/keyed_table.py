@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from chartline.operators.joins import join_with_nulls
 from chartline.operators.versions import greatest_per_key
-from chartline.sinks.table import quote_name
+from chartline.sinks.ddl import name_list
 from chartline.workspace import Workspace
 
 # After this many batches, outdated rows are compacted away.
@@ -35,20 +35,17 @@ class KeyedTable:
         self._key, self._order, self._live = key, order, live
 
     def create_if_absent(self, schema: T.StructType, hidden: Sequence[str] = ()) -> None:
-        def listed(names: Sequence[str]) -> str:
-            return ", ".join(map(quote_name, names))
-
         self._changes.create_if_absent(T.StructType([*schema]).add("batch_id", T.LongType()))
         self._changes.spark.sql(
             f"""
             CREATE VIEW IF NOT EXISTS {self.identifier} AS
-            SELECT {listed([name for name in schema.names if name not in hidden])}
+            SELECT {name_list([name for name in schema.names if name not in hidden])}
             FROM (
                 SELECT latest.*
                 FROM (
-                    SELECT max_by(struct(*), struct({listed(self._order)})) AS latest
+                    SELECT max_by(struct(*), struct({name_list(self._order)})) AS latest
                     FROM {self._changes.identifier}
-                    GROUP BY {listed(self._key)}
+                    GROUP BY {name_list(self._key)}
                 )
             )
             WHERE {self._live}
