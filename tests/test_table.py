@@ -3,6 +3,7 @@
 from dataclasses import replace
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
@@ -84,7 +85,8 @@ def test_a_table_made_elsewhere_keeps_its_other_partitions_and_gets_gzip(spark,
     table.append(numbers(spark, 9, 10))
     assert values_of(table.read(), "id") == [0, 3, 7, 9]
     added = set(Path(table.location).rglob("part-*")) - before
-    assert len(added) == 2 and all(file.name.endswith(".gz.parquet") for file in added)
+    assert sorted(pq.ParquetFile(file).metadata.num_rows for file in added) == [0, 1, 1]
+    assert all(file.name.endswith(".gz.parquet") for file in added)
 
 
 def test_format_and_properties_are_passed_on(spark, workspace):
