@@ -2,24 +2,27 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 
 from chartline.operators.flatten import flatten
+from chartline.plans.files.health import classify_files
 from chartline.plans.files.repack import pack_by_month, recover_documents
 from chartline.plans.ingest.evolving import ingest_all_fields
 from chartline.plans.ingest.incremental import run_incremental_ingest
 from chartline.plans.ingest.maintenance import purge_tenants, remove_copies
-from chartline.plans.ingest.merge import append_missing_versions, upsert_records
+from chartline.plans.ingest.merge import EVENT_KEY, append_missing_versions, upsert_records
 from chartline.plans.ingest.partitioned import replace_month
-from chartline.plans.ingest.raw import run_ingest
+from chartline.plans.ingest.raw import ingest_files, load_nested
 from chartline.plans.reports.monthly import run_monthly_report
 from chartline.plans.reports.requests import serve_requests
 from chartline.plans.reports.scope import ReportScope
+from chartline.plans.reports.tables import refresh_reports, shared_reports
 from chartline.queries import find_queries
-from chartline.schemas import MONTH
+from chartline.schemas import MONTH, REPORT
 from chartline.session import build_session
 from chartline.sinks.table import Table
 from chartline.sources import lake
@@ -48,27 +51,32 @@ _OPTIONS = {
     "database": {"help": "database of the table, optionally after its catalog and a dot"},
     "table": {"help": "name of the table"},
     "output-location": {"help": "folder that holds the table's files"},
+    "format": {"help": "data source of the table (default: parquet)", "default": "parquet"},
+    "property": {"help": "property of a new table", "action": "append", "metavar": "KEY=VALUE"},
     "input-root": {"help": "folder with the JSON files, at any depth"},
     "output-folder": {"help": "folder to write to"},
     "data-dir": {"help": "folder with the lake's Parquet tables"},
+    "work-folder": {"help": "folder for the tables and files that the job keeps in the database"},
     "quarantine": {"help": "folder for damaged files (default: beside the output)"},
     "tenant": {"help": "tenantId", "type": int},
     "year": {"help": "calendar year", "type": int},
     "month": {"help": "calendar month", "type": int, "choices": range(1, 13), "metavar": "1..12"},
     "closed-by": {"help": "last closing day to erase, as yyyy-mm-dd", "type": date.fromisoformat},
+    "built-at": {"help": "time (UTC) of the table's last build", "type": datetime.fromisoformat},
     "interval": {"help": "keep running with this trigger, such as '1 minute'"},
     "files-per-batch": {"help": "most feed files in one batch", "type": int},
     "own-versions": {"help": "ignore other tenants' versions of an event", "action": "store_true"},
     "parts": {"help": "write several CSV files in parallel", "action": "store_true"},
 }
 _TABLE = ("database", "table", "output-location")
+_WORKSPACE = ("database", "work-folder")
 
 
 def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Flatten all JSON files below a root into a table, creating it or appending to it."""
-    run_ingest(
-        spark, args.database, args.table, args.input_root, args.output_location, args.quarantine
-    )
+    properties = dict(text.partition("=")[::2] for text in args.property or ())
+    table = _table(spark, args, format=args.format, properties=properties)
+    ingest_files(read_folder(spark, args.input_root), table, args.quarantine)
 
 
 def ingest_new_files(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -83,6 +91,11 @@ def ingest_new_fields(spark: SparkSession, args: argparse.Namespace) -> None:
     ingest_all_fields(read_folder(spark, args.input_root), _table(spark, args), args.quarantine)
 
 
+def ingest_nested(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Make a table hold all documents below a root, typed but not flattened."""
+    load_nested(args.input_root, _table(spark, args))
+
+
 def report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write one tenant's monthly report as CSV; without a year, for that month of every year."""
     scope = ReportScope(args.tenant, args.month, args.year, not args.own_versions)
@@ -97,6 +110,16 @@ def serve_reports(spark: SparkSession, args: argparse.Namespace) -> None:
     serve_requests(*(read(spark, args.data_dir) for read in readers), args.output_folder)
 
 
+def report_table(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Build the table of all monthly reports, or refresh what changed since its last build."""
+    deliveries = lake.deliveries(spark, args.data_dir)
+    table = _table(spark, args, partition_by=MONTH)
+    if args.built_at and table.attach(REPORT):
+        print(refresh_reports(deliveries, table, args.built_at).count(), "reports changed")
+    else:
+        table.replace(shared_reports(deliveries))
+
+
 def append_missing(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append the feed's event versions that a flat table lacks."""
     append_missing_versions(lake.deliveries(spark, args.data_dir), _table(spark, args))
@@ -107,13 +130,13 @@ def upsert(spark: SparkSession, args: argparse.Namespace) -> None:
     location = beside(args.output_location, "unidentified")
     unidentified = Table(spark, args.database, f"{args.table}_unidentified", location)
     records = flatten(lake.deliveries(spark, args.data_dir))
-    upsert_records(records, _table(spark, args), unidentified)
+    upsert_records(records, _table(spark, args, bucket_by=EVENT_KEY), unidentified)
 
 
 def reload_month(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace one month of a flat table that is split by month."""
     deliveries = lake.deliveries(spark, args.data_dir)
-    replace_month(deliveries, _table(spark, args, MONTH), args.year, args.month)
+    replace_month(deliveries, _table(spark, args, partition_by=MONTH), args.year, args.month)
 
 
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -129,6 +152,12 @@ def purge(spark: SparkSession, args: argparse.Namespace) -> None:
     receipt.write.json(args.output_folder, mode="append")
 
 
+def check_files(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the status of every file below a root, and count the files by status."""
+    files = classify_files(read_folder(spark, args.input_root), args.output_folder)
+    files.groupBy("status").count().orderBy("status").show()
+
+
 def recover(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the sound documents of damaged files as files that the ingest can load."""
     recover_documents(read_folder(spark, args.input_root), args.output_folder)
@@ -141,7 +170,7 @@ def repack(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a streaming job from its checkpoint, until it has caught up or at an interval."""
-    workspace = Workspace(spark, args.database, args.output_folder)
+    workspace = Workspace(spark, args.database, args.work_folder)
     lookups = [lake.code_book(spark, args.data_dir)] if args.name == UnknownCodes.name else []
     feed = read_feed(spark, lake.feed_path(args.data_dir), args.files_per_batch)
     STREAMS[args.name](workspace, *lookups).start(feed, args.interval).awaitTermination()
@@ -149,7 +178,17 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a query over the lake, and show its first rows or write all of them as Parquet."""
-    rows = find_queries()[args.name](spark, args.data_dir)
+    run = find_queries()[args.name]
+    options = {}
+    if _given_together(args, "database", "work_folder"):
+        options["workspace"] = Workspace(spark, args.database, args.work_folder)
+    if _given_together(args, "tenant", "month"):
+        options["scope"] = ReportScope(args.tenant, args.month, args.year)
+    elif args.year is not None:
+        raise SystemExit("--year needs --tenant and --month")
+    if unusable := options.keys() - inspect.signature(run).parameters.keys():
+        raise SystemExit(f"{args.name} takes no {' or '.join(sorted(unusable))}")
+    rows = run(spark, args.data_dir, **options)
     if args.output_folder:
         rows.write.parquet(args.output_folder)
     else:
@@ -172,30 +211,36 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         return command
 
-    for job in (ingest, ingest_new_files, ingest_new_fields):
+    add(ingest, [*_TABLE, "input-root"], ["quarantine", "format", "property"])
+    for job in (ingest_new_files, ingest_new_fields):
         add(job, [*_TABLE, "input-root"], ["quarantine"])
+    add(ingest_nested, [*_TABLE, "input-root"])
     add(
         report,
         ["input-root", "tenant", "month", "output-folder"],
         ["year", "quarantine", "own-versions", "parts"],
     )
     add(serve_reports, ["data-dir", "output-folder"])
+    add(report_table, [*_TABLE, "data-dir"], ["built-at"])
     for job in (append_missing, upsert):
         add(job, [*_TABLE, "data-dir"])
     add(reload_month, [*_TABLE, "data-dir", "year", "month"])
     add(compact, _TABLE)
     add(purge, [*_TABLE, "data-dir", "closed-by", "output-folder"])
-    for job in (recover, repack):
+    for job in (check_files, recover, repack):
         add(job, ["input-root", "output-folder"])
 
-    streams = add(stream, ["data-dir", "database", "output-folder"], ["interval", "files-per-batch"])
+    streams = add(stream, ["data-dir", *_WORKSPACE], ["interval", "files-per-batch"])
     _add_choice(streams, STREAMS)
-    _add_choice(add(query, ["data-dir"], ["output-folder"]), find_queries())
+    queries = add(query, ["data-dir"], ["output-folder", *_WORKSPACE, "tenant", "month", "year"])
+    _add_choice(queries, find_queries())
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("chartline").setLevel(logging.INFO)
     args.job(build_session(f"chartline {args.job.__name__}"), args)
 
 
@@ -206,8 +251,16 @@ def _add_choice(command: argparse.ArgumentParser, choices: dict) -> None:
     )
 
 
-def _table(spark: SparkSession, args: argparse.Namespace, split: tuple[str, ...] = ()) -> Table:
-    return Table(spark, args.database, args.table, args.output_location, split)
+def _given_together(args: argparse.Namespace, *names: str) -> bool:
+    given = [getattr(args, name) is not None for name in names]
+    if any(given) and not all(given):
+        options = (f"--{name.replace('_', '-')}" for name in names)
+        raise SystemExit(f"{' and '.join(options)} go together")
+    return all(given)
+
+
+def _table(spark: SparkSession, args: argparse.Namespace, **layout) -> Table:
+    return Table(spark, args.database, args.table, args.output_location, **layout)
 
 
 def _existing_table(spark: SparkSession, args: argparse.Namespace) -> Table:

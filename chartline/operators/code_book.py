@@ -1,19 +1,29 @@
-"""Lookups derived from the code book.
-
-The joins that use them carry no broadcast hint: Spark broadcasts a lookup while its size is
-below the session's threshold, and falls back on a skew-aware shuffle join beyond it.
-"""
+"""Lookups derived from the code book, the classification that documents quote."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartline.schemas import LEVELS
 from chartline.workspace import checkpoint_counting
 
 
-def official_titles(code_book: DataFrame, level: str) -> DataFrame:
-    """Give code and title for one level; the smallest title where a code has several."""
-    return code_book.groupBy(F.col(f"{level}_code").alias("code")).agg(
-        F.min(f"{level}_title").alias("title")
+def official_entries(code_book: DataFrame) -> DataFrame:
+    """Give level, code, title and parent code for every chapter, block and leaf.
+
+    The book repeats chapters and blocks in each leaf's row. Where it contradicts itself, the
+    smallest value counts.
+    """
+    parents = (F.lit(None), *(F.col(f"{level}_code") for level in LEVELS))
+    entries = (
+        F.struct(F.lit(level), f"{level}_code", f"{level}_title", parent).cast(
+            "struct<level:string,code:string,title:string,parent:string>"
+        )
+        for level, parent in zip(LEVELS, parents)
+    )
+    return (
+        code_book.select(F.inline(F.array(*entries)))
+        .groupBy("level", "code")
+        .agg(F.min("title").alias("title"), F.min("parent").alias("parent"))
     )
 
 

@@ -1,10 +1,28 @@
-"""Joins on columns in which null is a value like any other."""
+"""Broadcasts behind a measurement, and joins in which null is a key like any other."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The most that is ever broadcast, measured as uncompressed JSON.
+MAX_BROADCAST_BYTES = 32 * 1024 * 1024
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Measure whether rows may be broadcast. This computes them, so checkpoint costly ones."""
+    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return (size or 0) <= MAX_BROADCAST_BYTES
+
+
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Mark the small side of a join for broadcast, so that a hot key never gathers in one task.
+
+    A side that is too large stays unmarked. The join then shuffles, and adaptive execution splits
+    the hot key's partition.
+    """
+    return F.broadcast(lookup) if is_small(lookup) else lookup
+
 
 def join_with_nulls(
     left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner"

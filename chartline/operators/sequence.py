@@ -3,26 +3,53 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chartline.operators.balance import crowded
+from chartline.operators.versions import greatest_per_key
+from chartline.workspace import checkpoint
+
 _ORDER = ("event_date", "updatedAt")
-_STRETCH = ("eventId", "event_date", "minute")
-_UP_TO_MINUTES = len("2024-01-31T23:59")
+_VERSION = ("eventId", *_ORDER)
+_STRETCH = ("eventId", "stretch")
+
 
+def in_version_order(deliveries: DataFrame, value: str, look_ahead: bool = False) -> DataFrame:
+    """Give one row per version of each dated event, taken from its greatest delivery_id.
 
-def in_version_order(versions: DataFrame, value: str, look_ahead: bool = False) -> DataFrame:
-    """Add version_number, from 1, and as `neighbour` the previous or next version's `value`.
+    Adds version_number, from 1, and as `neighbour` the previous version's `value`, or with
+    `look_ahead` the next one's. The value must not be null.
 
-    The rows must be dated, distinct in (eventId, updatedAt) and have no null value. A window over
-    an event would put a stuck event into one task. Instead each minute's versions are ordered on
-    their own, and a window over one summary per minute stitches the stretches together.
+    Ordinary events cost one shuffle. A stuck event, which a window would put into a single task,
+    is found by a count of the ids beforehand and takes a longer way that splits it.
     """
+    stuck = crowded(deliveries, "eventId")
+    if stuck is None:
+        return _event_by_event(deliveries, value, look_ahead)
+    ordinary = _event_by_event(deliveries.where(~stuck), value, look_ahead)
+    return ordinary.unionByName(_stretch_by_stretch(deliveries.where(stuck), value, look_ahead))
+
+
+def _event_by_event(deliveries: DataFrame, value: str, look_ahead: bool) -> DataFrame:
+    step = F.lead if look_ahead else F.lag
+    versions = greatest_per_key(deliveries.repartition("eventId"), _VERSION, ["delivery_id"])
+    event = Window.partitionBy("eventId").orderBy(*_ORDER)
+    return versions.withColumns(
+        {"version_number": F.row_number().over(event), "neighbour": step(value).over(event)}
+    )
+
+
+def _stretch_by_stretch(deliveries: DataFrame, value: str, look_ahead: bool) -> DataFrame:
+    """Cut the versions into even ranges, order each on its own, and stitch them together."""
     step, facing = (F.lead, F.min_by) if look_ahead else (F.lag, F.max_by)
-    # Cutting a text keeps its order, so stretches never interleave.
-    rows = versions.withColumn("minute", F.substring("updatedAt", 1, _UP_TO_MINUTES))
+    versions = greatest_per_key(deliveries, _VERSION, ["delivery_id"])
+    # The checkpoint fixes the cuts, which Spark would draw anew for each use.
+    rows = checkpoint(
+        versions.repartitionByRange(*_VERSION).withColumn("stretch", F.spark_partition_id())
+    )
 
     stretches = rows.groupBy(*_STRETCH).agg(
-        F.count("*").alias("size"), facing(value, "updatedAt").alias("edge")
+        F.count("*").alias("size"), facing(value, F.struct(*_ORDER)).alias("edge")
     )
-    across = Window.partitionBy("eventId").orderBy("event_date", "minute")
+    across = Window.partitionBy("eventId").orderBy("stretch")
     seams = stretches.select(
         *_STRETCH,
         (F.sum("size").over(across) - F.col("size")).alias("earlier"),

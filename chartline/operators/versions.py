@@ -4,7 +4,7 @@ Every choice is an aggregation, so each task reduces its own share of a key to o
 the shuffle. An event, or the group without an id, may hold any share of the rows.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,16 +34,19 @@ def in_month(day: Column, month: int, year: int | None = None) -> Column:
     return F.trunc(day, "month") == F.make_date(F.lit(year), F.lit(month), F.lit(1))
 
 
+def in_months(months: Iterable[tuple[int, int]]) -> Column:
+    """Tell whether a dated row lies in one of some (year, month) pairs."""
+    return (F.col("ano") * 12 + F.col("mes")).isin([year * 12 + month for year, month in months])
+
+
 def greatest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep each key's whole row with the greatest `order` columns, nulls lowest.
 
-    Null keys form groups like any other. The result is repeatable if rows that tie are equal.
+    The remaining columns break ties, from left to right, so the choice never depends on the order
+    of the rows. Null keys form groups like any other.
     """
-    ranked = [name for name in order if name not in key]
-    carried = [name for name in rows.columns if name not in (*key, *ranked)]
-    rank = F.struct(*ranked)
-    winner = F.max_by(F.struct(*ranked, *carried), rank) if carried else F.max(rank)
-    winners = rows.groupBy(*key).agg(winner.alias("winner"))
+    ranked = [name for name in dict.fromkeys((*order, *rows.columns)) if name not in key]
+    winners = rows.groupBy(*key).agg(F.max(F.struct(*ranked)).alias("winner"))
     return winners.select(*(name if name in key else f"winner.{name}" for name in rows.columns))
 
 

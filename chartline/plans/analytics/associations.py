@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from chartline.functions.conditions import code_set, complaint_set
 from chartline.functions.text import SEPARATOR
 from chartline.operators.graph import connected_components
+from chartline.operators.joins import broadcast_if_small
 from chartline.operators.versions import latest_events
 from chartline.sources import lake
 from chartline.workspace import checkpoint, checkpoint_counting
@@ -52,14 +53,16 @@ def measure_lift(deliveries: DataFrame, min_events: int = 3) -> DataFrame:
     )
 
 
-def cluster_diagnoses(deliveries: DataFrame, min_events: int = 2, min_percent: int = 2) -> DataFrame:
+def cluster_diagnoses(
+    deliveries: DataFrame, min_events: int = 2, min_percent: int = 2
+) -> DataFrame:
     """Group leaf codes that are linked directly or through others.
 
     Two codes are linked if the events with both number at least `min_events`, and at least
     `min_percent` of the events with either.
     """
     baskets = checkpoint(_baskets(deliveries).groupBy("codes").agg(F.count("*").alias("weight")))
-    codes = (
+    codes = checkpoint(
         baskets.select(F.explode("codes").alias("leaf_code"), "weight")
         .groupBy("leaf_code")
         .agg(F.sum("weight").alias("events"))
@@ -84,7 +87,9 @@ def cluster_diagnoses(deliveries: DataFrame, min_events: int = 2, min_percent: i
     )
 
 
-def mine_diagnosis_sets(deliveries: DataFrame, min_events: int = 3, one_in: int = 2000) -> DataFrame:
+def mine_diagnosis_sets(
+    deliveries: DataFrame, min_events: int = 3, one_in: int = 2000
+) -> DataFrame:
     """Find all sets of two or more leaf codes in at least `min_events` and one in so many events.
 
     FP-growth merges equal prefixes in each task and never lists candidate sets.
@@ -103,17 +108,24 @@ def mine_diagnosis_sets(deliveries: DataFrame, min_events: int = 3, one_in: int
 
 
 def complaint_diagnosis_lift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find which complaints lead to which diagnoses, and how much more often than by chance."""
+    """Rate how strongly each complaint points to each diagnosis, among events that have both.
+
+    Confidence is the share of a complaint's events with the diagnosis. Lift sets that against the
+    diagnosis's overall share, so that common diagnoses do not top every list.
+    """
     return measure_lift(lake.deliveries(spark, data_dir))
 
 
 def diagnosis_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group diagnoses into families of conditions that are recorded together."""
+    """Assign every leaf code to a cluster of codes that tend to share events.
+
+    Such clusters cut across the book's chapters. Each is named after its smallest code.
+    """
     return cluster_diagnoses(lake.deliveries(spark, data_dir))
 
 
 def frequent_diagnosis_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find all combinations of two or more diagnoses that often occur in the same event."""
+    """List the sets of leaf codes that recur within events, the usual patterns of comorbidity."""
     return mine_diagnosis_sets(lake.deliveries(spark, data_dir))
 
 
@@ -130,7 +142,7 @@ def _links(baskets: DataFrame, codes: DataFrame, min_events: int, min_percent: i
     for any link is dropped before its partners are listed, and so is a partner so much rarer or
     commoner that the share is out of reach. Neither step loses a link.
     """
-    common = codes.where(F.col("events") >= min_events)
+    common = broadcast_if_small(codes.where(F.col("events") >= min_events))
     later_codes = F.slice("codes", F.col("pos") + 2, F.size("codes"))
     rarer, commoner = F.least("a_events", "b_events"), F.greatest("a_events", "b_events")
     together = (

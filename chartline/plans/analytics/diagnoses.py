@@ -19,42 +19,29 @@ _CODES = tuple(f"{level}_code" for level in LEVELS)
 def roll_up_codes(deliveries: DataFrame) -> DataFrame:
     """Count mentions and events per tenant and side: in total, by chapter, block and leaf.
 
-    An event's first mention of a branch is marked within its own row, so counting distinct events
-    needs no shuffle of event ids, and the subtotals are sums of the leaf rows.
+    Mentions are first counted per event, where choosing the latest version has left them. Unlike a
+    rollup with a distinct count, that shuffles no event id a second time.
     """
 
-    def paths(side: str) -> Column:
-        return F.transform(
-            F.array_compact(f"event.{side}"),
-            lambda condition: F.array(*(condition[level]["code"] for level in LEVELS)),
+    def branch(depth: int) -> Column:
+        codes = (
+            F.when(F.lit(index < depth), F.col(f"condition.{level}.code")).alias(f"{level}_code")
+            for index, level in enumerate(LEVELS)
         )
+        return F.struct(F.lit(_DEPTHS[depth]).alias("level"), *codes)
 
-    def opens_branch(depth: int) -> Column:
-        branches = F.transform("paths", lambda path: F.slice(path, 1, depth))
-        return F.array_position(branches, F.slice("path", 1, depth)) == F.col("pos") + 1
-
-    mentions = (
-        latest_events(deliveries, *(paths(side).alias(side) for side in SIDES))
-        .select("tenantId", per_side(paths=F.col))
-        .select("*", F.posexplode("paths").alias("pos", "path"))
-        .select(
-            "tenantId",
-            "side",
-            *(F.col("path")[index].alias(name) for index, name in enumerate(_CODES)),
-            *(opens_branch(depth).alias(name) for depth, name in enumerate(_DEPTHS)),
-        )
-    )
-    leaves = mentions.groupBy("tenantId", "side", *_CODES).agg(
-        F.count("*").alias("mentions"), *(F.count_if(name).alias(name) for name in _DEPTHS)
-    )
-    groups = [("tenantId", "side", *_CODES[:depth]) for depth in range(len(_DEPTHS))]
-    depth = sum(1 - F.grouping(name) for name in _CODES)
-    totals = leaves.groupingSets(groups, *groups[-1]).agg(
-        F.lit(list(_DEPTHS))[depth].alias("level"),
-        F.sum("mentions").alias("mentions"),
-        F.array(*map(F.sum, _DEPTHS))[depth].alias("events"),
+    group = ("tenantId", "side", "level", *_CODES)
+    return (
+        latest_events(deliveries, *(f"event.{side}" for side in SIDES))
+        .select("eventId", "tenantId", per_side(conditions=F.col))
+        .withColumn("condition", F.explode("conditions"))
+        .where(F.col("condition").isNotNull())
+        .select("*", F.inline(F.array(*map(branch, range(len(_DEPTHS))))))
+        .groupBy("eventId", *group)
+        .agg(F.count("*").alias("mentions"))
+        .groupBy(*group)
+        .agg(F.sum("mentions").alias("mentions"), F.count("*").alias("events"))
     )
-    return totals.select("tenantId", "side", "level", *_CODES, "mentions", "events")
 
 
 def rank_diagnoses(deliveries: DataFrame, code_book: DataFrame, places: int = 10) -> DataFrame:
@@ -73,7 +60,8 @@ def rank_diagnoses(deliveries: DataFrame, code_book: DataFrame, places: int = 10
 def follow_chapters(deliveries: DataFrame) -> DataFrame:
     """Give each tenant's events per chapter and month, beside earlier months and the year's sum."""
     counts = _count_codes(deliveries, "chapter", "tenantId", *MONTH).where(F.col("mes").isNotNull())
-    series = Window.partitionBy("tenantId", "chapter_code").orderBy(F.col("ano") * 12 + F.col("mes"))
+    month_number = F.col("ano") * 12 + F.col("mes")
+    series = Window.partitionBy("tenantId", "chapter_code").orderBy(month_number)
     year = Window.partitionBy("tenantId", "chapter_code", "ano").orderBy("mes")
 
     def months_ago(months: int) -> Column:
@@ -104,9 +92,11 @@ def compare_case_mix(deliveries: DataFrame) -> DataFrame:
     # A classification has a few dozen chapters, and each tenant gets a row for all of them.
     all_chapters = chapters.agg(F.collect_list(F.struct(*chapters.columns))).scalar()
     all_events = counts.agg(F.sum("first_of_events")).scalar()
-    grid = counts.select("tenantId", "tenant_events").distinct().withColumn("chapters", all_chapters)
     cells = (
-        grid.select("tenantId", "tenant_events", F.inline("chapters"))
+        counts.select("tenantId", "tenant_events")
+        .distinct()
+        .withColumn("chapters", all_chapters)
+        .select("tenantId", "tenant_events", F.inline("chapters"))
         .join(counts.drop("tenant_events"), ["tenantId", "chapter_code"], "left")
         .fillna(0, "events")
     )
@@ -157,27 +147,43 @@ def find_spikes(
 
 
 def diagnosis_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each tenant's diagnoses and hypotheses down the classification, with subtotals."""
+    """Count each tenant's conditions at every level of the book, for drilling down.
+
+    `level` tells a subtotal from a row whose code is really missing. Mentions add up across
+    levels. Events do not, as one event may have several codes in a chapter.
+    """
     return roll_up_codes(lake.deliveries(spark, data_dir, without=("book", "version", "title")))
 
 
 def top_diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the ten most frequent diagnoses of each tenant and month, with official titles."""
+    """Rank the ten leaf codes with most events in each tenant's month, titled from the book.
+
+    This is the summary page to a monthly report. A tie goes to the smaller code.
+    """
     return rank_diagnoses(lake.deliveries(spark, data_dir), lake.code_book(spark, data_dir))
 
 
 def chapter_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each tenant's diagnosis chapters against the previous month and year."""
+    """Set each tenant's monthly events per chapter against a month and a year earlier.
+
+    The first comparison shows what is rising, and the second whether that is just the season.
+    """
     return follow_chapters(lake.deliveries(spark, data_dir))
 
 
 def tenant_case_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Benchmark each tenant's mix of diagnosis chapters against all other tenants together."""
+    """Compare each tenant's share of events in each chapter with that of everybody else.
+
+    A ratio well above 1 marks a kind of illness that is unusually common at that tenant.
+    """
     return compare_case_mix(lake.deliveries(spark, data_dir))
 
 
 def weekly_diagnosis_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Detect weeks in which a block of diagnoses is far more frequent than before."""
+    """List the weeks in which a block's events were over three times their eight-week mean.
+
+    A spike across many tenants suggests an outbreak, and one in a single tenant a local cause.
+    """
     return find_spikes(lake.deliveries(spark, data_dir))
 
 

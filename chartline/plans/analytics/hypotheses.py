@@ -11,13 +11,16 @@ from chartline.sources import lake
 
 def agreement() -> Column:
     """Name the finest level at which a document's two sides share a code, or why there is none."""
+
+    def is_coded(side: str) -> Column:
+        codes = F.concat(*(f"event.{side}.{level}.code" for level in LEVELS))
+        return F.array_max(codes).isNotNull()
+
     shared = (
-        F.when(F.arrays_overlap(*(code_set(side, level) for side in SIDES)), level)
+        F.when(F.arrays_overlap(*(f"event.{side}.{level}.code" for side in SIDES)), level)
         for level in reversed(LEVELS)
     )
-    diagnosed, suspected = (
-        sum(F.size(code_set(side, level)) for level in LEVELS) > 0 for side in SIDES
-    )
+    diagnosed, suspected = map(is_coded, SIDES)
     unshared = (
         F.when(diagnosed & suspected, "different")
         .when(diagnosed, "diagnosis_only")
@@ -70,10 +73,17 @@ def trace_outcomes(deliveries: DataFrame) -> DataFrame:
 
 
 def hypothesis_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure per tenant and month how closely hypotheses match the recorded diagnoses."""
+    """Count each tenant-month's events by how near a hypothesis came to a diagnosis.
+
+    The finest shared level counts: leaf, block or chapter. The other values tell a miss from an
+    event that lacks one side or both.
+    """
     return measure_agreement(lake.deliveries(spark, data_dir))
 
 
 def hypothesis_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how often each suspected condition is confirmed, and what is diagnosed instead."""
+    """Give each suspected leaf code its rate of confirmation and its usual alternative.
+
+    A low rate with one dominant alternative marks two conditions that are easily confused.
+    """
     return trace_outcomes(lake.deliveries(spark, data_dir))

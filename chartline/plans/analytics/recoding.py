@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartline.operators.code_book import current_codes
+from chartline.operators.joins import broadcast_if_small
 from chartline.operators.versions import latest_events
 from chartline.sources import lake
 
@@ -18,14 +19,18 @@ def recode(deliveries: DataFrame, code_book: DataFrame) -> DataFrame:
     mentions = events.select("eventId", F.posexplode("codes").alias("pos", "leaf_code"))
     hops = F.col("hops")
     status = F.when(hops == 0, "current").when(hops > 0, "recoded").otherwise("broken")
+    outcomes = broadcast_if_small(current_codes(code_book).withColumn("status", status))
     return (
         mentions.where(F.col("leaf_code").isNotNull())
-        .join(current_codes(code_book).withColumn("status", status), "leaf_code", "left")
+        .join(outcomes, "leaf_code", "left")
         .fillna("unknown", "status")
         .select("eventId", "pos", "leaf_code", "status", "current_code", "hops")
     )
 
 
 def recode_retired_diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each recorded diagnosis through all successors of its code."""
+    """Map every event's diagnoses to the codes that the book uses for them today.
+
+    Counting by current_code keeps a series whole across the years in which a code was replaced.
+    """
     return recode(lake.deliveries(spark, data_dir), lake.code_book(spark, data_dir))

@@ -1,4 +1,4 @@
-"""Estimates from mergeable summaries of bounded size: one scan, and no shuffle of rows."""
+"""Estimates from mergeable summaries of bounded size, for questions that need no exact answer."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,7 +7,7 @@ from chartline.functions.dates import seconds_between, utc_instant
 from chartline.operators.versions import dated_events, without_retries
 from chartline.schemas import MONTH
 from chartline.sources import lake
-from chartline.workspace import scratch
+from chartline.workspace import Workspace, scratch
 
 # 2**14 registers: at most 16 KB a summary, and a standard error of 0.8%.
 _REGISTER_BITS = 14
@@ -95,18 +95,31 @@ def estimate_common_profiles(deliveries: DataFrame, one_in: int = 1000) -> DataF
     )
 
 
-def approx_distinct_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a small summary per tenant and month, and estimate distinct events from them alone."""
-    summaries = scratch(spark, "sketches").table("event_summaries")
-    summaries.create(summarize_events(lake.deliveries(spark, data_dir)))
-    return estimate_events(summaries.read())
+def approx_distinct_events(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+) -> DataFrame:
+    """Write the table event_summaries, and estimate distinct events at four levels from it alone.
+
+    Distinct counts cannot be added up, since an event may span months and tenants. The summaries
+    can be merged, so any other grouping is also answered without reading the feed.
+    """
+    workspace = workspace or scratch(spark, "sketches")
+    summaries = summarize_events(lake.deliveries(spark, data_dir))
+    return estimate_events(workspace.save("event_summaries", summaries))
 
 
 def approx_landing_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how late each tenant's documents arrive, to decide when to close a month."""
+    """Estimate the median, 90th and 99th percentile of each tenant's delay in delivering.
+
+    A report that waits for the last of these after the month's end misses about one document in
+    a hundred. Only times with a zone can be compared with the landing, so only those count.
+    """
     return estimate_lag(lake.deliveries(spark, data_dir))
 
 
 def approx_frequent_case_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the commonest case profiles in the feed without counting every one of them."""
+    """Estimate which paths from complaint to hypothesis to diagnosis make up 0.1% of the feed.
+
+    These are the routine cases. The long tail of rare paths is never held in memory or shuffled.
+    """
     return estimate_common_profiles(lake.deliveries(spark, data_dir))

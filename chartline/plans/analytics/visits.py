@@ -79,17 +79,26 @@ def draw_sample(deliveries: DataFrame, size: int = 20) -> DataFrame:
 
 
 def severity_resolution_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cross-tabulate how each tenant's visits end, by appointment type and severity."""
+    """Give the share of each resolution among a tenant's visits of one type and severity.
+
+    It shows, for one, whether severe cases are referred or sent home. Open visits count as null.
+    """
     return tabulate_resolutions(lake.deliveries(spark, data_dir))
 
 
 def time_to_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how many days events stay open, by tenant and severity."""
+    """Give per tenant and severity the mean, median and 90th percentile of days until resolution.
+
+    Events that are still open have no duration yet, and show in the gap between the two counts.
+    """
     return measure_resolution_time(lake.deliveries(spark, data_dir))
 
 
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draw twenty events per tenant and severity, in a way that an auditor can reproduce."""
+    """Pick twenty events per tenant and severity whose charts are to be read by hand.
+
+    Small tenants and rare severities are sure to be seen, and `weight` scales findings back up.
+    """
     return draw_sample(lake.deliveries(spark, data_dir))
 
 

@@ -1,12 +1,11 @@
-"""Which source files are sound, and what each scheduled run had to load."""
+"""Which source files are sound or repeated, and what each scheduled run had to load."""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chartline.functions.json_documents import OK
 from chartline.sinks.quarantine import without_sound_content
 from chartline.sources import lake
-from chartline.sources.folder import parse_files
+from chartline.sources.documents import OK, parse_files
 from chartline.storage import literal_glob
 from chartline.workspace import scratch
 
@@ -65,17 +64,47 @@ def run_totals(files: DataFrame) -> DataFrame:
     )
 
 
+def find_resent_files(files: DataFrame) -> DataFrame:
+    """Give one row per text that came under several paths. Only its digest is shuffled."""
+    arrival = F.struct("modified_at", "path")
+    texts = (
+        parse_files(files)
+        .groupBy(F.sha2("content", 256).alias("digest"))
+        .agg(
+            F.min(arrival)["path"].alias("first_path"),
+            F.max(arrival)["path"].alias("last_path"),
+            F.count("*").alias("files"),
+            ((F.count("*") - 1) * F.max(F.size("documents"))).alias("surplus_documents"),
+        )
+    )
+    return texts.where(F.col("files") > 1)
+
+
 def scan_corrupt_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Classify every source file, exposing broken ones and those that load only in part."""
+    """Give every archived file's status, documents and size, and quarantine the damaged ones.
+
+    The status tells a sender what to fix. 'trailing' marks the files that look loaded but are not.
+    """
     folder = scratch(spark, "health").folder("files")
     return classify_files(lake.archived_files(spark, data_dir), folder)
 
 
 def ingest_run_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total the files, bytes and documents that were new to each scheduled ingest run."""
+    """Total the files, bytes and documents that were new to each scheduled ingest run.
+
+    These are the figures to hold a run's output against. A run that found nothing shows zeros.
+    """
     return run_totals(lake.archived_files(spark, data_dir))
 
 
+def resent_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the files that arrived again under another path, and the documents that this doubles.
+
+    Even the incremental ingest knows files only by their path, and loads every one of these.
+    """
+    return find_resent_files(lake.archived_files(spark, data_dir))
+
+
 def _run_time() -> Column:
     return F.make_dt_interval(hours=F.lit(RUN_HOUR), mins=F.lit(RUN_MINUTE))
 

@@ -4,12 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartline.functions.dates import month_start
-from chartline.functions.json_documents import OK
 from chartline.functions.json_scan import object_texts
 from chartline.operators.reuse import reused
 from chartline.schemas import HEADER
 from chartline.sources import lake
-from chartline.sources.folder import damaged, parse_files
+from chartline.sources.documents import OK, damaged, parse_files
 from chartline.storage import literal_glob
 from chartline.workspace import checkpoint, scratch
 
@@ -72,13 +71,21 @@ def pack_by_month(files: DataFrame, folder: str) -> DataFrame:
 
 
 def recover_lost_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recover the sound documents in cut-off, concatenated or partly misfitting files."""
+    """Salvage the intact documents of damaged files, and list each with its file and place.
+
+    One cut-off end or misfitting neighbour costs the ingest a whole file. The salvaged documents
+    are written as new files that it can load.
+    """
     folder = scratch(spark, "recovery").folder("recovered")
     return recover_documents(lake.archived_files(spark, data_dir), folder)
 
 
 def compact_small_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repack the many small source files into few line-delimited ones per month of arrival."""
+    """Rewrite the archived files as JSON lines by month of arrival, and account for each month.
+
+    Millions of tiny files take longer to list and open than to parse. The packed files are few and
+    splittable, and keep every field as it was sent.
+    """
     folder = scratch(spark, "repack").folder("lines")
     return pack_by_month(lake.archived_files(spark, data_dir), folder)
 

@@ -44,12 +44,18 @@ def find_drift(files: DataFrame) -> DataFrame:
 
 
 def infer_document_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer the schema of the whole document collection, one row per field path."""
+    """List every field path that senders use, with its kinds of value and how often it is filled.
+
+    Unlike Spark's own inference, this shows where senders disagree on a type and what is rare.
+    """
     return infer_fields(lake.archived_files(spark, data_dir))
 
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show month by month where arriving documents depart from the declared schema."""
+    """Count per month the documents with an undeclared field or a value of the wrong kind.
+
+    The ingest ignores the former and rejects the latter, so each row names a file to look at.
+    """
     return find_drift(lake.archived_files(spark, data_dir))
 
 

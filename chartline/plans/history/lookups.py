@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from chartline.operators.versions import without_retries
 from chartline.schemas import LOOKUPS
 from chartline.sources import lake
-from chartline.workspace import scratch
+from chartline.workspace import Workspace, scratch
 
 
 def derive_lookups(deliveries: DataFrame) -> DataFrame:
@@ -34,8 +34,13 @@ def derive_lookups(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def lookup_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the lookup table of appointment types, resolutions, severities and complaints."""
-    lookups = scratch(spark, "lookups").table("lookups")
-    lookups.create(derive_lookups(lake.deliveries(spark, data_dir)))
-    return lookups.read()
+def lookup_dimensions(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+) -> DataFrame:
+    """Write the table lookups, which names each appointment type, resolution, severity, complaint.
+
+    Senders spell one id's name in many ways. Grouping by id and labelling from here keeps the
+    spellings from splitting a count.
+    """
+    workspace = workspace or scratch(spark, "lookups")
+    return workspace.save("lookups", derive_lookups(lake.deliveries(spark, data_dir)))

@@ -1,20 +1,22 @@
 """Each event's versions in order, and what changed between them."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartline.functions.conditions import code_set
 from chartline.operators.sequence import in_version_order
-from chartline.operators.versions import VERSION_ORDER, dated_events, greatest_per_key
+from chartline.operators.versions import VERSION_ORDER, dated_events
 from chartline.sources import lake
-from chartline.workspace import scratch
+from chartline.workspace import Workspace, scratch
+
+_IDS = ("eventId", *VERSION_ORDER, "tenantId")
 
 
 def build_history(deliveries: DataFrame) -> DataFrame:
     """Give one row per dated version of each event, valid until the next one's updatedAt."""
     ids = {f"{name}_id": F.col(f"event.{name}.id") for name in ("severity", "resolution")}
-    versions = _versions(deliveries.withColumns(ids), *ids)
-    return in_version_order(versions, "updatedAt", look_ahead=True).select(
+    rows = dated_events(deliveries).withColumns(ids).select(*_IDS, *ids)
+    return in_version_order(rows, "updatedAt", look_ahead=True).select(
         "eventId",
         "version_number",
         "updatedAt",
@@ -28,29 +30,30 @@ def build_history(deliveries: DataFrame) -> DataFrame:
 
 def find_diagnosis_changes(deliveries: DataFrame) -> DataFrame:
     """Give the leaf codes that a version added to or removed from the one before."""
-    versions = _versions(deliveries, code_set("diagnosis", "leaf").alias("codes"))
+    rows = dated_events(deliveries).select(*_IDS, code_set("diagnosis", "leaf").alias("codes"))
     differing = F.concat(F.array_except("codes", "neighbour"), F.array_except("neighbour", "codes"))
     change = F.when(F.array_contains("codes", F.col("leaf_code")), "added").otherwise("removed")
     return (
-        in_version_order(versions, "codes")
+        in_version_order(rows, "codes")
         .withColumn("leaf_code", F.explode(differing))
         .select("eventId", "updatedAt", "leaf_code", "tenantId", change.alias("change"))
     )
 
 
-def event_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the history table of every event's versions, each with the span it was valid in."""
-    history = scratch(spark, "history").table("event_history")
-    history.create(build_history(lake.deliveries(spark, data_dir)))
-    return history.read()
+def event_version_history(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+) -> DataFrame:
+    """Write the table event_history: each event's versions, numbered and linked to the next.
 
+    It answers what an event's tenant, severity and resolution were at any point in its life.
+    """
+    workspace = workspace or scratch(spark, "history")
+    return workspace.save("event_history", build_history(lake.deliveries(spark, data_dir)))
 
-def diagnosis_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the diagnoses added to or withdrawn from an event from one version to the next."""
-    return find_diagnosis_changes(lake.deliveries(spark, data_dir))
 
+def diagnosis_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each leaf code that a revision added to an event's diagnoses or took out of them.
 
-def _versions(deliveries: DataFrame, *columns: Column | str) -> DataFrame:
-    """Represent each dated (eventId, updatedAt) by its greatest delivery."""
-    rows = dated_events(deliveries).select("eventId", *VERSION_ORDER, "tenantId", *columns)
-    return greatest_per_key(rows, ["eventId", "event_date", "updatedAt"], ["delivery_id"])
+    This is the audit trail of clinicians changing their minds. A first version changes nothing.
+    """
+    return find_diagnosis_changes(lake.deliveries(spark, data_dir))

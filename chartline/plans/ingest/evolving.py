@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chartline.functions.dates import utc_literal
-from chartline.functions.json_documents import top_level_fields
+from chartline.functions.json_text import top_level_fields
 from chartline.operators.flatten import RECORD_COLUMNS, flatten
 from chartline.schemas import DOCUMENT
 from chartline.sinks.quarantine import screened
 from chartline.sinks.table import Table
 from chartline.sources import lake
-from chartline.sources.folder import parse_files
+from chartline.sources.documents import parse_files
 from chartline.storage import beside
 from chartline.workspace import scratch
 
@@ -61,7 +61,11 @@ def ingest_all_fields(files: DataFrame, table: Table, quarantine: str | None = N
 def ingest_new_columns(
     spark: SparkSession, data_dir: str, run_times: Sequence[datetime] = RUN_TIMES
 ) -> DataFrame:
-    """Replay the file archive in runs, and show when each new column came and how full it is."""
+    """Replay the file archive in runs, and show when each new column came and how full it is.
+
+    A new run starts at each of `run_times`. The result has one row per undeclared top-level field,
+    and tells which ones are common enough to deserve a place in the declared schema.
+    """
     files = lake.archived_files(spark, data_dir)
     table = scratch(spark, "evolving").table("records")
     first_run = {}

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from chartline.operators.flatten import flatten
 from chartline.sinks.quarantine import screened
 from chartline.sinks.table import Table
-from chartline.sources.folder import documents_of, parse_files, read_folder
+from chartline.sources.documents import documents_of, parse_files
+from chartline.sources.folder import read_folder, read_new_files
 from chartline.storage import Folder, beside, literal_glob
 
 _COMPLETE = "_complete"
@@ -60,7 +61,10 @@ def run_incremental_ingest(
     quarantine = quarantine or beside(output_location, "quarantine")
     run = ledger.last_run() + 1
 
-    files = read_folder(spark, input_root, skip=ledger.read() if run > 1 else None)
+    if run == 1:
+        files = read_folder(spark, input_root)
+    else:
+        files = read_new_files(spark, input_root, known=ledger.read())
     with screened(parse_files(files), f"{quarantine}/run_number={run}", "overwrite") as parsed:
         records = flatten(documents_of(parsed, "path")).withColumn("run_number", F.lit(run))
         target.create_if_absent(records.schema)

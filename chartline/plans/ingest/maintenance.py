@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartline.operators.joins import join_with_nulls
+from chartline.operators.joins import broadcast_if_small, join_with_nulls
 from chartline.sinks.table import Table
 from chartline.sources import lake
 from chartline.storage import beside
@@ -41,7 +41,7 @@ def purge_tenants(table: Table, tenants: DataFrame, closed_by: date) -> DataFram
 
     closed = tenants.where(F.col("closed_on") <= F.lit(closed_by)).select("tenantId")
     before = checkpoint(count_as("rows_before"))
-    table.replace(table.read().join(closed, "tenantId", "left_anti"))
+    table.replace(table.read().join(broadcast_if_small(closed), "tenantId", "left_anti"))
     table.forget_previous_content()
     receipt = join_with_nulls(before, count_as("rows_after"), ["tenantId"], "left")
     return receipt.fillna(0, "rows_after").withColumn(
@@ -50,7 +50,10 @@ def purge_tenants(table: Table, tenants: DataFrame, closed_by: date) -> DataFram
 
 
 def compact_stored_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove the copies that repeated appends left, in a working copy of the stored records."""
+    """Remove the copies that repeated appends left, in a working copy of the stored records.
+
+    Only rows that are equal in all 28 columns count as copies, so no information is lost.
+    """
     table = _working_copy(spark, data_dir)
     remove_copies(table)
     return table.read()
@@ -59,7 +62,11 @@ def compact_stored_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def purge_closed_tenants(
     spark: SparkSession, data_dir: str, closed_by: date = PURGE_DATE
 ) -> DataFrame:
-    """Erase former tenants from a working copy of the stored records, and give the receipt."""
+    """Erase former tenants from a working copy of the stored records, and give the receipt.
+
+    Medical records must not outlive the contract that they were kept under. The receipt lists
+    every tenant's rows before and after, which also shows that the others lost none.
+    """
     return purge_tenants(_working_copy(spark, data_dir), lake.tenants(spark, data_dir), closed_by)
 
 

@@ -1,56 +1,101 @@
-"""Loading deliveries so that offering them again changes nothing."""
+"""Loading deliveries so that offering them again changes nothing.
+
+Both jobs expect a large table and little that is new, and neither shuffles the table's records.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartline.functions.dates import leading_date
 from chartline.operators.flatten import RECORD_COLUMNS, flatten
-from chartline.operators.joins import join_with_nulls
-from chartline.operators.versions import VERSION_ORDER, greatest_per_key
+from chartline.operators.joins import is_small
+from chartline.operators.versions import VERSION_ORDER, dated, greatest_per_key
 from chartline.sinks.table import Table
 from chartline.sources import lake
-from chartline.workspace import scratch
+from chartline.workspace import checkpoint_counting, scratch
+
+# The table of current records is bucketed by this key.
+EVENT_KEY = ("eventId",)
 
 _VERSION = ("eventId", "updatedAt")
 
 
-def append_missing_versions(deliveries: DataFrame, table: Table) -> None:
-    """Append one row, from its greatest delivery_id, for each version that the table lacks.
+def find_missing_deliveries(deliveries: DataFrame, stored: DataFrame) -> DataFrame:
+    """Give the greatest delivery_id of each (eventId, updatedAt) that no stored row has."""
+    versions = deliveries.select(*_VERSION, "delivery_id").unionByName(
+        stored.select(*_VERSION), allowMissingColumns=True
+    )
+    found = versions.groupBy(*_VERSION).agg(
+        F.bool_or(F.col("delivery_id").isNull()).alias("is_stored"),
+        F.max("delivery_id").alias("delivery_id"),
+    )
+    return found.where(~F.col("is_stored")).select("delivery_id")
+
+
+def append_missing_versions(deliveries: DataFrame, table: Table) -> int:
+    """Append one flat row for each event version that the table lacks, and return their number.
 
     Stored rows stay untouched. What is missing is judged from the table itself, so a stopped run
-    can simply be repeated.
+    can simply be repeated. If nothing is missing, no document is read beyond its key.
     """
     records = flatten(deliveries).select("delivery_id", *RECORD_COLUMNS)
     table.create_if_absent(records.drop("delivery_id").schema)
-    offered = greatest_per_key(records, _VERSION, ["delivery_id"])
-    stored = table.read().select(*_VERSION).distinct()
-    table.append(join_with_nulls(offered, stored, _VERSION, "left_anti").drop("delivery_id"))
+    missing, count = checkpoint_counting(find_missing_deliveries(deliveries, table.read()))
+    if count == 0:
+        return 0
+    if is_small(missing):
+        added = records.join(F.broadcast(missing), "delivery_id", "left_semi").distinct()
+    else:
+        # Retries go first, so that the join meets no hot id and reuses their shuffle.
+        once = greatest_per_key(records, ["delivery_id"], ())
+        added = once.join(missing, "delivery_id")
+    table.append(added.drop("delivery_id"))
+    return count
+
+
+def merge_latest(current: Table, records: DataFrame) -> DataFrame:
+    """Give each event's latest row among a table of one row per event and identified records.
+
+    The later date and updatedAt wins. On a tie, a record with a delivery_id beats one without,
+    the greater delivery_id beats the smaller, and the content decides what is left.
+    """
+    stored = _ranked(current.read()).toDF("eventId", "stored")
+    arrived = _ranked(records).groupBy("eventId").agg(F.max("ranked").alias("arrived"))
+    paired = stored.join(current.like_buckets(arrived), "eventId", "full")
+    return paired.select(F.greatest("stored", "arrived").alias("latest")).select(
+        *(f"latest.{name}" for name in RECORD_COLUMNS)
+    )
 
 
 def upsert_records(records: DataFrame, current: Table, unidentified: Table) -> None:
     """Merge flat records into a table that keeps only the latest version of each event.
 
-    Records from the feed carry their delivery_id, and so beat a stored row of the same updatedAt.
-    Those without an eventId cannot be merged and are kept, once each, in `unidentified`.
+    Records without an eventId cannot be merged and are kept, once each, in `unidentified`.
     """
     plain = records.select(*RECORD_COLUMNS)
     has_id = F.col("eventId").isNotNull()
     for table in (current, unidentified):
         table.create_if_absent(plain.schema)
     unidentified.append(plain.where(~has_id).subtract(unidentified.read().select(*RECORD_COLUMNS)))
-
-    stored = current.read().withColumn("delivery_id", F.lit(None).cast("bigint"))
-    versions = stored.unionByName(records.where(has_id), allowMissingColumns=True).select(
-        leading_date("updatedAt").alias("event_date"), "delivery_id", *RECORD_COLUMNS
-    )
-    order = list(dict.fromkeys((*VERSION_ORDER, *RECORD_COLUMNS)))
-    current.replace(greatest_per_key(versions, ["eventId"], order).select(*RECORD_COLUMNS))
+    current.replace(merge_latest(current, records.where(has_id)))
 
 
 def upsert_latest_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the table of current records from the stored ones, and merge the feed into it."""
+    """Build a table with one current row per event from the stored records and the feed.
+
+    Counting on such a table needs no deduplication. It is first filled from the stored records,
+    and the feed is then merged in like any later batch.
+    """
     workspace = scratch(spark, "upsert")
-    current, unidentified = workspace.table("current_records"), workspace.table("unidentified")
+    current = workspace.table("current_records", bucket_by=EVENT_KEY)
+    unidentified = workspace.table("unidentified")
     upsert_records(lake.stored_records(spark, data_dir), current, unidentified)
     upsert_records(flatten(lake.deliveries(spark, data_dir)), current, unidentified)
     return current.read()
+
+
+def _ranked(records: DataFrame) -> DataFrame:
+    """Give eventId and, as `ranked`, the whole record in a struct that compares like versions."""
+    if "delivery_id" not in records.columns:
+        records = records.withColumn("delivery_id", F.lit(None).cast("bigint"))
+    ranked = F.struct(*dict.fromkeys((*VERSION_ORDER, *RECORD_COLUMNS)))
+    return dated(records).select("eventId", ranked.alias("ranked"))

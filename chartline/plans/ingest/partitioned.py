@@ -9,7 +9,7 @@ from chartline.operators.versions import dated, in_month, without_retries
 from chartline.schemas import MONTH
 from chartline.sinks.table import Table
 from chartline.sources import lake
-from chartline.workspace import scratch
+from chartline.workspace import Workspace, scratch
 
 
 def by_month(records: DataFrame) -> DataFrame:
@@ -19,12 +19,12 @@ def by_month(records: DataFrame) -> DataFrame:
 
 def describe_months(table: Table) -> DataFrame:
     """Count the rows, events, diagnosed rows and data files in each month of a table."""
-    rows = table.read().withColumn("file", F.col("_metadata.file_name"))
+    rows = table.read().withColumn("opens_file", F.col("_metadata.row_index") == 0)
     return rows.groupBy(*MONTH).agg(
         F.count("*").alias("row_count"),
         F.count_distinct("eventId").alias("events"),
         F.count_if(F.col("diagnosis_leaf_code") != "").alias("diagnosed_rows"),
-        F.count_distinct("file").alias("file_count"),
+        F.count_if("opens_file").alias("file_count"),
     )
 
 
@@ -36,15 +36,23 @@ def replace_month(deliveries: DataFrame, table: Table, year: int, month: int) ->
     table.replace_partitions(records, outdated=[(year, month)])
 
 
-def partitioned_flat_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the flattened feed as a table split by month, and describe each month of it."""
-    table = scratch(spark, "months").table("records", MONTH)
-    table.create(by_month(flatten(lake.deliveries(spark, data_dir))))
+def partitioned_flat_table(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+) -> DataFrame:
+    """Write the flattened feed as the table monthly_records, and describe each month of it.
+
+    A filter on ano and mes then opens only that month's files. Undated rows have a partition too.
+    """
+    table = (workspace or scratch(spark, "months")).table("monthly_records", MONTH)
+    table.replace(by_month(flatten(lake.deliveries(spark, data_dir))))
     return describe_months(table)
 
 
 def reload_month(spark: SparkSession, data_dir: str, year: int = 2024, month: int = 3) -> DataFrame:
-    """Backfill one month from the feed, in a working copy of the stored records."""
+    """Load one month afresh from the feed, in a working copy of the stored records.
+
+    This is the repair after a month was loaded wrongly. The result is the whole table.
+    """
     table = scratch(spark, "reload").table("records", MONTH)
     table.create(by_month(lake.stored_records(spark, data_dir)))
     replace_month(lake.deliveries(spark, data_dir), table, year, month)

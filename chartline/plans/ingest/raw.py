@@ -1,18 +1,31 @@
-"""The ingest job: JSON event files to the flat table."""
+"""The ingest job: JSON event files to the flat table that analysts query with plain SQL."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartline.operators.balance import spread
 from chartline.operators.flatten import flatten
-from chartline.schemas import HEADER
+from chartline.schemas import DOCUMENT, HEADER
 from chartline.sinks.quarantine import screened
 from chartline.sinks.table import Table
 from chartline.sources import lake
-from chartline.sources.folder import documents_of, parse_files, read_folder
+from chartline.sources.documents import documents_of, parse_files
+from chartline.sources.folder import read_folder
 from chartline.storage import beside
 from chartline.workspace import scratch
 
 
+def ingest_files(files: DataFrame, table: Table, quarantine: str | None = None) -> None:
+    """Flatten the files' documents into a table: create it, or append by name if it exists.
+
+    Damaged files go to the quarantine, by default beside the table. A table with other columns is
+    refused, and a run that fails adds no rows. Each file is read and parsed once, and no document
+    is shuffled.
+    """
+    with screened(parse_files(files), quarantine or beside(table.location, "quarantine")) as parsed:
+        table.create_or_append(flatten(documents_of(parsed)))
+
+
 def run_ingest(
     spark: SparkSession,
     database: str,
@@ -21,20 +34,21 @@ def run_ingest(
     output_location: str,
     quarantine: str | None = None,
 ) -> Table:
-    """Flatten every document below a root into a table: create it, or append if it exists.
+    """Ingest every file below a root into a gzip Parquet table at the output location.
 
-    Every run takes the whole folder; run_incremental_ingest takes only what is new. Each file is
-    read and parsed once, and no document is shuffled.
+    Every run takes the whole folder, so a second one doubles the rows. On a schedule, use
+    run_incremental_ingest, which takes only what is new.
     """
     target = Table(spark, database, table, output_location)
-    parsed = parse_files(read_folder(spark, input_root))
-    with screened(parsed, quarantine or beside(output_location, "quarantine")) as files:
-        target.create_or_append(flatten(documents_of(files)))
+    ingest_files(read_folder(spark, input_root), target, quarantine)
     return target
 
 
 def load_nested(input_root: str, target: Table) -> None:
-    """Make a table hold the folder's documents, typed but still nested, each with its file."""
+    """Make a table hold the folder's documents, typed but still nested, each with its file.
+
+    Later work can then read a few Parquet columns instead of parsing every file again.
+    """
     target.replace(documents_of(parse_files(read_folder(target.spark, input_root)), "path"))
 
 
@@ -50,8 +64,12 @@ def list_documents(nested: DataFrame) -> DataFrame:
 
 
 def sink_create_or_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gather the stored records and the flattened feed in one new catalog table."""
+    """Gather the stored records and the flattened feed in one new catalog table.
+
+    The first write creates the table, and the second finds it and appends by column name.
+    """
     table = scratch(spark, "gather").table("records")
+    documents = spread(lake.deliveries(spark, data_dir).select(*DOCUMENT.names))
     table.create_or_append(lake.stored_records(spark, data_dir))
-    table.create_or_append(flatten(lake.deliveries(spark, data_dir).select(*HEADER, "event")))
+    table.create_or_append(flatten(documents))
     return table.read()

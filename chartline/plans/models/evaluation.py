@@ -1,5 +1,6 @@
 """What the models share: the day their training ends, and the record of how well they did."""
 
+import logging
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -7,6 +8,8 @@ from pyspark.sql import functions as F
 
 from chartline.workspace import Workspace
 
+_log = logging.getLogger(__name__)
+
 TRAINED_UNTIL = date(2024, 3, 1)
 
 
@@ -15,8 +18,6 @@ def dated_before(day: date) -> Column:
     return F.coalesce(F.col("event_date") < F.lit(day), F.lit(False))
 
 
-def save(workspace: Workspace, name: str, rows: DataFrame) -> DataFrame:
-    """Make rows the content of one of the workspace's tables, and read them from there."""
-    table = workspace.table(name)
-    table.replace(rows)
-    return table.read()
+def report_evaluation(workspace: Workspace, name: str, figures: DataFrame) -> None:
+    """Keep a model's one row of test figures as a table of the workspace, and log it."""
+    _log.info("%s: %s", name, workspace.save(name, figures).first().asDict())

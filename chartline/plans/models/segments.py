@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartline.plans.analytics.diagnoses import chapter_counts
-from chartline.plans.models.evaluation import save
 from chartline.sources import lake
 from chartline.workspace import Workspace, checkpoint, scratch
 
@@ -40,7 +39,7 @@ def segment_tenants(
         F.avg("profile").alias("mean_share"), F.count("*").alias("tenants")
     )
     ordered = F.sort_array(F.collect_list(F.struct("chapter_code", "mean_share")))["mean_share"]
-    centres = save(workspace, "segment_profiles", means).groupBy("segment")
+    centres = workspace.save("segment_profiles", means).groupBy("segment")
     squares = F.zip_with("profile", "centre", lambda own, mean: (own - mean) * (own - mean))
     return assigned.join(centres.agg(ordered.alias("centre")), "segment").select(
         "tenantId",
@@ -50,9 +49,15 @@ def segment_tenants(
     )
 
 
-def tenant_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group tenants with a similar mix of diagnosis chapters into five peer groups."""
-    return segment_tenants(lake.deliveries(spark, data_dir), scratch(spark, "segments"))
+def tenant_segments(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+) -> DataFrame:
+    """Sort the tenants into five segments by what their people are diagnosed with.
+
+    A tenant is then compared with its like instead of with everybody.
+    """
+    workspace = workspace or scratch(spark, "segments")
+    return segment_tenants(lake.deliveries(spark, data_dir), workspace)
 
 
 def _assign(profiles: DataFrame, segments: int) -> DataFrame:

@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartline.functions.conditions import value_set
-from chartline.operators.joins import join_with_nulls
+from chartline.operators.joins import broadcast_if_small, join_with_nulls
 from chartline.operators.versions import latest_events
-from chartline.plans.models.evaluation import TRAINED_UNTIL, dated_before, save
+from chartline.plans.models.evaluation import TRAINED_UNTIL, dated_before, report_evaluation
 from chartline.sources import lake
 from chartline.workspace import Workspace, checkpoint, scratch
 
@@ -57,6 +57,7 @@ def fit_severity(training: DataFrame) -> DataFrame:
 def score_severity(events: DataFrame, model: DataFrame) -> DataFrame:
     """Add predicted_severity_id, the nearest step of the scale. Unseen inputs have no effect."""
     scale, mean = _scale(model)
+    model = broadcast_if_small(model)
     scored = events.withColumn("position", F.lit(mean))
     for name in _INPUTS:
         effects = model.where(F.col("term") == name).select(F.col("id").alias(name), "weight")
@@ -77,7 +78,7 @@ def train_and_predict(
     events = checkpoint(severity_inputs(deliveries))
     labelled = F.col("severity_id").isNotNull()
     for_training = labelled & dated_before(until)
-    model = save(workspace, "severity_model", fit_severity(events.where(for_training)))
+    model = workspace.save("severity_model", fit_severity(events.where(for_training)))
     predictions = score_severity(events.where(~for_training), model)
 
     steps = model.where(F.col("term") == "severity_id")
@@ -92,16 +93,23 @@ def train_and_predict(
         accuracy("predicted_severity_id").alias("accuracy"),
         accuracy("commonest").alias("baseline_accuracy"),
     )
-    save(workspace, "severity_evaluation", evaluation)
+    report_evaluation(workspace, "severity_evaluation", evaluation)
     split = F.when(labelled, "test").otherwise("missing")
     return predictions.select(
         "eventId", split.alias("split"), "severity_id", "predicted_severity_id"
     )
 
 
-def predict_severity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn severity from complaints and appointment type, to fill it in where it is missing."""
-    return train_and_predict(lake.deliveries(spark, data_dir), scratch(spark, "severity"))
+def predict_severity(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+) -> DataFrame:
+    """Estimate the severity of events that were never triaged, so that they can be counted too.
+
+    Those have the split 'missing'. The triaged events that training did not see have the split
+    'test', and show how far to trust the estimate.
+    """
+    workspace = workspace or scratch(spark, "severity")
+    return train_and_predict(lake.deliveries(spark, data_dir), workspace)
 
 
 def _as_terms(weights: DataFrame, term: str) -> DataFrame:

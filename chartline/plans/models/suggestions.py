@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chartline.functions.conditions import code_set, complaint_set
-from chartline.operators.joins import join_with_nulls
+from chartline.operators.joins import broadcast_if_small, join_with_nulls
 from chartline.operators.ranking import top_per_group
 from chartline.operators.versions import latest_events
-from chartline.plans.models.evaluation import TRAINED_UNTIL, dated_before, save
+from chartline.plans.models.evaluation import TRAINED_UNTIL, dated_before, report_evaluation
 from chartline.sources import lake
 from chartline.workspace import Workspace, checkpoint, scratch
 
@@ -69,13 +69,14 @@ def suggest(events: DataFrame, model: DataFrame) -> DataFrame:
         events.select("complaints")
         .distinct()
         .withColumn("complaint_id", F.explode(F.array_append("complaints", F.lit(None))))
-        .transform(join_with_nulls, model, ["complaint_id"])
+        .transform(join_with_nulls, broadcast_if_small(model), ["complaint_id"])
         .groupBy("complaints", "block_code")
         .agg(F.sum("weight").alias("score"))
     )
     best = top_per_group(scores, ["complaints"], [F.desc("score"), "block_code"], PLACES, "place")
     ordered = F.sort_array(F.collect_list(F.struct("place", "block_code")))["block_code"]
-    return events.join(best.groupBy("complaints").agg(ordered.alias("suggested")), "complaints")
+    answers = checkpoint(best.groupBy("complaints").agg(ordered.alias("suggested")))
+    return events.join(broadcast_if_small(answers), "complaints")
 
 
 def train_and_suggest(
@@ -86,8 +87,8 @@ def train_and_suggest(
     The workspace receives the tables suggestion_model and suggestion_evaluation.
     """
     events = checkpoint(suggestion_inputs(deliveries))
-    model = save(workspace, "suggestion_model", fit_suggestions(events.where(dated_before(until))))
-    suggestions = checkpoint(suggest(events.where(~dated_before(until)), model))
+    model = workspace.save("suggestion_model", fit_suggestions(events.where(dated_before(until))))
+    suggestions = suggest(events.where(~dated_before(until)), model)
 
     commonest = model.where(F.col("complaint_id").isNull()).agg(F.collect_list("block_code"))
     tested = suggestions.where(F.size("blocks") > 0).withColumn("commonest", commonest.scalar())
@@ -100,11 +101,17 @@ def train_and_suggest(
         hit_rate("suggested").alias("hit_rate"),
         hit_rate("commonest").alias("baseline_hit_rate"),
     )
-    save(workspace, "suggestion_evaluation", evaluation)
+    report_evaluation(workspace, "suggestion_evaluation", evaluation)
     places = suggestions.select("eventId", F.posexplode("suggested").alias("place", "block_code"))
     return places.withColumn("place", F.col("place") + 1)
 
 
-def suggest_diagnosis_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn which diagnosis blocks follow which complaints, and suggest five for new events."""
-    return train_and_suggest(lake.deliveries(spark, data_dir), scratch(spark, "suggestions"))
+def suggest_diagnosis_blocks(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+) -> DataFrame:
+    """Give each recent event the five blocks that its complaints most often ended in before.
+
+    Such a shortlist spares a clinician the search through the whole book for a hypothesis.
+    """
+    workspace = workspace or scratch(spark, "suggestions")
+    return train_and_suggest(lake.deliveries(spark, data_dir), workspace)

@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartline.plans.models.evaluation import save
+from chartline.plans.models.evaluation import report_evaluation
 from chartline.sources import lake
 from chartline.workspace import Workspace, checkpoint, scratch
 
@@ -77,10 +77,11 @@ def backtest_volume(
     """
     daily = checkpoint(daily_volume(deliveries))
     last_week = F.date_add(F.lit(start - timedelta(_WEEK)), _days_since(start) % _WEEK)
+    actual = daily.toDF("tenantId", "forecast_date", "actual")
     compared = (
         forecast_volume(daily, start, days)
         .withColumn("day", last_week)
-        .join(daily.toDF("tenantId", "forecast_date", "actual"), ["tenantId", "forecast_date"], "left")
+        .join(actual, ["tenantId", "forecast_date"], "left")
         .join(daily.toDF("tenantId", "day", "repeated"), ["tenantId", "day"], "left")
         .fillna(0, ["actual", "repeated"])
     )
@@ -94,13 +95,20 @@ def backtest_volume(
         squared_error("forecast").alias("squared_error"),
         squared_error("repeated").alias("baseline_squared_error"),
     )
-    save(workspace, "volume_evaluation", evaluation)
+    report_evaluation(workspace, "volume_evaluation", evaluation)
     return compared.select("tenantId", "forecast_date", "actual", "forecast")
 
 
-def forecast_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast each tenant's daily deliveries two weeks ahead, beside what really came."""
-    return backtest_volume(lake.deliveries(spark, data_dir), scratch(spark, "volume"))
+def forecast_daily_volume(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+) -> DataFrame:
+    """Give each tenant's expected deliveries for each day of two weeks, beside what really came.
+
+    The sum tells what the ingest must be ready for. A tenant far below its forecast has probably
+    stopped sending.
+    """
+    workspace = workspace or scratch(spark, "volume")
+    return backtest_volume(lake.deliveries(spark, data_dir), workspace)
 
 
 def _days_since(start: date) -> Column:

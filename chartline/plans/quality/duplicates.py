@@ -54,11 +54,40 @@ def find_lost_events(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def find_id_spellings(deliveries: DataFrame) -> DataFrame:
+    """Give the ids that one tenant writes in several ways, apart from case and outer blanks."""
+    spellings = (
+        deliveries.where(F.trim("eventId") != "")
+        .groupBy("tenantId", "eventId")
+        .agg(F.count_distinct("delivery_id").alias("deliveries"))
+    )
+    ids = spellings.groupBy("tenantId", F.lower(F.trim("eventId")).alias("plain_id")).agg(
+        F.count("*").alias("spellings"),
+        F.min_by("eventId", F.struct(-F.col("deliveries"), "eventId")).alias("usual_spelling"),
+        (F.sum("deliveries") - F.max("deliveries")).alias("deviating_deliveries"),
+    )
+    return ids.where(F.col("spellings") > 1)
+
+
 def duplicate_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell per tenant harmless retries and resends from conflicting content."""
+    """Break each tenant's rows down into retries, resends and documents, and count conflicts.
+
+    Repeats only cost space. A conflict matters, as a report can show just one of its contents.
+    """
     return audit_duplicates(lake.deliveries(spark, data_dir))
 
 
 def cross_tenant_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the events that vanish from a tenant's report because their id is used elsewhere."""
+    """List the events that a tenant sent for a month but lost to another sender's later version.
+
+    This answers the tenant who asks why an event is missing from its report.
+    """
     return find_lost_events(lake.deliveries(spark, data_dir))
+
+
+def event_id_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the events whose versions carry their id in different case or padding.
+
+    Ids are compared exactly everywhere else, so reports count each spelling as another event.
+    """
+    return find_id_spellings(lake.deliveries(spark, data_dir))

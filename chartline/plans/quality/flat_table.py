@@ -82,15 +82,24 @@ def count_stored_codes(records: DataFrame) -> DataFrame:
 
 
 def flatten_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the documents whose diagnoses or hypotheses lose information when flattened."""
+    """List the deliveries whose lists the flat table cannot represent truly, and say why.
+
+    For these, splitting the joined columns misleads, and only the nested document is reliable.
+    """
     return find_flatten_losses(lake.deliveries(spark, data_dir))
 
 
 def reconcile_source_and_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reconcile the feed with the flat table: versions not loaded, only stored, or repeated."""
+    """Count per tenant and month the versions that the feed and the flat table share or lack.
+
+    source_only calls for a reload of the month, and surplus_rows for a compaction.
+    """
     return reconcile(lake.deliveries(spark, data_dir), lake.stored_records(spark, data_dir))
 
 
 def stored_code_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count events per code straight from the flat table, unharmed by its repeated rows."""
+    """Count each tenant's events per leaf code by splitting the flat table's joined codes.
+
+    Events are counted and not rows, so the table's copies and versions inflate nothing.
+    """
     return count_stored_codes(lake.stored_records(spark, data_dir))

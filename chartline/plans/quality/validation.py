@@ -5,18 +5,17 @@ from pyspark.sql import functions as F
 
 from chartline.functions.conditions import names_where
 from chartline.functions.dates import leading_date
+from chartline.operators.joins import broadcast_if_small
 from chartline.operators.unnest import per_side
 from chartline.operators.versions import without_retries
 from chartline.schemas import LEVELS, LOOKUPS, SIDES
 from chartline.sinks.table import Table
 from chartline.sources import lake
-from chartline.workspace import scratch
-
-ACCEPTED, QUARANTINED = "accepted", "quarantined"
+from chartline.workspace import Workspace, scratch
 
 
 def find_problems(deliveries: DataFrame, tenants: DataFrame) -> DataFrame:
-    """Give each delivery once, whole, with the list of its `problems`."""
+    """Add to each row the list of its `problems`, which is empty for a sound delivery."""
 
     def lacks_leaf_code(side: str) -> Column:
         return F.exists(f"event.{side}.leaf.code", lambda code: code.isNull() | (code == ""))
@@ -31,24 +30,24 @@ def find_problems(deliveries: DataFrame, tenants: DataFrame) -> DataFrame:
         "no_leaf_code": lacks_leaf_code("diagnosis") | lacks_leaf_code("diagnosticHypothesis"),
     }
     register = tenants.select("tenantId", F.lit(True).alias("registered"))
-    return (
-        without_retries(deliveries)
-        .join(register, "tenantId", "left")
-        .select(*deliveries.columns, names_where(problems).alias("problems"))
-    )
+    looked_up = deliveries.join(broadcast_if_small(register), "tenantId", "left")
+    return looked_up.select(*deliveries.columns, names_where(problems).alias("problems"))
 
 
-def split_feed(deliveries: DataFrame, tenants: DataFrame, checked: Table) -> None:
-    """Store each delivery as accepted or quarantined, in a table split by `verdict`.
+def split_feed(
+    deliveries: DataFrame, tenants: DataFrame, accepted: Table, quarantine: Table
+) -> None:
+    """Store each delivery once and whole: as accepted, or in the quarantine with its problems.
 
-    Both parts come from one write, so every delivery ends in exactly one of them.
+    The verdict is reached before the shuffle that drops retries, so each row is shuffled once.
     """
-    verdict = F.when(F.size("problems") == 0, ACCEPTED).otherwise(QUARANTINED)
-    checked.replace(find_problems(deliveries, tenants).withColumn("verdict", verdict))
+    checked, is_sound = find_problems(deliveries, tenants), F.size("problems") == 0
+    accepted.replace(without_retries(checked.where(is_sound).drop("problems")))
+    quarantine.replace(without_retries(checked.where(~is_sound)))
 
 
 def profile_fields(deliveries: DataFrame) -> DataFrame:
-    """Count per tenant and field the deliveries in which it is null, and those where it is empty."""
+    """Count per tenant and field the deliveries where it is null, and where it is empty."""
     # Null where the field is, else whether it is empty. One field of a list gives its length.
     empty = {name: F.col(name) == "" for name in ("eventId", "updatedAt", "eventTypeName")}
     for name in LOOKUPS:
@@ -95,11 +94,12 @@ def check_codes(deliveries: DataFrame, code_book: DataFrame) -> DataFrame:
         .where(F.col("leaf_code").isNotNull())
     )
     entry = F.struct("chapter_code", "block_code", "leaf_title", "replaced_by")
+    book = broadcast_if_small(code_book.select("leaf_code", entry.alias("entry")))
     unlisted = F.col("entry").isNull()
     looked_up = (
-        mentions.join(code_book.select("leaf_code", entry.alias("entry")), "leaf_code", "left")
+        mentions.join(book, "leaf_code", "left")
         .withColumn("tidied", F.when(unlisted, F.upper(F.trim("leaf_code"))))
-        .join(code_book.select(F.col("leaf_code").alias("meant")), F.expr("tidied = meant"), "left")
+        .join(book.select(F.col("leaf_code").alias("meant")), F.expr("tidied = meant"), "left")
     )
     problem = (
         F.when(F.col("meant").isNotNull(), "misspelled")
@@ -121,21 +121,34 @@ def check_codes(deliveries: DataFrame, code_book: DataFrame) -> DataFrame:
     )
 
 
-def validate_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the feed into accepted and quarantined deliveries, and list the problems found."""
-    checked = scratch(spark, "validation").table("checked_deliveries", ("verdict",))
-    split_feed(lake.deliveries(spark, data_dir), lake.tenants(spark, data_dir), checked)
-    quarantined = checked.read().where(F.col("verdict") == QUARANTINED)
-    return quarantined.select(
+def validate_events(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+) -> DataFrame:
+    """Split the feed into accepted_deliveries and quarantined_deliveries, and list the problems.
+
+    A delivery is held back if a report could not place it or would show it blank: it lacks an id,
+    a registered tenant, a plausible date, an event, or the leaf code of some condition.
+    """
+    workspace = workspace or scratch(spark, "validation")
+    accepted, quarantine = map(workspace.table, ("accepted_deliveries", "quarantined_deliveries"))
+    deliveries, tenants = lake.deliveries(spark, data_dir), lake.tenants(spark, data_dir)
+    split_feed(deliveries, tenants, accepted, quarantine)
+    return quarantine.read().select(
         "delivery_id", F.explode("problems").alias("problem"), "eventId", "tenantId"
     )
 
 
 def field_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile per tenant how often each document field is missing or empty."""
+    """Give per tenant and field the share of deliveries that fill it.
+
+    A tenant whose system never sends a field will see that column blank in its reports.
+    """
     return profile_fields(lake.deliveries(spark, data_dir))
 
 
 def code_book_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find unknown, misspelled, misplaced, mistitled and retired codes in the feed."""
+    """List the leaf codes that are quoted against the code book, each with an example delivery.
+
+    The number of tenants tells one sender's slip from a gap in the book.
+    """
     return check_codes(lake.deliveries(spark, data_dir), lake.code_book(spark, data_dir))

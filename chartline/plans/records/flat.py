@@ -10,7 +10,10 @@ from chartline.sources import lake
 
 
 def flatten_record(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flatten every feed row into the 24 derived columns, passing the others through."""
+    """Give every feed row as the flat table would store it, after its delivery_id and landed_at.
+
+    `event` becomes 24 columns: struct fields as they are, and lists as text joined by ', '.
+    """
     return flatten(lake.deliveries(spark, data_dir))
 
 

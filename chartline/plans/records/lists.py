@@ -50,7 +50,10 @@ def measure_fanout(deliveries: DataFrame) -> DataFrame:
 
 
 def zip_code_title(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each feed row six lists that pair code and title, by side and level."""
+    """Give each feed row its conditions as (code, title) pairs, in one list per side and level.
+
+    A side's three lists line up element by element, so each can be unnested on its own.
+    """
     pairs = (
         code_title_pairs(side, level).alias(f"{side}_{level}") for side in SIDES for level in LEVELS
     )
@@ -69,10 +72,17 @@ def explode_outer_field(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def paired_explode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unnest the feed's diagnoses and hypotheses to one row each, losing no document."""
+    """Give every diagnosis and hypothesis of each delivery a row of its own, for joins and counts.
+
+    A side without elements keeps one row of nulls, so that every delivery still appears.
+    """
     return condition_rows(lake.deliveries(spark, data_dir))
 
 
 def explode_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how many classifications the one-row report omits, per tenant and month."""
+    """Count per tenant and month the conditions beyond the first, which the report leaves out.
+
+    aligned_rows is the size of a report that shows them all, and combinations the size of one
+    that unnests each of the twelve code and title lists separately.
+    """
     return measure_fanout(lake.deliveries(spark, data_dir))

@@ -5,25 +5,31 @@ title of its code says it ends. And null values were skipped, so a level that is
 one above it is lined up by the parents that the code book names.
 """
 
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartline.functions.text import SEPARATOR, split_values
+from chartline.operators.code_book import official_entries
 from chartline.operators.flatten import RECORD_COLUMNS, RECORD_RULES
+from chartline.operators.joins import broadcast_if_small
+from chartline.operators.versions import greatest_per_key
 from chartline.schemas import EVENT, HEADER, LEVELS, LOOKUPS, SIDES
 from chartline.sources import lake
+from chartline.workspace import checkpoint
 
-# Each joined list by name: the vocabulary of its codes, its code column and its title column.
+_COMPLAINT = "complaint"
+# Each joined list by name: the level of its codes, its code column and its title column.
 _LISTS = {
-    "complaints": ("complaint", "complaints_id", "complaints_name"),
+    "complaints": (_COMPLAINT, "complaints_id", "complaints_name"),
     **{
         f"{side}_{level}": (level, f"{side}_{level}_code", f"{side}_{level}_title")
         for side in SIDES
         for level in LEVELS
     },
 }
-_PARENT_LEVEL = {"block": "chapter", "leaf": "block"}
-_PAIRS = "array<struct<code:string,title:string>>"
+_ENTRIES = "array<struct<code:string,title:string,parent:string>>"
 
 
 def restore_documents(records: DataFrame, code_book: DataFrame) -> DataFrame:
@@ -32,90 +38,102 @@ def restore_documents(records: DataFrame, code_book: DataFrame) -> DataFrame:
     `faithful` tells whether flattening it gives the record back exactly. Where it does not, the
     stored titles could not be told apart and the known ones stand in for them.
     """
-    rows = _with_known_codes(records, _vocabulary(records, code_book))
-    rows = rows.withColumns({name: _pairs(*columns) for name, columns in _LISTS.items()})
-    for level, parent in _PARENT_LEVEL.items():
+    rows = _with_known_terms(records, _vocabulary(records, code_book))
+    for step in (_look_up_codes, _measure_titles, _pair_up):
+        rows = rows.withColumn("lists", F.transform("lists", step))
+    rows = rows.withColumns({name: F.get("lists", index) for index, name in enumerate(_LISTS)})
+    for above, level in pairwise(LEVELS):
         rows = rows.withColumns(
-            {
-                f"{side}_{level}": _lined_up(level, F.col(f"{side}_{level}"), f"{side}_{parent}")
-                for side in SIDES
-            }
+            {f"{side}_{level}": _lined_up(f"{side}_{level}", f"{side}_{above}") for side in SIDES}
         )
+
     complaints = F.transform(
-        "complaints", lambda pair: F.struct(pair["code"].try_cast("bigint"), pair["title"])
+        "complaints", lambda entry: F.struct(entry["code"].try_cast("bigint"), entry["title"])
     )
     event = F.struct(*map(_lookup, LOOKUPS), complaints, *map(_conditions, SIDES)).cast(EVENT)
     stored = F.struct(*(rule.name for rule in RECORD_RULES))
-    again = F.struct(*(rule.column("event").alias(rule.name) for rule in RECORD_RULES))
+    again = F.struct(*(rule.column("event") for rule in RECORD_RULES))
     return rows.withColumn("event", event).select(
         *HEADER, "event", (stored == again).alias("faithful")
     )
 
 
 def restore_nested_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild nested documents from the flat table, pairing ids with names and codes with titles."""
+    """Turn each distinct row of the flat table back into a document of the declared schema.
+
+    Events that survive only as flat rows can then go through every job that takes documents.
+    """
     return restore_documents(lake.stored_records(spark, data_dir), lake.code_book(spark, data_dir))
 
 
-def _term(vocabulary: str, code: Column | str) -> Column:
-    return F.concat(F.lit(f"{vocabulary}:"), code)
+def _term(level: Column | str, code: Column | str) -> Column:
+    return F.concat(level, F.lit(":"), code)
 
 
 def _vocabulary(records: DataFrame, code_book: DataFrame) -> DataFrame:
     """Give the known title and parent of each term: from the book, or from lone complaints."""
     lone = records.where(F.col("complaints_id").rlike(r"\A-?\d+\z"))
-    names = lone.groupBy("complaints_id", "complaints_name").count()
+    names = lone.groupBy(F.col("complaints_id").alias("code"), "complaints_name").count()
     # An id without a prevailing name carries free text, and stays unknown.
     prevailing = F.when(F.max("count") * 2 > F.sum("count"), F.max_by("complaints_name", "count"))
-    terms = names.groupBy(_term("complaint", "complaints_id").alias("term")).agg(
-        prevailing.alias("title")
-    )
-    entries = (
-        F.struct(
-            _term(level, f"{level}_code").alias("term"),
-            F.col(f"{level}_title").alias("title"),
-            F.col(f"{_PARENT_LEVEL.get(level, level)}_code").alias("parent"),
-        )
-        for level in LEVELS
+    complaints = names.groupBy("code").agg(prevailing.alias("title"))
+    entries = official_entries(code_book).unionByName(
+        complaints.withColumn("level", F.lit(_COMPLAINT)), allowMissingColumns=True
     )
-    book = code_book.select(F.inline(F.array(*entries))).groupBy("term")
-    official = book.agg(F.min("title").alias("title"), F.min("parent").alias("parent"))
-    return official.unionByName(terms, allowMissingColumns=True)
+    return entries.select(_term("level", "code").alias("term"), "title", "parent")
 
 
-def _with_known_codes(records: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Give each distinct record with `known`, a map from its own terms to title and parent."""
+def _with_known_terms(records: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Give each distinct record with its split `lists`, and its terms' meanings as map `known`."""
     digest = F.unhex(F.sha2(F.to_json(F.struct(*RECORD_COLUMNS)), 256))
-    rows = records.select(*RECORD_COLUMNS, digest.alias("digest")).dropDuplicates(["digest"])
-
-    def terms(name: str, codes: str) -> Column:
-        listed = F.coalesce(split_values(F.col(codes)), F.array())
-        return F.transform(listed, lambda code: _term(name, code))
-
-    quoted = F.array_distinct(F.concat(*(terms(name, codes) for name, codes, _ in _LISTS.values())))
-    entry = F.struct("term", F.struct("title", "parent"))
+    rows = greatest_per_key(records.select(*RECORD_COLUMNS, digest.alias("digest")), ["digest"], ())
+    rows = rows.withColumn("lists", F.array(*(_split(*columns) for columns in _LISTS.values())))
+    meaning = F.struct("term", F.struct("title", "parent"))
     known = (
-        rows.select("digest", F.explode(quoted).alias("term"))
-        .join(vocabulary, "term")
+        rows.select("digest", F.inline_outer("lists"))
+        .select("digest", "level", F.explode("codes").alias("code"))
+        .select("digest", _term("level", "code").alias("term"))
+        .join(broadcast_if_small(checkpoint(vocabulary)), "term")
         .groupBy("digest")
-        .agg(F.map_from_entries(F.collect_list(entry)).alias("known"))
+        .agg(F.map_from_entries(F.collect_set(meaning)).alias("known"))
     )
     return rows.join(known, "digest", "left")
 
 
-def _pairs(vocabulary: str, code_column: str, title_column: str) -> Column:
-    """Pair the joined codes with the joined titles."""
-    pieces = split_values(F.col(title_column))
-    uncoded = (F.col(code_column) == "") & (F.col(title_column) != "")
-    codes = F.when(uncoded, F.array(F.lit(None))).otherwise(split_values(F.col(code_column)))
-    known = F.transform(codes, lambda code: F.col("known")[_term(vocabulary, code)]["title"])
-    widths = F.transform(
-        known, lambda title: F.coalesce(F.array_size(F.split(title, SEPARATOR)), F.lit(1))
+def _split(level: str, code_column: str, title_column: str) -> Column:
+    """Split a list's joined codes, and its joined titles into `pieces`."""
+    codes, titles = F.col(code_column), F.col(title_column)
+    uncoded = (codes == "") & (titles != "")
+    return F.struct(
+        F.lit(level).alias("level"),
+        F.when(uncoded, F.array(F.lit(None))).otherwise(split_values(codes)).alias("codes"),
+        split_values(titles).alias("pieces"),
     )
+
+
+def _look_up_codes(split: Column) -> Column:
+    """Add the known title and parent of each code as `meanings`."""
+    meanings = F.transform(split["codes"], lambda code: F.col("known")[_term(split["level"], code)])
+    return split.withField("meanings", meanings)
+
+
+def _measure_titles(split: Column) -> Column:
+    """Add the number of pieces that each code's known title has as `widths`; 1 if it has none."""
+
+    def width(meaning: Column) -> Column:
+        return F.coalesce(F.array_size(F.split(meaning["title"], SEPARATOR)), F.lit(1))
+
+    return split.withField("widths", F.transform(split["meanings"], width))
+
+
+def _pair_up(split: Column) -> Column:
+    """Give each code its run of pieces as title, and its known parent."""
+    codes, pieces, widths = split["codes"], split["pieces"], split["widths"]
+    known_titles = split["meanings"]["title"]
     # Pieces left over belong to the first code of unknown title, or to the only code.
     surplus = F.size(pieces) - _total(widths)
     taker = F.when(F.size(codes) == 1, 1).otherwise(
-        F.array_position(F.transform(known, F.isnull), True)
+        F.array_position(F.transform(known_titles, F.isnull), True)
     )
     stretched = F.transform(
         widths, lambda width, index: width + F.when(index + 1 == taker, surplus).otherwise(0)
@@ -125,9 +143,9 @@ def _pairs(vocabulary: str, code_column: str, title_column: str) -> Column:
         .when((surplus > 0) & (taker > 0), _cut(pieces, stretched))
         .when(F.size(pieces) == F.size(codes), pieces)
         .when(F.size(pieces) == 0, F.array())
-        .otherwise(known)
+        .otherwise(known_titles)
     )
-    return F.arrays_zip(codes, titles).cast(_PAIRS)
+    return F.arrays_zip(codes, titles, split["meanings"]["parent"]).cast(_ENTRIES)
 
 
 def _total(numbers: Column) -> Column:
@@ -138,29 +156,26 @@ def _cut(pieces: Column, widths: Column) -> Column:
     """Join consecutive runs of pieces, one run per width."""
 
     def take(state: Column, width: Column) -> Column:
-        title = F.array_join(F.slice(state["rest"], 1, width), SEPARATOR)
-        rest = F.slice(state["rest"], width + 1, F.size(state["rest"]))
-        return F.struct(F.array_append(state["titles"], title).alias("titles"), rest.alias("rest"))
+        title = F.array_join(F.slice(pieces, state["next"], width), SEPARATOR)
+        titles = F.array_append(state["titles"], title)
+        return F.struct(titles.alias("titles"), (state["next"] + width).alias("next"))
 
-    start = F.struct(F.array(), pieces).cast("struct<titles:array<string>,rest:array<string>>")
+    start = F.struct(F.array(), F.lit(1)).cast("struct<titles:array<string>,next:int>")
     return F.aggregate(widths, start, take)["titles"]
 
 
-def _lined_up(level: str, pairs: Column, above: str) -> Column:
-    """Spread a level's pairs, in order, over the places of a longer level above it."""
+def _lined_up(entries: str, above: str) -> Column:
+    """Spread a level's entries, in order, over the places of a longer level above it."""
 
-    def place(state: Column, parent: Column) -> Column:
-        waiting = F.get(state["rest"], 0)
-        places_left = F.size(above) - F.size(state["placed"])
-        belongs = F.col("known")[_term(level, waiting["code"])]["parent"] == parent["code"]
-        taken = belongs | (F.size(state["rest"]) >= places_left)
-        rest = F.slice(state["rest"], F.when(taken, 2).otherwise(1), F.size(state["rest"]))
-        placed = F.array_append(state["placed"], F.when(taken, waiting))
-        return F.struct(placed.alias("placed"), rest.alias("rest"))
+    def place(placed: Column, parent: Column) -> Column:
+        used = F.size(F.array_compact(placed))
+        waiting = F.get(entries, used)
+        no_place_to_spare = F.size(entries) - used >= F.size(above) - F.size(placed)
+        belongs = waiting["parent"] == parent["code"]
+        return F.array_append(placed, F.when(belongs | no_place_to_spare, waiting))
 
-    start = F.struct(F.array(), pairs).cast(f"struct<placed:{_PAIRS},rest:{_PAIRS}>")
-    spread = F.aggregate(above, start, place)["placed"]
-    return F.when(F.array_size(pairs) < F.array_size(above), spread).otherwise(pairs)
+    spread = F.aggregate(above, F.array().cast(_ENTRIES), place)
+    return F.when(F.array_size(entries) < F.array_size(above), spread).otherwise(F.col(entries))
 
 
 def _lookup(name: str) -> Column:
@@ -172,7 +187,9 @@ def _conditions(side: str) -> Column:
     """Give a side's elements. Only the first book and version were stored, so all share them."""
     book, version = F.nullif(f"{side}_book", F.lit("")), F.col(f"{side}_version").cast("string")
     at_least_one = F.array_compact(F.array(F.coalesce(book, version)))
-    levels = F.arrays_zip(*(F.col(f"{side}_{level}").alias(level) for level in LEVELS), at_least_one)
-    return F.transform(
-        levels, lambda element: F.struct(book, version, *(element[level] for level in LEVELS))
-    )
+    levels = [f"{side}_{level}" for level in LEVELS]
+
+    def condition(entries: Column) -> Column:
+        return F.struct(book, version, *(entries[name].dropFields("parent") for name in levels))
+
+    return F.transform(F.arrays_zip(*levels, at_least_one), condition)

@@ -24,7 +24,11 @@ def normalize_times(deliveries: DataFrame) -> DataFrame:
 
 
 def normalize_updated_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse the senders' mixed time texts into the report's date and a UTC instant."""
+    """Read each delivery's updatedAt both as the date it is reported under and as a UTC instant.
+
+    Reports follow the sender's calendar. month_differs marks the deliveries that a system working
+    in UTC would count in another month.
+    """
     return normalize_times(lake.deliveries(spark, data_dir))
 
 

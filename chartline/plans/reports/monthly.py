@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from chartline.functions.conditions import codes_and_titles
 from chartline.functions.dates import leading_date
 from chartline.functions.text import first_token
-from chartline.operators.code_book import official_titles
+from chartline.operators.code_book import official_entries
+from chartline.operators.joins import broadcast_if_small
 from chartline.operators.versions import VERSION_ORDER, dated
 from chartline.plans.reports.scope import (
     CONTENT_ORDER,
@@ -19,9 +20,10 @@ from chartline.schemas import LEVELS, MONTH, REPORT, SIDES
 from chartline.sinks.csv import read_csv, write_csv
 from chartline.sinks.quarantine import screened
 from chartline.sources import lake
-from chartline.sources.folder import documents_of, parse_files, read_folder
+from chartline.sources.documents import documents_of, parse_files
+from chartline.sources.folder import read_folder
 from chartline.storage import beside
-from chartline.workspace import scratch
+from chartline.workspace import Workspace, scratch
 
 _POSITIONS = {"diagnosis": "diagnosis_pos", "diagnosticHypothesis": "hypothesis_pos"}
 
@@ -58,9 +60,11 @@ def build_from_records(records: DataFrame, code_book: DataFrame, scope: ReportSc
     }
     order = [name for name in CONTENT_ORDER if not name.endswith("_title")]
     rows = scope.choose(dated(records).withColumns(first_codes).select(*order), order)
+    titles = broadcast_if_small(official_entries(code_book).select("level", "code", "title"))
     for prefix, level in prefixes.items():
-        titles = official_titles(code_book, level).toDF(f"{prefix}_code", f"{prefix}_title")
-        rows = rows.join(titles, f"{prefix}_code", "left")
+        key = ["level", f"{prefix}_code"]
+        rows = rows.withColumn("level", F.lit(level))
+        rows = rows.join(titles.toDF(*key, f"{prefix}_title"), key, "left")
     return rows.select(*REPORT.names)
 
 
@@ -86,34 +90,52 @@ def run_monthly_report(
     quarantine: str | None = None,
     single_file: bool = True,
 ) -> None:
-    """The report job: from all JSON files below a root to one CSV for a tenant and month."""
+    """Turn all JSON files below a root into one tenant's CSV report for one month.
+
+    The report shows the tenant how its people used the service: one line per event, taken from
+    the event's latest version in that month. Running it again replaces the earlier report.
+    """
     export_report(read_folder(spark, input_root), scope, output_folder, quarantine, single_file)
 
 
 def sink_csv_report(
-    spark: SparkSession, data_dir: str, scope: ReportScope = STANDING_REPORT
+    spark: SparkSession,
+    data_dir: str,
+    scope: ReportScope = STANDING_REPORT,
+    workspace: Workspace | None = None,
 ) -> DataFrame:
-    """Export the monthly report from the typed feed as one CSV file."""
-    return _through_csv(build_report(lake.deliveries(spark, data_dir), scope))
+    """Export the monthly report from the typed feed, which spares parsing the source files."""
+    return _through_csv(build_report(lake.deliveries(spark, data_dir), scope), workspace, "report")
 
 
 def monthly_report_detail(
-    spark: SparkSession, data_dir: str, scope: ReportScope = STANDING_REPORT
+    spark: SparkSession,
+    data_dir: str,
+    scope: ReportScope = STANDING_REPORT,
+    workspace: Workspace | None = None,
 ) -> DataFrame:
-    """Export the monthly report with all diagnoses and hypotheses instead of the first ones."""
-    return _through_csv(build_detail(lake.deliveries(spark, data_dir, ("book", "version")), scope))
+    """Export the monthly report with all diagnoses and hypotheses instead of the first ones.
+
+    An event has one line for each of its diagnoses beside each of its hypotheses, with their
+    positions. The lines at positions 0 or null are the ordinary report.
+    """
+    deliveries = lake.deliveries(spark, data_dir, without=("book", "version"))
+    return _through_csv(build_detail(deliveries, scope), workspace, "detailed_report")
 
 
 def report_from_stored_records(
-    spark: SparkSession, data_dir: str, scope: ReportScope = STANDING_REPORT
+    spark: SparkSession,
+    data_dir: str,
+    scope: ReportScope = STANDING_REPORT,
+    workspace: Workspace | None = None,
 ) -> DataFrame:
-    """Export the monthly report from the flat table, for documents no longer in the source."""
+    """Export the monthly report from the flat table, which outlasts the source files."""
     records, code_book = lake.stored_records(spark, data_dir), lake.code_book(spark, data_dir)
-    return _through_csv(build_from_records(records, code_book, scope))
+    return _through_csv(build_from_records(records, code_book, scope), workspace, "stored_report")
 
 
-def _through_csv(report: DataFrame) -> DataFrame:
-    """Write a report to a fresh folder, and give what its reader will see."""
-    folder = scratch(report.sparkSession, "report").folder("report")
+def _through_csv(report: DataFrame, workspace: Workspace | None, name: str) -> DataFrame:
+    """Write a report to a folder of the workspace, and give what its reader will see."""
+    folder = (workspace or scratch(report.sparkSession, "report")).folder(name)
     write_csv(report, folder)
     return read_csv(report.sparkSession, folder, report.schema)

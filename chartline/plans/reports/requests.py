@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartline.operators.joins import broadcast_if_small
 from chartline.operators.versions import VERSION_ORDER, dated, dated_events, greatest_per_key
 from chartline.plans.reports.scope import report_columns
 from chartline.schemas import REPORT
@@ -47,6 +48,7 @@ def build_reports(deliveries: DataFrame, reports: DataFrame) -> DataFrame:
     Which version of an event wins depends on the period but not on the tenant. So winners are
     found once per period, and a delivery is shuffled at most twice however many reports there are.
     """
+    reports = broadcast_if_small(reports)
     rows = _by_period(dated(deliveries).select(*VERSION_ORDER, *report_columns()))
     wanted = rows.join(reports, "period", "left_semi")
     winners = greatest_per_key(wanted, ["period", "eventId"], VERSION_ORDER)
@@ -81,7 +83,7 @@ def measure_restatement(deliveries: DataFrame, requests: DataFrame) -> DataFrame
         "period", "versions", F.explode(F.array_distinct("versions.tenantId")).alias("tenantId")
     )
     known_then = F.filter("versions", lambda version: version["landed_at"] <= F.col("requested_at"))
-    winners = held.join(asked, ["tenantId", "period"]).withColumns(
+    winners = held.join(broadcast_if_small(asked), ["tenantId", "period"]).withColumns(
         {"earlier": F.array_max(known_then), "present": F.array_max("versions")}
     )
     then, now = (
@@ -102,7 +104,10 @@ def measure_restatement(deliveries: DataFrame, requests: DataFrame) -> DataFrame
 
 
 def requested_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Serve all report requests in one run, and give the rows of the CSV files by folder."""
+    """Write every requested report as a CSV of its own, and give their rows by folder.
+
+    Hundreds of requests cost one pass over the feed instead of one run of the report job each.
+    """
     root = scratch(spark, "requests").folder("reports")
     reports = serve_requests(
         lake.deliveries(spark, data_dir),
@@ -112,11 +117,15 @@ def requested_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     period = F.element_at(F.split("_metadata.file_path", "/"), -2)
     written = read_csv(spark, root, REPORT).withColumn("period", period)
-    return written.join(reports, ["tenantId", "period"]).select("folder", *REPORT.names)
+    named = written.join(broadcast_if_small(reports), ["tenantId", "period"])
+    return named.select("folder", *REPORT.names)
 
 
 def report_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how late and revised documents have changed each report since it was asked for."""
+    """Count per request the events added, removed and revised since its report went out.
+
+    Documents keep landing after a month has ended. This tells which tenants need a correction.
+    """
     return measure_restatement(
         lake.deliveries(spark, data_dir), lake.report_requests(spark, data_dir)
     )
@@ -132,7 +141,7 @@ def _contenders(deliveries: DataFrame, asked: DataFrame) -> DataFrame:
     requests_before = F.size(F.filter("request_times", lambda time: time < F.col("landed_at")))
     return (
         _by_period(dated_events(deliveries))
-        .join(times, "period")
+        .join(broadcast_if_small(times), "period")
         .groupBy("period", "eventId", requests_before.alias("span"))
         .agg(F.max(F.struct(*VERSION_ORDER, "tenantId", "landed_at")).alias("version"))
         .groupBy("period", "eventId")

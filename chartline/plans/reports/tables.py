@@ -6,12 +6,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartline.functions.dates import utc_literal
-from chartline.operators.versions import VERSION_ORDER, dated, dated_events, greatest_per_key
+from chartline.operators.versions import (
+    VERSION_ORDER,
+    dated,
+    dated_events,
+    greatest_per_key,
+    in_months,
+)
 from chartline.plans.reports.scope import report_columns
 from chartline.schemas import MONTH, REPORT
 from chartline.sinks.table import Table
 from chartline.sources import lake
-from chartline.workspace import checkpoint, scratch
+from chartline.workspace import Workspace, checkpoint, scratch
 
 LAST_BUILD = datetime(2024, 4, 20)
 
@@ -38,7 +44,7 @@ def find_stale_reports(deliveries: DataFrame, built_at: datetime) -> DataFrame:
     known = F.col("landed_at") < utc_literal(built_at)
     version = F.struct(*VERSION_ORDER, "tenantId")
     events = (
-        rows.join(rows.where(~known).select(*MONTH).distinct(), list(MONTH), "left_semi")
+        rows.where(in_months(_months_of(rows.where(~known))))
         .groupBy(*MONTH, "eventId")
         .agg(F.max(F.when(known, version)).alias("before"), F.max(version).alias("after"))
     )
@@ -71,15 +77,20 @@ def refresh_reports(deliveries: DataFrame, reports: Table, built_at: datetime) -
     Only months with a stale report are rewritten; the result equals a full rebuild.
     """
     stale = checkpoint(find_stale_reports(deliveries, built_at))
-    months = stale.select(*MONTH).distinct()
-    affected = dated(deliveries).join(months, list(MONTH), "left_semi")
-    reports.replace_partitions(shared_reports(affected), outdated=months.collect())
+    if months := _months_of(stale):
+        affected = dated(deliveries).where(in_months(months))
+        reports.replace_partitions(shared_reports(affected), outdated=months)
     return stale
 
 
-def monthly_report_all_tenants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the report table for every tenant and month, so that none loses an event to another."""
-    workspace = scratch(spark, "reports")
+def monthly_report_all_tenants(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+) -> DataFrame:
+    """Write the table reports, from which any tenant's month is a filter away.
+
+    Event ids are taken as each tenant's own here, so one that two tenants use shows in both.
+    """
+    workspace = workspace or scratch(spark, "reports")
     reports = workspace.table("reports", MONTH)
     write_tenant_reports(lake.deliveries(spark, data_dir), reports, workspace.table("set_aside"))
     return reports.read().select(*REPORT.names)
@@ -88,13 +99,21 @@ def monthly_report_all_tenants(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_stale_reports(
     spark: SparkSession, data_dir: str, built_at: datetime = LAST_BUILD
 ) -> DataFrame:
-    """Build the report table as it stood at a time, refresh it, and list the changed reports."""
+    """Build the report table as it stood at a time, refresh it, and list the changed reports.
+
+    Each is to be created, rewritten or removed. Reports that are not listed need not be resent.
+    """
     deliveries = lake.deliveries(spark, data_dir)
     reports = scratch(spark, "refresh").table("reports", MONTH)
     reports.create(shared_reports(deliveries.where(F.col("landed_at") < utc_literal(built_at))))
     return refresh_reports(deliveries, reports, built_at)
 
 
+def _months_of(rows: DataFrame) -> list[tuple[int, int]]:
+    """List the months that rows fall in, whose number the calendar bounds."""
+    return rows.select(*MONTH).distinct().collect()
+
+
 def _winners(rows: DataFrame, *within: str) -> DataFrame:
     versions = rows.select(*VERSION_ORDER, *report_columns())
     key = [*within, *MONTH, "eventId"]

@@ -14,6 +14,12 @@ SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streams and runs in one session repeat more plans than the default of 100 keeps compiled.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # A class loader per session slows down compiling, and one job has nothing to keep apart.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording each expression's Python call site costs about ten more calls into the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

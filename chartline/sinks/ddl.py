@@ -1,6 +1,6 @@
 """Names and texts made safe for the catalog statements that have no DataFrame form."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import types as T
 
@@ -22,6 +22,21 @@ def pair_list(values: Mapping[str, str]) -> str:
     return ", ".join(f"{quote_text(key)} = {quote_text(value)}" for key, value in values.items())
 
 
+def location(uri: str) -> str:
+    return f"LOCATION {quote_text(uri)}"
+
+
+def partition(names: Sequence[str], values: Sequence) -> str:
+    texts = ("NULL" if value is None else quote_text(str(value)) for value in values)
+    pairs = (f"{quote_name(name)} = {text}" for name, text in zip(names, texts, strict=True))
+    return f"PARTITION ({', '.join(pairs)})"
+
+
+def buckets(names: Sequence[str], count: int | str) -> str:
+    key = name_list(names)
+    return f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {int(count)} BUCKETS"
+
+
 def column_list(columns: Iterable[T.StructField]) -> str:
     def declare(column: T.StructField) -> str:
         comment = column.metadata.get("comment")

@@ -1,21 +1,27 @@
 """Keeping the source files that could not be loaded in full, so that nothing is lost silently."""
 
+import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from chartline.functions.json_documents import OK
 from chartline.operators.reuse import reused
-from chartline.sources.folder import damaged
+from chartline.sources.documents import OK, damaged
+
+_log = logging.getLogger(__name__)
 
 
 def quarantine_files(parsed: DataFrame, folder: str, mode: str = "append") -> None:
     """Add the damaged files to a Parquet folder, with path, status and original text."""
-    damaged(parsed).select(
+    entries = damaged(parsed).select(
         "path", "modified_at", "status", "content", F.current_timestamp().alias("quarantined_at")
-    ).hint("rebalance").write.parquet(folder, mode=mode)
+    )
+    seen = Observation()
+    entries.hint("rebalance").observe(seen, F.count("*").alias("files")).write.parquet(folder, mode)
+    if seen.get["files"]:
+        _log.warning("quarantined %d damaged files in %s", seen.get["files"], folder)
 
 
 def without_sound_content(parsed: DataFrame) -> DataFrame:

@@ -1,7 +1,9 @@
 """Catalog tables that a job can create, append to and replace without leaving them half written."""
 
 import json
-from collections.abc import Iterable, Mapping, Sequence
+import logging
+import uuid
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from urllib.parse import unquote
 
@@ -9,10 +11,17 @@ from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chartline.sinks.ddl import column_list, name_list, pair_list, quote_name, quote_text
+from chartline.sinks import ddl
 from chartline.storage import Folder, beside, literal_glob
 
-_OPTIONS = {"compression": "gzip"}
+_log = logging.getLogger(__name__)
+
+_OPTIONS = {
+    "compression": "gzip",
+    # Some clusters default to version 2, which shows a task's files before the job has succeeded.
+    "mapreduce.fileoutputcommitter.algorithm.version": "1",
+}
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _STANDBY = "standby"
 _GENERATION = "_generation_"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -26,8 +35,12 @@ class ColumnMismatch(ValueError):
 class Table:
     """An external table in the session's catalog, stored as gzip Parquet by default.
 
-    `location`, `partition_by`, `format` and `properties` say how to create it. Once the catalog
-    has the table, the catalog's definition holds. A table takes one writer at a time.
+    The fields from `location` on say how to create it. Once the catalog has the table, the
+    catalog's definition holds. With `bucket_by`, it gets as many buckets as the session has shuffle
+    partitions. A table takes one writer at a time.
+
+    Creating and appending use only statements that every catalog understands, so the format may
+    be one that the cluster adds. Replacing works on folders, and needs a plain file format.
     """
 
     spark: SparkSession
@@ -35,12 +48,13 @@ class Table:
     name: str
     location: str
     partition_by: tuple[str, ...] = ()
+    bucket_by: tuple[str, ...] = ()
     format: str = "parquet"
     properties: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def identifier(self) -> str:
-        return f"{self._namespace}.{quote_name(self.name)}"
+        return f"{self._namespace}.{ddl.quote_name(self.name)}"
 
     def exists(self) -> bool:
         """Tell whether the database has the table. A temporary view of that name is not it."""
@@ -50,15 +64,17 @@ class Table:
         """Tell whether the table exists, first registering files that the catalog has forgotten.
 
         That happens between runs when the session has no metastore. Folder names do not tell the
-        types of partition columns, so these come from `expected` where it has them.
+        types of partition columns, so these come from `expected` where it has them. Nor do files
+        tell the number of buckets, so the table goes on without any.
         """
         if self.exists():
             return True
-        live = Folder(self.spark, max((self.location, _twin(self.location)), key=self._generation))
+        folders = (Folder(self.spark, path) for path in (self.location, _twin(self.location)))
+        live = max(folders, key=_generation)
         if not live.holds_data():
             return False
         files = self.spark.read.load(literal_glob(live.uri), self.format, mergeSchema=True)
-        split = [name for name in files.columns if name in _partition_names(live)]
+        split = _partition_names(live)
         known = {column.name: column for column in expected if column.name in split}
         self._register(live, [known.get(column.name, column) for column in files.schema], split)
         if split:
@@ -69,31 +85,40 @@ class Table:
         self.spark.catalog.refreshTable(self.identifier)
         return self.spark.table(self.identifier)
 
+    def like_buckets(self, rows: DataFrame) -> DataFrame:
+        """Partition rows like the table's buckets, so that a join need not shuffle the table."""
+        definition = self._describe()
+        if "num_buckets" not in definition:
+            return rows
+        return rows.repartition(definition["num_buckets"], *definition["bucket_columns"])
+
     def create_database(self, location: str | None = None) -> None:
         if not self.spark.catalog.databaseExists(self._namespace):
-            place = f"LOCATION {quote_text(Folder(self.spark, location).uri)}" if location else ""
+            place = ddl.location(Folder(self.spark, location).uri) if location else ""
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._namespace} {place}")
 
     def create_if_absent(self, schema: T.StructType) -> None:
         if not self.attach(schema):
-            self._register(Folder(self.spark, self.location), schema, self.partition_by)
+            self._create_empty(schema)
 
     def create(self, rows: DataFrame) -> None:
         """Create the table from rows; fail if it exists, if only as files at its location."""
         self.attach(rows.schema)
-        self._register(Folder(self.spark, self.location), rows.schema, self.partition_by)
+        self._create_empty(rows.schema)
         self.append(rows)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows by column name. They appear only once every task has succeeded."""
-        definition = self._describe()
-        if "compression" not in definition.get("storage_properties", {}):
-            # An insert takes its options from the table, not from the writer.
-            self._alter(f"SET SERDEPROPERTIES ({pair_list(_OPTIONS)})")
+        rows = self._fitted(rows)
+        if self.format == "parquet":
+            definition = self._describe()
+            rows = _gathered(rows, definition.get("partition_columns", ()))
+            self._adopt_options(definition)
         # A streaming batch has a session of its own, and each session remembers a table's files.
         rows.sparkSession.catalog.refreshTable(self.identifier)
-        self._fitted(rows, definition).write.insertInto(self.identifier)
+        rows.write.insertInto(self.identifier)
         self.spark.catalog.refreshTable(self.identifier)
+        _log.info("appended to %s", self.identifier)
 
     def create_or_append(self, rows: DataFrame) -> None:
         self.create_if_absent(rows.schema)
@@ -101,7 +126,8 @@ class Table:
 
     def add_columns(self, columns: T.StructType) -> None:
         """Widen the table without rewriting it: earlier rows read as null in the new columns."""
-        self._alter(f"ADD COLUMNS ({column_list(columns)})")
+        self._alter(f"ADD COLUMNS ({ddl.column_list(columns)})")
+        _log.info("added the columns %s to %s", columns.names, self.identifier)
 
     def replace(self, rows: DataFrame) -> None:
         """Replace all content by rows, which may be computed from the table itself.
@@ -112,63 +138,93 @@ class Table:
         """
         self.create_if_absent(rows.schema)
         definition = self._describe()
-        live = definition["location"]
-        if not Folder(self.spark, live).holds_data():
+        live = Folder(self.spark, definition["location"])
+        if not live.holds_data():
             self.append(rows)
         elif "partition_columns" in definition:
             self.replace_partitions(rows, self._partitions())
         else:
-            idle = _twin(live)
-            _overwriting(self._fitted(rows, definition), definition).save(idle)
-            self._alter(f"SET LOCATION {quote_text(idle)}")
-            Folder(self.spark, idle).touch(f"{_GENERATION}{self._generation(live) + 1}")
+            idle = Folder(self.spark, _twin(live.uri))
+            self._adopt_options(definition)
+            self._write_copy(rows, idle)
+            self._alter(f"SET {ddl.location(idle.uri)}")
+            idle.touch(f"{_GENERATION}{_generation(live) + 1}")
+            _log.info("replaced the content of %s, now in %s", self.identifier, idle.uri)
 
     def forget_previous_content(self) -> None:
         """Overwrite what the last replacement left in the idle folder, when rows must be erased."""
         if "partition_columns" not in self._describe():
             self.replace(self.read())
 
-    def replace_partitions(self, rows: DataFrame, outdated: Iterable[Sequence]) -> None:
+    def replace_partitions(self, rows: DataFrame, outdated: Collection[Sequence]) -> None:
         """Replace the partitions that rows fall in, and empty the other `outdated` ones.
 
         The rest are not touched. Nothing is replaced before every task has succeeded.
         """
         definition = self._describe()
         split = definition["partition_columns"]
+        # Rows that all belong to one partition need no gathering.
+        rows = _gathered(self._fitted(rows), () if len(outdated) == 1 else split)
         seen = Observation()
         partitions = F.collect_set(F.array(*(F.col(name).cast("string") for name in split)))
-        observed = self._fitted(rows, definition).observe(seen, partitions.alias("partitions"))
-        writer = _overwriting(observed, definition).option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*split).save(definition["location"])
+        writer = _overwriting(rows.observe(seen, partitions.alias("partitions")), definition)
+        writer.save(definition["location"], partitionBy=split, partitionOverwriteMode="dynamic")
 
-        written = {_partition_clause(split, values) for values in seen.get["partitions"]}
-        emptied = {_partition_clause(split, values) for values in outdated} - written
+        written = {ddl.partition(split, values) for values in seen.get["partitions"]}
+        emptied = {ddl.partition(split, values) for values in outdated} - written
         if written or emptied:
             self._alter(f"ADD IF NOT EXISTS {' '.join(written | emptied)}")
         for partition in emptied:
             nothing = self.read().drop(*split).limit(0)
             _overwriting(nothing, definition).save(self._describe(partition)["location"])
         self.spark.catalog.refreshTable(self.identifier)
+        _log.info("replaced %d partitions of %s", len(written | emptied), self.identifier)
 
     @property
     def _namespace(self) -> str:
-        return ".".join(map(quote_name, self.database.split(".")))
+        return ".".join(map(ddl.quote_name, self.database.split(".")))
+
+    def _create_empty(self, schema: T.StructType) -> None:
+        buckets = ""
+        if self.bucket_by:
+            buckets = ddl.buckets(self.bucket_by, self.spark.conf.get(_SHUFFLE_PARTITIONS))
+        self._register(Folder(self.spark, self.location), schema, self.partition_by, buckets)
 
     def _register(
-        self, folder: Folder, columns: Iterable[T.StructField], split: Sequence[str]
+        self,
+        folder: Folder,
+        columns: Iterable[T.StructField],
+        split: Sequence[str],
+        buckets: str = "",
     ) -> None:
         self.create_database()
         folder.create()
         clauses = [
-            f"CREATE TABLE {self.identifier} ({column_list(columns)}) USING {self.format}",
-            f"OPTIONS ({pair_list(_OPTIONS)}) LOCATION {quote_text(folder.uri)}",
-            f"PARTITIONED BY ({name_list(split)})" if split else "",
-            f"TBLPROPERTIES ({pair_list(self.properties)})" if self.properties else "",
+            f"CREATE TABLE {self.identifier} ({ddl.column_list(columns)}) USING {self.format}",
+            f"OPTIONS ({ddl.pair_list(_OPTIONS)}) {ddl.location(folder.uri)}",
+            f"PARTITIONED BY ({ddl.name_list(split)})" if split else "",
+            buckets,
+            f"TBLPROPERTIES ({ddl.pair_list(self.properties)})" if self.properties else "",
         ]
         self.spark.sql(" ".join(clauses))
+        _log.info("registered %s at %s", self.identifier, folder.uri)
 
-    def _fitted(self, rows: DataFrame, definition: dict) -> DataFrame:
-        """Check the rows' columns against the table's, and lay them out like the table."""
+    def _adopt_options(self, definition: dict) -> None:
+        """Give our options to a table made elsewhere. An insert takes none from the writer."""
+        if "compression" not in definition.get("storage_properties", {}):
+            self._alter(f"SET SERDEPROPERTIES ({ddl.pair_list(_OPTIONS)})")
+
+    def _write_copy(self, rows: DataFrame, folder: Folder) -> None:
+        """Make a folder hold rows in the table's own layout, through a passing catalog entry."""
+        copy = f"{self._namespace}.{_STANDBY}_{uuid.uuid4().hex}"
+        self.spark.sql(f"CREATE TABLE {copy} LIKE {self.identifier} {ddl.location(folder.uri)}")
+        try:
+            self._fitted(rows).write.insertInto(copy, overwrite=True)
+        finally:
+            self.spark.sql(f"DROP TABLE {copy}")
+
+    def _fitted(self, rows: DataFrame) -> DataFrame:
+        """Check the rows' columns against the table's, and put them in its order."""
         stored = self.spark.table(self.identifier)
         wanted, offered = (
             {f"{name.lower()} {kind}" for name, kind in frame.dtypes} for frame in (stored, rows)
@@ -178,10 +234,7 @@ class Table:
                 f"rows for {self.identifier} lack {sorted(wanted - offered)} "
                 f"and add {sorted(offered - wanted)}"
             )
-        rows = rows.select(*map(quote_name, stored.columns))
-        split = definition.get("partition_columns")
-        # This gathers each partition into few files, while adaptive execution splits large ones.
-        return rows.hint("rebalance", *split) if split else rows
+        return rows.select(*map(ddl.quote_name, stored.columns))
 
     def _alter(self, change: str) -> None:
         self.spark.sql(f"ALTER TABLE {self.identifier} {change}")
@@ -192,12 +245,12 @@ class Table:
 
     def _partitions(self) -> list[list[str | None]]:
         paths = self.spark.sql(f"SHOW PARTITIONS {self.identifier}").collect()
-        listed = ([part.partition("=")[2] for part in path.split("/")] for (path,) in paths)
-        return [[None if v == _NULL_PARTITION else unquote(v) for v in values] for values in listed]
+        return [[_partition_value(name) for name in path.split("/")] for (path,) in paths]
 
-    def _generation(self, location: str) -> int:
-        markers = Folder(self.spark, location).names(f"{_GENERATION}*")
-        return max((int(name.removeprefix(_GENERATION)) for name in markers), default=0)
+
+def _gathered(rows: DataFrame, split: Sequence[str]) -> DataFrame:
+    """Gather each partition's rows into few files, while adaptive execution splits large ones."""
+    return rows.hint("rebalance", *split) if split else rows
 
 
 def _overwriting(rows: DataFrame, definition: dict) -> DataFrameWriter:
@@ -210,6 +263,12 @@ def _twin(location: str) -> str:
     return own if own != location.rstrip("/") else beside(own, _STANDBY)
 
 
+def _generation(folder: Folder) -> int:
+    """Give the number of the replacement that filled a folder. The greater one is the live one."""
+    markers = folder.names(f"{_GENERATION}*")
+    return max((int(name.removeprefix(_GENERATION)) for name in markers), default=0)
+
+
 def _partition_names(folder: Folder) -> list[str]:
     names: list[str] = []
     while found := folder.names("/".join(["[!_.]*=*"] * (len(names) + 1))):
@@ -217,7 +276,6 @@ def _partition_names(folder: Folder) -> list[str]:
     return names
 
 
-def _partition_clause(names: Sequence[str], values: Sequence) -> str:
-    texts = ("NULL" if value is None else quote_text(str(value)) for value in values)
-    pairs = (f"{quote_name(name)} = {text}" for name, text in zip(names, texts, strict=True))
-    return f"PARTITION ({', '.join(pairs)})"
+def _partition_value(folder_name: str) -> str | None:
+    value = folder_name.partition("=")[2]
+    return None if value == _NULL_PARTITION else unquote(value)

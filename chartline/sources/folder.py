@@ -6,86 +6,92 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartline.functions.dates import in_utc
-from chartline.functions.json_documents import OK, STRICT_JSON, parse_file
+from chartline.functions.json_text import STRICT_JSON
 from chartline.storage import Folder, literal_glob
 
+# Up to this many backdated files are picked out of the listing by name.
+MAX_NAMED_FILES = 10_000
+
 _TASK_BYTES = 128 * 1024 * 1024
 _MAX_MERGED_SPLITS = 64
 
 
-def read_folder(spark: SparkSession, root: str, skip: DataFrame | None = None) -> DataFrame:
+def read_folder(spark: SparkSession, root: str) -> DataFrame:
     """Give path (below the root), modified_at and content for every file, whatever its ending.
 
-    Files whose path is in `skip` are left out. Folder names like dt=... add no column. As with
-    all of Spark's readers, files of no bytes and names starting with '_' or '.' are not data.
+    Folder names like dt=... add no column. As with all of Spark's readers, files of no bytes and
+    names starting with '_' or '.' are not data.
     """
-    uri = Folder(spark, root).uri
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    listed = reader.load(literal_glob(uri) + "/")
-    files = listed.withColumn("path", F.substr("path", F.lit(len(uri) + 2)))
-    files = files.coalesce(_task_count(listed))
-    if skip is not None:
-        files = _other_than(files, skip.select("path"))
-    return files.select(
-        "path",
-        in_utc(F.col("modificationTime")).alias("modified_at"),
-        F.col("content").cast("string").alias("content"),
-    )
+    files = _scan(spark, root)
+    # The listing already holds the total size, but PySpark has no method that returns it.
+    listing = files._jdf.queryExecution().analyzed().collectLeaves().head()
+    return _contents(files, int(listing.stats().sizeInBytes()))
 
 
-def read_inferred(spark: SparkSession, root: str) -> DataFrame:
-    """Read the folder with whatever schema Spark infers, to explore a source of unknown shape.
+def read_new_files(spark: SparkSession, root: str, known: DataFrame) -> DataFrame:
+    """Read like read_folder, but only the files whose path is not among the `known` ones.
 
-    This costs a second pass, and the types follow the data. Jobs use the declared schema.
+    The listing alone tells which these are: all that are younger than every known file, and the
+    few that arrived backdated. No known file is opened, unless the backdated ones are too many to
+    name. Then everything from the oldest of them on is read, and a join drops what is known.
     """
-    reader = spark.read.options(recursiveFileLookup=True, multiLine=True, **STRICT_JSON)
-    return reader.json(literal_glob(root))
-
-
-def parse_files(files: DataFrame) -> DataFrame:
-    """Add each file's `status` and its typed `documents`."""
-    # As a generator's output, the result is not parsed again for each filter that follows.
-    return files.select("*", F.inline(F.array(parse_file(F.col("content")))))
+    files, known = _scan(spark, root), known.select("path")
+    modified, is_new = F.unix_micros("modified"), F.col("known").isNull()
+    listing = files.join(known.withColumn("known", F.lit(True)), "path", "left")
+    new_bytes, oldest_new, newest_known = listing.agg(
+        F.sum(F.when(is_new, F.col("length"))),
+        F.min(F.when(is_new, modified)),
+        F.max(F.when(~is_new, modified)),
+    ).first()
+    if oldest_new is None:
+        return _contents(files.limit(0), 0)
 
+    since_oldest = files.where(modified >= oldest_new)
+    if newest_known is None or newest_known < oldest_new:
+        return _contents(since_oldest, new_bytes)
 
-def damaged(parsed: DataFrame) -> DataFrame:
-    """Keep the parsed files that were not loaded in full."""
-    return parsed.where(F.col("status") != OK)
+    backdated = listing.where(is_new & (modified <= newest_known)).select("uri")
+    named = [uri for (uri,) in backdated.take(MAX_NAMED_FILES + 1)]
+    if len(named) > MAX_NAMED_FILES:
+        return _contents(since_oldest, new_bytes).join(known, "path", "left_anti")
+    return _contents(files.where((modified > newest_known) | F.col("uri").isin(named)), new_bytes)
 
 
-def documents_of(parsed: DataFrame, *keep: str) -> DataFrame:
-    """Give one row per document of the parsed files, after the files' `keep` columns."""
-    return parsed.select(*keep, F.inline("documents"))
+def read_inferred(spark: SparkSession, root: str) -> DataFrame:
+    """Read the folder with whatever schema Spark infers, to explore a source of unknown shape.
 
+    This costs a second pass, and the types follow the data. Jobs use the declared schema.
+    """
+    reader = spark.read.options(recursiveFileLookup=True, multiLine=True, **STRICT_JSON)
+    return reader.json(literal_glob(root))
 
-def _other_than(files: DataFrame, known: DataFrame) -> DataFrame:
-    """Leave out known paths, as far as possible without opening their files.
 
-    The listing alone tells when the oldest unknown file was modified, and the reader skips all
-    older ones. Only if a file arrived backdated are known files opened, to be dropped by a join.
-    """
-    marked = files.join(known.withColumn("known", F.lit(True)), "path", "left")
-    modified = F.unix_micros("modificationTime")
-    oldest_new, newest_known = marked.agg(
-        F.min(F.when(F.col("known").isNull(), modified)), F.max(F.when(F.col("known"), modified))
-    ).first()
-    if oldest_new is None:
-        return files.limit(0)
-    recent = files.where(F.col("modificationTime") >= F.timestamp_micros(F.lit(oldest_new)))
-    if newest_known is None or newest_known < oldest_new:
-        return recent
-    return recent.join(known, "path", "left_anti")
+def _scan(spark: SparkSession, root: str) -> DataFrame:
+    """List the folder. A filter on `uri` or `modified` applies before any file is opened."""
+    folder = Folder(spark, root).uri
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    return reader.load(literal_glob(folder) + "/").select(
+        F.substr("path", F.lit(len(folder) + 2)).alias("path"),
+        F.col("_metadata.file_path").alias("uri"),
+        F.col("_metadata.file_modification_time").alias("modified"),
+        "length",
+        "content",
+    )
 
 
-def _task_count(files: DataFrame) -> int:
-    """Size tasks by the bytes in the folder.
+def _contents(files: DataFrame, size: int) -> DataFrame:
+    """Read listed files of `size` bytes in all, in tasks that are sized by those bytes.
 
     Spark charges megabytes for opening a file. With documents of a few kilobytes, each task, and
     so each file written from it, would otherwise hold just a few dozen of them.
     """
-    size = int(files._jdf.queryExecution().analyzed().stats().sizeInBytes())
-    return max(
+    tasks = max(
         files.sparkSession.sparkContext.defaultParallelism,
         math.ceil(size / _TASK_BYTES),
         math.ceil(files.rdd.getNumPartitions() / _MAX_MERGED_SPLITS),
     )
+    return files.coalesce(tasks).select(
+        "path",
+        in_utc(F.col("modified")).alias("modified_at"),
+        F.col("content").cast("string").alias("content"),
+    )

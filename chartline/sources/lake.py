@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from chartline import schemas
+from chartline.operators.balance import spread
 from chartline.operators.flatten import RECORD_COLUMNS
 from chartline.storage import literal_glob
 
@@ -22,8 +23,11 @@ def deliveries(spark: SparkSession, data_dir: str, without: tuple[str, ...] = ()
 
 
 def archived_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the archive of the source folder: one row per file, as read_folder would give it."""
-    return _read(spark, _path(data_dir, "timeline_files"), schemas.SOURCE_FILE)
+    """Read the archive of the source folder: one row per file, as read_folder would give it.
+
+    JSON packs so well that even a small split holds much parsing, hence the spreading.
+    """
+    return spread(_read(spark, _path(data_dir, "timeline_files"), schemas.SOURCE_FILE))
 
 
 def stored_records(spark: SparkSession, data_dir: str) -> DataFrame:

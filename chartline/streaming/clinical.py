@@ -71,7 +71,7 @@ class ChapterCounts(StreamJob):
             .where(F.col("change") != 0)
         )
         events = F.coalesce("events", F.lit(0)) + F.col("change")
-        counts = join_with_nulls(changes, self._counts.before(batch_id, changes), _CELL, "left")
+        counts = join_with_nulls(changes, self._counts.before(batch_id), _CELL, "left")
         return counts.select(*_CELL, events.alias("events"))
 
 

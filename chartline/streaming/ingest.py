@@ -45,7 +45,7 @@ class FlatDeliveries(StreamJob):
                 F.col("landed_month").isin(months)
                 & F.col("landed_at").between(utc_literal(first), utc_literal(last))
             )
-            arrived = batch.dropDuplicates(["delivery_id"])
+            arrived = greatest_per_key(batch, ["delivery_id"], ())
             self._table.append(arrived.join(stored, "delivery_id", "left_anti"))
 
     def read(self) -> DataFrame:

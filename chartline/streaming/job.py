@@ -15,12 +15,18 @@ from chartline.schemas import DELIVERY
 from chartline.storage import literal_glob
 from chartline.workspace import Workspace
 
+# A backlog is worked off in batches of this size, so that a stop costs little of the progress.
+BYTES_PER_BATCH = 64 * 1024**3
+
 
 def read_feed(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the deliveries in a Parquet file, or in a folder that files keep arriving in."""
+    # By default, Spark would skip a file that arrives with a time over a week in the past.
     reader = spark.readStream.schema(DELIVERY).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
     # The file source takes a single file only if it is given as a pattern.
     folder, slash, name = literal_glob(path.rstrip("/")).rpartition("/")
     return reader.parquet(f"{folder}{slash}{{{name}}}")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chartline.operators.joins import join_with_nulls
+from chartline.operators.joins import broadcast_if_small, join_with_nulls
 from chartline.operators.versions import greatest_per_key
 from chartline.sinks.ddl import name_list
 from chartline.workspace import Workspace
@@ -58,12 +58,13 @@ class KeyedTable:
             self._changes.replace(self._latest(self._earlier(batch_id)).where(self._live))
         self._changes.append(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
 
-    def before(self, batch_id: int, keys: DataFrame) -> DataFrame:
-        """Give some keys' rows as they were before a batch, even if it is partly stored."""
-        wanted = join_with_nulls(
-            self._earlier(batch_id), keys.select(*self._key), self._key, "left_semi"
-        )
-        return self._latest(wanted).drop("batch_id")
+    def before(self, batch_id: int, keys: DataFrame | None = None) -> DataFrame:
+        """Give all rows, or some keys', as they were before a batch, even a partly stored one."""
+        changes = self._earlier(batch_id)
+        if keys is not None:
+            wanted = broadcast_if_small(keys.select(*self._key))
+            changes = join_with_nulls(changes, wanted, self._key, "left_semi")
+        return self._latest(changes).drop("batch_id")
 
     def read(self) -> DataFrame:
         spark = self._changes.spark

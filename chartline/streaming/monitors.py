@@ -6,6 +6,7 @@ from pyspark.sql import types as T
 
 from chartline.functions.conditions import code_set
 from chartline.functions.dates import hour_start, leading_date
+from chartline.operators.joins import broadcast_if_small
 from chartline.operators.reuse import reused
 from chartline.schemas import SIDES
 from chartline.sources import lake
@@ -108,13 +109,16 @@ class FeedGaps(StreamJob):
         A tenant's first landing counts as one without a silent_from: an earlier row may yet come.
         """
         previous = F.lag("last_landed").over(Window.partitionBy("tenantId").orderBy("day"))
-        days = self._days.read().select(
-            "tenantId", "day", previous.alias("silent_from"), F.col("first_landed").alias("resumed_at")
-        )
         silent_from, resumed_at, landed_at = map(F.col, ("silent_from", "resumed_at", "landed_at"))
-        resumptions = days.where(silent_from.isNull() | (resumed_at > _after(silent_from, GAP_HOURS)))
-        reach = resumptions.withColumn("day", F.explode(F.array("day", F.date_add("day", 1))))
-        return deliveries.join(reach, ["tenantId", "day"]).where(
+        resumptions = (
+            self._days.read()
+            .withColumns({"silent_from": previous, "resumed_at": F.col("first_landed")})
+            .where(silent_from.isNull() | (resumed_at > _after(silent_from, GAP_HOURS)))
+        )
+        # A burst may run on past midnight.
+        days = F.explode(F.array("day", F.date_add("day", 1))).alias("day")
+        reach = resumptions.select("tenantId", days, "silent_from", "resumed_at")
+        return deliveries.join(broadcast_if_small(reach), ["tenantId", "day"]).where(
             (landed_at >= resumed_at) & (landed_at < _after(resumed_at, BURST_HOURS))
         )
 
@@ -127,7 +131,7 @@ class UnknownCodes(StreamJob):
 
     def __init__(self, workspace: Workspace, code_book: DataFrame):
         super().__init__(workspace)
-        self._known = code_book.select("leaf_code")
+        self._known = broadcast_if_small(code_book.select("leaf_code"))
         self._codes = KeyedTable(workspace, self.name, ["tenantId", "leaf_code"])
 
     def transform(self, feed: DataFrame) -> DataFrame:

@@ -49,11 +49,19 @@ class Workspace:
     def folder(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
 
-    def table(self, name: str, partition_by: tuple[str, ...] = ()) -> Table:
-        table = Table(self.spark, self.database, name, self.folder(name), partition_by)
+    def table(
+        self, name: str, partition_by: tuple[str, ...] = (), bucket_by: tuple[str, ...] = ()
+    ) -> Table:
+        table = Table(self.spark, self.database, name, self.folder(name), partition_by, bucket_by)
         table.create_database(self.root)
         return table
 
+    def save(self, name: str, rows: DataFrame) -> DataFrame:
+        """Make rows the whole content of a table here, and read them back from it."""
+        table = self.table(name)
+        table.replace(rows)
+        return table.read()
+
 
 def scratch(spark: SparkSession, purpose: str) -> Workspace:
     """Give a fresh workspace in the shared folder, for a run that was given no other place."""

@@ -4,11 +4,14 @@ from pathlib import Path
 
 import pytest
 
+from chartline.operators import joins
 from chartline.session import build_session
 from chartline.workspace import Workspace
 from tests.support.awkward import write_awkward_lake
 from tests.support.builders import write_lake
 
+JVM_OPTIONS = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -21,6 +24,9 @@ def spark(tmp_path_factory):
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "OFF",
             "spark.driver.memory": "4g",
+            # Nearly all of a test's time goes into planning and compiling, not into rows.
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
+            "spark.sql.ui.explainMode": "simple",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # A zone with daylight saving time, on which no result may depend.
             "spark.sql.session.timeZone": "America/New_York",
@@ -50,6 +56,11 @@ def any_lake(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(params=[joins.MAX_BROADCAST_BYTES, 0], ids=["broadcast", "shuffled"])
+def any_broadcast_limit(request, monkeypatch) -> None:
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", request.param)
+
+
 @pytest.fixture
 def workspace(spark, tmp_path) -> Workspace:
     return Workspace(spark, f"test_{uuid.uuid4().hex}", str(tmp_path / "out put"))

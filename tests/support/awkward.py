@@ -17,8 +17,8 @@ TEXTS += ["e\N{COMBINING ACUTE ACCENT}", "\N{FULLWIDTH TILDE}", "\N{FACE WITH TH
 VERSIONS = ["10", "11", " 10 ", "10.9", "10,1", "-3.", "+7", ".5", "1e1", "", "2147483648", "1\n"]
 BOOKS = ["Atlas", "Atlas, new", "a,b", "", ", lead"]
 CODES = ["", " L1 ", "l2", "nowhere", "L3\t"]
-CLOCKS = ["", "T02:30:00Z", "T23:59:59.5-03:00", "T00:10:00.123456+05:30", " 10:00:00", "T24:00:00Z"]
-CLOCKS += ["T02:30:01Z", "T02:30:02.1234567Z", "T02:30:00Z\n", "T02:30:00-00:30"]
+CLOCKS = ["", "T02:30:00Z", "T23:59:59.5-03:00", "T00:10:00.123456+05:30", " 10:00:00"]
+CLOCKS += ["T24:00:00Z", "T02:30:01Z", "T02:30:02.1234567Z", "T02:30:00Z\n", "T02:30:00-00:30"]
 UNDATED = ["", "05/03/2024", "1709632800000", "2024-02-30", "2024-13-01", " 2024-03-05", "24-03-05"]
 UNDATED += ["2024-03-0510:00", "0000-03-01"]
 DAYS = [date(2024, 3, 31), date(2024, 3, 10), date(2024, 3, 1), date(2023, 3, 9), date(1970, 1, 1)]
@@ -31,8 +31,9 @@ MISFITS += [{"event": {"severity": ""}}, {"event": {"complaints": [7, "x"], "dia
 EXTRAS = [{"channel": "web"}, {"Channel": 1.5}, {"channel": None}, {"origin": {"unit": [[1], 2]}}]
 EXTRAS += [{"eventid": True}, {"severity_id": 1}, {"odd name.${x}'": {}}, {"eventId": 42}]
 EXTRAS += [{"eventTypeName": {"kind": ["a"]}}, {"unset": None}, {"eventId": False}]
-JUNK = ["", " \r\n", "[]", "[ ] x", "null", "7", '"text"', "{'a': 1}", '{"a": NaN}', "<html>", "[{}"]
-JUNK += ["[{},]", "[{}, null]", "[[{}]]", '"cut', "-", "{} {}", "{},{}", "[{}]}", "[{}],[{}]", "[,]"]
+JUNK = ["", " \r\n", "[]", "[ ] x", "null", "7", '"text"', "{'a': 1}", '{"a": NaN}', "<html>"]
+JUNK += ["[{}", "[{},]", "[{}, null]", "[[{}]]", '"cut', "-", "{} {}", "{},{}", "[{}]}"]
+JUNK += ["[{}],[{}]", "[,]"]
 JUNK += ['{"eventId": 1e1, "updatedAt": -0, "eventTypeName" : 10.50}', '1 [2, {}] "a" {} [] {}']
 
 
@@ -121,6 +122,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         for found in make.choices(documents[:60], k=100)
     ]
     contents = [*JUNK, *(make.content() for _ in range(160))]
+    contents += contents[::40] * 2
     folders = ["", "a/b/c/d/", "dt=1/", "by hand/", "50%+[x]/"]
     paths = (
         f"{make.choice(folders)}f{index}{make.choice(['.json', '.JSON', '', '.gz'])}"

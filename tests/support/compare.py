@@ -16,7 +16,8 @@ def rows_of(result: DataFrame) -> list[dict]:
 
 def values_of(result: DataFrame, *columns: str) -> list:
     """Give the sorted values of one column, or the sorted tuples of several."""
-    found = [tuple(row) if len(columns) > 1 else row[0] for row in result.select(*columns).collect()]
+    rows = result.select(*columns).collect()
+    found = [tuple(row) if len(columns) > 1 else row[0] for row in rows]
     return sorted(found, key=_sort_key)
 
 

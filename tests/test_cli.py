@@ -39,10 +39,11 @@ def test_loading_the_feed_twice_adds_nothing(workspace, table, tmp_path, job, ex
 
 
 def test_queries_and_streams_run_by_name(spark, workspace, tmp_path):
-    data_dir = write_lake(tmp_path / "lake", timeline_events=[delivery(1, diagnosis=[condition(1)])])
+    feed = [delivery(1, diagnosis=[condition(1)])]
+    data_dir = write_lake(tmp_path / "lake", timeline_events=feed)
     run("query", "top_diagnoses", data_dir=data_dir, output_folder=tmp_path / "top")
     assert values_of(spark.read.parquet(f"{tmp_path}/top"), "leaf_code") == ["L1"]
-    place = {"database": workspace.database, "output_folder": workspace.root}
+    place = {"database": workspace.database, "work_folder": workspace.root}
     run("stream", "unknown_codes", data_dir=data_dir, **place)
     assert values_of(spark.table(f"{workspace.database}.unknown_codes"), "leaf_code") == ["L1"]
 

@@ -5,12 +5,14 @@ from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 from pathlib import Path
 
+import pytest
 from pyspark.sql import types as T
 
 from chartline.plans.files import health, repack, structure
 from chartline.schemas import DOCUMENT, HEADER, SOURCE_FILE
 from chartline.sources import lake
-from chartline.sources.folder import documents_of, parse_files, read_folder, read_inferred
+from chartline.sources.documents import documents_of, parse_files
+from chartline.sources.folder import read_folder, read_inferred, read_new_files
 from tests.support import by_hand
 from tests.support.builders import document, frame, read_rows, source_file, write_folder
 from tests.support.compare import assert_same_rows, rows_of, values_of
@@ -23,6 +25,7 @@ STATUSES = {
     "misfit": ['{"tenantId": "33"}', '[{}, {"event": {"diagnosis": {}}}] x', '{"tenantId": 1.0}'],
     "trailing": ["{} {}", "{},{}", "[{}]\n-- done --", "[{}]}", "[{}],[{}]", '[{}], "a": 1', "{}]"],
 }
+STATUSES["trailing"] += ["{}],[]]}", '[{}],[]],"more":[1']
 
 
 def files_frame(spark, contents):
@@ -60,6 +63,39 @@ def test_a_folder_reads_like_its_archive(spark, awkward_lake, tmp_path):
     assert_same_rows(read_folder(spark, f"{root}/"), files)
 
 
+@pytest.mark.parametrize("named_limit", [10, 0])
+def test_new_files_are_found_whatever_their_age(spark, tmp_path, monkeypatch, named_limit):
+    monkeypatch.setattr("chartline.sources.folder.MAX_NAMED_FILES", named_limit)
+    new = {"by hand/50%+[x] old": 2020, "as old as the known": 2023, "young": 2024}
+    for path, year in (new | {"known": 2023, "known too": 2021}).items():
+        write_folder(tmp_path, {path: path}, datetime(year, 1, 1))
+    known = spark.createDataFrame([("known",), ("known too",), ("gone",)], "path string")
+    assert values_of(read_new_files(spark, str(tmp_path), known), "content") == sorted(new)
+
+
+def test_known_files_are_not_opened_for_a_backdated_one(spark, tmp_path):
+    write_folder(tmp_path, {"backdated": "{}"}, datetime(2020, 1, 1))
+    write_folder(tmp_path, {"known": "too long to be read"}, datetime(2024, 1, 1))
+    session = spark.newSession()
+    session.conf.set("spark.sql.sources.binaryFile.maxLength", "5")
+    known = session.createDataFrame([("known",)], "path string")
+    assert values_of(read_new_files(session, str(tmp_path), known), "content") == ["{}"]
+
+
+def test_resent_files_are_grouped_by_their_text(spark, any_lake):
+    arrivals = defaultdict(list)
+    for file in read_rows(any_lake, "timeline_files"):
+        arrivals[file["content"]].append((file["modified_at"], file["path"]))
+    expected = [
+        (min(seen)[1], max(seen)[1], len(seen), (len(seen) - 1) * len(by_hand.documents(content)))
+        for content, seen in arrivals.items()
+        if len(seen) > 1
+    ]
+    found = health.resent_source_files(spark, any_lake).drop("digest")
+    assert expected
+    assert values_of(found, *found.columns) == sorted(expected)
+
+
 def test_an_inferred_schema_shows_undeclared_fields_and_corrupt_files(spark, tmp_path):
     files = {"dt=1/a.json": [document("a") | {"channel": "web"}, document("b")], "b": "{bad"}
     found = read_inferred(spark, write_folder(tmp_path, files))
@@ -241,7 +277,7 @@ def test_repacking_keeps_every_field_and_value(spark, any_lake, tmp_path):
     for file in read_rows(any_lake, "timeline_files"):
         month = file["modified_at"].date().replace(day=1)
         sources[month].append(by_hand.loaded_objects(file["content"]))
-    months = rows_of(repack.pack_by_month(lake.archived_files(spark, any_lake), f"{tmp_path}/lines"))
+    months = repack.pack_by_month(lake.archived_files(spark, any_lake), f"{tmp_path}/lines")
 
     expected = []
     for month, files in sources.items():

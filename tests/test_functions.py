@@ -91,7 +91,7 @@ def test_flattening_equals_doing_it_by_hand(spark, awkward_lake):
 
 
 def test_own_rules_flatten_other_documents(spark):
-    orders = spark.sql("SELECT 1 AS id, named_struct('lines', array(named_struct('sku', 5))) AS body")
+    orders = spark.sql("SELECT 1 AS id, struct(array(struct(5 AS sku)) AS lines) AS body")
     flat = flatten(orders, [Rule("lines.sku", join_values)], nested="body")
     assert rows_of(flat) == [{"id": 1, "lines_sku": "5"}]
 

@@ -157,6 +157,7 @@ def test_new_columns_are_counted_like_by_hand(spark, any_lake):
     )
 
 
+@pytest.mark.usefixtures("any_broadcast_limit")
 def test_only_missing_versions_are_appended(spark, any_lake, workspace):
     stored = read_rows(any_lake, "stored_records")
     feed = sorted(read_rows(any_lake, "timeline_events"), key=lambda row: row["delivery_id"])
@@ -166,13 +167,14 @@ def test_only_missing_versions_are_appended(spark, any_lake, workspace):
 
     table = workspace.table("records")
     table.create(lake.stored_records(spark, any_lake))
-    for _ in range(2):
-        merge.append_missing_versions(lake.deliveries(spark, any_lake), table)
+    for added in (len(offered), 0):
+        assert merge.append_missing_versions(lake.deliveries(spark, any_lake), table) == added
         assert_same_rows(table.read(), [*stored, *offered.values()])
 
 
-def test_merging_again_changes_nothing(spark, awkward_lake, workspace):
-    tables = workspace.table("current"), workspace.table("unidentified")
+@pytest.mark.parametrize("bucket_by", [(), merge.EVENT_KEY])
+def test_merging_again_changes_nothing(spark, awkward_lake, workspace, bucket_by):
+    tables = workspace.table("current", bucket_by=bucket_by), workspace.table("unidentified")
     records = flatten(lake.deliveries(spark, awkward_lake))
     merge.upsert_records(records, *tables)
     once = [rows_of(table.read()) for table in tables]

@@ -67,16 +67,19 @@ def test_without_training_there_is_no_severity(spark, workspace):
 
 
 def test_every_later_event_gets_five_different_known_blocks(spark, any_lake):
-    events = [row for row in run_sql(EVENTS, any_lake) if row["event_date"] and row["complaint_ids"]]
+    dated = (row for row in run_sql(EVENTS, any_lake) if row["event_date"])
+    events = [row for row in dated if row["complaint_ids"]]
     seen = {block for row in events if row["early"] for block in row["blocks"]}
     found = suggestions.suggest_diagnosis_blocks(spark, any_lake)
-    places = [(row["eventId"], place) for row in events if not row["early"] for place in range(1, 6)]
+    places = [(row["eventId"], n) for row in events if not row["early"] for n in range(1, 6)]
     assert values_of(found, "eventId", "place") == sorted(places)
     assert len(set(values_of(found, "eventId", "block_code"))) == len(places)
     assert set(values_of(found, "block_code")) <= seen
 
 
-def test_suggestions_beat_the_commonest_blocks_without_seeing_the_test(spark, sample_lake, workspace):
+def test_suggestions_beat_the_commonest_blocks_without_seeing_the_test(
+    spark, sample_lake, workspace
+):
     feed = lake.deliveries(spark, sample_lake)
     found = rows_of(suggestions.train_and_suggest(feed, workspace))
     suggested = defaultdict(set)
@@ -113,7 +116,7 @@ def test_every_tenant_is_nearest_to_its_own_segment(spark, any_lake, workspace):
     for row in run_sql(EVENTS, any_lake):
         if row["tenantId"] is not None and row["chapters"]:
             by_tenant[row["tenantId"]].append(row["chapters"])
-    by_tenant = {tenant: events for tenant, events in sorted(by_tenant.items()) if len(events) >= 20}
+    by_tenant = {tenant: own for tenant, own in sorted(by_tenant.items()) if len(own) >= 20}
     chapters = sorted({code for events in by_tenant.values() for event in events for code in event})
     profiles = np.array(
         [
@@ -145,12 +148,15 @@ def test_each_distinct_profile_can_be_a_segment(spark, workspace, profiles):
     assert set(values_of(found, "segment")) == set(range(min(profiles, 5)))
 
 
-def test_the_forecast_beats_repeating_last_week_and_ignores_later_rows(spark, sample_lake, workspace):
+def test_the_forecast_beats_repeating_last_week_and_ignores_later_rows(
+    spark, sample_lake, workspace
+):
     daily = """
         SELECT tenantId, landed_at::DATE AS day, count(DISTINCT delivery_id) AS n
         FROM timeline_events WHERE tenantId IS NOT NULL GROUP BY ALL
     """
-    counts = Counter({(row["tenantId"], row["day"]): row["n"] for row in run_sql(daily, sample_lake)})
+    rows = run_sql(daily, sample_lake)
+    counts = Counter({(row["tenantId"], row["day"]): row["n"] for row in rows})
     start, feed = date(2024, 5, 1), lake.deliveries(spark, sample_lake)
     tenants = sorted({tenant for tenant, day in counts if day < start})
     keys = [(tenant, start + timedelta(ahead)) for tenant in tenants for ahead in range(14)]
@@ -158,7 +164,9 @@ def test_the_forecast_beats_repeating_last_week_and_ignores_later_rows(spark, sa
     found = sorted(volume.backtest_volume(feed, workspace).collect())
     assert [row[:3] for row in found] == [(*key, counts[key]) for key in keys]
     actual, forecast = np.array([row[2:] for row in found]).T
-    repeated = [counts[tenant, start + timedelta((day - start).days % 7 - 7)] for tenant, day in keys]
+    repeated = [
+        counts[tenant, start + timedelta((day - start).days % 7 - 7)] for tenant, day in keys
+    ]
     evaluation = {
         "actual": actual.sum(),
         "forecast": forecast.sum(),

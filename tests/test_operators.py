@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from chartline.operators.balance import crowded
 from chartline.operators.code_book import current_codes
 from chartline.operators.graph import connected_components
 from chartline.operators.sequence import in_version_order
@@ -21,7 +22,8 @@ def test_components_are_found_when_no_task_sees_a_whole_one(spark):
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
     names = [f"n{number}" for number in random.Random(0).sample(range(1000), 330)]
     chain, star, ring = names[:200], names[200:300], names[300:]
-    edges = [*zip(chain, chain[1:]), *((star[0], leaf) for leaf in star), *zip(ring, ring[-1:] + ring)]
+    edges = [*zip(chain, chain[1:]), *((star[0], leaf) for leaf in star)]
+    edges += zip(ring, ring[-1:] + ring)
     found = connected_components(session.createDataFrame(edges * 2, "a string, b string"))
     groups = found.groupBy("component").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
     assert values_of(groups, "nodes") == sorted(map(sorted, (chain, star, ring)))
@@ -29,7 +31,8 @@ def test_components_are_found_when_no_task_sees_a_whole_one(spark):
 
 def test_chains_of_any_length_end_and_broken_ones_do_not(spark):
     successors = {0: None} | {number: f"L{number - 1}" for number in range(1, 300)}
-    broken = {400: "L400", 401: "L402", 402: "L403", 403: "L401", 404: "L401", 405: "L406", 406: "?"}
+    broken = {400: "L400", 401: "L402", 402: "L403", 403: "L401", 404: "L401"}
+    broken |= {405: "L406", 406: "?"}
     book = [book_entry(number, replaced_by=code) for number, code in (successors | broken).items()]
     found = current_codes(frame(spark, book, CODE_BOOK))
     assert values_of(found, "leaf_code", "current_code", "hops") == sorted(
@@ -38,17 +41,26 @@ def test_chains_of_any_length_end_and_broken_ones_do_not(spark):
     )
 
 
+def test_only_an_outsized_key_is_crowded(spark):
+    keys = spark.range(6000).withColumn("key", F.greatest("id", F.lit(2000)))
+    assert crowded(keys, "id") is None
+    assert set(values_of(keys.where(crowded(keys, "key")), "key")) == {2000}
+
+
 @pytest.mark.parametrize("look_ahead", [False, True])
 def test_a_stuck_event_is_ordered_across_its_stretches(spark, look_ahead):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     texts = [
         f"{day}{clock}"
         for day in ("2024-3-9", "2024-03-09", "2024-03-10", "2023-12-31")
         for clock in ("", " 10:00", *(f"T10:0{m}:{s:02}Z" for m in range(3) for s in range(40)))
     ]
     events = {"stuck": texts, "calm": texts[:2], "single": texts[:1]}
-    rows = [(event, text) for event, versions in events.items() for text in versions]
-    versions = dated(spark.createDataFrame(rows, "eventId string, updatedAt string"))
-    found = in_version_order(versions, "updatedAt", look_ahead)
+    rows = [(event, text, n) for event, own in events.items() for text in own for n in range(3)]
+    sent = dated(session.createDataFrame(rows, "eventId string, updatedAt string, delivery_id int"))
+    assert crowded(sent, "eventId") is not None
+    found = in_version_order(sent, "updatedAt", look_ahead)
 
     expected = []
     for event in sorted(events):

@@ -1,5 +1,7 @@
 """Every query against its SQL statement, and on a lake without rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from chartline.queries import find_queries
@@ -10,13 +12,31 @@ QUERIES = find_queries()
 STATED = [name for name, query in QUERIES.items() if equivalent_sql(query)]
 
 
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """Run the selected cases side by side. On so little data, one query idles most cores."""
+
+    def run(name: str, data_dir: str):
+        return QUERIES[name](spark, data_dir).toArrow()
+
+    selected = (item for item in request.session.items if item.module is request.module)
+    cases = [(item.callspec.params["name"], item.callspec.params["lake"]) for item in selected]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {
+        (name, lake): pool.submit(run, name, request.getfixturevalue(lake)) for name, lake in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("lake", ["sample_lake", "awkward_lake"])
 @pytest.mark.parametrize("name", STATED)
-def test_query_equals_its_sql(spark, any_lake, name):
-    expected = run_statement(equivalent_sql(QUERIES[name]), any_lake)
+def test_query_equals_its_sql(request, results, name, lake):
+    expected = run_statement(equivalent_sql(QUERIES[name]), request.getfixturevalue(lake))
     assert expected
-    assert_same_rows(QUERIES[name](spark, any_lake), expected)
+    assert_same_rows(results[name, lake].result().to_pylist(), expected)
 
 
+@pytest.mark.parametrize("lake", ["empty_lake"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_gives_no_rows_for_an_empty_lake(spark, empty_lake, name):
-    assert QUERIES[name](spark, empty_lake).collect() == []
+def test_query_gives_no_rows_for_an_empty_lake(results, name, lake):
+    assert results[name, lake].result().num_rows == 0

@@ -62,6 +62,7 @@ def test_nearly_all_real_lists_come_back_paired_as_they_were_sent(spark, sample_
 
     feed = lake.deliveries(spark, sample_lake)
     records = flatten(feed.withColumn("eventId", feed.delivery_id.cast("string")))
-    sent = {str(row["delivery_id"]): pairs(row) for row in read_rows(sample_lake, "timeline_events")}
+    originals = read_rows(sample_lake, "timeline_events")
+    sent = {str(row["delivery_id"]): pairs(row) for row in originals}
     restored = rows_of(restore_documents(records, lake.code_book(spark, sample_lake)))
     assert sum(pairs(row) == sent[row["eventId"]] for row in restored) >= 0.95 * len(sent)

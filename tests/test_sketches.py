@@ -93,10 +93,12 @@ def test_common_profiles_are_all_found(spark, any_lake):
 
 def test_common_profiles_stand_out_among_more_than_the_summary_holds(spark):
     coded = delivery(1, diagnosis=[condition(1)], diagnosticHypothesis=[condition(2)])
-    numbered = frame(spark, [coded]).withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(400_000))))
+    numbers = F.sequence(F.lit(1), F.lit(400_000))
+    numbered = frame(spark, [coded]).withColumn("n", F.explode(numbers))
     complaint = F.expr("CASE WHEN n % 3 = 0 THEN 0 WHEN n % 3 = 1 THEN -(n % 331) ELSE n END")
     feed = numbered.repartition(5).withColumn(
         "event", F.col("event").withField("complaints", F.array(F.struct(complaint.alias("id"))))
     )
-    exact = {(number, "L2", "L1"): rows for number, rows in feed.groupBy(complaint).count().collect()}
+    counts = feed.groupBy(complaint).count().collect()
+    exact = {(number, "L2", "L1"): rows for number, rows in counts}
     assert_common_profiles(sketches.estimate_common_profiles(feed).collect(), exact)

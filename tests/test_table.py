@@ -13,7 +13,8 @@ from tests.support.compare import values_of
 
 
 def numbers(spark, *bounds):
-    return spark.range(*bounds, numPartitions=4).withColumn("part", F.nullif(F.col("id") % 3, F.lit(2)))
+    part = F.nullif(F.col("id") % 3, F.lit(2))
+    return spark.range(*bounds, numPartitions=4).withColumn("part", part)
 
 
 def failing_at(rows, number):
