@@ -39,9 +39,10 @@ def first_conditions() -> list[Column]:
     h hypotheses one after another would produce, at the cost of one.
     """
     return [
-        column
+        F.get(f"event.{side}.{level}.{part}", 0).alias(f"{side}_{level}_{part}")
         for side in SIDES
-        for column in codes_and_titles(F.get(f"event.{side}", 0), f"{side}_")
+        for level in LEVELS
+        for part in TITLED_CODE.names
     ]
 
 

@@ -19,7 +19,8 @@ _ZONED_TIME = (
 
 def leading_date(text: Column | str) -> Column:
     """Give the yyyy-M-d that a text starts with, or null. A time or offset never shifts it."""
-    return F.nullif(F.regexp_extract(text, _LEADING_DATE, 1), F.lit("")).try_cast("date")
+    # No nullif here: Spark gives it a projection of its own, below which nested pruning stops.
+    return F.try_to_date(F.regexp_extract(text, _LEADING_DATE, 1))
 
 
 def utc_instant(text: Column) -> Column:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 SEPARATOR = ", "
 
-_DECIMAL = r"\A *([+-]?\d+)(?:\.\d*)? *\z"
+_DECIMAL = r"\A *[+-]?\d+(?:\.\d*)? *\z"
 
 
 def join_values(values: Column) -> Column:
@@ -30,4 +30,4 @@ def first_token(text: Column, separator: str = SEPARATOR) -> Column:
 
 def lenient_int(text: Column) -> Column:
     """Give the integer part of texts like '10', ' 10 ' or '10.9'; null for others or overflow."""
-    return F.nullif(F.regexp_extract(text, _DECIMAL, 1), F.lit("")).try_cast("int")
+    return F.when(text.rlike(_DECIMAL), F.substring_index(text, ".", 1).try_cast("int"))

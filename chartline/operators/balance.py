@@ -1,4 +1,7 @@
-"""Keeping all cores busy: finding the keys that would swamp a task, and spreading a thin scan."""
+"""Keeping all cores busy: finding and splitting hot keys, and spreading a thin scan."""
+
+import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,6 +9,8 @@ from pyspark.sql import functions as F
 _BUCKETS = 2**16
 # So few rows are no burden for one task, whatever their share.
 _HARMLESS_ROWS = 1000
+# Splitting a partition further would only make its files too small.
+_MIN_ROWS_PER_FILE = 5000
 
 
 def crowded(rows: DataFrame, key: str) -> Column | None:
@@ -14,17 +19,47 @@ def crowded(rows: DataFrame, key: str) -> Column | None:
     Keys are counted in a fixed number of hash buckets, which bounds both the shuffle and what is
     collected. The test therefore also holds for the ordinary keys that share a crowded bucket.
     """
-    bucket = F.pmod(F.xxhash64(key), F.lit(_BUCKETS))
-    sizes = dict(rows.groupBy(bucket).count().where(F.col("count") > _HARMLESS_ROWS).collect())
-    twice_the_mean = 2 * sum(sizes.values()) / _BUCKETS
-    outsized = [number for number, size in sizes.items() if size > twice_the_mean]
+    bucket, sizes = _bucket_sizes(rows, [key])
+    limit = max(2 * sum(sizes.values()) / _BUCKETS, _HARMLESS_ROWS)
+    outsized = [number for number, size in sizes.items() if size > limit]
     return bucket.isin(outsized) if outsized else None
 
 
+def gathered(rows: DataFrame, by: Sequence[str], source: DataFrame | None = None) -> DataFrame:
+    """Arrange rows for a write that is partitioned `by` some columns.
+
+    Otherwise every task would write a file into every partition. An ordinary partition goes to
+    one task, and one with more than a core's share is salted over several. The shares are counted
+    on `source`, if the rows derive from one that is cheaper to scan.
+    """
+    if not by:
+        return rows
+    bucket, sizes = _bucket_sizes(rows if source is None else source, by)
+    share = max(sum(sizes.values()) / _cores(rows), _MIN_ROWS_PER_FILE)
+    hot = {number: math.ceil(size / share) for number, size in sizes.items() if size > share}
+    if not hot:
+        return rows.hint("rebalance", *by)
+    ways = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))[bucket]
+    # Unlike a random salt, this one is the same when a lost task is run again.
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), F.struct("*")), ways)
+    return rows.withColumn("_salt", salt).hint("rebalance", *by, "_salt").drop("_salt")
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal out a table's rows ahead of costly work, if its few splits would idle most cores.
 
     A large table has splits enough, and is not shuffled.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
+    cores = _cores(scan)
     return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
+
+
+def _bucket_sizes(rows: DataFrame, key: Sequence[str]) -> tuple[Column, dict[int, int]]:
+    """Give the hash bucket of a key, and the number of rows in each bucket."""
+    bucket = F.pmod(F.hash(*key), F.lit(_BUCKETS))
+    counts = rows.groupBy(bucket.alias("bucket")).count().toArrow().to_pydict()
+    return bucket, dict(zip(counts["bucket"], counts["count"]))
+
+
+def _cores(rows: DataFrame) -> int:
+    return rows.sparkSession.sparkContext.defaultParallelism

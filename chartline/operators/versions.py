@@ -17,7 +17,9 @@ VERSION_ORDER = ("event_date", "updatedAt", "delivery_id")
 
 def dated(documents: DataFrame) -> DataFrame:
     """Add event_date, the date that updatedAt starts with, and its year `ano` and month `mes`."""
-    return _with_month(documents.withColumn("event_date", leading_date("updatedAt")))
+    # In two steps, Spark would read all of `event` however little of it is used afterwards.
+    day = leading_date("updatedAt")
+    return documents.withColumns({"event_date": day, **_month_of(day)})
 
 
 def dated_events(deliveries: DataFrame) -> DataFrame:
@@ -63,7 +65,8 @@ def latest_events(deliveries: DataFrame, *columns: Column | str) -> DataFrame:
         "delivery_id",
         *columns,
     )
-    return _with_month(greatest_per_key(versions, ["eventId"], VERSION_ORDER))
+    latest = greatest_per_key(versions, ["eventId"], VERSION_ORDER)
+    return latest.withColumns(_month_of(F.col("event_date")))
 
 
 def without_retries(deliveries: DataFrame, *columns: Column | str) -> DataFrame:
@@ -74,5 +77,5 @@ def without_retries(deliveries: DataFrame, *columns: Column | str) -> DataFrame:
     return (deliveries.select("delivery_id", *columns) if columns else deliveries).distinct()
 
 
-def _with_month(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({"ano": F.year("event_date"), "mes": F.month("event_date")})
+def _month_of(day: Column) -> dict[str, Column]:
+    return {"ano": F.year(day), "mes": F.month(day)}

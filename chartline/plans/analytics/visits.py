@@ -29,13 +29,13 @@ def measure_resolution_time(deliveries: DataFrame) -> DataFrame:
 
     The quantiles are exact. They are read off a histogram of days, whose size the calendar bounds.
     """
-    resolved_on = F.when(F.col("event.resolution.id").isNotNull(), F.col("event_date"))
     versions = dated_events(deliveries).select(
-        "eventId", *VERSION_ORDER, "tenantId", _id_of("severity"), resolved_on.alias("resolved_on")
+        "eventId", *VERSION_ORDER, "tenantId", _id_of("severity"), _id_of("resolution")
     )
+    resolved_on = F.when(F.col("resolution_id").isNotNull(), F.col("event_date"))
     events = versions.groupBy("eventId").agg(
         F.max_by(F.struct(*_STRATUM), F.struct(*VERSION_ORDER)).alias("latest"),
-        F.datediff(F.min("resolved_on"), F.min("event_date")).alias("days"),
+        F.datediff(F.min(resolved_on), F.min("event_date")).alias("days"),
     )
     histogram = (
         events.select("latest.*", "days")

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartline.operators.balance import gathered
 from chartline.operators.joins import broadcast_if_small, join_with_nulls
 from chartline.sinks.table import Table
 from chartline.sources import lake
@@ -19,8 +20,9 @@ def remove_copies(table: Table) -> tuple[int, int]:
 
     Returns the row counts before and after, which are also logged beside the table.
     """
-    before = table.read().count()
-    table.replace(table.read().distinct())
+    rows = table.read()
+    before = rows.count()
+    table.replace(gathered(rows.distinct(), table.partition_columns(), source=rows))
     after = table.read().count()
     table.spark.range(1, numPartitions=1).select(
         F.current_timestamp().alias("compacted_at"),

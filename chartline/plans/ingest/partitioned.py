@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartline.functions.dates import leading_date
+from chartline.operators.balance import gathered
 from chartline.operators.flatten import RECORD_COLUMNS, flatten
 from chartline.operators.versions import dated, in_month, without_retries
 from chartline.schemas import MONTH
@@ -17,6 +18,11 @@ def by_month(records: DataFrame) -> DataFrame:
     return dated(records).select(*RECORD_COLUMNS, *MONTH)
 
 
+def write_by_month(records: DataFrame, table: Table) -> None:
+    """Make flat records the whole content of a table that is split by month."""
+    table.replace(gathered(by_month(records), MONTH))
+
+
 def describe_months(table: Table) -> DataFrame:
     """Count the rows, events, diagnosed rows and data files in each month of a table."""
     rows = table.read().withColumn("opens_file", F.col("_metadata.row_index") == 0)
@@ -44,7 +50,7 @@ def partitioned_flat_table(
     A filter on ano and mes then opens only that month's files. Undated rows have a partition too.
     """
     table = (workspace or scratch(spark, "months")).table("monthly_records", MONTH)
-    table.replace(by_month(flatten(lake.deliveries(spark, data_dir))))
+    write_by_month(flatten(lake.deliveries(spark, data_dir)), table)
     return describe_months(table)
 
 
@@ -54,6 +60,6 @@ def reload_month(spark: SparkSession, data_dir: str, year: int = 2024, month: in
     This is the repair after a month was loaded wrongly. The result is the whole table.
     """
     table = scratch(spark, "reload").table("records", MONTH)
-    table.create(by_month(lake.stored_records(spark, data_dir)))
+    write_by_month(lake.stored_records(spark, data_dir), table)
     replace_month(lake.deliveries(spark, data_dir), table, year, month)
     return table.read()

@@ -34,8 +34,9 @@ def find_flatten_losses(deliveries: DataFrame) -> DataFrame:
         return F.array_size(f"event.{side}.book")
 
     sides = deliveries.select("delivery_id", "eventId", per_side(losses=losses, elements=elements))
-    found = sides.withColumn("loss", F.explode("losses"))
-    return without_retries(found, "side", "loss", "eventId", "elements")
+    return without_retries(sides.where(F.size("losses") > 0)).select(
+        "delivery_id", "side", F.explode("losses").alias("loss"), "eventId", "elements"
+    )
 
 
 def reconcile(deliveries: DataFrame, records: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartline.functions.dates import utc_literal
+from chartline.operators.balance import gathered
 from chartline.operators.versions import (
     VERSION_ORDER,
     dated,
@@ -115,6 +116,7 @@ def _months_of(rows: DataFrame) -> list[tuple[int, int]]:
 
 
 def _winners(rows: DataFrame, *within: str) -> DataFrame:
+    """Give each event's latest report row per month, arranged for writing by month."""
     versions = rows.select(*VERSION_ORDER, *report_columns())
-    key = [*within, *MONTH, "eventId"]
-    return greatest_per_key(versions, key, VERSION_ORDER).select(*REPORT.names)
+    winners = greatest_per_key(versions, [*within, *MONTH, "eventId"], VERSION_ORDER)
+    return gathered(winners.select(*REPORT.names), MONTH, source=rows)

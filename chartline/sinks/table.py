@@ -3,7 +3,7 @@
 import json
 import logging
 import uuid
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from urllib.parse import unquote
 
@@ -85,6 +85,9 @@ class Table:
         self.spark.catalog.refreshTable(self.identifier)
         return self.spark.table(self.identifier)
 
+    def partition_columns(self) -> list[str]:
+        return self._describe().get("partition_columns", [])
+
     def like_buckets(self, rows: DataFrame) -> DataFrame:
         """Partition rows like the table's buckets, so that a join need not shuffle the table."""
         definition = self._describe()
@@ -111,9 +114,7 @@ class Table:
         """Add rows by column name. They appear only once every task has succeeded."""
         rows = self._fitted(rows)
         if self.format == "parquet":
-            definition = self._describe()
-            rows = _gathered(rows, definition.get("partition_columns", ()))
-            self._adopt_options(definition)
+            self._adopt_options(self._describe())
         # A streaming batch has a session of its own, and each session remembers a table's files.
         rows.sparkSession.catalog.refreshTable(self.identifier)
         rows.write.insertInto(self.identifier)
@@ -153,19 +154,17 @@ class Table:
 
     def forget_previous_content(self) -> None:
         """Overwrite what the last replacement left in the idle folder, when rows must be erased."""
-        if "partition_columns" not in self._describe():
+        if not self.partition_columns():
             self.replace(self.read())
 
-    def replace_partitions(self, rows: DataFrame, outdated: Collection[Sequence]) -> None:
+    def replace_partitions(self, rows: DataFrame, outdated: Iterable[Sequence]) -> None:
         """Replace the partitions that rows fall in, and empty the other `outdated` ones.
 
         The rest are not touched. Nothing is replaced before every task has succeeded.
         """
         definition = self._describe()
         split = definition["partition_columns"]
-        # Rows that all belong to one partition need no gathering.
-        rows = _gathered(self._fitted(rows), () if len(outdated) == 1 else split)
-        seen = Observation()
+        rows, seen = self._fitted(rows), Observation()
         partitions = F.collect_set(F.array(*(F.col(name).cast("string") for name in split)))
         writer = _overwriting(rows.observe(seen, partitions.alias("partitions")), definition)
         writer.save(definition["location"], partitionBy=split, partitionOverwriteMode="dynamic")
@@ -248,11 +247,6 @@ class Table:
         return [[_partition_value(name) for name in path.split("/")] for (path,) in paths]
 
 
-def _gathered(rows: DataFrame, split: Sequence[str]) -> DataFrame:
-    """Gather each partition's rows into few files, while adaptive execution splits large ones."""
-    return rows.hint("rebalance", *split) if split else rows
-
-
 def _overwriting(rows: DataFrame, definition: dict) -> DataFrameWriter:
     return rows.write.format(definition["provider"]).options(**_OPTIONS).mode("overwrite")
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chartline.functions.dates import month_start, utc_literal
+from chartline.operators.balance import gathered
 from chartline.operators.flatten import flatten
 from chartline.operators.reuse import reused
 from chartline.operators.versions import VERSION_ORDER, dated, greatest_per_key
@@ -46,7 +47,9 @@ class FlatDeliveries(StreamJob):
                 & F.col("landed_at").between(utc_literal(first), utc_literal(last))
             )
             arrived = greatest_per_key(batch, ["delivery_id"], ())
-            self._table.append(arrived.join(stored, "delivery_id", "left_anti"))
+            new = arrived.join(stored, "delivery_id", "left_anti")
+            # The usual batch falls in a month or two, and is written as it is.
+            self._table.append(gathered(new, ["landed_month"], batch) if len(months) > 2 else new)
 
     def read(self) -> DataFrame:
         return self._table.read().drop("landed_month")

@@ -1,10 +1,19 @@
 """The command line, from source files to reports."""
 
+from datetime import datetime
+
 import pytest
 
 from chartline.cli import main
-from tests.support.builders import condition, delivery, document, write_folder, write_lake
-from tests.support.compare import values_of
+from tests.support.builders import (
+    condition,
+    delivery,
+    document,
+    read_rows,
+    write_folder,
+    write_lake,
+)
+from tests.support.compare import assert_same_rows, values_of
 
 
 def run(*words: str, **options) -> None:
@@ -48,6 +57,53 @@ def test_queries_and_streams_run_by_name(spark, workspace, tmp_path):
     assert values_of(spark.table(f"{workspace.database}.unknown_codes"), "leaf_code") == ["L1"]
 
 
+def test_a_query_keeps_its_tables_where_it_is_told(spark, workspace, tmp_path):
+    feed = [delivery(1, "a"), delivery(1, "a"), delivery(2, " ", 99)]
+    tenants = [{"tenantId": 33, "slug": "main"}]
+    data_dir = write_lake(tmp_path / "lake", timeline_events=feed, tenants=tenants)
+    place = {"database": workspace.database, "work_folder": workspace.root}
+    for _ in range(2):
+        run("query", "validate_events", data_dir=data_dir, **place)
+    accepted = workspace.table("accepted_deliveries").read()
+    assert_same_rows(accepted, read_rows(data_dir, "timeline_events")[:1])
+    quarantined = workspace.table("quarantined_deliveries").read()
+    assert quarantined.columns == [*accepted.columns, "problems"]
+    assert values_of(quarantined, "problems") == [["no_event_id", "unknown_tenant"]]
+
+    run("query", "sink_csv_report", data_dir=data_dir, tenant=99, month=3, **place)
+    assert values_of(spark.read.csv(workspace.folder("report"), header=True), "tenantId") == ["99"]
+
+
+@pytest.mark.parametrize(
+    "options, complaint",
+    [
+        ({"tenant": 1}, "go together"),
+        ({"year": 2024}, "--year needs"),
+        ({"tenant": 1, "month": 3}, "takes no scope"),
+    ],
+)
+def test_options_that_a_query_cannot_use_are_refused(spark, empty_lake, options, complaint):
+    with pytest.raises(SystemExit, match=complaint):
+        run("query", "top_diagnoses", data_dir=empty_lake, **options)
+
+
+def test_the_report_table_is_built_and_then_refreshed(workspace, table, tmp_path, capsys):
+    feed = [delivery(1, "a"), delivery(2, "a", 34, "2024-03-06", landed=datetime(2024, 5, 1))]
+    run("report-table", data_dir=write_lake(tmp_path / "then", timeline_events=feed[:1]), **table)
+    data_dir = write_lake(tmp_path / "now", timeline_events=feed)
+    run("report-table", data_dir=data_dir, built_at="2024-04-01", **table)
+    assert capsys.readouterr().out == "2 reports changed\n"
+    assert values_of(workspace.table("t").read(), "tenantId") == [34]
+
+
+def test_the_ingest_takes_a_format_and_table_properties(spark, workspace, table, tmp_path):
+    root = write_folder(tmp_path / "in", {"a.json": document("a")})
+    run("ingest", input_root=root, format="json", property="format-version=2", **table)
+    properties = spark.sql(f"SHOW TBLPROPERTIES {workspace.table('t').identifier}")
+    assert ("format-version", "2") in properties.collect()
+    assert values_of(spark.read.json(table["output_location"]), "eventId") == ["a"]
+
+
 def test_maintenance_needs_a_table(table):
     with pytest.raises(SystemExit, match="there is no table"):
         run("compact", **table)
