@@ -24,6 +24,7 @@ from chartline.plans.reports.tables import refresh_reports, shared_reports
 from chartline.queries import find_queries
 from chartline.schemas import MONTH, REPORT
 from chartline.session import build_session
+from chartline.sinks.csv import MAX_ROWS_PER_FILE
 from chartline.sinks.table import Table
 from chartline.sources import lake
 from chartline.sources.folder import read_folder
@@ -66,7 +67,7 @@ _OPTIONS = {
     "interval": {"help": "keep running with this trigger, such as '1 minute'"},
     "files-per-batch": {"help": "most feed files in one batch", "type": int},
     "own-versions": {"help": "ignore other tenants' versions of an event", "action": "store_true"},
-    "parts": {"help": "write several CSV files in parallel", "action": "store_true"},
+    "max-rows": {"help": "largest report in one file", "type": int, "default": MAX_ROWS_PER_FILE},
 }
 _TABLE = ("database", "table", "output-location")
 _WORKSPACE = ("database", "work-folder")
@@ -100,7 +101,7 @@ def report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write one tenant's monthly report as CSV; without a year, for that month of every year."""
     scope = ReportScope(args.tenant, args.month, args.year, not args.own_versions)
     run_monthly_report(
-        spark, args.input_root, scope, args.output_folder, args.quarantine, not args.parts
+        spark, args.input_root, scope, args.output_folder, args.quarantine, args.max_rows
     )
 
 
@@ -218,7 +219,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(
         report,
         ["input-root", "tenant", "month", "output-folder"],
-        ["year", "quarantine", "own-versions", "parts"],
+        ["year", "quarantine", "own-versions", "max-rows"],
     )
     add(serve_reports, ["data-dir", "output-folder"])
     add(report_table, [*_TABLE, "data-dir"], ["built-at"])

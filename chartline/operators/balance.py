@@ -1,7 +1,7 @@
 """Keeping all cores busy: finding and splitting hot keys, and spreading a thin scan."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,12 +37,20 @@ def gathered(rows: DataFrame, by: Sequence[str], source: DataFrame | None = None
     bucket, sizes = _bucket_sizes(rows if source is None else source, by)
     share = max(sum(sizes.values()) / _cores(rows), _MIN_ROWS_PER_FILE)
     hot = {number: math.ceil(size / share) for number, size in sizes.items() if size > share}
-    if not hot:
-        return rows.hint("rebalance", *by)
-    ways = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))[bucket]
-    # Unlike a random salt, this one is the same when a lost task is run again.
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), F.struct("*")), ways)
-    return rows.withColumn("_salt", salt).hint("rebalance", *by, "_salt").drop("_salt")
+    salted = rows.withColumn("_salt", salt(bucket, hot, rows.columns))
+    return salted.hint("rebalance", *by, "_salt").drop("_salt")
+
+
+def salt(key: Column, ways: Mapping[object, int], columns: Sequence[str]) -> Column:
+    """Deal the rows of each hot key into as many lots as `ways` says; other keys stay whole.
+
+    The lot follows from the row's columns and its task, so exact copies are dealt out too, and
+    unlike a random one it is the same when a lost task is run again.
+    """
+    if not ways:
+        return F.lit(0)
+    lots = F.map_from_arrays(F.lit(list(ways)), F.lit(list(ways.values())))[key]
+    return F.pmod(F.xxhash64(F.spark_partition_id(), *columns), lots)
 
 
 def spread(scan: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from chartline.plans.reports.scope import (
     visit_columns,
 )
 from chartline.schemas import LEVELS, MONTH, REPORT, SIDES
-from chartline.sinks.csv import read_csv, write_csv
+from chartline.sinks.csv import MAX_ROWS_PER_FILE, read_csv, write_csv
 from chartline.sinks.quarantine import screened
 from chartline.sources import lake
 from chartline.sources.documents import documents_of, parse_files
@@ -73,13 +73,13 @@ def export_report(
     scope: ReportScope,
     output_folder: str,
     quarantine: str | None = None,
-    single_file: bool = True,
+    max_rows: int = MAX_ROWS_PER_FILE,
 ) -> None:
     """Replace a folder's content by the report on source files, quarantining the damaged ones."""
     of_month = F.filter("documents", lambda found: scope.covers(leading_date(found["updatedAt"])))
     parsed = parse_files(files).withColumn("documents", of_month)
     with screened(parsed, quarantine or beside(output_folder, "quarantine")) as kept:
-        write_csv(build_report(documents_of(kept), scope), output_folder, single_file)
+        write_csv(build_report(documents_of(kept), scope), output_folder, max_rows)
 
 
 def run_monthly_report(
@@ -88,14 +88,14 @@ def run_monthly_report(
     scope: ReportScope,
     output_folder: str,
     quarantine: str | None = None,
-    single_file: bool = True,
+    max_rows: int = MAX_ROWS_PER_FILE,
 ) -> None:
     """Turn all JSON files below a root into one tenant's CSV report for one month.
 
     The report shows the tenant how its people used the service: one line per event, taken from
     the event's latest version in that month. Running it again replaces the earlier report.
     """
-    export_report(read_folder(spark, input_root), scope, output_folder, quarantine, single_file)
+    export_report(read_folder(spark, input_root), scope, output_folder, quarantine, max_rows)
 
 
 def sink_csv_report(

@@ -2,18 +2,31 @@
 
 Null is an empty field and empty text is two quotes. Quotes are doubled, and blanks, commas and
 line breaks inside values survive.
+
+A report is computed in parallel and delivered as one file. One file has one writer, though, so the
+rows are counted first, and a report of many gigabytes is written in parts instead.
 """
 
+import logging
+import math
 import uuid
 from collections.abc import Collection
 from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from chartline.operators.balance import salt
+from chartline.operators.reuse import reused
 from chartline.storage import Folder, literal_glob
 
+_log = logging.getLogger(__name__)
+
+# Several gigabytes of report, which one task still writes in minutes.
+MAX_ROWS_PER_FILE = 20_000_000
+
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -26,18 +39,19 @@ _NEVER_A_VALUE = f"null-{uuid.uuid4()}"
 _PUBLISHING_THREADS = 8
 
 
-def write_csv(rows: DataFrame, folder: str, single_file: bool = True) -> None:
-    """Replace a folder's content by the rows as CSV with a header.
-
-    The rows are always computed in parallel, but a single file has a single writer. For a report
-    too large for that, `single_file=False` writes evenly sized parts.
-    """
-    parts = rows.repartition(1) if single_file else rows.hint("rebalance")
-    parts.write.options(**_DIALECT).csv(folder, mode="overwrite")
+def write_csv(rows: DataFrame, folder: str, max_rows: int = MAX_ROWS_PER_FILE) -> None:
+    """Replace a folder's content by one CSV file with a header, or by parts beyond `max_rows`."""
+    with reused(rows):
+        count = rows.count()
+        files = max(1, math.ceil(count / max_rows))
+        _overwrite(rows.repartition(files), folder)
+    _log.info("wrote %d rows as %d file(s) to %s", count, files, folder)
 
 
-def write_csv_folders(rows: DataFrame, by: str, root: str, folders: Collection[str]) -> None:
-    """Write many single-file reports in one pass; column `by` names each row's folder.
+def write_csv_folders(
+    rows: DataFrame, by: str, root: str, folders: Collection[str], max_rows: int = MAX_ROWS_PER_FILE
+) -> None:
+    """Write many reports like write_csv, in one pass; column `by` names each row's folder.
 
     Each of `folders` below the root ends up holding its rows alone: an earlier report is replaced,
     by a bare header if there are no rows now. Other folders stay untouched.
@@ -46,9 +60,7 @@ def write_csv_folders(rows: DataFrame, by: str, root: str, folders: Collection[s
     target = Folder(spark, root)
     schema = rows.drop(by).schema
     with target.staging() as staging:
-        writers = max(1, min(len(folders), spark.sparkContext.defaultParallelism))
-        writer = rows.repartition(writers, by).write.partitionBy(by).options(**_DIALECT)
-        writer.csv(target.path(staging), mode="append")
+        parts = _write_partitioned(rows, by, target.path(staging), max_rows)
         staged = {
             unquote(name.removeprefix(f"{by}=")): f"{staging}/{name}"
             for name in target.names(f"{staging}/{by}=*")
@@ -61,12 +73,13 @@ def write_csv_folders(rows: DataFrame, by: str, root: str, folders: Collection[s
                     if folder in staged
                     else spark.createDataFrame([], schema)
                 )
-                write_csv(report, target.path(folder))
+                _overwrite(report.coalesce(parts.get(folder, 1)), target.path(folder))
             elif folder in staged:
                 target.move(staged[folder], folder)
 
         with ThreadPoolExecutor(_PUBLISHING_THREADS) as pool:
             list(pool.map(publish, folders))
+    _log.info("wrote %d reports below %s", len(staged), root)
 
 
 def read_csv(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
@@ -75,3 +88,19 @@ def read_csv(spark: SparkSession, folder: str, schema: T.StructType) -> DataFram
     return reader.csv(
         literal_glob(folder), multiLine=True, nullValue=_NEVER_A_VALUE, recursiveFileLookup=True
     )
+
+
+def _overwrite(rows: DataFrame, folder: str) -> None:
+    rows.write.options(**_DIALECT).csv(folder, mode="overwrite")
+
+
+def _write_partitioned(rows: DataFrame, by: str, folder: str, max_rows: int) -> dict[str, int]:
+    """Write a subfolder per report, and give the number of parts of those that need several."""
+    with reused(rows):
+        oversized = rows.groupBy(by).count().where(F.col("count") > max_rows).collect()
+        parts = {name: math.ceil(count / max_rows) for name, count in oversized}
+        writers = rows.sparkSession.sparkContext.defaultParallelism
+        salted = rows.withColumn("_salt", salt(F.col(by), parts, rows.columns))
+        arranged = salted.repartition(writers, by, "_salt").drop("_salt")
+        arranged.write.partitionBy(by).options(**_DIALECT).csv(folder, mode="append")
+    return parts

@@ -1,17 +1,16 @@
 """Catalog tables that a job can create, append to and replace without leaving them half written."""
 
-import json
 import logging
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chartline.sinks import ddl
+from chartline.sinks.catalog import CatalogEntry
 from chartline.storage import Folder, beside, literal_glob
 
 _log = logging.getLogger(__name__)
@@ -21,10 +20,8 @@ _OPTIONS = {
     # Some clusters default to version 2, which shows a task's files before the job has succeeded.
     "mapreduce.fileoutputcommitter.algorithm.version": "1",
 }
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _STANDBY = "standby"
 _GENERATION = "_generation_"
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class ColumnMismatch(ValueError):
@@ -32,7 +29,7 @@ class ColumnMismatch(ValueError):
 
 
 @dataclass(frozen=True)
-class Table:
+class Table(CatalogEntry):
     """An external table in the session's catalog, stored as gzip Parquet by default.
 
     The fields from `location` on say how to create it. Once the catalog has the table, the
@@ -43,23 +40,12 @@ class Table:
     be one that the cluster adds. Replacing works on folders, and needs a plain file format.
     """
 
-    spark: SparkSession
-    database: str
-    name: str
     location: str
     partition_by: tuple[str, ...] = ()
     bucket_by: tuple[str, ...] = ()
     format: str = "parquet"
     properties: Mapping[str, str] = field(default_factory=dict)
 
-    @property
-    def identifier(self) -> str:
-        return f"{self._namespace}.{ddl.quote_name(self.name)}"
-
-    def exists(self) -> bool:
-        """Tell whether the database has the table. A temporary view of that name is not it."""
-        return self.spark.catalog.tableExists(self.identifier)
-
     def attach(self, expected: Iterable[T.StructField] = ()) -> bool:
         """Tell whether the table exists, first registering files that the catalog has forgotten.
 
@@ -78,28 +64,9 @@ class Table:
         known = {column.name: column for column in expected if column.name in split}
         self._register(live, [known.get(column.name, column) for column in files.schema], split)
         if split:
-            self.spark.catalog.recoverPartitions(self.identifier)
+            self.recover_partitions()
         return True
 
-    def read(self) -> DataFrame:
-        self.spark.catalog.refreshTable(self.identifier)
-        return self.spark.table(self.identifier)
-
-    def partition_columns(self) -> list[str]:
-        return self._describe().get("partition_columns", [])
-
-    def like_buckets(self, rows: DataFrame) -> DataFrame:
-        """Partition rows like the table's buckets, so that a join need not shuffle the table."""
-        definition = self._describe()
-        if "num_buckets" not in definition:
-            return rows
-        return rows.repartition(definition["num_buckets"], *definition["bucket_columns"])
-
-    def create_database(self, location: str | None = None) -> None:
-        if not self.spark.catalog.databaseExists(self._namespace):
-            place = ddl.location(Folder(self.spark, location).uri) if location else ""
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._namespace} {place}")
-
     def create_if_absent(self, schema: T.StructType) -> None:
         if not self.attach(schema):
             self._create_empty(schema)
@@ -113,8 +80,7 @@ class Table:
     def append(self, rows: DataFrame) -> None:
         """Add rows by column name. They appear only once every task has succeeded."""
         rows = self._fitted(rows)
-        if self.format == "parquet":
-            self._adopt_options(self._describe())
+        self._adopt_options()
         # A streaming batch has a session of its own, and each session remembers a table's files.
         rows.sparkSession.catalog.refreshTable(self.identifier)
         rows.write.insertInto(self.identifier)
@@ -125,11 +91,6 @@ class Table:
         self.create_if_absent(rows.schema)
         self.append(rows)
 
-    def add_columns(self, columns: T.StructType) -> None:
-        """Widen the table without rewriting it: earlier rows read as null in the new columns."""
-        self._alter(f"ADD COLUMNS ({ddl.column_list(columns)})")
-        _log.info("added the columns %s to %s", columns.names, self.identifier)
-
     def replace(self, rows: DataFrame) -> None:
         """Replace all content by rows, which may be computed from the table itself.
 
@@ -138,17 +99,15 @@ class Table:
         changes nothing, and the previous content lasts until the next replacement.
         """
         self.create_if_absent(rows.schema)
-        definition = self._describe()
-        live = Folder(self.spark, definition["location"])
+        live = Folder(self.spark, self.describe()["location"])
         if not live.holds_data():
             self.append(rows)
-        elif "partition_columns" in definition:
-            self.replace_partitions(rows, self._partitions())
+        elif self.partition_columns():
+            self.replace_partitions(rows, self.partitions())
         else:
             idle = Folder(self.spark, _twin(live.uri))
-            self._adopt_options(definition)
             self._write_copy(rows, idle)
-            self._alter(f"SET {ddl.location(idle.uri)}")
+            self.alter(f"SET {ddl.location(idle.uri)}")
             idle.touch(f"{_GENERATION}{_generation(live) + 1}")
             _log.info("replaced the content of %s, now in %s", self.identifier, idle.uri)
 
@@ -162,64 +121,65 @@ class Table:
 
         The rest are not touched. Nothing is replaced before every task has succeeded.
         """
-        definition = self._describe()
+        definition = self.describe()
         split = definition["partition_columns"]
-        rows, seen = self._fitted(rows), Observation()
+        overwriting = {"format": definition["provider"], "mode": "overwrite", **_OPTIONS}
+        seen = Observation()
         partitions = F.collect_set(F.array(*(F.col(name).cast("string") for name in split)))
-        writer = _overwriting(rows.observe(seen, partitions.alias("partitions")), definition)
-        writer.save(definition["location"], partitionBy=split, partitionOverwriteMode="dynamic")
+        writer = self._fitted(rows).observe(seen, partitions.alias("partitions")).write
+        writer = writer.partitionBy(*split).option("partitionOverwriteMode", "dynamic")
+        writer.save(definition["location"], **overwriting)
 
         written = {ddl.partition(split, values) for values in seen.get["partitions"]}
         emptied = {ddl.partition(split, values) for values in outdated} - written
         if written or emptied:
-            self._alter(f"ADD IF NOT EXISTS {' '.join(written | emptied)}")
+            self.alter(f"ADD IF NOT EXISTS {' '.join(written | emptied)}")
         for partition in emptied:
             nothing = self.read().drop(*split).limit(0)
-            _overwriting(nothing, definition).save(self._describe(partition)["location"])
+            nothing.write.save(self.describe(partition)["location"], **overwriting)
         self.spark.catalog.refreshTable(self.identifier)
         _log.info("replaced %d partitions of %s", len(written | emptied), self.identifier)
 
-    @property
-    def _namespace(self) -> str:
-        return ".".join(map(ddl.quote_name, self.database.split(".")))
-
     def _create_empty(self, schema: T.StructType) -> None:
-        buckets = ""
-        if self.bucket_by:
-            buckets = ddl.buckets(self.bucket_by, self.spark.conf.get(_SHUFFLE_PARTITIONS))
-        self._register(Folder(self.spark, self.location), schema, self.partition_by, buckets)
+        self._register(Folder(self.spark, self.location), schema, self.partition_by, self.bucket_by)
 
     def _register(
         self,
         folder: Folder,
         columns: Iterable[T.StructField],
-        split: Sequence[str],
-        buckets: str = "",
+        partition_by: Sequence[str],
+        bucket_by: Sequence[str] = (),
     ) -> None:
         self.create_database()
         folder.create()
+        buckets = self.spark.conf.get("spark.sql.shuffle.partitions")
         clauses = [
             f"CREATE TABLE {self.identifier} ({ddl.column_list(columns)}) USING {self.format}",
             f"OPTIONS ({ddl.pair_list(_OPTIONS)}) {ddl.location(folder.uri)}",
-            f"PARTITIONED BY ({ddl.name_list(split)})" if split else "",
-            buckets,
+            f"PARTITIONED BY ({ddl.name_list(partition_by)})" if partition_by else "",
+            ddl.buckets(bucket_by, buckets) if bucket_by else "",
             f"TBLPROPERTIES ({ddl.pair_list(self.properties)})" if self.properties else "",
         ]
         self.spark.sql(" ".join(clauses))
         _log.info("registered %s at %s", self.identifier, folder.uri)
 
-    def _adopt_options(self, definition: dict) -> None:
-        """Give our options to a table made elsewhere. An insert takes none from the writer."""
-        if "compression" not in definition.get("storage_properties", {}):
-            self._alter(f"SET SERDEPROPERTIES ({ddl.pair_list(_OPTIONS)})")
+    def _adopt_options(self) -> None:
+        """Give our options to a Parquet table made elsewhere. Inserts take none from the writer."""
+        if self.format != "parquet":
+            return
+        if "compression" not in self.describe().get("storage_properties", {}):
+            self.alter(f"SET SERDEPROPERTIES ({ddl.pair_list(_OPTIONS)})")
 
     def _write_copy(self, rows: DataFrame, folder: Folder) -> None:
         """Make a folder hold rows in the table's own layout, through a passing catalog entry."""
-        copy = f"{self._namespace}.{_STANDBY}_{uuid.uuid4().hex}"
+        rows = self._fitted(rows)
+        self._adopt_options()
+        copy = f"{self.namespace}.{_STANDBY}_{uuid.uuid4().hex}"
         self.spark.sql(f"CREATE TABLE {copy} LIKE {self.identifier} {ddl.location(folder.uri)}")
         try:
-            self._fitted(rows).write.insertInto(copy, overwrite=True)
+            rows.write.insertInto(copy, overwrite=True)
         finally:
+            # The entry is external, so its files stay.
             self.spark.sql(f"DROP TABLE {copy}")
 
     def _fitted(self, rows: DataFrame) -> DataFrame:
@@ -235,21 +195,6 @@ class Table:
             )
         return rows.select(*map(ddl.quote_name, stored.columns))
 
-    def _alter(self, change: str) -> None:
-        self.spark.sql(f"ALTER TABLE {self.identifier} {change}")
-
-    def _describe(self, partition: str = "") -> dict:
-        described = self.spark.sql(f"DESCRIBE EXTENDED {self.identifier} {partition} AS JSON")
-        return json.loads(described.collect()[0][0])
-
-    def _partitions(self) -> list[list[str | None]]:
-        paths = self.spark.sql(f"SHOW PARTITIONS {self.identifier}").collect()
-        return [[_partition_value(name) for name in path.split("/")] for (path,) in paths]
-
-
-def _overwriting(rows: DataFrame, definition: dict) -> DataFrameWriter:
-    return rows.write.format(definition["provider"]).options(**_OPTIONS).mode("overwrite")
-
 
 def _twin(location: str) -> str:
     """Give the standby folder for a table's own location, and the other way about."""
@@ -268,8 +213,3 @@ def _partition_names(folder: Folder) -> list[str]:
     while found := folder.names("/".join(["[!_.]*=*"] * (len(names) + 1))):
         names.append(found[0].partition("=")[0])
     return names
-
-
-def _partition_value(folder_name: str) -> str | None:
-    value = folder_name.partition("=")[2]
-    return None if value == _NULL_PARTITION else unquote(value)

@@ -34,6 +34,8 @@ class FlatDeliveries(StreamJob):
 
     def create_tables(self, schema: T.StructType) -> None:
         self._table.create_if_absent(schema)
+        # A run may have stopped between writing a new month's files and registering that month.
+        self._table.recover_partitions()
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         with reused(batch):

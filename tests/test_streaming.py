@@ -63,6 +63,14 @@ def test_batches_restarts_and_replays_do_not_matter(
     assert_same_rows(result, run_statement(equivalent_sql(JOBS[kind]), awkward_lake))
 
 
+def test_files_that_the_catalog_has_not_heard_of_count_as_stored(workspace, tmp_path):
+    job = ingest.FlatDeliveries(workspace)
+    job.catch_up(land(tmp_path / "feed", [delivery(1)]))
+    workspace.table(job.name).alter("DROP PARTITION (landed_month = '2024-03-01')")
+    stored = job.catch_up(land(tmp_path / "feed", [delivery(1), delivery(2)]))
+    assert values_of(stored, "delivery_id") == [1, 2]
+
+
 def test_a_revision_withdraws_its_earlier_count(workspace, tmp_path):
     job = clinical.ChapterCounts(workspace)
     steps = [
