@@ -94,7 +94,7 @@ def ingest_new_fields(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def ingest_nested(spark: SparkSession, args: argparse.Namespace) -> None:
     """Make a table hold all documents below a root, typed but not flattened."""
-    load_nested(args.input_root, _table(spark, args))
+    load_nested(args.input_root, _table(spark, args), args.quarantine)
 
 
 def report(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -213,9 +213,8 @@ def build_parser() -> argparse.ArgumentParser:
         return command
 
     add(ingest, [*_TABLE, "input-root"], ["quarantine", "format", "property"])
-    for job in (ingest_new_files, ingest_new_fields):
+    for job in (ingest_new_files, ingest_new_fields, ingest_nested):
         add(job, [*_TABLE, "input-root"], ["quarantine"])
-    add(ingest_nested, [*_TABLE, "input-root"])
     add(
         report,
         ["input-root", "tenant", "month", "output-folder"],

@@ -20,8 +20,8 @@ def crowded(rows: DataFrame, key: str) -> Column | None:
     collected. The test therefore also holds for the ordinary keys that share a crowded bucket.
     """
     bucket, sizes = _bucket_sizes(rows, [key])
-    limit = max(2 * sum(sizes.values()) / _BUCKETS, _HARMLESS_ROWS)
-    outsized = [number for number, size in sizes.items() if size > limit]
+    twice_the_mean = 2 * sum(sizes.values()) / _BUCKETS
+    outsized = [number for number, size in sizes.items() if size > twice_the_mean]
     return bucket.isin(outsized) if outsized else None
 
 
@@ -63,10 +63,10 @@ def spread(scan: DataFrame) -> DataFrame:
 
 
 def _bucket_sizes(rows: DataFrame, key: Sequence[str]) -> tuple[Column, dict[int, int]]:
-    """Give the hash bucket of a key, and the number of rows in each bucket."""
+    """Give the hash bucket of a key, and the size of each bucket that is not harmless."""
     bucket = F.pmod(F.hash(*key), F.lit(_BUCKETS))
-    counts = rows.groupBy(bucket.alias("bucket")).count().toArrow().to_pydict()
-    return bucket, dict(zip(counts["bucket"], counts["count"]))
+    large = rows.groupBy(bucket).count().where(F.col("count") > _HARMLESS_ROWS)
+    return bucket, dict(large.collect())
 
 
 def _cores(rows: DataFrame) -> int:

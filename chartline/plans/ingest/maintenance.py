@@ -66,7 +66,7 @@ def purge_closed_tenants(
 ) -> DataFrame:
     """Erase former tenants from a working copy of the stored records, and give the receipt.
 
-    Medical records must not outlive the contract that they were kept under. The receipt lists
+    Medical records may not be kept once their tenant is no longer a customer. The receipt lists
     every tenant's rows before and after, which also shows that the others lost none.
     """
     return purge_tenants(_working_copy(spark, data_dir), lake.tenants(spark, data_dir), closed_by)

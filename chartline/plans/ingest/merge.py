@@ -79,6 +79,18 @@ def upsert_records(records: DataFrame, current: Table, unidentified: Table) -> N
     current.replace(merge_latest(current, records.where(has_id)))
 
 
+def idempotent_append(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:
+    """Show what a working copy of the stored records holds after some runs over the whole feed.
+
+    The first run adds the versions that are missing. Unlike plain appends, later ones add nothing.
+    """
+    table = scratch(spark, "append").table("records")
+    table.create(lake.stored_records(spark, data_dir))
+    for _ in range(runs):
+        append_missing_versions(lake.deliveries(spark, data_dir), table)
+    return table.read()
+
+
 def upsert_latest_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a table with one current row per event from the stored records and the feed.
 

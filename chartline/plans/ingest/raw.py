@@ -44,12 +44,14 @@ def run_ingest(
     return target
 
 
-def load_nested(input_root: str, target: Table) -> None:
+def load_nested(input_root: str, table: Table, quarantine: str | None = None) -> None:
     """Make a table hold the folder's documents, typed but still nested, each with its file.
 
     Later work can then read a few Parquet columns instead of parsing every file again.
     """
-    target.replace(documents_of(parse_files(read_folder(target.spark, input_root)), "path"))
+    files = read_folder(table.spark, input_root)
+    with screened(parse_files(files), quarantine or beside(table.location, "quarantine")) as parsed:
+        table.replace(documents_of(parsed, "path"))
 
 
 def list_documents(nested: DataFrame) -> DataFrame:

@@ -85,7 +85,8 @@ def _vocabulary(records: DataFrame, code_book: DataFrame) -> DataFrame:
 
 def _with_known_terms(records: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Give each distinct record with its split `lists`, and its terms' meanings as map `known`."""
-    digest = F.unhex(F.sha2(F.to_json(F.struct(*RECORD_COLUMNS)), 256))
+    # Declared not null, so that the join below adds no filter and both sides share one shuffle.
+    digest = F.coalesce(F.sha2(F.to_json(F.struct(*RECORD_COLUMNS)), 256), F.lit(""))
     rows = greatest_per_key(records.select(*RECORD_COLUMNS, digest.alias("digest")), ["digest"], ())
     rows = rows.withColumn("lists", F.array(*(_split(*columns) for columns in _LISTS.values())))
     meaning = F.struct("term", F.struct("title", "parent"))

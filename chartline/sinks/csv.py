@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from chartline.operators.balance import salt
 from chartline.operators.reuse import reused
 from chartline.storage import Folder, literal_glob
+from chartline.workspace import checkpoint_counting
 
 _log = logging.getLogger(__name__)
 
@@ -41,10 +42,9 @@ _PUBLISHING_THREADS = 8
 
 def write_csv(rows: DataFrame, folder: str, max_rows: int = MAX_ROWS_PER_FILE) -> None:
     """Replace a folder's content by one CSV file with a header, or by parts beyond `max_rows`."""
-    with reused(rows):
-        count = rows.count()
-        files = max(1, math.ceil(count / max_rows))
-        _overwrite(rows.repartition(files), folder)
+    rows, count = checkpoint_counting(rows)
+    files = max(1, math.ceil(count / max_rows))
+    _overwrite(rows.repartition(files), folder)
     _log.info("wrote %d rows as %d file(s) to %s", count, files, folder)
 
 

@@ -127,6 +127,21 @@ def test_the_history_of_ordinary_events_shuffles_once(spark, awkward_lake):
     assert len(steps_named(QUERIES["diagnosis_changes"](spark, awkward_lake), "Exchange")) == 1
 
 
+def test_restoring_shuffles_the_records_once(unaided, awkward_lake):
+    restored = QUERIES["restore_nested_records"](unaided, awkward_lake)
+    assert len(steps_named(restored, "Exchange")) == 1
+
+
+@pytest.mark.parametrize("name", ["diagnosis_clusters", "frequent_diagnosis_sets"])
+def test_a_result_survives_the_loss_of_all_that_executors_hold(spark, awkward_lake, name):
+    result = QUERIES[name](spark, awkward_lake)
+    context = spark.sparkContext._jsc
+    for cached in context.getPersistentRDDs().values():
+        cached.unpersist(True)
+    context.env().mapOutputTracker().removeOutputsOnExecutor(context.env().executorId())
+    assert_same_rows(result, run_statement(equivalent_sql(QUERIES[name]), awkward_lake))
+
+
 def test_a_merge_shuffles_only_what_arrives(spark, awkward_lake, workspace):
     current = workspace.table("current", bucket_by=merge.EVENT_KEY)
     records = flatten(lake.deliveries(spark, awkward_lake))
