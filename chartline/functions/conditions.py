@@ -13,6 +13,11 @@ def value_set(values: Column, kind: str = "string") -> Column:
     return F.coalesce(F.array_except(values, F.array(F.lit(None).cast(kind))), F.array())
 
 
+def has_null(texts: Column) -> Column:
+    """Tell whether a list holds a null. Unlike `exists`, this runs as generated code."""
+    return F.array_join(texts, "", "null") != F.array_join(texts, "")
+
+
 def code_set(side: str, level: str) -> Column:
     """Give the distinct non-null codes of one side at one level."""
     return value_set(F.col(f"event.{side}.{level}.code"))

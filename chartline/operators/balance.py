@@ -1,11 +1,13 @@
 """Keeping all cores busy: finding and splitting hot keys, and spreading a thin scan."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+Step = Callable[[DataFrame], DataFrame]
+
 _BUCKETS = 2**16
 # So few rows are no burden for one task, whatever their share.
 _HARMLESS_ROWS = 1000
@@ -25,6 +27,22 @@ def crowded(rows: DataFrame, key: str) -> Column | None:
     return bucket.isin(outsized) if outsized else None
 
 
+def per_key(
+    rows: DataFrame, key: str, work: Step, work_on_crowded: Step | None = None
+) -> DataFrame:
+    """Apply `work`, all of whose groupings and windows include `key`, with a single shuffle.
+
+    That shuffle would put a crowded key into one task, so those keys are left out of it. For them
+    each grouping shuffles on its own, after reducing within each task, or `work_on_crowded` is
+    applied instead.
+    """
+    is_crowded = crowded(rows, key)
+    if is_crowded is None:
+        return work(rows.repartition(key))
+    ordinary = work(rows.where(~is_crowded).repartition(key))
+    return ordinary.unionByName((work_on_crowded or work)(rows.where(is_crowded)))
+
+
 def gathered(rows: DataFrame, by: Sequence[str], source: DataFrame | None = None) -> DataFrame:
     """Arrange rows for a write that is partitioned `by` some columns.
 

@@ -1,9 +1,11 @@
 """Numbering each event's versions and finding their neighbours, however many one event has."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartline.operators.balance import crowded
+from chartline.operators.balance import per_key
 from chartline.operators.versions import greatest_per_key
 from chartline.workspace import checkpoint
 
@@ -19,18 +21,19 @@ def in_version_order(deliveries: DataFrame, value: str, look_ahead: bool = False
     `look_ahead` the next one's. The value must not be null.
 
     Ordinary events cost one shuffle. A stuck event, which a window would put into a single task,
-    is found by a count of the ids beforehand and takes a longer way that splits it.
+    takes a longer way that splits it.
     """
-    stuck = crowded(deliveries, "eventId")
-    if stuck is None:
-        return _event_by_event(deliveries, value, look_ahead)
-    ordinary = _event_by_event(deliveries.where(~stuck), value, look_ahead)
-    return ordinary.unionByName(_stretch_by_stretch(deliveries.where(stuck), value, look_ahead))
+    return per_key(
+        deliveries,
+        "eventId",
+        work=partial(_event_by_event, value=value, look_ahead=look_ahead),
+        work_on_crowded=partial(_stretch_by_stretch, value=value, look_ahead=look_ahead),
+    )
 
 
 def _event_by_event(deliveries: DataFrame, value: str, look_ahead: bool) -> DataFrame:
     step = F.lead if look_ahead else F.lag
-    versions = greatest_per_key(deliveries.repartition("eventId"), _VERSION, ["delivery_id"])
+    versions = greatest_per_key(deliveries, _VERSION, ["delivery_id"])
     event = Window.partitionBy("eventId").orderBy(*_ORDER)
     return versions.withColumns(
         {"version_number": F.row_number().over(event), "neighbour": step(value).over(event)}

@@ -22,9 +22,14 @@ def dated(documents: DataFrame) -> DataFrame:
     return documents.withColumns({"event_date": day, **_month_of(day)})
 
 
+def identified(documents: DataFrame) -> DataFrame:
+    """Keep the documents that have an eventId. Empty text is an id like any other."""
+    return documents.where(F.col("eventId").isNotNull())
+
+
 def dated_events(deliveries: DataFrame) -> DataFrame:
     """Date the deliveries and keep those that have both a date and an eventId."""
-    return dated(deliveries).where(F.col("event_date").isNotNull() & F.col("eventId").isNotNull())
+    return dated(identified(deliveries)).where(F.col("event_date").isNotNull())
 
 
 def in_month(day: Column, month: int, year: int | None = None) -> Column:
@@ -57,7 +62,7 @@ def latest_events(deliveries: DataFrame, *columns: Column | str) -> DataFrame:
 
     The columns are computed before the shuffle, so only what they need is read and moved.
     """
-    versions = deliveries.where(F.col("eventId").isNotNull()).select(
+    versions = identified(deliveries).select(
         "eventId",
         "tenantId",
         leading_date("updatedAt").alias("event_date"),

@@ -19,29 +19,41 @@ _CODES = tuple(f"{level}_code" for level in LEVELS)
 def roll_up_codes(deliveries: DataFrame) -> DataFrame:
     """Count mentions and events per tenant and side: in total, by chapter, block and leaf.
 
-    Mentions are first counted per event, where choosing the latest version has left them. Unlike a
-    rollup with a distinct count, that shuffles no event id a second time.
+    Within an event's sorted list, a mention opens a branch if the one before it lies in another.
+    Counting those counts distinct events without shuffling their ids again, and makes every
+    subtotal a plain sum of the leaf rows.
     """
 
-    def branch(depth: int) -> Column:
-        codes = (
-            F.when(F.lit(index < depth), F.col(f"condition.{level}.code")).alias(f"{level}_code")
-            for index, level in enumerate(LEVELS)
+    def paths(side: str) -> Column:
+        codes = F.transform(
+            F.array_compact(f"event.{side}"),
+            lambda condition: F.array(*(condition[level]["code"] for level in LEVELS)),
         )
-        return F.struct(F.lit(_DEPTHS[depth]).alias("level"), *codes)
-
-    group = ("tenantId", "side", "level", *_CODES)
-    return (
-        latest_events(deliveries, *(f"event.{side}" for side in SIDES))
-        .select("eventId", "tenantId", per_side(conditions=F.col))
-        .withColumn("condition", F.explode("conditions"))
-        .where(F.col("condition").isNotNull())
-        .select("*", F.inline(F.array(*map(branch, range(len(_DEPTHS))))))
-        .groupBy("eventId", *group)
-        .agg(F.count("*").alias("mentions"))
-        .groupBy(*group)
-        .agg(F.sum("mentions").alias("mentions"), F.count("*").alias("events"))
+        return F.sort_array(codes).alias(side)
+
+    def opens_branch(depth: int) -> Column:
+        previous = F.get("paths", F.col("pos") - 1)
+        return ~F.slice("path", 1, depth).eqNullSafe(F.slice(previous, 1, depth))
+
+    leaves = (
+        latest_events(deliveries, *map(paths, SIDES))
+        .select("tenantId", per_side(paths=F.col))
+        .select("*", F.posexplode("paths").alias("pos", "path"))
+        .withColumns({name: F.get("path", index) for index, name in enumerate(_CODES)})
+        .groupBy("tenantId", "side", *_CODES)
+        .agg(
+            F.count("*").alias("mentions"),
+            *(F.count_if(opens_branch(depth)).alias(name) for depth, name in enumerate(_DEPTHS)),
+        )
+    )
+    groups = [("tenantId", "side", *_CODES[:depth]) for depth in range(len(_DEPTHS))]
+    depth = sum(1 - F.grouping(name) for name in _CODES)
+    totals = leaves.groupingSets(groups, *groups[-1]).agg(
+        F.lit(list(_DEPTHS))[depth].alias("level"),
+        F.sum("mentions").alias("mentions"),
+        F.array(*map(F.sum, _DEPTHS))[depth].alias("events"),
     )
+    return totals.select("tenantId", "side", "level", *_CODES, "mentions", "events")
 
 
 def rank_diagnoses(deliveries: DataFrame, code_book: DataFrame, places: int = 10) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from chartline.functions.dates import month_start
 from chartline.functions.json_scan import object_texts
+from chartline.operators.balance import gathered
 from chartline.operators.reuse import reused
 from chartline.schemas import HEADER
 from chartline.sources import lake
@@ -52,7 +53,7 @@ def pack_by_month(files: DataFrame, folder: str) -> DataFrame:
         F.array_join(F.transform(documents, _on_one_line), "\n").alias("lines"),
     )
     with reused(packed):
-        filled = packed.where(F.col("lines") != "").hint("rebalance", "month_start")
+        filled = gathered(packed.where(F.col("lines") != ""), ["month_start"])
         filled.write.partitionBy("month_start").text(folder)
         sources = checkpoint(
             packed.groupBy("month_start").agg(

@@ -22,8 +22,12 @@ def ingest_files(files: DataFrame, table: Table, quarantine: str | None = None)
     refused, and a run that fails adds no rows. Each file is read and parsed once, and no document
     is shuffled.
     """
-    with screened(parse_files(files), quarantine or beside(table.location, "quarantine")) as parsed:
-        table.create_or_append(flatten(documents_of(parsed)))
+    parsed = parse_files(files)
+    if table.attach():
+        # A refusal should not have to wait until every file has been parsed.
+        table.check_columns(flatten(documents_of(parsed)))
+    with screened(parsed, quarantine or beside(table.location, "quarantine")) as kept:
+        table.create_or_append(flatten(documents_of(kept)))
 
 
 def run_ingest(

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chartline.operators.versions import VERSION_ORDER, dated_events, without_retries
+from chartline.operators.balance import per_key
+from chartline.operators.versions import VERSION_ORDER, dated_events, identified, without_retries
 from chartline.schemas import MONTH
 from chartline.sources import lake
 
@@ -24,29 +25,24 @@ def audit_duplicates(deliveries: DataFrame) -> DataFrame:
         F.sum("deliveries").alias("deliveries"),
         F.count("*").alias("documents"),
     )
-    identified = F.col("eventId").isNotNull() & F.col("updatedAt").isNotNull()
+    is_version = F.col("eventId").isNotNull() & F.col("updatedAt").isNotNull()
     return versions.groupBy("tenantId").agg(
         F.sum("rows").alias("row_count"),
         F.sum(F.col("rows") - F.col("deliveries")).alias("retries"),
         F.sum(F.col("deliveries") - F.col("documents")).alias("resends"),
         F.sum("documents").alias("documents"),
-        F.count_if(identified & (F.col("documents") > 1)).alias("conflicts"),
+        F.count_if(is_version & (F.col("documents") > 1)).alias("conflicts"),
     )
 
 
 def find_lost_events(deliveries: DataFrame) -> DataFrame:
     """List the events that a tenant sent for a month but another sender's version won."""
-    event = (*MONTH, "eventId")
-    once = dated_events(without_retries(deliveries, "eventId", "tenantId", "updatedAt"))
-    claims = once.groupBy(*event, "tenantId").agg(
-        F.max(F.struct(*VERSION_ORDER, "tenantId")).alias("latest"),
-        F.count("*").alias("lost_deliveries"),
-    )
-    # The window sees one row per tenant, however many deliveries the event has.
-    judged = claims.withColumn("winner", F.max("latest").over(Window.partitionBy(*event)))
+    headers = deliveries.select("delivery_id", "eventId", "tenantId", "updatedAt")
+    judged = per_key(identified(headers), "eventId", _judge_claims)
     lost = F.col("tenantId").isNotNull() & ~F.col("tenantId").eqNullSafe(F.col("winner.tenantId"))
     return judged.where(lost).select(
-        *event,
+        *MONTH,
+        "eventId",
         "tenantId",
         F.col("winner.tenantId").alias("winning_tenant"),
         F.col("winner.delivery_id").alias("winning_delivery"),
@@ -91,3 +87,18 @@ def event_id_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     Ids are compared exactly everywhere else, so reports count each spelling as another event.
     """
     return find_id_spellings(lake.deliveries(spark, data_dir))
+
+
+def _judge_claims(headers: DataFrame) -> DataFrame:
+    """Give one row per month, event and tenant that sent it, with that month's `winner`."""
+    event = ("eventId", *MONTH)
+    claims = (
+        dated_events(without_retries(headers))
+        .groupBy(*event, "tenantId")
+        .agg(
+            F.max(F.struct(*VERSION_ORDER, "tenantId")).alias("latest"),
+            F.count("*").alias("lost_deliveries"),
+        )
+    )
+    # The window sees one row per tenant, however many deliveries the event has.
+    return claims.withColumn("winner", F.max("latest").over(Window.partitionBy(*event)))

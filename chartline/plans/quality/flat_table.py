@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartline.functions.conditions import names_where, value_set
+from chartline.functions.conditions import has_null, names_where, value_set
 from chartline.functions.text import SEPARATOR
 from chartline.operators.flatten import BOOK_CUT
 from chartline.operators.unnest import per_side
-from chartline.operators.versions import dated, without_retries
+from chartline.operators.versions import dated, identified, without_retries
 from chartline.schemas import LEVELS, MONTH, TITLED_CODE
 from chartline.sources import lake
 
@@ -25,8 +25,8 @@ def find_flatten_losses(deliveries: DataFrame) -> DataFrame:
                 "mixed_books": F.size(books) > 1,
                 "mixed_versions": F.size(versions) > 1,
                 "book_cut": F.get(books, 0).contains(BOOK_CUT[side]),
-                "separator_in_value": F.exists(values, lambda value: value.contains(SEPARATOR)),
-                "skipped_value": F.exists(values, F.isnull),
+                "separator_in_value": F.array_join(values, "|").contains(SEPARATOR),
+                "skipped_value": has_null(values),
             }
         )
 
@@ -69,7 +69,7 @@ def count_stored_codes(records: DataFrame) -> DataFrame:
 
     group = ("tenantId", "side", "leaf_code")
     return (
-        records.where(F.col("eventId").isNotNull())
+        identified(records)
         .select("eventId", "tenantId", per_side(codes=codes))
         .select("eventId", "tenantId", "side", F.posexplode("codes").alias("pos", "leaf_code"))
         .groupBy(*group, "eventId")

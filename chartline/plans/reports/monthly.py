@@ -22,7 +22,7 @@ from chartline.sinks.quarantine import screened
 from chartline.sources import lake
 from chartline.sources.documents import documents_of, parse_files
 from chartline.sources.folder import read_folder
-from chartline.storage import beside
+from chartline.storage import Folder, beside
 from chartline.workspace import Workspace, scratch
 
 _POSITIONS = {"diagnosis": "diagnosis_pos", "diagnosticHypothesis": "hypothesis_pos"}
@@ -95,6 +95,8 @@ def run_monthly_report(
     The report shows the tenant how its people used the service: one line per event, taken from
     the event's latest version in that month. Running it again replaces the earlier report.
     """
+    if Folder(spark, output_folder).contains(Folder(spark, input_root)):
+        raise ValueError(f"a report in {output_folder} would replace its own source {input_root}")
     export_report(read_folder(spark, input_root), scope, output_folder, quarantine, max_rows)
 
 

@@ -3,8 +3,15 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartline.operators.balance import per_key
 from chartline.operators.joins import broadcast_if_small
-from chartline.operators.versions import VERSION_ORDER, dated, dated_events, greatest_per_key
+from chartline.operators.versions import (
+    VERSION_ORDER,
+    dated,
+    dated_events,
+    greatest_per_key,
+    identified,
+)
 from chartline.plans.reports.scope import report_columns
 from chartline.schemas import REPORT
 from chartline.sinks.csv import read_csv, write_csv, write_csv_folders
@@ -51,7 +58,7 @@ def build_reports(deliveries: DataFrame, reports: DataFrame) -> DataFrame:
     reports = broadcast_if_small(reports)
     rows = _by_period(dated(deliveries).select(*VERSION_ORDER, *report_columns()))
     wanted = rows.join(reports, "period", "left_semi")
-    winners = greatest_per_key(wanted, ["period", "eventId"], VERSION_ORDER)
+    winners = greatest_per_key(wanted, ["eventId", "period"], VERSION_ORDER)
     return winners.join(reports, ["tenantId", "period"]).select("path", *REPORT.names)
 
 
@@ -79,7 +86,11 @@ def measure_restatement(deliveries: DataFrame, requests: DataFrame) -> DataFrame
     asked = requests.select(
         "request_id", "tenantId", "requested_at", _period(F.col("ano")).alias("period")
     )
-    held = _contenders(deliveries, asked).select(
+    times = broadcast_if_small(
+        asked.groupBy("period").agg(F.collect_set("requested_at").alias("request_times"))
+    )
+    headers = deliveries.select("delivery_id", "landed_at", "eventId", "tenantId", "updatedAt")
+    held = per_key(identified(headers), "eventId", lambda rows: _contenders(rows, times)).select(
         "period", "versions", F.explode(F.array_distinct("versions.tenantId")).alias("tenantId")
     )
     known_then = F.filter("versions", lambda version: version["landed_at"] <= F.col("requested_at"))
@@ -131,20 +142,19 @@ def report_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _contenders(deliveries: DataFrame, asked: DataFrame) -> DataFrame:
+def _contenders(deliveries: DataFrame, times: DataFrame) -> DataFrame:
     """List per requested period and event the `versions` that can win at some request's time.
 
     Of the deliveries that landed between two requests only the greatest can, so a list is at most
     one longer than the period has requests, however many versions the event has.
     """
-    times = asked.groupBy("period").agg(F.collect_set("requested_at").alias("request_times"))
     requests_before = F.size(F.filter("request_times", lambda time: time < F.col("landed_at")))
     return (
         _by_period(dated_events(deliveries))
-        .join(broadcast_if_small(times), "period")
-        .groupBy("period", "eventId", requests_before.alias("span"))
+        .join(times, "period")
+        .groupBy("eventId", "period", requests_before.alias("span"))
         .agg(F.max(F.struct(*VERSION_ORDER, "tenantId", "landed_at")).alias("version"))
-        .groupBy("period", "eventId")
+        .groupBy("eventId", "period")
         .agg(F.collect_list("version").alias("versions"))
     )
 

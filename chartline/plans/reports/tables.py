@@ -46,7 +46,7 @@ def find_stale_reports(deliveries: DataFrame, built_at: datetime) -> DataFrame:
     version = F.struct(*VERSION_ORDER, "tenantId")
     events = (
         rows.where(in_months(_months_of(rows.where(~known))))
-        .groupBy(*MONTH, "eventId")
+        .groupBy("eventId", *MONTH)
         .agg(F.max(F.when(known, version)).alias("before"), F.max(version).alias("after"))
     )
 
@@ -118,5 +118,5 @@ def _months_of(rows: DataFrame) -> list[tuple[int, int]]:
 def _winners(rows: DataFrame, *within: str) -> DataFrame:
     """Give each event's latest report row per month, arranged for writing by month."""
     versions = rows.select(*VERSION_ORDER, *report_columns())
-    winners = greatest_per_key(versions, [*within, *MONTH, "eventId"], VERSION_ORDER)
+    winners = greatest_per_key(versions, ["eventId", *MONTH, *within], VERSION_ORDER)
     return gathered(winners.select(*REPORT.names), MONTH, source=rows)

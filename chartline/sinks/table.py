@@ -25,7 +25,7 @@ _GENERATION = "_generation_"
 
 
 class ColumnMismatch(ValueError):
-    """The rows offered to a table have other columns or types than the table."""
+    """The rows offered to a table differ from it in columns, types or partitioning."""
 
 
 @dataclass(frozen=True)
@@ -67,6 +67,18 @@ class Table(CatalogEntry):
             self.recover_partitions()
         return True
 
+    def check_columns(self, rows: DataFrame) -> None:
+        """Refuse rows whose columns differ from the table's in more than order and case."""
+        wanted, offered = (
+            {f"{name.lower()} {kind}" for name, kind in frame.dtypes}
+            for frame in (self.spark.table(self.identifier), rows)
+        )
+        if wanted != offered:
+            raise ColumnMismatch(
+                f"rows for {self.identifier} lack {sorted(wanted - offered)} "
+                f"and add {sorted(offered - wanted)}"
+            )
+
     def create_if_absent(self, schema: T.StructType) -> None:
         if not self.attach(schema):
             self._create_empty(schema)
@@ -122,7 +134,9 @@ class Table(CatalogEntry):
         The rest are not touched. Nothing is replaced before every task has succeeded.
         """
         definition = self.describe()
-        split = definition["partition_columns"]
+        split = definition.get("partition_columns", [])
+        if not split or self.partition_by not in ((), tuple(split)):
+            raise ColumnMismatch(f"{self.identifier} is split by {split}, not {self.partition_by}")
         overwriting = {"format": definition["provider"], "mode": "overwrite", **_OPTIONS}
         seen = Observation()
         partitions = F.collect_set(F.array(*(F.col(name).cast("string") for name in split)))
@@ -184,16 +198,8 @@ class Table(CatalogEntry):
 
     def _fitted(self, rows: DataFrame) -> DataFrame:
         """Check the rows' columns against the table's, and put them in its order."""
-        stored = self.spark.table(self.identifier)
-        wanted, offered = (
-            {f"{name.lower()} {kind}" for name, kind in frame.dtypes} for frame in (stored, rows)
-        )
-        if wanted != offered:
-            raise ColumnMismatch(
-                f"rows for {self.identifier} lack {sorted(wanted - offered)} "
-                f"and add {sorted(offered - wanted)}"
-            )
-        return rows.select(*map(ddl.quote_name, stored.columns))
+        self.check_columns(rows)
+        return rows.select(*map(ddl.quote_name, self.spark.table(self.identifier).columns))
 
 
 def _twin(location: str) -> str:

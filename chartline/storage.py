@@ -23,6 +23,10 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._files.exists(self._at(name))
 
+    def contains(self, other: "Folder") -> bool:
+        """Tell whether another folder is this one, or lies somewhere below it."""
+        return other.path().startswith(self.path())
+
     def names(self, pattern: str = "*") -> list[str]:
         """List the last name of each entry that matches a glob pattern."""
         found = self._files.globStatus(self._new_path(f"{literal_glob(self.uri)}/{pattern}"))

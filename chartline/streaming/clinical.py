@@ -7,7 +7,7 @@ from pyspark.sql import types as T
 from chartline.functions.conditions import code_set
 from chartline.operators.joins import join_with_nulls
 from chartline.operators.reuse import reused
-from chartline.operators.versions import VERSION_ORDER, dated, greatest_per_key
+from chartline.operators.versions import VERSION_ORDER, dated, greatest_per_key, identified
 from chartline.schemas import MONTH
 from chartline.sources.lake import feed_path
 from chartline.streaming.job import StreamJob
@@ -36,8 +36,8 @@ class ChapterCounts(StreamJob):
 
     def transform(self, feed: DataFrame) -> DataFrame:
         chapters = code_set("diagnosis", "chapter").alias("chapters")
-        identified = dated(feed).where(F.col("eventId").isNotNull())
-        return identified.select("eventId", *VERSION_ORDER, "tenantId", *MONTH, chapters)
+        versions = dated(identified(feed))
+        return versions.select("eventId", *VERSION_ORDER, "tenantId", *MONTH, chapters)
 
     def create_tables(self, schema: T.StructType) -> None:
         self._events.create_if_absent(schema)

@@ -8,7 +8,7 @@ from chartline.functions.dates import month_start, utc_literal
 from chartline.operators.balance import gathered
 from chartline.operators.flatten import flatten
 from chartline.operators.reuse import reused
-from chartline.operators.versions import VERSION_ORDER, dated, greatest_per_key
+from chartline.operators.versions import VERSION_ORDER, dated, greatest_per_key, identified
 from chartline.plans.reports.scope import report_columns
 from chartline.sources.lake import feed_path
 from chartline.streaming.job import StreamJob
@@ -67,8 +67,7 @@ class CurrentRecords(StreamJob):
         self._records = KeyedTable(workspace, self.name, ["eventId"], VERSION_ORDER)
 
     def transform(self, feed: DataFrame) -> DataFrame:
-        identified = dated(feed).where(F.col("eventId").isNotNull())
-        return identified.select(*report_columns(), *VERSION_ORDER)
+        return dated(identified(feed)).select(*report_columns(), *VERSION_ORDER)
 
     def create_tables(self, schema: T.StructType) -> None:
         self._records.create_if_absent(schema, hidden=["event_date"])

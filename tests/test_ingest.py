@@ -213,6 +213,14 @@ def test_reloading_a_month_rewrites_no_other_and_may_empty_it(spark, workspace):
     assert files_of_other_months() == untouched
 
 
+def test_a_month_is_not_reloaded_into_a_table_that_is_split_otherwise(spark, workspace):
+    feed = frame(spark, [delivery(1, "march"), delivery(2, "april", 33, "2024-04-01")])
+    workspace.table("records", ("ano",)).create(partitioned.by_month(flatten(feed)))
+    with pytest.raises(ColumnMismatch, match="split by"):
+        partitioned.replace_month(feed, workspace.table("records", MONTH), 2024, 3)
+    assert workspace.table("records").read().count() == 2
+
+
 def test_compaction_logs_its_counts_and_is_stable(spark, awkward_lake, workspace):
     stored = read_rows(awkward_lake, "stored_records")
     distinct = len({tuple(row.values()) for row in stored})

@@ -123,8 +123,9 @@ def test_the_report_shuffles_once_and_multiplies_no_rows(spark, hot_lake):
     assert not steps_named(report, "Generate")
 
 
-def test_the_history_of_ordinary_events_shuffles_once(spark, awkward_lake):
-    assert len(steps_named(QUERIES["diagnosis_changes"](spark, awkward_lake), "Exchange")) == 1
+@pytest.mark.parametrize("name", ["diagnosis_changes", "cross_tenant_events"])
+def test_ordinary_events_are_shuffled_once(spark, awkward_lake, name):
+    assert len(steps_named(QUERIES[name](spark, awkward_lake), "Exchange")) == 1
 
 
 def test_restoring_shuffles_the_records_once(unaided, awkward_lake):
