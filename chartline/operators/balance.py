@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 Step = Callable[[DataFrame], DataFrame]
 
+# Dividing a write any further would only make its files too small.
+MIN_ROWS_PER_FILE = 5000
+
 _BUCKETS = 2**16
 # So few rows are no burden for one task, whatever their share.
 _HARMLESS_ROWS = 1000
-# Splitting a partition further would only make its files too small.
-_MIN_ROWS_PER_FILE = 5000
 
 
 def crowded(rows: DataFrame, key: str) -> Column | None:
@@ -53,7 +54,7 @@ def gathered(rows: DataFrame, by: Sequence[str], source: DataFrame | None = None
     if not by:
         return rows
     bucket, sizes = _bucket_sizes(rows if source is None else source, by)
-    share = max(sum(sizes.values()) / _cores(rows), _MIN_ROWS_PER_FILE)
+    share = max(sum(sizes.values()) / _cores(rows), MIN_ROWS_PER_FILE)
     hot = {number: math.ceil(size / share) for number, size in sizes.items() if size > share}
     salted = rows.withColumn("_salt", salt(bucket, hot, rows.columns))
     return salted.hint("rebalance", *by, "_salt").drop("_salt")

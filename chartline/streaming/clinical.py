@@ -10,7 +10,7 @@ from chartline.operators.reuse import reused
 from chartline.operators.versions import VERSION_ORDER, dated, greatest_per_key, identified
 from chartline.schemas import MONTH
 from chartline.sources.lake import feed_path
-from chartline.streaming.job import StreamJob
+from chartline.streaming.job import RunningAggregate, StreamJob
 from chartline.streaming.keyed_table import KeyedTable
 from chartline.workspace import Workspace, scratch
 
@@ -52,7 +52,7 @@ class ChapterCounts(StreamJob):
             old_version = F.struct(*(f"old.{name}" for name in VERSION_ORDER))
             with reused(paired.where(F.struct(*VERSION_ORDER) > old_version)) as revised:
                 self._counts.upsert(self._new_counts(revised, batch_id), batch_id)
-                self._events.upsert(revised.drop("old"), batch_id)
+                self._events.upsert(revised.drop("old").hint("rebalance"), batch_id)
 
     def read(self) -> DataFrame:
         return self._counts.read()
@@ -75,7 +75,7 @@ class ChapterCounts(StreamJob):
         return counts.select(*_CELL, events.alias("events"))
 
 
-class UnresolvedEvents(StreamJob):
+class UnresolvedEvents(RunningAggregate):
     """Lists the triaged events without a resolution for which nothing has landed in 48 hours.
 
     Time is the greatest landed_at so far, never the wall clock. The worklist is a view of the open
@@ -83,14 +83,11 @@ class UnresolvedEvents(StreamJob):
     """
 
     name = "unresolved_events"
-    output_mode = "update"
 
     def __init__(self, workspace: Workspace):
-        super().__init__(workspace)
+        live = "is_open OR eventId IS NULL"
+        super().__init__(workspace, KeyedTable(workspace, "open_events", ["eventId"], live=live))
         self._worklist = workspace.table(self.name).identifier
-        self._open = KeyedTable(
-            workspace, "open_events", ["eventId"], live="is_open OR eventId IS NULL"
-        )
 
     def transform(self, feed: DataFrame) -> DataFrame:
         severity = F.col("event.severity.id")
@@ -121,30 +118,33 @@ class UnresolvedEvents(StreamJob):
         )
 
     def create_tables(self, schema: T.StructType) -> None:
-        self._open.create_if_absent(schema)
+        super().create_tables(schema)
         self.workspace.spark.sql(
             f"""
             CREATE VIEW IF NOT EXISTS {self._worklist} AS
             SELECT eventId, tenantId, severity_id, first_landed, last_landed
-            FROM {self._open.identifier}
+            FROM {self.table.identifier}
             WHERE last_landed + INTERVAL {QUIET_HOURS} HOURS < (
-                SELECT max(last_landed) FROM {self._open.identifier} WHERE eventId IS NULL
+                SELECT max(last_landed) FROM {self.table.identifier} WHERE eventId IS NULL
             )
             """
         )
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._open.upsert(batch, batch_id)
-
     def read(self) -> DataFrame:
-        return self._open.read().sparkSession.table(self._worklist)
+        return self.table.read().sparkSession.table(self._worklist)
 
 
 def stream_monthly_diagnosis_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the feed into counts of diagnosis chapters that follow every revision."""
+    """Stream the feed into counts of diagnosis chapters that follow every revision.
+
+    Merely counting arrivals would count an event again each time it is corrected.
+    """
     return ChapterCounts(scratch(spark, "stream")).catch_up(feed_path(data_dir))
 
 
 def stream_unresolved_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the feed into a worklist of triaged events that went quiet without a resolution."""
+    """Stream the feed into a worklist of the visits that somebody should follow up.
+
+    These were given a severity but no resolution, and nothing was heard of them for two days.
+    """
     return UnresolvedEvents(scratch(spark, "stream")).catch_up(feed_path(data_dir))

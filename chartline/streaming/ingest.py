@@ -80,10 +80,16 @@ class CurrentRecords(StreamJob):
 
 
 def stream_raw_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the feed into the flat table, each delivery exactly once."""
+    """Stream the feed into the flat table, each delivery exactly once.
+
+    The table then lags by one batch instead of a day. Resends and versions all stay.
+    """
     return FlatDeliveries(scratch(spark, "stream")).catch_up(feed_path(data_dir))
 
 
 def stream_current_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the feed into a table of each event's latest report row."""
+    """Stream the feed into a table of each event's latest report row.
+
+    A tenant can then see its running month at any time, without waiting for the report.
+    """
     return CurrentRecords(scratch(spark, "stream")).catch_up(feed_path(data_dir))

@@ -11,8 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from chartline.operators.balance import MIN_ROWS_PER_FILE
+from chartline.operators.reuse import reused
 from chartline.schemas import DELIVERY
 from chartline.storage import literal_glob
+from chartline.streaming.keyed_table import KeyedTable
 from chartline.workspace import Workspace
 
 # A backlog is worked off in batches of this size, so that a stop costs little of the progress.
@@ -74,3 +77,25 @@ class StreamJob(ABC):
         """Process all that has arrived since the last run, and give the result."""
         self.start(read_feed(self.workspace.spark, feed_path, files_per_batch)).awaitTermination()
         return self.read()
+
+
+class RunningAggregate(StreamJob):
+    """A job that aggregates the feed in Spark's state, and stores the keys that a batch changed."""
+
+    output_mode = "update"
+
+    def __init__(self, workspace: Workspace, table: KeyedTable):
+        super().__init__(workspace)
+        self.table = table
+
+    def create_tables(self, schema: T.StructType) -> None:
+        self.table.create_if_absent(schema)
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        # State has a fixed number of partitions, each of which would write a tiny file.
+        with reused(batch):
+            files = max(1, batch.count() // MIN_ROWS_PER_FILE)
+            self.table.upsert(batch.coalesce(files), batch_id)
+
+    def read(self) -> DataFrame:
+        return self.table.read()

@@ -10,7 +10,7 @@ from chartline.operators.joins import broadcast_if_small
 from chartline.operators.reuse import reused
 from chartline.schemas import SIDES
 from chartline.sources import lake
-from chartline.streaming.job import StreamJob
+from chartline.streaming.job import RunningAggregate, StreamJob
 from chartline.streaming.keyed_table import KeyedTable
 from chartline.workspace import Workspace, scratch
 
@@ -24,15 +24,13 @@ _GAPS = (
 )
 
 
-class LandingVolume(StreamJob):
+class LandingVolume(RunningAggregate):
     """Counts each tenant's rows per hour of landing, and those that are late or undated."""
 
     name = "landing_volume"
-    output_mode = "update"
 
     def __init__(self, workspace: Workspace):
-        super().__init__(workspace)
-        self._hours = KeyedTable(workspace, self.name, ["tenantId", "hour_start"])
+        super().__init__(workspace, KeyedTable(workspace, self.name, ["tenantId", "hour_start"]))
 
     def transform(self, feed: DataFrame) -> DataFrame:
         days_late = F.datediff(F.col("landed_at").cast("date"), leading_date("updatedAt"))
@@ -46,15 +44,6 @@ class LandingVolume(StreamJob):
             )
         )
 
-    def create_tables(self, schema: T.StructType) -> None:
-        self._hours.create_if_absent(schema)
-
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._hours.upsert(batch, batch_id)
-
-    def read(self) -> DataFrame:
-        return self._hours.read()
-
 
 class FeedGaps(StreamJob):
     """Lists each tenant's silences of over 48 hours, with the deliveries of the hour after.
@@ -123,16 +112,14 @@ class FeedGaps(StreamJob):
         )
 
 
-class UnknownCodes(StreamJob):
+class UnknownCodes(RunningAggregate):
     """Lists per tenant the leaf codes that the book lacks: how often and when they were sent."""
 
     name = "unknown_codes"
-    output_mode = "update"
 
     def __init__(self, workspace: Workspace, code_book: DataFrame):
-        super().__init__(workspace)
+        super().__init__(workspace, KeyedTable(workspace, self.name, ["tenantId", "leaf_code"]))
         self._known = broadcast_if_small(code_book.select("leaf_code"))
-        self._codes = KeyedTable(workspace, self.name, ["tenantId", "leaf_code"])
 
     def transform(self, feed: DataFrame) -> DataFrame:
         codes = F.array_union(*(code_set(side, "leaf") for side in SIDES))
@@ -154,28 +141,28 @@ class UnknownCodes(StreamJob):
             F.max("landed_at").alias("last_landed"),
         )
 
-    def create_tables(self, schema: T.StructType) -> None:
-        self._codes.create_if_absent(schema)
-
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._codes.upsert(batch, batch_id)
-
-    def read(self) -> DataFrame:
-        return self._codes.read()
-
 
 def stream_landing_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the feed into hourly counts per tenant of all, late and undated rows."""
+    """Stream the feed into hourly counts per tenant of all, late and undated rows.
+
+    This measures load, so retries count. A row is late if it lands over a day after its date.
+    """
     return LandingVolume(scratch(spark, "stream")).catch_up(lake.feed_path(data_dir))
 
 
 def stream_feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the feed into a list of each tenant's outages and the bursts that follow them."""
+    """Stream the feed into a list of each tenant's outages and the bursts that follow them.
+
+    A large burst means that documents were held back. A small one may mean that they are lost.
+    """
     return FeedGaps(scratch(spark, "stream")).catch_up(lake.feed_path(data_dir))
 
 
 def stream_unknown_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the feed into a list of the codes that the classification lacks, per tenant."""
+    """Stream the feed into a list of the codes that the classification lacks, per tenant.
+
+    It gives early notice that a tenant has moved to a newer book than ours.
+    """
     job = UnknownCodes(scratch(spark, "stream"), lake.code_book(spark, data_dir))
     return job.catch_up(lake.feed_path(data_dir))
 

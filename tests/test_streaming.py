@@ -71,6 +71,12 @@ def test_files_that_the_catalog_has_not_heard_of_count_as_stored(workspace, tmp_
     assert values_of(stored, "delivery_id") == [1, 2]
 
 
+def test_a_small_batch_adds_one_file(workspace, tmp_path):
+    rows = [delivery(number, landed=hours(number)) for number in range(50)]
+    assert monitors.LandingVolume(workspace).catch_up(land(tmp_path / "feed", rows)).count() == 50
+    assert len(workspace.table("landing_volume_changes").read().inputFiles()) == 1
+
+
 def test_a_revision_withdraws_its_earlier_count(workspace, tmp_path):
     job = clinical.ChapterCounts(workspace)
     steps = [
