@@ -15,7 +15,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Give node and component for every end of the undirected edges (a, b) between texts.
+    """Give node and component for every end of the undirected edges (a, b): texts or longs.
 
     The component is named after one of its nodes. Each pass merges every node into the first, in
     a fresh pseudo-random order, of those it is seen connected to, and goes on with the edges
@@ -51,7 +51,8 @@ def _leaders(edges: DataFrame, step: int) -> DataFrame:
     ranked = edges.hint("rebalance", "a").select(
         "a", "b", *(F.xxhash64(end, F.lit(step)).alias(f"{end}_rank") for end in "ab")
     )
-    local = ranked.mapInArrow(_merge_batches, "node string, leader string, rank bigint")
+    kind = edges.schema["a"].dataType.simpleString()
+    local = ranked.mapInArrow(_merge_batches, f"node {kind}, leader {kind}, rank bigint")
     first = F.min(F.struct("rank", "leader"))["leader"]
     return local.groupBy("node").agg(first.alias("component"))
 
