@@ -13,13 +13,13 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartline.llm.frames import unused_name
+from chartline.llm.frames import first_rows, unused_name
 from chartline.operators.joins import broadcast_if_small
 from chartline.workspace import checkpoint
 
 Keep = Literal["smallest", "largest"]
 
-_CHOOSE = {"smallest": (F.min, F.min_by), "largest": (F.max, F.max_by)}
+_DESCENDING = {"smallest": False, "largest": True}
 
 
 def mark_copies(
@@ -30,7 +30,7 @@ def mark_copies(
     A null id is kept only if its text has no other. Repeated rows count towards the size, and are
     all marked alike. Columns that have one of the three names are replaced, and all others stay.
     """
-    choose, _ = _CHOOSE[keep]
+    choose = F.max if _DESCENDING[keep] else F.min
     digest, content, group = (unused_name(docs, name) for name in ("digest", "content", "group"))
     hashed = docs.withColumns({digest: _digest(text_column), content: _content(text_column)})
     groups = (
@@ -63,21 +63,12 @@ def drop_copies(
     A null id stays only if its text has no other. Rows that tie in the id, repeated ones among
     them, are decided by a hash of all their columns, so that reruns agree.
     """
-    _, choose_by = _CHOOSE[keep]
     digest = unused_name(docs, "digest")
     hashed = docs.withColumn(digest, _digest(text_column))
     repeated = _repeated(hashed, digest)
-    single = hashed.join(repeated, digest, "left_anti").drop(digest)
-
-    nulls_last = F.isnull(id_column) if keep == "smallest" else F.isnotnull(id_column)
-    copies = hashed.join(repeated, digest, "left_semi").drop(digest).select(
-        _digest(text_column).alias("digest"),
-        _content(text_column).alias("content"),
-        F.struct("*").alias("row"),
-        F.struct(nulls_last, id_column, F.xxhash64(F.to_json(F.struct("*")))).alias("order"),
-    )
-    chosen = copies.groupBy("digest", "content").agg(choose_by("row", "order").alias("row"))
-    return single.union(chosen.select("row.*"))
+    single, copies = (hashed.join(repeated, digest, how) for how in ("left_anti", "left_semi"))
+    key = [F.col(digest), _content(text_column)]
+    return single.union(first_rows(copies, key, id_column, _DESCENDING[keep])).drop(digest)
 
 
 def _content(text_column: str) -> Column:

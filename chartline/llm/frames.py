@@ -1,12 +1,14 @@
 """Small helpers for building plans over tables whose other columns are unknown."""
 
 import pickle
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartline.workspace import checkpoint
+
 # The most that is ever sent to every Python worker.
 MAX_SHARED_BYTES = 256 * 1024 * 1024
 
@@ -26,6 +28,32 @@ def with_fields(rows: DataFrame, struct: Column, *fields: str) -> DataFrame:
     return rows.withColumn(whole, struct).withColumns(unpacked).drop(whole)
 
 
+def first_rows(
+    rows: DataFrame, key: Sequence[Column], id_column: str, descending: bool = False
+) -> DataFrame:
+    """Keep one row for each key: the first by id, null last, and then by a hash of all columns.
+
+    Each task chooses among its own rows before the shuffle, so a key may have any number of them.
+    """
+    nulls_last = F.isnotnull(id_column) if descending else F.isnull(id_column)
+    order = F.struct(nulls_last.alias("a"), F.col(id_column).alias("b"), _row_hash().alias("c"))
+    packed = rows.select(F.struct(*key), F.struct("*"), order).toDF("key", "row", "order")
+    first = (F.max_by if descending else F.min_by)("row", "order")
+    return packed.groupBy("key").agg(first.alias("row")).select("row.*")
+
+
+def _row_hash() -> Column:
+    # Maps cannot be hashed as they are.
+    return F.xxhash64(F.to_json(F.struct("*")))
+
+
+def checkpoint_releasing(rows: DataFrame) -> DataFrame:
+    """Checkpoint rows, and free the disk that their shuffles would hold until the next cleanup."""
+    kept = checkpoint(rows)
+    rows.rdd.cleanShuffleDependencies(blocking=True)
+    return kept
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate a value once for a body that uses it inside a loop, where it would be inlined."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -95,7 +95,12 @@ def keep_identified(
     penalty: float = 2.0,
     text_column: str = "text",
 ) -> DataFrame:
-    """Keep, unchanged, the rows that reach a score in one of some languages, by default any."""
+    """Keep, unchanged, the rows that reach a score in one of some languages, by default any.
+
+    A model without languages can reject only the texts that have no letter.
+    """
+    if not model.languages and languages is None:
+        return docs.where(F.col(text_column).rlike(r"\p{L}"))
     prediction = _prediction(docs.sparkSession, model, penalty, text_column)
     wanted = prediction["lang_pred"].isin(list(model.languages if languages is None else languages))
     return docs.where(wanted & (prediction["score"] >= min_score))

@@ -89,14 +89,14 @@ def mix_sources(
     source_column: str = "source",
     text_column: str = "text",
 ) -> DataFrame:
-    """Give the mix: a row for each time a document is taken, with its `epoch` and `shard` added.
+    """Give the mix: each row, unchanged, as many times as its document is taken.
 
     Partition n is shard n, in shuffled order. Documents are taken whole, however long, so a source
     misses its target by at most half of one. The result depends on the rows and the seed alone.
 
     Null is a source like any other. A null or empty text has size 0 and is drawn like the rest,
     but a source without words gives nothing. Rows with the same id, null or repeated, are taken
-    together. Columns that have one of the two names are replaced. An empty table stays empty.
+    together. Other columns pass through, whatever their names. An empty table stays empty.
     """
     sized = docs.select(id_column, source_column, word_count(text_column))
     plans = plan_mix(checkpoint(sized.toDF("doc_id", "source", "size")), rules)
@@ -172,7 +172,6 @@ def draw_mix(
         taken.join(broadcast_if_small(homes), [number, block])
         .repartitionById(shards, shard)
         .sortWithinPartitions(F.xxhash64(position), id_column)
-        .withColumns({"epoch": F.col(epoch), "shard": F.col(shard)})
         .drop(plan, epoch, number, block, shard)
     )
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from chartline.llm import recipe
 from chartline.llm.exact_dedup import mark_copies
+from chartline.llm.jaccard.join import mark_near_copies
 from chartline.llm.language_id import identify_languages
 from chartline.llm.mixing import draw_mix, plan_mix, plan_table, word_count
 from chartline.llm.packing import pack_documents
@@ -67,6 +68,12 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document the smallest id among those that chains of near copies lead to."""
+    marked = mark_near_copies(documents(spark, data_dir))
+    return marked.select("doc_id", "n_shingles", "component_id", "component_size")
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every document which row of its text stays: the one with the largest id."""
     digest = F.sha2(F.coalesce("text", F.lit("")), 256)
