@@ -5,6 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartline.operators.joins import is_small
 from chartline.plans.analytics.diagnoses import chapter_counts
 from chartline.sources import lake
 from chartline.workspace import Workspace, checkpoint, scratch
@@ -28,8 +29,11 @@ def segment_tenants(
             F.map_from_entries(F.collect_list(share)).alias("shares")
         )
     )
-    # One position per chapter, of which a classification has a few dozen.
-    chapters = tenants.select(F.explode("shares")).agg(F.sort_array(F.collect_set("key"))).scalar()
+    # Every task of k-means holds the centres, with a position for each chapter.
+    codes = tenants.select(F.explode(F.map_keys("shares")).alias("code")).distinct()
+    if not is_small(codes):
+        raise ValueError("there are too many different chapter codes for profiles to be compared")
+    chapters = codes.agg(F.sort_array(F.collect_list("code"))).scalar()
     profile = F.transform("chapters", lambda code: F.coalesce(F.col("shares")[code], F.lit(0.0)))
     profiles = checkpoint(tenants.withColumn("chapters", chapters).withColumn("profile", profile))
     assigned = _assign(profiles, segments)

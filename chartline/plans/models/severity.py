@@ -1,8 +1,8 @@
-"""Filling in a missing severity from the chief complaint and the kind of visit.
+"""Filling in a missing severity from the complaints and the kind of visit.
 
 Severity is an ordered scale, so the model estimates a position on it: the overall mean, plus an
-effect of the appointment type, plus an effect of the first complaint. It is fitted from one table
-of counts and is itself a small table, so scoring is a join.
+effect of the appointment type, one of the chief complaint, and one of each further complaint. It is
+fitted from one table of counts and is itself a small table, so scoring is a join.
 """
 
 from datetime import date
@@ -17,18 +17,23 @@ from chartline.plans.models.evaluation import TRAINED_UNTIL, dated_before, repor
 from chartline.sources import lake
 from chartline.workspace import Workspace, checkpoint, scratch
 
-_INPUTS = ("appointment_id", "complaint_id")
-# Each effect is pulled towards zero as if this many average events had been seen with it.
-_SHRINKAGE = 0.5
+_SINGLE_INPUTS = ("appointment_id", "complaint_id")
+_FURTHER = "further_complaint_ids"
+_INPUTS = (*_SINGLE_INPUTS, _FURTHER)
+# Each effect is pulled towards zero as if this many average events had been seen with it. A
+# further complaint only refines what the chief one says, and needs more evidence.
+_SHRINKAGE, _FURTHER_SHRINKAGE = 0.5, 20
 
 
 def severity_inputs(deliveries: DataFrame) -> DataFrame:
     """Give each event's date, severity and the model's inputs."""
+    complaints = value_set(F.col("event.complaints.id"), "bigint")
     return latest_events(
         deliveries,
         F.col("event.severity.id").alias("severity_id"),
         F.col("event.recordAppointmentType.id").alias("appointment_id"),
-        F.get(value_set(F.col("event.complaints.id"), "bigint"), 0).alias("complaint_id"),
+        F.get(complaints, 0).alias("complaint_id"),
+        F.filter(complaints, lambda _, position: position > 0).alias(_FURTHER),
     ).select("eventId", "event_date", "severity_id", *_INPUTS)
 
 
@@ -45,27 +50,35 @@ def fit_severity(training: DataFrame) -> DataFrame:
     scale, mean = _scale(model)
 
     cells = cells.withColumn("residual", F.array_position(scale, F.col("severity_id")) - 1 - mean)
-    effect = F.sum(F.col("residual") * F.col("events")) / (F.sum("events") + _SHRINKAGE)
-    for name in _INPUTS:
-        effects = cells.groupBy(name).agg(effect.alias("weight"))
+    for name in _SINGLE_INPUTS:
+        effects = cells.groupBy(name).agg(_effect(_SHRINKAGE))
         model = model.unionByName(_as_terms(effects, name))
         cells = join_with_nulls(cells, effects, [name])
         cells = cells.withColumn("residual", F.col("residual") - F.col("weight")).drop("weight")
-    return model
+
+    # An event's further complaints share what is left to explain.
+    portion = F.try_divide("residual", F.size(_FURTHER))
+    further = cells.withColumn("residual", portion).withColumn(_FURTHER, F.explode(_FURTHER))
+    effects = further.groupBy(_FURTHER).agg(_effect(_FURTHER_SHRINKAGE))
+    return model.unionByName(_as_terms(effects, _FURTHER))
 
 
 def score_severity(events: DataFrame, model: DataFrame) -> DataFrame:
     """Add predicted_severity_id, the nearest step of the scale. Unseen inputs have no effect."""
+
+    def term(name: str, value: Column) -> Column:
+        return F.struct(F.lit(name).alias("term"), value.alias("id"))
+
+    single = F.array(*(term(name, F.col(name)) for name in _SINGLE_INPUTS))
+    further = F.transform(_FURTHER, lambda value: term(_FURTHER, value))
+    terms = events.select("*", F.inline(F.concat(single, further)))
+    weighted = join_with_nulls(terms, broadcast_if_small(model), ["term", "id"], "left")
+
     scale, mean = _scale(model)
-    model = broadcast_if_small(model)
-    scored = events.withColumn("position", F.lit(mean))
-    for name in _INPUTS:
-        effects = model.where(F.col("term") == name).select(F.col("id").alias(name), "weight")
-        moved = F.col("position") + F.coalesce("weight", F.lit(0.0))
-        scored = join_with_nulls(scored, effects, [name], "left")
-        scored = scored.withColumn("position", moved).drop("weight")
-    step = F.greatest(F.least(F.rint("position").cast("int"), F.size(scale) - 1), F.lit(0))
-    return scored.select(*events.columns, F.get(scale, step).alias("predicted_severity_id"))
+    # Decimals add up alike in any order, so equal inputs cannot round to different steps.
+    position = mean + F.zeroifnull(F.sum(F.col("weight").cast("decimal(18, 9)")))
+    step = F.greatest(F.least(F.rint(position).cast("int"), F.size(scale) - 1), F.lit(0))
+    return weighted.groupBy(*events.columns).agg(F.get(scale, step).alias("predicted_severity_id"))
 
 
 def train_and_predict(
@@ -112,6 +125,11 @@ def predict_severity(
     return train_and_predict(lake.deliveries(spark, data_dir), workspace)
 
 
+def _effect(shrinkage: float) -> Column:
+    total = F.sum(F.col("residual") * F.col("events"))
+    return (total / (F.sum("events") + shrinkage)).alias("weight")
+
+
 def _as_terms(weights: DataFrame, term: str) -> DataFrame:
     return weights.select(F.lit(term).alias("term"), F.col(term).alias("id"), "weight")
 

@@ -1,7 +1,7 @@
 """Forecasting each tenant's daily deliveries.
 
 Most tenants are too small for a trend of their own. So the whole feed's trend and weekly rhythm
-are fitted, and each tenant gets its recent share of that weekday.
+are fitted, and each tenant gets its share of that weekday. All history counts, older weeks less.
 """
 
 from datetime import date, timedelta
@@ -17,7 +17,6 @@ from chartline.workspace import Workspace, checkpoint, scratch
 FORECAST_FROM = date(2024, 5, 1)
 
 _WEEK = 7
-_HISTORY_WEEKS = 26
 _HALF_LIFE_WEEKS = 8
 # A tenant needs about this many deliveries on a weekday before its own rhythm shows.
 _SHRINKAGE = 400
@@ -36,18 +35,19 @@ def forecast_volume(daily: DataFrame, start: date, days: int = 14) -> DataFrame:
     """Forecast the days from `start` on for each tenant seen before it, from earlier days only."""
     age = F.datediff(F.lit(start), "day") - 1
     history = daily.withColumn("age", age).where(F.col("age") >= 0)
-    recent = F.col("age") < _HISTORY_WEEKS * _WEEK
 
     # Row w of the matrix is the week that ended w weeks ago, starting on the weekday of `start`.
-    weeks = np.zeros((_HISTORY_WEEKS, _WEEK))
-    for days_ago, total in history.where(recent).groupBy("age").sum("deliveries").collect():
+    # There is one total for each day, so the calendar bounds it.
+    by_age = dict(history.groupBy("age").sum("deliveries").collect())
+    weeks = np.zeros((max(by_age, default=0) // _WEEK + 1, _WEEK))
+    for days_ago, total in by_age.items():
         weeks[days_ago // _WEEK, _WEEK - 1 - days_ago % _WEEK] = total
-    fading = 0.5 ** (np.arange(_HISTORY_WEEKS) / _HALF_LIFE_WEEKS)
+    fading = 0.5 ** (np.arange(len(weeks)) / _HALF_LIFE_WEEKS)
     feed_by_weekday = fading @ weeks
 
-    faded = F.col("deliveries") * F.get(F.lit(fading.tolist()), (F.col("age") / _WEEK).cast("int"))
+    faded = F.col("deliveries") * F.pow(0.5, F.floor(F.col("age") / _WEEK) / _HALF_LIFE_WEEKS)
     weekday = _WEEK - 1 - F.col("age") % _WEEK
-    sums = (F.sum(F.when(recent & (weekday == day), faded).otherwise(0.0)) for day in range(_WEEK))
+    sums = (F.sum(F.when(weekday == day, faded).otherwise(0.0)) for day in range(_WEEK))
     tenants = history.groupBy("tenantId").agg(
         F.array(*sums).alias("by_weekday"),
         F.try_divide(F.sum(faded), F.lit(float(feed_by_weekday.sum()))).alias("share"),
@@ -59,7 +59,7 @@ def forecast_volume(daily: DataFrame, start: date, days: int = 14) -> DataFrame:
         values[F.col("ahead") % _WEEK]
         for values in (F.col("by_weekday"), F.lit(feed_by_weekday.tolist()))
     )
-    share = (own + _SHRINKAGE) / (whole + _SHRINKAGE / F.col("share"))
+    share = (own + _SHRINKAGE) / (whole + F.try_divide(F.lit(_SHRINKAGE), "share"))
     return ahead.select(
         "tenantId",
         F.date_add(F.lit(start), F.col("ahead")).alias("forecast_date"),
@@ -116,16 +116,17 @@ def _days_since(start: date) -> Column:
 
 
 def _feed_forecast(weeks: np.ndarray, fading: np.ndarray, days: int) -> np.ndarray:
-    """Extend the weekly totals by a straight line, and spread them over the weekdays."""
-    active = np.flatnonzero(weeks.sum(axis=1))
+    """Extend the weekly totals by a straight line, and spread them over the weekdays.
+
+    A week in which no tenant sent anything tells of an outage, not of demand, and is not fitted.
+    Nor is the oldest where there are others, since the feed may have begun within it.
+    """
+    active = np.flatnonzero(weeks.sum(axis=1) * fading)
     if not active.size:
         return np.zeros(days)
-    # The oldest week is left out where there are others: the feed may have begun within it.
-    used = max(active[-1], 1)
-    weeks, fading = weeks[:used], fading[:used]
-    if not weeks.any():
-        return np.zeros(days)
-    line = np.polyfit(-np.arange(used), weeks.sum(axis=1), int(used >= 4), w=np.sqrt(fading))
+    used = active[: max(active.size - 1, 1)]
+    weeks, fading = weeks[used], fading[used] / fading[used[0]]
+    line = np.polyfit(-used, weeks.sum(axis=1), int(used.size >= 4), w=np.sqrt(fading))
     rhythm = fading @ weeks
     ahead = np.arange(days)
     return np.maximum(np.polyval(line, ahead // _WEEK), 0) * rhythm[ahead % _WEEK] / rhythm.sum()

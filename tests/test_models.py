@@ -61,6 +61,22 @@ def test_severity_beats_the_commonest_answer_without_seeing_the_test(spark, samp
     assert values_of(again, "eventId", "predicted_severity_id") == answers
 
 
+def test_a_second_complaint_can_change_the_severity(spark, workspace):
+    def visit(number: int, day: str, complaints: list[int], **fields) -> dict:
+        listed = [{"id": complaint} for complaint in complaints]
+        return delivery(number, f"e{number}", 1, day, complaints=listed, **fields)
+
+    kinds = [([1], 1), ([1, 3], 1), ([1, 2], 5)] * 50
+    feed = [visit(n, "2024-01-01", ids, severity={"id": step}) for n, (ids, step) in enumerate(kinds)]
+    feed += [visit(900 + n, "2024-04-01", ids) for n, ids in enumerate([[1], [1, 3], [1, 7, 2]])]
+    found = severity.train_and_predict(frame(spark, feed), workspace)
+    assert values_of(found, "eventId", "predicted_severity_id") == [
+        ("e900", 1),
+        ("e901", 1),
+        ("e902", 5),
+    ]
+
+
 def test_without_training_there_is_no_severity(spark, workspace):
     found = severity.train_and_predict(frame(spark, [delivery(1, severity={"id": 2})]), workspace)
     assert values_of(found, "split", "predicted_severity_id") == [("test", None)]
@@ -195,3 +211,14 @@ def test_a_steady_weekly_rhythm_is_continued(spark, weeks):
     for row in found:
         expected = count(row.forecast_date) if row.tenantId == 1 else 0
         assert row.forecast == pytest.approx(expected, abs=1e-6)
+
+
+def test_history_older_than_half_a_year_moves_the_forecast(spark):
+    def total(old_count: int) -> float:
+        rows = [(1, start - timedelta(ago), old_count if ago > 190 else 100) for ago in range(1, 400)]
+        daily = spark.createDataFrame(rows, "tenantId bigint, day date, deliveries bigint")
+        return sum(values_of(volume.forecast_volume(daily, start), "forecast"))
+
+    start = date(2024, 5, 1)
+    assert total(100) == pytest.approx(1400)
+    assert total(10) > 1450
