@@ -15,6 +15,8 @@ from chartline.workspace import checkpoint
 _DEPTHS = ("total", *LEVELS)
 _CODES = tuple(f"{level}_code" for level in LEVELS)
 
+_CHAPTERS_PER_LOT = 1000
+
 
 def roll_up_codes(deliveries: DataFrame) -> DataFrame:
     """Count mentions and events per tenant and side: in total, by chapter, block and leaf.
@@ -101,13 +103,18 @@ def compare_case_mix(deliveries: DataFrame) -> DataFrame:
     """Give every tenant's share of events in every chapter, beside that of all other tenants."""
     counts = checkpoint(chapter_counts(deliveries))
     chapters = counts.groupBy("chapter_code").agg(F.sum("events").alias("chapter_events"))
-    # A classification has a few dozen chapters, and each tenant gets a row for all of them.
-    all_chapters = chapters.agg(F.collect_list(F.struct(*chapters.columns))).scalar()
+    # Each tenant gets a row for every chapter. Senders may invent any number of those, so they are
+    # handed out in lots of bounded size.
+    lots = chapters.count() // _CHAPTERS_PER_LOT + 1
+    in_lots = chapters.groupBy(F.pmod(F.hash("chapter_code"), F.lit(lots)).alias("lot")).agg(
+        F.collect_list(F.struct(*chapters.columns)).alias("chapters")
+    )
     all_events = counts.agg(F.sum("first_of_events")).scalar()
     cells = (
         counts.select("tenantId", "tenant_events")
         .distinct()
-        .withColumn("chapters", all_chapters)
+        .withColumn("lot", F.explode(F.sequence(F.lit(0), F.lit(lots - 1))))
+        .join(in_lots, "lot")
         .select("tenantId", "tenant_events", F.inline("chapters"))
         .join(counts.drop("tenant_events"), ["tenantId", "chapter_code"], "left")
         .fillna(0, "events")
