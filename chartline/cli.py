@@ -6,7 +6,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from chartline.operators.flatten import flatten
 from chartline.plans.files.health import classify_files
@@ -14,9 +14,10 @@ from chartline.plans.files.repack import pack_by_month, recover_documents
 from chartline.plans.ingest.evolving import ingest_all_fields
 from chartline.plans.ingest.incremental import run_incremental_ingest
 from chartline.plans.ingest.maintenance import purge_tenants, remove_copies
-from chartline.plans.ingest.merge import EVENT_KEY, append_missing_versions, upsert_records
+from chartline.plans.ingest.merge import append_missing_versions, upsert_records
 from chartline.plans.ingest.partitioned import replace_month
 from chartline.plans.ingest.raw import ingest_files, load_nested
+from chartline.plans.ingest.typed import ingest_typed
 from chartline.plans.reports.monthly import run_monthly_report
 from chartline.plans.reports.requests import serve_requests
 from chartline.plans.reports.scope import ReportScope
@@ -24,7 +25,6 @@ from chartline.plans.reports.tables import refresh_reports, shared_reports
 from chartline.queries import find_queries
 from chartline.schemas import MONTH, REPORT
 from chartline.session import build_session
-from chartline.sinks.csv import MAX_ROWS_PER_FILE
 from chartline.sinks.table import Table
 from chartline.sources import lake
 from chartline.sources.folder import read_folder
@@ -67,7 +67,9 @@ _OPTIONS = {
     "interval": {"help": "keep running with this trigger, such as '1 minute'"},
     "files-per-batch": {"help": "most feed files in one batch", "type": int},
     "own-versions": {"help": "ignore other tenants' versions of an event", "action": "store_true"},
-    "max-rows": {"help": "largest report in one file", "type": int, "default": MAX_ROWS_PER_FILE},
+    "line-delimited": {"help": "each line of a file is a JSON value", "action": "store_true"},
+    "with-path": {"help": "keep each document's file in a column", "action": "store_true"},
+    "max-new-columns": {"help": "refuse a run that would add more columns", "type": int},
 }
 _TABLE = ("database", "table", "output-location")
 _WORKSPACE = ("database", "work-folder")
@@ -77,31 +79,36 @@ def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Flatten all JSON files below a root into a table, creating it or appending to it."""
     properties = dict(text.partition("=")[::2] for text in args.property or ())
     table = _table(spark, args, format=args.format, properties=properties)
-    ingest_files(read_folder(spark, args.input_root), table, args.quarantine)
+    ingest_files(_files(spark, args), table, args.quarantine, args.with_path)
 
 
 def ingest_new_files(spark: SparkSession, args: argparse.Namespace) -> None:
     """Ingest only the files that no earlier run loaded."""
-    run_incremental_ingest(
-        spark, args.database, args.table, args.input_root, args.output_location, args.quarantine
-    )
+    places = args.input_root, args.output_location, args.quarantine
+    run_incremental_ingest(spark, args.database, args.table, *places, args.line_delimited)
 
 
 def ingest_new_fields(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Ingest all files, adding a column for each undeclared top-level field."""
-    ingest_all_fields(read_folder(spark, args.input_root), _table(spark, args), args.quarantine)
+    """Ingest all files, adding a text column for each undeclared top-level field."""
+    table = _table(spark, args)
+    ingest_all_fields(_files(spark, args), table, args.quarantine, args.max_new_columns)
+
+
+def ingest_typed_fields(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Ingest all files, with a column of inferred type for each undeclared top-level field."""
+    ingest_typed(_files(spark, args), _table(spark, args), args.quarantine)
 
 
 def ingest_nested(spark: SparkSession, args: argparse.Namespace) -> None:
     """Make a table hold all documents below a root, typed but not flattened."""
-    load_nested(args.input_root, _table(spark, args), args.quarantine)
+    load_nested(args.input_root, _table(spark, args), args.quarantine, args.line_delimited)
 
 
 def report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write one tenant's monthly report as CSV; without a year, for that month of every year."""
     scope = ReportScope(args.tenant, args.month, args.year, not args.own_versions)
     run_monthly_report(
-        spark, args.input_root, scope, args.output_folder, args.quarantine, args.max_rows
+        spark, args.input_root, scope, args.output_folder, args.quarantine, args.line_delimited
     )
 
 
@@ -131,7 +138,7 @@ def upsert(spark: SparkSession, args: argparse.Namespace) -> None:
     location = beside(args.output_location, "unidentified")
     unidentified = Table(spark, args.database, f"{args.table}_unidentified", location)
     records = flatten(lake.deliveries(spark, args.data_dir))
-    upsert_records(records, _table(spark, args, bucket_by=EVENT_KEY), unidentified)
+    upsert_records(records, _table(spark, args, partition_by=MONTH), unidentified)
 
 
 def reload_month(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -155,18 +162,18 @@ def purge(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def check_files(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the status of every file below a root, and count the files by status."""
-    files = classify_files(read_folder(spark, args.input_root), args.output_folder)
+    files = classify_files(_files(spark, args), args.output_folder)
     files.groupBy("status").count().orderBy("status").show()
 
 
 def recover(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the sound documents of damaged files as files that the ingest can load."""
-    recover_documents(read_folder(spark, args.input_root), args.output_folder)
+    recover_documents(_files(spark, args), args.output_folder)
 
 
 def repack(spark: SparkSession, args: argparse.Namespace) -> None:
     """Repack small JSON files into line-delimited files per month of arrival."""
-    pack_by_month(read_folder(spark, args.input_root), args.output_folder)
+    pack_by_month(_files(spark, args), args.output_folder)
 
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -212,13 +219,15 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         return command
 
-    add(ingest, [*_TABLE, "input-root"], ["quarantine", "format", "property"])
-    for job in (ingest_new_files, ingest_new_fields, ingest_nested):
-        add(job, [*_TABLE, "input-root"], ["quarantine"])
+    source = ["quarantine", "line-delimited"]
+    add(ingest, [*_TABLE, "input-root"], [*source, "with-path", "format", "property"])
+    add(ingest_new_fields, [*_TABLE, "input-root"], [*source, "max-new-columns"])
+    for job in (ingest_new_files, ingest_typed_fields, ingest_nested):
+        add(job, [*_TABLE, "input-root"], source)
     add(
         report,
         ["input-root", "tenant", "month", "output-folder"],
-        ["year", "quarantine", "own-versions", "max-rows"],
+        ["year", "own-versions", *source],
     )
     add(serve_reports, ["data-dir", "output-folder"])
     add(report_table, [*_TABLE, "data-dir"], ["built-at"])
@@ -228,7 +237,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(compact, _TABLE)
     add(purge, [*_TABLE, "data-dir", "closed-by", "output-folder"])
     for job in (check_files, recover, repack):
-        add(job, ["input-root", "output-folder"])
+        add(job, ["input-root", "output-folder"], ["line-delimited"])
 
     streams = add(stream, ["data-dir", *_WORKSPACE], ["interval", "files-per-batch"])
     _add_choice(streams, STREAMS)
@@ -259,6 +268,10 @@ def _given_together(args: argparse.Namespace, *names: str) -> bool:
     return all(given)
 
 
+def _files(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return read_folder(spark, args.input_root, args.line_delimited)
+
+
 def _table(spark: SparkSession, args: argparse.Namespace, **layout) -> Table:
     return Table(spark, args.database, args.table, args.output_location, **layout)
 

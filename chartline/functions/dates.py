@@ -37,12 +37,6 @@ def utc_literal(time: datetime) -> Column:
     return F.lit(time.isoformat()).cast("timestamp_ntz")
 
 
-def in_utc(instant: Column) -> Column:
-    """Give a timestamp with a zone as UTC without one. A cast would use the session's zone."""
-    since_epoch = F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros(instant)
-    return utc_literal(datetime(1970, 1, 1)) + since_epoch
-
-
 def month_start(time: Column) -> Column:
     return F.trunc(time.cast("date"), "month")
 

@@ -1,29 +1,25 @@
-"""The two things that Spark's JSON functions cannot do, as Arrow-batched helpers.
+"""The little about JSON that the JVM's functions cannot do, as Arrow-batched helpers.
 
-They cut a file into its documents' original texts, even if it is broken, and they visit fields
-of unknown name and depth. Ingest and report need neither.
+They are given only what is left over: broken files, files that name a key twice, and one specimen
+of each shape of document. A null text, which stands for any other file, gives null.
 """
 
 import json
 import re
 import sys
-from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from chartline.schemas import DOCUMENT
+from pyspark.sql.pandas.types import from_arrow_type
 
 # Sent along with the job, so that executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _SPACE = re.compile(r"[ \t\r\n]*")
 _KINDS = {dict: "struct", list: "array", str: "string", bool: "boolean", float: "double"}
-_DECLARED_KINDS = {T.StructType: "struct", T.ArrayType: "array", T.LongType: "long"}
 
 
 def object_texts(content: Column) -> Column:
@@ -31,28 +27,28 @@ def object_texts(content: Column) -> Column:
 
     These are the top-level objects and the elements of top-level arrays, even cut-off ones.
     """
-    return _per_file(lambda text: list(_objects(text)), pa.string(), "string", content)
+    return _per_text(lambda text: list(_objects(text)), pa.list_(pa.string()), content)
+
 
+def without_repeated_keys(content: Column) -> Column:
+    """Give a file's first value with the last of each repeated key, or null if it has no value."""
+    return _per_text(_first_value, pa.string(), content)
 
-def field_census(content: Column) -> Column:
-    """List each field path of a file's documents with its kinds and the documents that fill it."""
-    entry = {"field_path": pa.string(), "kinds": pa.list_(pa.string()), "documents": pa.int64()}
-    declared = "struct<field_path:string,kinds:array<string>,documents:bigint>"
-    return _per_file(_census, pa.struct(entry), declared, content)
 
+def fields_of(document: Column) -> Column:
+    """List the distinct pairs of `steps` and `kind` for the values at any depth of a JSON object.
 
-def schema_departures(content: Column) -> Column:
-    """List a file's undeclared fields and values of the wrong kind, with their documents."""
-    entry = {"field_path": pa.string(), "problem": pa.string(), "documents": pa.int64()}
-    declared = "struct<field_path:string,problem:string,documents:bigint>"
-    return _per_file(_departure_counts, pa.struct(entry), declared, content)
+    A step is a field's name, or null for the elements of an array. Null values have no kind.
+    """
+    field = pa.struct({"steps": pa.list_(pa.string()), "kind": pa.string()})
+    return _per_text(lambda text: list(set(_fields(json.loads(text)))), pa.list_(field), document)
 
 
-def _per_file(scan, arrow_entry: pa.DataType, spark_entry: str, content: Column) -> Column:
-    def scan_batch(texts: pa.Array) -> pa.Array:
-        return pa.array([scan(text.as_py()) for text in texts], pa.list_(arrow_entry))
+def _per_text(scan: Callable[[str], object], result: pa.DataType, texts: Column) -> Column:
+    def scan_batch(batch: pa.Array) -> pa.Array:
+        return pa.array([scan(text.as_py()) if text.is_valid else None for text in batch], result)
 
-    return F.arrow_udf(scan_batch, f"array<{spark_entry}>")(content)
+    return F.arrow_udf(scan_batch, from_arrow_type(result))(texts)
 
 
 def _decoder() -> json.JSONDecoder:
@@ -87,76 +83,21 @@ def _objects(text: str) -> Iterator[str]:
             position, in_array = _skip_space(text, position + 1), text[position] == ","
 
 
-def _documents(text: str) -> list[dict]:
-    """Give the first value's objects, fitting or not, if it holds nothing else."""
+def _first_value(text: str) -> str | None:
     try:
-        value, _ = _decoder().raw_decode(text, _skip_space(text, 0))
+        return json.dumps(_decoder().raw_decode(text, _skip_space(text, 0))[0])
     except (ValueError, RecursionError):
-        return []
-    found = value if isinstance(value, list) else [value]
-    return found if all(isinstance(document, dict) for document in found) else []
-
-
-def _kind(value) -> str | None:
-    if type(value) is int:
-        return "long" if -(2**63) <= value < 2**63 else "double"
-    return _KINDS.get(type(value))
-
-
-def _census(text: str) -> list[tuple]:
-    kinds, filled = defaultdict(set), Counter()
-    for document in _documents(text):
-        pending, filled_here = list(document.items()), set()
-        for path, value in pending:
-            kind = _kind(value)
-            kinds[path].add(kind)
-            if kind:
-                filled_here.add(path)
-            if kind == "struct":
-                pending += [(f"{path}.{name}", inner) for name, inner in value.items()]
-            elif kind == "array":
-                pending += [(f"{path}[]", inner) for inner in value]
-        filled.update(filled_here)
-    return [(_encodable(path), sorted(seen - {None}), filled[path]) for path, seen in kinds.items()]
-
-
-def _departure_counts(text: str) -> list[tuple]:
-    counts = Counter()
-    for document in _documents(text):
-        counts.update(set(_departures(document)))
-    return [(_encodable(path), problem, count) for (path, problem), count in counts.items()]
-
-
-def _departures(document: dict) -> Iterator[tuple[str, str]]:
-    pending = [(name, _DOCUMENT_SHAPE.get(name), value) for name, value in document.items()]
-    for path, declared, value in pending:
-        if declared is None:
-            yield path, "undeclared"
-            continue
-        kind, inside = declared
-        if kind is None or value is None:
-            continue
-        if _kind(value) != kind:
-            yield path, "wrong_kind"
-        elif kind == "struct":
-            pending += [(f"{path}.{key}", inside.get(key), inner) for key, inner in value.items()]
-        elif kind == "array":
-            pending += [(f"{path}[]", inside, inner) for inner in value]
-
-
-def _encodable(path: str) -> str:
-    """Replace half a surrogate pair, which JSON can spell but UTF-8 cannot."""
-    return path if path.isascii() else path.encode(errors="replace").decode()
-
-
-def _shape(declared: T.DataType) -> tuple:
-    """Give a type's kind, None if it takes any value, and the shapes inside it."""
-    inside = None
-    if isinstance(declared, T.StructType):
-        inside = {field.name: _shape(field.dataType) for field in declared}
-    elif isinstance(declared, T.ArrayType):
-        inside = _shape(declared.elementType)
-    return _DECLARED_KINDS.get(type(declared)), inside
-
-
-_DOCUMENT_SHAPE = _shape(DOCUMENT)[1]
+        return None
+
+
+def _fields(document: dict) -> Iterator[tuple[tuple, str | None]]:
+    pending = [((name,), value) for name, value in document.items()]
+    for steps, value in pending:
+        if type(value) is int:
+            yield steps, "long" if -(2**63) <= value < 2**63 else "double"
+        else:
+            yield steps, _KINDS.get(type(value))
+        if isinstance(value, dict):
+            pending += [((*steps, name), inner) for name, inner in value.items()]
+        elif isinstance(value, list):
+            pending += [((*steps, None), inner) for inner in value]

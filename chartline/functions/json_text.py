@@ -1,6 +1,7 @@
 """Strict questions about the JSON text of a source file, answered inside the JVM."""
 
 from collections.abc import Iterator
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,8 +16,15 @@ _START = rf"\A[{_WHITE_SPACE}]*+"
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 _STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
 _STARTS_WITH_SCALAR = rf"{_START}(?:true|false|null|{_NUMBER}|{_STRING})"
-# A field holding a number that may not print as it was written, such as 1e1, 10.50 or -0.
-_UNUSUAL_NUMBER = r':(?<=["\s]:)\s*+(?!\d{1,7}\.\d[\s,}])(?:-0|-?\d++[.eE])'
+# How a number begins that may not print as it was written, such as 1e1, 10.50 or -0.
+_UNUSUAL = r"(?!\d{1,7}\.\d[\s,}])(?:-0|-?\d++[.eE])"
+_UNUSUAL_FIELD = rf':(?<=["\s]:)\s*+{_UNUSUAL}'
+
+_ANY_STRING = r'"(?:[^"\\]++|\\.)*+"'
+# An object or array of valid JSON. A pattern cannot count brackets, so it spells out 64 levels.
+_CONTAINER = reduce(
+    lambda inner, _: rf"[\[{{](?:[^\"\[\]{{}}]++|{_ANY_STRING}|{inner})*+[\]}}]", range(64), "(?!)"
+)
 
 _END_MARKER = "end of the enclosed file"
 _ENVELOPE = (
@@ -72,10 +80,46 @@ def is_blank(text: Column) -> Column:
 
 
 def keep_number_spelling(text: Column) -> Column:
-    """Quote numbers in text fields where from_json would respell them, as 1e1 to 10.0."""
-    names = "|".join(sorted(set(_text_fields(DOCUMENT))))
-    quoted = F.regexp_replace(text, rf'("(?:{names})"\s*+:\s*+)({_NUMBER})', '$1"$2"')
-    return F.when(text.rlike(_UNUSUAL_NUMBER), quoted).otherwise(text)
+    """Quote numbers in text fields where from_json would respell them, as 1e1 to 10.0.
+
+    An object or array that a text field takes whole is passed over, whatever names it uses inside.
+    """
+    after_quote = rf'(?:{"|".join(sorted(set(_text_fields(DOCUMENT))))})"\s*+:\s*+'
+    taken_whole = f'("{after_quote}{_CONTAINER})'
+    number = f'(("){after_quote})(?={_UNUSUAL})({_NUMBER})'
+    quoted = F.regexp_replace(text, f"{taken_whole}|{number}", "$1$2$3$4$3")
+    return F.when(text.rlike(_UNUSUAL_FIELD), quoted).otherwise(text)
+
+
+def leading_object_texts(text: Column) -> Column:
+    """List the original texts of the objects that a valid text starts with, or its first array has.
+
+    The list ends early at an object that is nested extremely deeply.
+    """
+    return F.regexp_extract_all(text, F.lit(rf"\G[\s\[,]*+({_CONTAINER})"), 1)
+
+
+def without_declared_fields(document: Column) -> Column:
+    """Cut the declared top-level fields out of an object's text, and leave the rest as it is."""
+    value = rf"\s*+:\s*+(?:{_CONTAINER}|{_ANY_STRING}|[^\s,}}]++)\s*+,?"
+    declared = f'"(?:{"|".join(DOCUMENT.names)})"'
+    rest = F.regexp_replace(document, f"{declared}{value}|({_ANY_STRING}{value})", "$1")
+    return F.regexp_replace(rest, r",\s*+}\z", "}")
+
+
+def replace_fractions(text: Column, replacement: str) -> Column:
+    """Replace each number with a fraction or exponent, outside strings; $2 stands for the number."""
+    passed_over = rf'[^"\d-]++|{_ANY_STRING}|-?\d++(?![.eE])'
+    pattern = rf"\G((?:{passed_over})*+)({_NUMBER})(?![\d.eE])"
+    return F.regexp_replace(text, pattern, f"$1{replacement}")
+
+
+def shape_of(text: Column) -> Column:
+    """Empty the string values in valid JSON, and make 0 of the integers that surely fit 64 bits."""
+    string_value = r'(")(?:[^"\\]++|\\.)*+(")(?!\s*+:)'
+    short_integer = r"(?<=[\s:,\[])-?\d{1,18}+(?=[\s,\]}])"
+    emptied = F.regexp_replace(text, f"{string_value}|({_ANY_STRING})", "$1$2$3")
+    return F.regexp_replace(emptied, rf"\G((?:{_ANY_STRING}|(?!{short_integer}).)*+)-?\d++", r"$1\0")
 
 
 def top_level_fields(text: Column) -> Column:

@@ -22,8 +22,8 @@ def crowded(rows: DataFrame, key: str) -> Column | None:
     Keys are counted in a fixed number of hash buckets, which bounds both the shuffle and what is
     collected. The test therefore also holds for the ordinary keys that share a crowded bucket.
     """
-    bucket, sizes = _bucket_sizes(rows, [key])
-    twice_the_mean = 2 * sum(sizes.values()) / _BUCKETS
+    bucket, sizes, total = _bucket_sizes(rows, [key])
+    twice_the_mean = 2 * total / _BUCKETS
     outsized = [number for number, size in sizes.items() if size > twice_the_mean]
     return bucket.isin(outsized) if outsized else None
 
@@ -53,14 +53,14 @@ def gathered(rows: DataFrame, by: Sequence[str], source: DataFrame | None = None
     """
     if not by:
         return rows
-    bucket, sizes = _bucket_sizes(rows if source is None else source, by)
-    share = max(sum(sizes.values()) / _cores(rows), MIN_ROWS_PER_FILE)
+    bucket, sizes, total = _bucket_sizes(rows if source is None else source, by)
+    share = max(total / _cores(rows), MIN_ROWS_PER_FILE)
     hot = {number: math.ceil(size / share) for number, size in sizes.items() if size > share}
-    salted = rows.withColumn("_salt", salt(bucket, hot, rows.columns))
+    salted = rows.withColumn("_salt", _salt(bucket, hot, rows.columns))
     return salted.hint("rebalance", *by, "_salt").drop("_salt")
 
 
-def salt(key: Column, ways: Mapping[object, int], columns: Sequence[str]) -> Column:
+def _salt(key: Column, ways: Mapping[object, int], columns: Sequence[str]) -> Column:
     """Deal the rows of each hot key into as many lots as `ways` says; other keys stay whole.
 
     The lot follows from the row's columns and its task, so exact copies are dealt out too, and
@@ -81,11 +81,12 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
 
 
-def _bucket_sizes(rows: DataFrame, key: Sequence[str]) -> tuple[Column, dict[int, int]]:
-    """Give the hash bucket of a key, and the size of each bucket that is not harmless."""
+def _bucket_sizes(rows: DataFrame, key: Sequence[str]) -> tuple[Column, dict[int, int], int]:
+    """Give the hash bucket of a key, the size of each that is not harmless, and the size of all."""
     bucket = F.pmod(F.hash(*key), F.lit(_BUCKETS))
-    large = rows.groupBy(bucket).count().where(F.col("count") > _HARMLESS_ROWS)
-    return bucket, dict(large.collect())
+    sizes = dict(zip(*rows.groupBy(bucket).count().toArrow().to_pydict().values()))
+    large = {number: size for number, size in sizes.items() if size > _HARMLESS_ROWS}
+    return bucket, large, sum(sizes.values())
 
 
 def _cores(rows: DataFrame) -> int:

@@ -5,12 +5,10 @@ from pyspark.sql import functions as F
 
 from chartline.functions.dates import month_start
 from chartline.functions.json_scan import object_texts
-from chartline.operators.balance import gathered
-from chartline.operators.reuse import reused
 from chartline.schemas import HEADER
 from chartline.sources import lake
-from chartline.sources.documents import OK, damaged, parse_files
-from chartline.storage import literal_glob
+from chartline.sources.documents import OK, damaged, parse_files, with_document_texts
+from chartline.storage import Folder, literal_glob
 from chartline.workspace import checkpoint, scratch
 
 
@@ -45,20 +43,27 @@ def pack_by_month(files: DataFrame, folder: str) -> DataFrame:
 
     Returns each month's source files beside what was counted in the written ones.
     """
-    spark = files.sparkSession
-    loadable = F.when(F.size("documents") > 0, F.col("content")).otherwise("")
-    documents = F.slice(object_texts(loadable), 1, F.size("documents"))
-    packed = parse_files(files).select(
-        month_start(F.col("modified_at")).alias("month_start"),
-        F.array_join(F.transform(documents, _on_one_line), "\n").alias("lines"),
+    spark, target = files.sparkSession, Folder(files.sparkSession, folder)
+    if target.holds_data():
+        raise FileExistsError(target.uri)
+    # In the same pass, each file leaves a receipt: a line with its number of documents.
+    packed = F.array_join(F.transform("texts", _on_one_line), "\n")
+    both = F.create_map(F.lit(False), packed, F.lit(True), F.size("texts").cast("string"))
+    month = month_start(F.col("modified_at")).alias("month_start")
+    entries = with_document_texts(parse_files(files)).select(
+        month, F.explode(both).alias("receipt", "lines")
     )
-    with reused(packed):
-        filled = gathered(packed.where(F.col("lines") != ""), ["month_start"])
-        filled.write.partitionBy("month_start").text(folder)
+    with target.staging() as staging:
+        filled = entries.where(F.col("lines") != "").hint("rebalance", "receipt", "month_start")
+        filled.write.partitionBy("receipt", "month_start").mode("append").text(staging.uri)
+        staging.child("receipt=false").move_into(target, "month_start=*")
+        reader = spark.read.schema("documents int, month_start date")
         sources = checkpoint(
-            packed.groupBy("month_start").agg(
+            reader.csv(literal_glob(staging.uri))
+            .groupBy("month_start")
+            .agg(
                 F.count("*").alias("source_files"),
-                F.count_if(F.col("lines") == "").alias("empty_files"),
+                F.count_if(F.col("documents") == 0).alias("empty_files"),
             )
         )
 
@@ -85,7 +90,7 @@ def compact_small_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the archived files as JSON lines by month of arrival, and account for each month.
 
     Millions of tiny files take longer to list and open than to parse. The packed files are few and
-    splittable, and keep every field as it was sent.
+    splittable, and keep every field as it was sent. The other jobs read them as line-delimited.
     """
     folder = scratch(spark, "repack").folder("lines")
     return pack_by_month(lake.archived_files(spark, data_dir), folder)

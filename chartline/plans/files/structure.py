@@ -1,23 +1,50 @@
 """The structure that documents really have, and where it leaves the declared one."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from chartline.functions.conditions import names_where
 from chartline.functions.dates import month_start
-from chartline.functions.json_scan import field_census, schema_departures
+from chartline.functions.json_scan import fields_of, without_repeated_keys
+from chartline.functions.json_text import replace_fractions, shape_of
+from chartline.schemas import DOCUMENT
 from chartline.sources import lake
 
 _KINDS = ("array", "boolean", "double", "long", "string", "struct")
+_MEMBERS, _ELEMENTS = "map<string, variant>", "array<variant>"
+
+
+def field_kinds(files: DataFrame) -> DataFrame:
+    """Give for each shape of document its `fields`, as steps and kind, and its `documents`.
+
+    Documents are reduced to their shapes and counted in the JVM. Only the distinct shapes, which
+    are far fewer, are walked to whatever depth they have.
+    """
+    shapes = _untyped(files).select(F.explode_outer("documents").alias("document")).dropna()
+    counted = shapes.groupBy(shape_of(F.to_json("document")).alias("shape")).count()
+    return counted.select(fields_of(F.col("shape")).alias("fields"), F.col("count").alias("documents"))
 
 
 def infer_fields(files: DataFrame) -> DataFrame:
     """Give every field path with its kinds, their merged type and the documents that fill it."""
-    seen = {kind: F.bool_or(F.array_contains("kinds", kind)) for kind in _KINDS}
+
+    def path_of(field: Column) -> Column:
+        steps = F.transform(field["steps"], lambda name: F.concat(F.lit("."), name))
+        return F.substr(F.array_join(steps, "", "[]"), F.lit(2))
+
+    # A path counts a document once, at the first of the kinds of value that it has there.
+    filled = F.transform("fields", lambda field: F.when(field["kind"].isNotNull(), path_of(field)))
+    entries = field_kinds(files).withColumn("filled", filled)
+    entries = entries.select("documents", "filled", F.posexplode_outer("fields").alias("at", "field"))
+    path = path_of(F.col("field"))
+    is_first = F.array_position("filled", path) == F.col("at") + 1
+    seen = {kind: F.bool_or(F.col("field.kind").eqNullSafe(kind)) for kind in _KINDS}
     fields = (
-        _entries(files, field_census)
+        entries.where(F.col("at").isNotNull())
+        .withColumns({"field_path": path, "documents": F.when(is_first, F.col("documents"))})
         .groupBy("field_path")
-        .agg(names_where(seen).alias("seen"), F.sum("documents").alias("documents"))
+        .agg(names_where(seen).alias("seen"), F.zeroifnull(F.sum("documents")).alias("documents"))
     )
     kinds = F.array_join("seen", ",")
     merged = (
@@ -32,9 +59,15 @@ def infer_fields(files: DataFrame) -> DataFrame:
 
 def find_drift(files: DataFrame) -> DataFrame:
     """Count per month of arrival the documents with undeclared fields or misfitting values."""
+    by_document = F.transform("documents", lambda one: F.array_distinct(_departures(one, DOCUMENT)))
+    month = month_start(F.col("modified_at")).alias("month_start")
+    documents = F.size(F.filter("departures", lambda other: other == F.col("departure")))
     return (
-        _entries(files, schema_departures)
-        .groupBy(month_start(F.col("modified_at")).alias("month_start"), "field_path", "problem")
+        _untyped(files)
+        .select("path", month, F.explode(F.array(F.flatten(by_document))).alias("departures"))
+        .withColumn("departure", F.explode(F.array_distinct("departures")))
+        .select("path", "month_start", "departure.*", documents.alias("documents"))
+        .groupBy("month_start", "field_path", "problem")
         .agg(
             F.sum("documents").alias("documents"),
             F.count("*").alias("files"),
@@ -59,7 +92,53 @@ def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_drift(lake.archived_files(spark, data_dir))
 
 
-def _entries(files: DataFrame, scan) -> DataFrame:
-    # For a plain inline, Spark would scan each file a second time to filter out empty lists.
-    entries = files.select("path", "modified_at", F.inline_outer(scan(F.col("content"))))
-    return entries.where(F.col("field_path").isNotNull())
+def _untyped(files: DataFrame) -> DataFrame:
+    """Add `documents`: the objects of each file's first value as variants, fitting or not.
+
+    They are null if that value holds anything else. Fractions are all 0.5, because a variant would
+    print 1.0 as an integer. Only a file that is no valid variant goes to Python.
+    """
+    text, value = F.col("text"), F.col("value")
+    second_try = F.try_parse_json(without_repeated_keys(F.when(value.isNull(), text)))
+    are_objects = F.forall("documents", lambda one: one.try_cast(_MEMBERS).isNotNull())
+    return (
+        files.withColumn("text", replace_fractions(F.col("content"), r"\0.5"))
+        # As a generator's output, the variant is not parsed again for each use.
+        .withColumn("value", F.explode(F.array(F.try_parse_json(text))))
+        .withColumn("value", F.coalesce(value, second_try))
+        .withColumn("documents", F.coalesce(value.try_cast(_ELEMENTS), F.array(value)))
+        .select(*files.columns, F.when(are_objects, F.col("documents")).alias("documents"))
+    )
+
+
+def _departures(value: Column, declared: T.DataType, path: str = "") -> Column:
+    """List field_path and problem for all in a variant that is undeclared or of the wrong kind."""
+
+    def departure(at: Column, problem: str) -> Column:
+        return F.struct(at.alias("field_path"), F.lit(problem).alias("problem"))
+
+    def of_members(members: Column) -> Column:
+        prefix = f"{path}." if path else ""
+        unknown = F.filter(F.map_keys(members), lambda name: ~name.isin(declared.names))
+        return F.concat(
+            F.transform(unknown, lambda name: departure(F.concat(F.lit(prefix), name), "undeclared")),
+            *(
+                _departures(members[field.name], field.dataType, prefix + field.name)
+                for field in declared
+                if field.dataType != T.StringType()
+            ),
+        )
+
+    def of_element(element: Column) -> Column:
+        return _departures(element, declared.elementType, f"{path}[]")
+
+    # What lies inside is null if the value is not of the declared kind.
+    if isinstance(declared, T.StructType):
+        inside = F.transform(F.array(value.try_cast(_MEMBERS)), of_members)[0]
+    elif isinstance(declared, T.ArrayType):
+        inside = F.flatten(F.transform(value.try_cast(_ELEMENTS), of_element))
+    else:
+        inside = F.when(F.schema_of_variant(value) == "BIGINT", F.array())
+    wrong = F.array(departure(F.lit(path), "wrong_kind"))
+    is_null = value.isNull() | F.is_variant_null(value)
+    return F.when(is_null, F.array()).otherwise(F.coalesce(inside, wrong))

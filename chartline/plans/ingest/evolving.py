@@ -9,7 +9,7 @@ from collections.abc import Iterable, Sequence
 from datetime import datetime
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,11 +21,8 @@ from chartline.sinks.quarantine import screened
 from chartline.sinks.table import Table
 from chartline.sources import lake
 from chartline.sources.documents import parse_files
-from chartline.storage import beside
 from chartline.workspace import scratch
 
-# A sender that uses ids as field names must stop the run, not widen the table without end.
-MAX_NEW_COLUMNS = 2000
 RUN_TIMES = (datetime(2024, 1, 1),)
 
 
@@ -35,26 +32,38 @@ def added_columns(table: Table) -> dict[str, str]:
     return {column.metadata.get("comment", column.name): column.name for column in columns}
 
 
-def ingest_all_fields(files: DataFrame, table: Table, quarantine: str | None = None) -> list[str]:
-    """Append the files' documents after widening the table for them; return the new fields."""
-    undeclared = F.transform(
-        top_level_fields(F.col("content")),
-        lambda fields: F.map_filter(fields, lambda name, _: ~name.isin(DOCUMENT.names)),
-    )
-    parsed = parse_files(files).withColumn(
-        "undeclared", F.when(F.size("documents") > 0, undeclared)
-    )
-    with screened(parsed, quarantine or beside(table.location, "quarantine")) as kept:
-        documents = kept.select(F.inline(F.arrays_zip("documents", "undeclared")))
-        records = flatten(documents.select("documents.*", "undeclared"))
-        table.create_if_absent(records.select(*RECORD_COLUMNS).schema)
-        new_fields = sorted(_field_names(kept) - added_columns(table).keys())
-        if new_fields:
-            table.add_columns(_columns_for(new_fields, taken=table.read().columns))
+def ingest_all_fields(
+    files: DataFrame, table: Table, quarantine: str | None = None, max_new_columns: int | None = None
+) -> list[str]:
+    """Append the files' documents after widening the table for them; return the new fields.
+
+    Any number of fields is taken, unless `max_new_columns` asks to refuse a run that has more.
+    """
+
+    def with_undeclared(document: Column, fields: Column) -> Column:
+        undeclared = F.map_filter(fields, lambda name, _: ~name.isin(DOCUMENT.names))
+        return document.withField("undeclared", undeclared)
+
+    fields = F.when(F.size("documents") > 0, top_level_fields(F.col("content"))).otherwise(F.array())
+    documents = F.zip_with("documents", fields, with_undeclared)
+    parsed = parse_files(files).withColumn("documents", documents)
+    with screened(parsed, table.location, quarantine, shape=flatten) as screening:
+        records = screening.rows.read()
+        known = added_columns(table) if table.attach() else {}
+        names = records.select(F.explode(F.map_keys("undeclared"))).distinct().collect()
+        new_fields = sorted(name for (name,) in names if name not in known)
+        if max_new_columns is not None and len(new_fields) > max_new_columns:
+            raise ValueError(f"the documents have {len(new_fields)} new undeclared fields")
+
+        new = column_names(new_fields, taken=[*RECORD_COLUMNS, *known.values()])
         values = (
-            F.col("undeclared")[name].alias(column) for name, column in added_columns(table).items()
+            F.col("undeclared")[name].alias(column, metadata={"comment": name})
+            for name, column in (known | new).items()
         )
-        table.append(records.select(*RECORD_COLUMNS, *values))
+        rows = records.select(*RECORD_COLUMNS, *values)
+        if new and table.exists():
+            table.add_columns(T.StructType([rows.schema[column] for column in new.values()]))
+        table.create_or_append(rows)
     return new_fields
 
 
@@ -82,22 +91,13 @@ def ingest_new_columns(
     return table.read().agg(F.array(*usage).cast(shape).alias("usage")).select(F.inline("usage"))
 
 
-def _field_names(parsed: DataFrame) -> set[str]:
-    per_file = F.array_distinct(F.flatten(F.transform("undeclared", F.map_keys)))
-    names = parsed.select(F.explode(per_file)).distinct().take(MAX_NEW_COLUMNS + 1)
-    if len(names) > MAX_NEW_COLUMNS:
-        raise ValueError(f"the documents have more than {MAX_NEW_COLUMNS} undeclared fields")
-    return {name for (name,) in names}
-
-
-def _columns_for(fields: Iterable[str], taken: Iterable[str]) -> T.StructType:
+def column_names(fields: Iterable[str], taken: Iterable[str]) -> dict[str, str]:
     """Name a column for each field. Catalogs ignore case and refuse most punctuation."""
-    used = {name.lower() for name in taken}
-    columns = T.StructType()
+    used, columns = {name.lower() for name in taken}, {}
     for field in fields:
         name = re.sub(r"\W", "_", field, flags=re.ASCII) or "_"
         while name.lower() in used:
             name += "_"
         used.add(name.lower())
-        columns.add(name, T.StringType(), metadata={"comment": field})
+        columns[field] = name
     return columns

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from chartline.operators.flatten import flatten
 from chartline.sinks.quarantine import screened
 from chartline.sinks.table import Table
-from chartline.sources.documents import documents_of, parse_files
-from chartline.sources.folder import read_folder, read_new_files
+from chartline.sources.documents import OK, parse_files
+from chartline.sources.folder import read_new_files
 from chartline.storage import Folder, beside, literal_glob
 
 _COMPLETE = "_complete"
@@ -29,7 +29,7 @@ class Ledger:
 
     def last_run(self) -> int:
         """Give the number of the last complete run; 0 before the first."""
-        markers = self._folder.names(f"{_COMPLETE}/*")
+        markers = self._folder.child(_COMPLETE).names()
         return max((int(name) for name in markers), default=0)
 
     def read(self) -> DataFrame:
@@ -37,13 +37,14 @@ class Ledger:
         entries = self._spark.read.schema(_ENTRY).parquet(literal_glob(self._folder.uri))
         return entries.where(F.col("run_number") <= self.last_run())
 
-    def record(self, parsed: DataFrame, run: int) -> None:
-        entries = parsed.select(
-            "path", "modified_at", "status", F.size("documents").alias("documents")
-        )
-        entries.hint("rebalance").write.parquet(
-            self._folder.path(f"run_number={run}"), mode="overwrite"
+    def record(self, files: DataFrame, run: int) -> None:
+        # A line-delimited file has a receipt for each line, and is ok only if all of them are.
+        damage = F.min(F.nullif("status", F.lit(OK)))
+        entries = files.groupBy("path", "modified_at").agg(
+            F.coalesce(damage, F.lit(OK)).alias("status"),
+            F.sum("documents").cast("int").alias("documents"),
         )
+        entries.write.parquet(self._folder.path(f"run_number={run}"), mode="overwrite")
         self._folder.touch(f"{_COMPLETE}/{run}")
 
 
@@ -54,20 +55,18 @@ def run_incremental_ingest(
     input_root: str,
     output_location: str,
     quarantine: str | None = None,
+    line_delimited: bool = False,
 ) -> Table:
     """Flatten the new files below a root into a table, each row with its path and run_number."""
     target = Table(spark, database, table, output_location, partition_by=("run_number",))
     ledger = Ledger(spark, beside(output_location, "ledger"))
-    quarantine = quarantine or beside(output_location, "quarantine")
     run = ledger.last_run() + 1
+    quarantine = f"{quarantine or beside(output_location, 'quarantine')}/run_number={run}"
 
-    if run == 1:
-        files = read_folder(spark, input_root)
-    else:
-        files = read_new_files(spark, input_root, known=ledger.read())
-    with screened(parse_files(files), f"{quarantine}/run_number={run}", "overwrite") as parsed:
-        records = flatten(documents_of(parsed, "path")).withColumn("run_number", F.lit(run))
-        target.create_if_absent(records.schema)
-        target.replace_partitions(records, outdated=[(run,)])
-        ledger.record(parsed, run)
+    parsed = parse_files(read_new_files(spark, input_root, ledger.read(), line_delimited))
+    with screened(parsed, output_location, quarantine, "overwrite", flatten, ["path"]) as screening:
+        if target.attach() and (str(run),) in target.partitions():
+            target.replace_partitions(target.read().limit(0), outdated=[(run,)])
+        target.take_over(screening.rows, run_number=run)
+        ledger.record(screening.files, run)
     return target

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from chartline.operators.balance import gathered
 from chartline.operators.joins import broadcast_if_small, join_with_nulls
+from chartline.sinks.catalog import in_partitions
 from chartline.sinks.table import Table
 from chartline.sources import lake
 from chartline.storage import beside
@@ -35,15 +36,21 @@ def remove_copies(table: Table) -> tuple[int, int]:
 def purge_tenants(table: Table, tenants: DataFrame, closed_by: date) -> DataFrame:
     """Erase the rows of tenants closed on or before a day, and give a receipt per tenant.
 
-    The rows also leave the table's standby folder. The receipt is counted from the table itself.
+    What holds such rows is written once more without them: the table, or just those partitions.
+    No earlier copy stays behind. The receipt is counted from the table itself.
     """
 
     def count_as(name: str) -> DataFrame:
         return table.read().groupBy("tenantId").agg(F.count("*").alias(name))
 
-    closed = tenants.where(F.col("closed_on") <= F.lit(closed_by)).select("tenantId")
-    before = checkpoint(count_as("rows_before"))
-    table.replace(table.read().join(broadcast_if_small(closed), "tenantId", "left_anti"))
+    closed = broadcast_if_small(tenants.where(F.col("closed_on") <= closed_by).select("tenantId"))
+    before, rows, split = checkpoint(count_as("rows_before")), table.read(), table.partition_columns()
+    affected = rows.join(closed, "tenantId", "left_semi").select(*split).distinct().collect()
+    staying = rows.where(in_partitions(split, affected)).join(closed, "tenantId", "left_anti")
+    if affected and split:
+        table.replace_partitions(staying, affected)
+    elif affected:
+        table.replace(staying)
     table.forget_previous_content()
     receipt = join_with_nulls(before, count_as("rows_after"), ["tenantId"], "left")
     return receipt.fillna(0, "rows_after").withColumn(

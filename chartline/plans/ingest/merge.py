@@ -1,6 +1,6 @@
 """Loading deliveries so that offering them again changes nothing.
 
-Both jobs expect a large table and little that is new, and neither shuffles the table's records.
+Both jobs expect a large table and little that is new, and write nothing if nothing is.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 
 from chartline.operators.flatten import RECORD_COLUMNS, flatten
 from chartline.operators.joins import is_small
-from chartline.operators.versions import VERSION_ORDER, dated, greatest_per_key
+from chartline.operators.versions import dated, greatest_per_key
+from chartline.schemas import MONTH
+from chartline.sinks.merge import plan_merge
 from chartline.sinks.table import Table
 from chartline.sources import lake
 from chartline.workspace import checkpoint_counting, scratch
 
-# The table of current records is bucketed by this key.
-EVENT_KEY = ("eventId",)
-
 _VERSION = ("eventId", "updatedAt")
 
 
@@ -52,31 +51,20 @@ def append_missing_versions(deliveries: DataFrame, table: Table) -> int:
     return count
 
 
-def merge_latest(current: Table, records: DataFrame) -> DataFrame:
-    """Give each event's latest row among a table of one row per event and identified records.
-
-    The later date and updatedAt wins. On a tie, a record with a delivery_id beats one without,
-    the greater delivery_id beats the smaller, and the content decides what is left.
-    """
-    stored = _ranked(current.read()).toDF("eventId", "stored")
-    arrived = _ranked(records).groupBy("eventId").agg(F.max("ranked").alias("arrived"))
-    paired = stored.join(current.like_buckets(arrived), "eventId", "full")
-    return paired.select(F.greatest("stored", "arrived").alias("latest")).select(
-        *(f"latest.{name}" for name in RECORD_COLUMNS)
-    )
-
-
 def upsert_records(records: DataFrame, current: Table, unidentified: Table) -> None:
     """Merge flat records into a table that keeps only the latest version of each event.
 
-    Records without an eventId cannot be merged and are kept, once each, in `unidentified`.
+    The table also has ano and mes. Split by these, it has only the months rewritten in which an
+    event is replaced. Records without an eventId are kept, once each, in `unidentified`.
     """
-    plain = records.select(*RECORD_COLUMNS)
-    has_id = F.col("eventId").isNotNull()
-    for table in (current, unidentified):
-        table.create_if_absent(plain.schema)
-    unidentified.append(plain.where(~has_id).subtract(unidentified.read().select(*RECORD_COLUMNS)))
-    current.replace(merge_latest(current, records.where(has_id)))
+    versions, has_id = dated(records), F.col("eventId").isNotNull()
+    current.create_if_absent(versions.select(*RECORD_COLUMNS, *MONTH).schema)
+    nameless = records.where(~has_id).select(*RECORD_COLUMNS)
+    unidentified.create_if_absent(nameless.schema)
+    unseen, count = checkpoint_counting(nameless.subtract(unidentified.read().select(*RECORD_COLUMNS)))
+    if count:
+        unidentified.append(unseen)
+    plan_merge(current, versions.where(has_id)).apply()
 
 
 def idempotent_append(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:
@@ -98,16 +86,8 @@ def upsert_latest_records(spark: SparkSession, data_dir: str) -> DataFrame:
     and the feed is then merged in like any later batch.
     """
     workspace = scratch(spark, "upsert")
-    current = workspace.table("current_records", bucket_by=EVENT_KEY)
+    current = workspace.table("current_records", MONTH)
     unidentified = workspace.table("unidentified")
     upsert_records(lake.stored_records(spark, data_dir), current, unidentified)
     upsert_records(flatten(lake.deliveries(spark, data_dir)), current, unidentified)
-    return current.read()
-
-
-def _ranked(records: DataFrame) -> DataFrame:
-    """Give eventId and, as `ranked`, the whole record in a struct that compares like versions."""
-    if "delivery_id" not in records.columns:
-        records = records.withColumn("delivery_id", F.lit(None).cast("bigint"))
-    ranked = F.struct(*dict.fromkeys((*VERSION_ORDER, *RECORD_COLUMNS)))
-    return dated(records).select("eventId", ranked.alias("ranked"))
+    return current.read().select(*RECORD_COLUMNS)

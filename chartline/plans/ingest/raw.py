@@ -11,23 +11,24 @@ from chartline.sinks.table import Table
 from chartline.sources import lake
 from chartline.sources.documents import documents_of, parse_files
 from chartline.sources.folder import read_folder
-from chartline.storage import beside
 from chartline.workspace import scratch
 
 
-def ingest_files(files: DataFrame, table: Table, quarantine: str | None = None) -> None:
+def ingest_files(
+    files: DataFrame, table: Table, quarantine: str | None = None, with_path: bool = False
+) -> None:
     """Flatten the files' documents into a table: create it, or append by name if it exists.
 
     Damaged files go to the quarantine, by default beside the table. A table with other columns is
     refused, and a run that fails adds no rows. Each file is read and parsed once, and no document
-    is shuffled.
+    is shuffled or cached. `with_path` gives the table a column for each document's file.
     """
-    parsed = parse_files(files)
+    parsed, keep = parse_files(files), ["path"] if with_path else []
     if table.attach():
         # A refusal should not have to wait until every file has been parsed.
-        table.check_columns(flatten(documents_of(parsed)))
-    with screened(parsed, quarantine or beside(table.location, "quarantine")) as kept:
-        table.create_or_append(flatten(documents_of(kept)))
+        table.check_columns(flatten(documents_of(parsed, *keep)))
+    with screened(parsed, table.location, quarantine, shape=flatten, keep=keep) as screening:
+        table.take_over(screening.rows)
 
 
 def run_ingest(
@@ -37,6 +38,8 @@ def run_ingest(
     input_root: str,
     output_location: str,
     quarantine: str | None = None,
+    line_delimited: bool = False,
+    with_path: bool = False,
 ) -> Table:
     """Ingest every file below a root into a gzip Parquet table at the output location.
 
@@ -44,18 +47,23 @@ def run_ingest(
     run_incremental_ingest, which takes only what is new.
     """
     target = Table(spark, database, table, output_location)
-    ingest_files(read_folder(spark, input_root), target, quarantine)
+    ingest_files(read_folder(spark, input_root, line_delimited), target, quarantine, with_path)
     return target
 
 
-def load_nested(input_root: str, table: Table, quarantine: str | None = None) -> None:
+def load_nested(
+    input_root: str, table: Table, quarantine: str | None = None, line_delimited: bool = False
+) -> None:
     """Make a table hold the folder's documents, typed but still nested, each with its file.
 
     Later work can then read a few Parquet columns instead of parsing every file again.
     """
-    files = read_folder(table.spark, input_root)
-    with screened(parse_files(files), quarantine or beside(table.location, "quarantine")) as parsed:
-        table.replace(documents_of(parsed, "path"))
+    parsed = parse_files(read_folder(table.spark, input_root, line_delimited))
+    with screened(parsed, table.location, quarantine, "overwrite", keep=["path"]) as screening:
+        if table.attach():
+            table.replace(screening.rows.read())
+        else:
+            table.take_over(screening.rows)
 
 
 def list_documents(nested: DataFrame) -> DataFrame:

@@ -17,21 +17,26 @@ from chartline.plans.reports.scope import (
     visit_columns,
 )
 from chartline.schemas import LEVELS, MONTH, REPORT, SIDES
-from chartline.sinks.csv import MAX_ROWS_PER_FILE, read_csv, write_csv
+from chartline.sinks.csv import read_csv, write_csv
 from chartline.sinks.quarantine import screened
 from chartline.sources import lake
-from chartline.sources.documents import documents_of, parse_files
+from chartline.sources.documents import parse_files
 from chartline.sources.folder import read_folder
-from chartline.storage import Folder, beside
+from chartline.storage import Folder
 from chartline.workspace import Workspace, scratch
 
 _POSITIONS = {"diagnosis": "diagnosis_pos", "diagnosticHypothesis": "hypothesis_pos"}
 
 
 def build_report(documents: DataFrame, scope: ReportScope) -> DataFrame:
-    """Give one row per event in scope, with its first diagnosis and first hypothesis."""
-    rows = dated(documents).select("event_date", "updatedAt", *report_columns())
-    return scope.choose(rows, CONTENT_ORDER).select(*REPORT.names)
+    """Give one row per event in scope, with its first diagnosis and first hypothesis.
+
+    Versions of the same time are decided by delivery_id, or by content where there is none.
+    """
+    order = VERSION_ORDER if "delivery_id" in documents.columns else CONTENT_ORDER
+    deciding = (name for name in order if name not in REPORT.names)
+    rows = dated(documents).select(*deciding, *report_columns())
+    return scope.choose(rows, order).select(*REPORT.names)
 
 
 def build_detail(deliveries: DataFrame, scope: ReportScope) -> DataFrame:
@@ -69,17 +74,13 @@ def build_from_records(records: DataFrame, code_book: DataFrame, scope: ReportSc
 
 
 def export_report(
-    files: DataFrame,
-    scope: ReportScope,
-    output_folder: str,
-    quarantine: str | None = None,
-    max_rows: int = MAX_ROWS_PER_FILE,
+    files: DataFrame, scope: ReportScope, output_folder: str, quarantine: str | None = None
 ) -> None:
     """Replace a folder's content by the report on source files, quarantining the damaged ones."""
     of_month = F.filter("documents", lambda found: scope.covers(leading_date(found["updatedAt"])))
     parsed = parse_files(files).withColumn("documents", of_month)
-    with screened(parsed, quarantine or beside(output_folder, "quarantine")) as kept:
-        write_csv(build_report(documents_of(kept), scope), output_folder, max_rows)
+    with screened(parsed, output_folder, quarantine, "overwrite") as screening:
+        write_csv(build_report(screening.rows.read(), scope), output_folder)
 
 
 def run_monthly_report(
@@ -88,7 +89,7 @@ def run_monthly_report(
     scope: ReportScope,
     output_folder: str,
     quarantine: str | None = None,
-    max_rows: int = MAX_ROWS_PER_FILE,
+    line_delimited: bool = False,
 ) -> None:
     """Turn all JSON files below a root into one tenant's CSV report for one month.
 
@@ -97,7 +98,7 @@ def run_monthly_report(
     """
     if Folder(spark, output_folder).contains(Folder(spark, input_root)):
         raise ValueError(f"a report in {output_folder} would replace its own source {input_root}")
-    export_report(read_folder(spark, input_root), scope, output_folder, quarantine, max_rows)
+    export_report(read_folder(spark, input_root, line_delimited), scope, output_folder, quarantine)
 
 
 def sink_csv_report(

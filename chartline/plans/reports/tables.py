@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartline.functions.dates import utc_literal
-from chartline.operators.balance import gathered
 from chartline.operators.versions import (
     VERSION_ORDER,
     dated,
@@ -119,4 +118,4 @@ def _winners(rows: DataFrame, *within: str) -> DataFrame:
     """Give each event's latest report row per month, arranged for writing by month."""
     versions = rows.select(*VERSION_ORDER, *report_columns())
     winners = greatest_per_key(versions, ["eventId", *MONTH, *within], VERSION_ORDER)
-    return gathered(winners.select(*REPORT.names), MONTH, source=rows)
+    return winners.select(*REPORT.names).hint("rebalance", *MONTH)

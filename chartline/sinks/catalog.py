@@ -1,15 +1,20 @@
 """A table's entry in the session's catalog: its name, its definition and its partitions."""
 
 import json
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chartline.sinks import ddl
 from chartline.storage import Folder
 
+# The values of a partition's columns, as text.
+Partition = tuple[str | None, ...]
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -46,17 +51,28 @@ class CatalogEntry:
     def partition_columns(self) -> list[str]:
         return self.describe().get("partition_columns", [])
 
-    def partitions(self) -> list[list[str | None]]:
-        """List the values of every partition, as text."""
-        paths = self.spark.sql(f"SHOW PARTITIONS {self.identifier}").collect()
-        return [[_partition_value(name) for name in path.split("/")] for (path,) in paths]
-
-    def like_buckets(self, rows: DataFrame) -> DataFrame:
-        """Partition rows like the table's buckets, so that a join need not shuffle the table."""
-        definition = self.describe()
-        if "num_buckets" not in definition:
-            return rows
-        return rows.repartition(definition["num_buckets"], *definition["bucket_columns"])
+    def partitions(self) -> dict[Partition, str]:
+        """Give every partition with the name of its folder below the table's."""
+        names = self.spark.sql(f"SHOW PARTITIONS {self.identifier}").collect()
+        return {partition_of_folder(name): name for (name,) in names}
+
+    def folder_of(self, values: Partition = ()) -> Folder:
+        """Give the folder in which the table, or one of its partitions, lies now."""
+        partition = ddl.partition(self.partition_columns(), values) if values else ""
+        return Folder(self.spark, self.describe(partition)["location"])
+
+    def add_partitions(self, folders: Mapping[Partition, Folder]) -> None:
+        if folders:
+            split = self.partition_columns()
+            clauses = (
+                f"{ddl.partition(split, values)} {ddl.location(folder.uri)}"
+                for values, folder in folders.items()
+            )
+            self.alter(f"ADD {' '.join(clauses)}")
+
+    def drop(self) -> None:
+        """Take the name out of the catalog. The files of an external table stay."""
+        self.spark.sql(f"DROP TABLE {self.identifier}")
 
     def create_database(self, location: str | None = None) -> None:
         if not self.spark.catalog.databaseExists(self.namespace):
@@ -75,6 +91,20 @@ class CatalogEntry:
         self.spark.catalog.recoverPartitions(self.identifier)
 
 
-def _partition_value(folder_name: str) -> str | None:
-    value = folder_name.partition("=")[2]
-    return None if value == _NULL_PARTITION else unquote(value)
+def as_partition(values: Iterable) -> Partition:
+    return tuple(None if value is None else str(value) for value in values)
+
+
+def partition_of_folder(name: str) -> Partition:
+    values = (part.partition("=")[2] for part in name.split("/"))
+    return tuple(None if value == _NULL_PARTITION else unquote(value) for value in values)
+
+
+def in_partitions(split: Sequence[str], partitions: Iterable[Sequence]) -> Column:
+    """Tell whether a row lies in one of some partitions, in a way that spares reading the others."""
+    own = (F.coalesce(F.col(name).cast("string"), F.lit(_NULL_PARTITION)) for name in split)
+    wanted = (
+        "/".join(_NULL_PARTITION if value is None else value for value in as_partition(values))
+        for values in partitions
+    )
+    return F.concat_ws("/", *own).isin(list(wanted))

@@ -3,104 +3,98 @@
 Null is an empty field and empty text is two quotes. Quotes are doubled, and blanks, commas and
 line breaks inside values survive.
 
-A report is computed in parallel and delivered as one file. One file has one writer, though, so the
-rows are counted first, and a report of many gigabytes is written in parts instead.
+A report is always one file with one header. Its lines are formatted in parallel, and one task only
+joins their bytes. The finished file then takes the place of the earlier one in a single rename.
 """
 
 import logging
-import math
 import uuid
 from collections.abc import Collection
 from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chartline.operators.balance import salt
-from chartline.operators.reuse import reused
+from chartline.sinks.ddl import quote_name
 from chartline.storage import Folder, literal_glob
-from chartline.workspace import checkpoint_counting
 
 _log = logging.getLogger(__name__)
 
-# Several gigabytes of report, which one task still writes in minutes.
-MAX_ROWS_PER_FILE = 20_000_000
+REPORT_FILE = "report.csv"
 
-_DIALECT = {
-    "header": True,
-    "escape": '"',
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
+_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 # The reader tells an empty field from two quotes only if null is spelled like no real value.
 _NEVER_A_VALUE = f"null-{uuid.uuid4()}"
 _PUBLISHING_THREADS = 8
 
 
-def write_csv(rows: DataFrame, folder: str, max_rows: int = MAX_ROWS_PER_FILE) -> None:
-    """Replace a folder's content by one CSV file with a header, or by parts beyond `max_rows`."""
-    rows, count = checkpoint_counting(rows)
-    files = max(1, math.ceil(count / max_rows))
-    _overwrite(rows.repartition(files), folder)
-    _log.info("wrote %d rows as %d file(s) to %s", count, files, folder)
+def write_csv(rows: DataFrame, folder: str) -> None:
+    """Replace a folder's content by one CSV file with a header."""
+    target = Folder(rows.sparkSession, folder)
+    header = rows.sparkSession.range(1, numPartitions=1).select(*_header(rows.columns))
+    lines = header.union(rows.select(*_line(rows.columns)))
+    with target.parent().staging() as staging:
+        joined = lines.repartition(1).sortWithinPartitions("is_row").select("line")
+        joined.write.mode("append").text(staging.uri)
+        _publish(staging, target, header)
+    _log.info("wrote %s", target.path(REPORT_FILE))
 
 
-def write_csv_folders(
-    rows: DataFrame, by: str, root: str, folders: Collection[str], max_rows: int = MAX_ROWS_PER_FILE
-) -> None:
+def write_csv_folders(rows: DataFrame, by: str, root: str, folders: Collection[str]) -> None:
     """Write many reports like write_csv, in one pass; column `by` names each row's folder.
 
     Each of `folders` below the root ends up holding its rows alone: an earlier report is replaced,
     by a bare header if there are no rows now. Other folders stay untouched.
     """
-    spark = rows.sparkSession
-    target = Folder(spark, root)
-    schema = rows.drop(by).schema
+    spark, target, columns = rows.sparkSession, Folder(rows.sparkSession, root), rows.drop(by).columns
+    header = spark.range(1, numPartitions=1).select(*_header(columns))
+    bare_size = len(header.first().line.encode()) + 1
+    wanted = spark.createDataFrame(pa.table({"folder": pa.array(set(folders), pa.string())}))
+    lines = wanted.select("folder", *_header(columns)).union(rows.select(by, *_line(columns)))
+    gathered = lines.repartition(spark.sparkContext.defaultParallelism, "folder")
+    joined = gathered.sortWithinPartitions("folder", "is_row").drop("is_row")
+
     with target.staging() as staging:
-        parts = _write_partitioned(rows, by, target.path(staging), max_rows)
-        staged = {
-            unquote(name.removeprefix(f"{by}=")): f"{staging}/{name}"
-            for name in target.names(f"{staging}/{by}=*")
-        }
+        joined.write.partitionBy("folder").mode("append").text(staging.uri)
+        staged = {unquote(name.partition("=")[2]): name for name in staging.names("folder=*")}
 
         def publish(folder: str) -> None:
-            if target.exists(folder):
-                report = (
-                    read_csv(spark, target.path(staged[folder]), schema)
-                    if folder in staged
-                    else spark.createDataFrame([], schema)
-                )
-                _overwrite(report.coalesce(parts.get(folder, 1)), target.path(folder))
-            elif folder in staged:
-                target.move(staged[folder], folder)
+            source, destination = staging.child(staged[folder]), target.child(folder)
+            if destination.exists() or source.size("part-*") > bare_size:
+                _publish(source, destination, header)
 
         with ThreadPoolExecutor(_PUBLISHING_THREADS) as pool:
-            list(pool.map(publish, folders))
-    _log.info("wrote %d reports below %s", len(staged), root)
+            list(pool.map(publish, set(folders)))
+    _log.info("served %d reports below %s", len(folders), root)
 
 
 def read_csv(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
     """Read back the reports at any depth below a folder."""
-    reader = spark.read.schema(schema).options(**_DIALECT)
+    reader = spark.read.schema(schema).options(header=True, lineSep="\n", **_DIALECT)
     return reader.csv(
         literal_glob(folder), multiLine=True, nullValue=_NEVER_A_VALUE, recursiveFileLookup=True
     )
 
 
-def _overwrite(rows: DataFrame, folder: str) -> None:
-    rows.write.options(**_DIALECT).csv(folder, mode="overwrite")
+def _line(columns: list[str]) -> tuple[Column, Column]:
+    line = F.to_csv(F.struct(*map(quote_name, columns)), _DIALECT)
+    return F.lit(True).alias("is_row"), line.alias("line")
+
+
+def _header(columns: list[str]) -> tuple[Column, Column]:
+    line = F.to_csv(F.struct(*map(F.lit, columns)), _DIALECT)
+    return F.lit(False).alias("is_row"), line.alias("line")
 
 
-def _write_partitioned(rows: DataFrame, by: str, folder: str, max_rows: int) -> dict[str, int]:
-    """Write a subfolder per report, and give the number of parts of those that need several."""
-    with reused(rows):
-        oversized = rows.groupBy(by).count().where(F.col("count") > max_rows).collect()
-        parts = {name: math.ceil(count / max_rows) for name, count in oversized}
-        writers = rows.sparkSession.sparkContext.defaultParallelism
-        salted = rows.withColumn("_salt", salt(F.col(by), parts, rows.columns))
-        arranged = salted.repartition(writers, by, "_salt").drop("_salt")
-        arranged.write.partitionBy(by).options(**_DIALECT).csv(folder, mode="append")
-    return parts
+def _publish(staged: Folder, target: Folder, header: DataFrame) -> None:
+    """Make the one file that was staged a folder's report.
+
+    A folder with anything else in it is first overwritten by a report without rows.
+    """
+    if set(target.names("[!_.]*")) - {REPORT_FILE}:
+        header.select("line").write.mode("overwrite").text(target.uri)
+        target.move_over(*target.names("part-*"), target.path(REPORT_FILE))
+    staged.move_over(*staged.names("part-*"), target.path(REPORT_FILE))

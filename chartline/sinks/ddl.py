@@ -32,15 +32,18 @@ def partition(names: Sequence[str], values: Sequence) -> str:
     return f"PARTITION ({', '.join(pairs)})"
 
 
-def buckets(names: Sequence[str], count: int | str) -> str:
-    key = name_list(names)
-    return f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {int(count)} BUCKETS"
-
-
 def column_list(columns: Iterable[T.StructField]) -> str:
     def declare(column: T.StructField) -> str:
         comment = column.metadata.get("comment")
         note = "" if comment is None else f" COMMENT {quote_text(comment)}"
-        return f"{quote_name(column.name)} {column.dataType.simpleString()}{note}"
+        return f"{quote_name(column.name)} {_type(column.dataType)}{note}"
 
     return ", ".join(map(declare, columns))
+
+
+def _type(kind: T.DataType) -> str:
+    if isinstance(kind, T.StructType):
+        return f"struct<{column_list(kind)}>"
+    if isinstance(kind, T.ArrayType):
+        return f"array<{_type(kind.elementType)}>"
+    return kind.simpleString()

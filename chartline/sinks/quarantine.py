@@ -1,17 +1,69 @@
 """Keeping the source files that could not be loaded in full, so that nothing is lost silently."""
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from chartline.operators.reuse import reused
+from chartline.sinks.table import WRITE_OPTIONS, StagedRows
 from chartline.sources.documents import OK, damaged
+from chartline.storage import Folder, beside
 
 _log = logging.getLogger(__name__)
 
+_RECEIPT = "path string, modified_at timestamp_ntz, status string, documents int, content string"
+_EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
+
+@dataclass(frozen=True)
+class Screening:
+    """The rows made of the loaded documents, and path, time, status and documents of each file."""
+
+    rows: StagedRows
+    files: DataFrame
+
+
+@contextmanager
+def screened(
+    parsed: DataFrame,
+    output: str,
+    quarantine: str | None = None,
+    mode: str = "append",
+    shape: Callable[[DataFrame], DataFrame] = lambda documents: documents,
+    keep: Sequence[str] = (),
+) -> Iterator[Screening]:
+    """Go through parsed files once, quarantine the damaged ones, and lend what they gave.
+
+    Each document, after its file's `keep` columns, is given its final `shape` and written next to
+    the output, from where a table can take the files over as they are. Nothing is cached.
+
+    One write can have only one schema. So each file's receipt goes along as one more row, with its
+    JSON in place of the eventId, and `shape` must pass that and any unknown column through.
+    """
+    receipt = F.struct(
+        "path", "modified_at", "status", F.size("documents").alias("documents"), "content"
+    )
+    document = F.explode_outer(F.array_append("documents", F.lit(None))).alias("document")
+    entries = without_sound_content(parsed).select(*keep, receipt.alias("receipt"), document)
+    is_receipt = F.col("document").isNull()
+    carrier = F.when(is_receipt, F.to_json("receipt", _EXACT_TIMES)).otherwise(F.col("eventId"))
+    marked = entries.select("*", "document.*").withColumns({"eventId": carrier, "receipt": is_receipt})
+    rows = shape(marked.drop("document"))
+
+    with Folder(parsed.sparkSession, output).parent().staging() as staging:
+        rows.write.partitionBy("receipt").options(**WRITE_OPTIONS).parquet(staging.uri, "append")
+        loaded, receipts = (
+            StagedRows(staging.child(f"receipt={value}"), rows.drop("receipt").schema)
+            for value in ("false", "true")
+        )
+        unpacked = F.from_json("eventId", _RECEIPT, _EXACT_TIMES)
+        files = receipts.read().select(F.inline(F.array(unpacked)))
+        quarantine_files(files, quarantine or beside(output, "quarantine"), mode)
+        yield Screening(loaded, files)
+
 
 def quarantine_files(parsed: DataFrame, folder: str, mode: str = "append") -> None:
     """Add the damaged files to a Parquet folder, with path, status and original text."""
@@ -27,11 +79,3 @@ def quarantine_files(parsed: DataFrame, folder: str, mode: str = "append") -> No
 def without_sound_content(parsed: DataFrame) -> DataFrame:
     """Keep the original text only of the files that the quarantine needs it for."""
     return parsed.withColumn("content", F.when(F.col("status") != OK, F.col("content")))
-
-
-@contextmanager
-def screened(parsed: DataFrame, folder: str, mode: str = "append") -> Iterator[DataFrame]:
-    """Quarantine the damaged files, then lend all parsed files without reading them again."""
-    with reused(without_sound_content(parsed)) as kept:
-        quarantine_files(kept, folder, mode)
-        yield kept

@@ -1,8 +1,14 @@
-"""Catalog tables that a job can create, append to and replace without leaving them half written."""
+"""Catalog tables that a job can create, append to and replace without leaving them half written.
+
+Content is never replaced where it lies. A table, or each partition of one, alternates between its
+own folder and a twin below `<location>__standby`. The idle one is written in full, the catalog is
+pointed at it, and only then is the retired one emptied. A stop at any point loses nothing.
+"""
 
 import logging
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation
@@ -10,16 +16,20 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chartline.sinks import ddl
-from chartline.sinks.catalog import CatalogEntry
+from chartline.sinks.catalog import CatalogEntry, Partition, as_partition, partition_of_folder
 from chartline.storage import Folder, beside, literal_glob
 
 _log = logging.getLogger(__name__)
 
-_OPTIONS = {
+WRITE_OPTIONS = {
     "compression": "gzip",
     # Some clusters default to version 2, which shows a task's files before the job has succeeded.
     "mapreduce.fileoutputcommitter.algorithm.version": "1",
 }
+_FILE_FORMATS = ("parquet", "orc", "json", "csv")
+# Table formats take their compression from a property instead of an option.
+_TABLE_FORMAT_PROPERTIES = {"write.parquet.compression-codec": "gzip"}
+
 _STANDBY = "standby"
 _GENERATION = "_generation_"
 
@@ -28,13 +38,24 @@ class ColumnMismatch(ValueError):
     """The rows offered to a table differ from it in columns, types or partitioning."""
 
 
+@dataclass(frozen=True)
+class StagedRows:
+    """Rows that this run has written with WRITE_OPTIONS as Parquet, to a folder of their own."""
+
+    folder: Folder
+    schema: T.StructType
+
+    def read(self) -> DataFrame:
+        self.folder.create()
+        return self.folder.spark.read.schema(self.schema).parquet(literal_glob(self.folder.uri))
+
+
 @dataclass(frozen=True)
 class Table(CatalogEntry):
     """An external table in the session's catalog, stored as gzip Parquet by default.
 
     The fields from `location` on say how to create it. Once the catalog has the table, the
-    catalog's definition holds. With `bucket_by`, it gets as many buckets as the session has shuffle
-    partitions. A table takes one writer at a time.
+    catalog's definition holds. A table takes one writer at a time.
 
     Creating and appending use only statements that every catalog understands, so the format may
     be one that the cluster adds. Replacing works on folders, and needs a plain file format.
@@ -42,7 +63,6 @@ class Table(CatalogEntry):
 
     location: str
     partition_by: tuple[str, ...] = ()
-    bucket_by: tuple[str, ...] = ()
     format: str = "parquet"
     properties: Mapping[str, str] = field(default_factory=dict)
 
@@ -50,21 +70,28 @@ class Table(CatalogEntry):
         """Tell whether the table exists, first registering files that the catalog has forgotten.
 
         That happens between runs when the session has no metastore. Folder names do not tell the
-        types of partition columns, so these come from `expected` where it has them. Nor do files
-        tell the number of buckets, so the table goes on without any.
+        types of partition columns, so these come from `expected` where it has them.
         """
         if self.exists():
             return True
-        folders = (Folder(self.spark, path) for path in (self.location, _twin(self.location)))
-        live = max(folders, key=_generation)
-        if not live.holds_data():
+        roots = _twins(Folder(self.spark, self.location))
+        split = max(map(_partition_names, roots), key=len)
+        live = _live_roots(roots, split)
+        if not live:
             return False
-        files = self.spark.read.load(literal_glob(live.uri), self.format, mergeSchema=True)
-        split = _partition_names(live)
-        known = {column.name: column for column in expected if column.name in split}
-        self._register(live, [known.get(column.name, column) for column in files.schema], split)
+
+        columns = {}
+        for root in roots:
+            if paths := [literal_glob(root.path(name)) for name in live if live[name] is root]:
+                reader = self.spark.read.options(basePath=root.uri, mergeSchema=True)
+                found = reader.load(paths, self.format).schema
+                columns |= {one.name: one for one in found if one.dataType != T.NullType()}
+        columns |= {column.name: column for column in expected if column.name in split}
+        unknown = [T.StructField(name, T.StringType()) for name in split if name not in columns]
+
+        self._register(roots[0] if split else live[""], [*columns.values(), *unknown], split)
         if split:
-            self.recover_partitions()
+            self.add_partitions({partition_of_folder(name): live[name].child(name) for name in live})
         return True
 
     def check_columns(self, rows: DataFrame) -> None:
@@ -85,9 +112,9 @@ class Table(CatalogEntry):
 
     def create(self, rows: DataFrame) -> None:
         """Create the table from rows; fail if it exists, if only as files at its location."""
-        self.attach(rows.schema)
-        self._create_empty(rows.schema)
-        self.append(rows)
+        if self.attach(rows.schema):
+            self._create_empty(rows.schema)
+        self.create_or_append(rows)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows by column name. They appear only once every task has succeeded."""
@@ -100,79 +127,127 @@ class Table(CatalogEntry):
         _log.info("appended to %s", self.identifier)
 
     def create_or_append(self, rows: DataFrame) -> None:
-        self.create_if_absent(rows.schema)
-        self.append(rows)
+        with self._existing_for(rows.schema):
+            self.append(rows)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Replace all content by rows, which may be computed from the table itself.
+    def take_over(self, staged: StagedRows, **partition: int) -> None:
+        """Create or append like create_or_append, with the rows all in one partition, if any.
 
-        An unpartitioned table alternates between its location and a standby folder beside it.
-        The idle one is written in full before the catalog is pointed at it, so a stopped run
-        changes nothing, and the previous content lasts until the next replacement.
+        A plain Parquet table takes their files as they are, so that they are written only once.
         """
-        self.create_if_absent(rows.schema)
-        live = Folder(self.spark, self.describe()["location"])
-        if not live.holds_data():
-            self.append(rows)
+        rows = staged.read().withColumns({name: F.lit(value) for name, value in partition.items()})
+        with self._existing_for(rows.schema):
+            self.check_columns(rows)
+            definition, values = self.describe(), as_partition(partition.values())
+            target = Folder(self.spark, definition["location"])
+            if not (
+                definition["provider"].lower() == "parquet"
+                and definition.get("partition_columns", []) == list(partition)
+                and "num_buckets" not in definition
+                and target.shares_store_with(staged.folder)
+            ):
+                self.append(rows)
+                return
+            if partition:
+                self.alter(f"ADD IF NOT EXISTS {ddl.partition(list(partition), values)}")
+            staged.folder.move_into(self.folder_of(values), "part-*")
+            self.spark.catalog.refreshTable(self.identifier)
+            _log.info("appended to %s", self.identifier)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Replace all content by rows, which may be computed from the table itself."""
+        if not self.attach(rows.schema):
+            self.create_or_append(rows)
         elif self.partition_columns():
             self.replace_partitions(rows, self.partitions())
+        elif not (live := self.folder_of()).holds_data():
+            self.append(rows)
         else:
-            idle = Folder(self.spark, _twin(live.uri))
-            self._write_copy(rows, idle)
-            self.alter(f"SET {ddl.location(idle.uri)}")
-            idle.touch(f"{_GENERATION}{_generation(live) + 1}")
+            (idle,) = (twin for twin in _twins(live) if twin.uri != live.uri)
+            with self._stand_in(idle) as copy:
+                self._fitted(rows).write.insertInto(copy.identifier, overwrite=True)
+            self._switch("", live, idle)
+            self._empty({(): live})
             _log.info("replaced the content of %s, now in %s", self.identifier, idle.uri)
 
-    def forget_previous_content(self) -> None:
-        """Overwrite what the last replacement left in the idle folder, when rows must be erased."""
-        if not self.partition_columns():
-            self.replace(self.read())
-
     def replace_partitions(self, rows: DataFrame, outdated: Iterable[Sequence]) -> None:
-        """Replace the partitions that rows fall in, and empty the other `outdated` ones.
+        """Replace the partitions that rows fall in, and drop the other `outdated` ones.
 
-        The rest are not touched. Nothing is replaced before every task has succeeded.
+        The rest are not touched. Rows may be computed from the outdated partitions, which are
+        switched one after another in the order given, once every task has succeeded.
         """
-        definition = self.describe()
-        split = definition.get("partition_columns", [])
+        split = self.partition_columns()
         if not split or self.partition_by not in ((), tuple(split)):
             raise ColumnMismatch(f"{self.identifier} is split by {split}, not {self.partition_by}")
-        overwriting = {"format": definition["provider"], "mode": "overwrite", **_OPTIONS}
+        known, (home, standby) = self.partitions(), _twins(self.folder_of())
+        outdated = [values for values in map(as_partition, outdated) if values in known]
+        live = {values: self.folder_of(values) for values in outdated}
+        idle = {
+            values: (standby if home.contains(folder) else home).child(known[values])
+            for values, folder in live.items()
+        }
+
         seen = Observation()
         partitions = F.collect_set(F.array(*(F.col(name).cast("string") for name in split)))
-        writer = self._fitted(rows).observe(seen, partitions.alias("partitions")).write
-        writer = writer.partitionBy(*split).option("partitionOverwriteMode", "dynamic")
-        writer.save(definition["location"], **overwriting)
-
-        written = {ddl.partition(split, values) for values in seen.get["partitions"]}
-        emptied = {ddl.partition(split, values) for values in outdated} - written
-        if written or emptied:
-            self.alter(f"ADD IF NOT EXISTS {' '.join(written | emptied)}")
-        for partition in emptied:
-            nothing = self.read().drop(*split).limit(0)
-            nothing.write.save(self.describe(partition)["location"], **overwriting)
+        with self._stand_in(home, idle, overwrite_mode="dynamic") as copy:
+            observed = self._fitted(rows).observe(seen, partitions.alias("partitions"))
+            observed.write.insertInto(copy.identifier, overwrite=True)
+            written, names = set(map(tuple, seen.get["partitions"])), copy.partitions()
+
+        self.add_partitions({values: home.child(names[values]) for values in written - set(known)})
+        live |= {values: self.folder_of(values) for values in (written & set(known)) - set(live)}
+        retired = {}
+        for values, folder in live.items():
+            successor = idle.get(values) or home.child(known[values])
+            if values not in written:
+                self.alter(f"DROP {ddl.partition(split, values)}")
+            elif successor.uri == folder.uri:
+                continue
+            else:
+                self._switch(ddl.partition(split, values), folder, successor)
+            retired[values] = folder
+        # A dropped partition must not come back from what a stopped run left in its twin.
+        self._empty({values: idle[values] for values in idle.keys() - written})
+        self._empty(retired)
         self.spark.catalog.refreshTable(self.identifier)
-        _log.info("replaced %d partitions of %s", len(written | emptied), self.identifier)
+        _log.info("replaced %d partitions of %s", len(written | set(live)), self.identifier)
+
+    def forget_previous_content(self) -> None:
+        """Empty the idle folders, in case a stopped run has left rows there that must be erased."""
+        places = self.partitions() if self.partition_columns() else {(): ""}
+        live = {self.folder_of(values).uri for values in places}
+        for root in _twins(self.folder_of()):
+            twins = {values: root.child(name) for values, name in places.items()}
+            self._empty({values: twin for values, twin in twins.items() if twin.uri not in live})
+
+    @contextmanager
+    def _existing_for(self, schema: T.StructType) -> Iterator[None]:
+        """Have the table exist for a block. If it was created for one that fails, it goes again."""
+        is_new = not self.attach(schema)
+        if is_new:
+            self._create_empty(schema)
+        try:
+            yield
+        except BaseException:
+            if is_new:
+                self.drop()
+            raise
 
     def _create_empty(self, schema: T.StructType) -> None:
-        self._register(Folder(self.spark, self.location), schema, self.partition_by, self.bucket_by)
+        self._register(Folder(self.spark, self.location), schema, self.partition_by)
 
     def _register(
-        self,
-        folder: Folder,
-        columns: Iterable[T.StructField],
-        partition_by: Sequence[str],
-        bucket_by: Sequence[str] = (),
+        self, folder: Folder, columns: Iterable[T.StructField], partition_by: Sequence[str]
     ) -> None:
         self.create_database()
         folder.create()
-        buckets = self.spark.conf.get("spark.sql.shuffle.partitions")
+        defaults = {} if self.format.lower() in _FILE_FORMATS else _TABLE_FORMAT_PROPERTIES
+        properties = {**defaults, **self.properties}
         clauses = [
             f"CREATE TABLE {self.identifier} ({ddl.column_list(columns)}) USING {self.format}",
-            f"OPTIONS ({ddl.pair_list(_OPTIONS)}) {ddl.location(folder.uri)}",
+            f"OPTIONS ({ddl.pair_list(WRITE_OPTIONS)}) {ddl.location(folder.uri)}",
             f"PARTITIONED BY ({ddl.name_list(partition_by)})" if partition_by else "",
-            ddl.buckets(bucket_by, buckets) if bucket_by else "",
-            f"TBLPROPERTIES ({ddl.pair_list(self.properties)})" if self.properties else "",
+            f"TBLPROPERTIES ({ddl.pair_list(properties)})" if properties else "",
         ]
         self.spark.sql(" ".join(clauses))
         _log.info("registered %s at %s", self.identifier, folder.uri)
@@ -182,19 +257,41 @@ class Table(CatalogEntry):
         if self.format != "parquet":
             return
         if "compression" not in self.describe().get("storage_properties", {}):
-            self.alter(f"SET SERDEPROPERTIES ({ddl.pair_list(_OPTIONS)})")
+            self.alter(f"SET SERDEPROPERTIES ({ddl.pair_list(WRITE_OPTIONS)})")
 
-    def _write_copy(self, rows: DataFrame, folder: Folder) -> None:
-        """Make a folder hold rows in the table's own layout, through a passing catalog entry."""
-        rows = self._fitted(rows)
+    @contextmanager
+    def _stand_in(
+        self,
+        root: Folder,
+        partitions: Mapping[Partition, Folder] | None = None,
+        overwrite_mode: str = "static",
+    ) -> Iterator[CatalogEntry]:
+        """Lend an external table like this one, through which to write to other folders."""
         self._adopt_options()
-        copy = f"{self.namespace}.{_STANDBY}_{uuid.uuid4().hex}"
-        self.spark.sql(f"CREATE TABLE {copy} LIKE {self.identifier} {ddl.location(folder.uri)}")
+        copy = CatalogEntry(self.spark, self.database, f"{_STANDBY}_{uuid.uuid4().hex}")
+        like = f"LIKE {self.identifier} {ddl.location(root.uri)}"
+        self.spark.sql(f"CREATE TABLE {copy.identifier} {like}")
         try:
-            rows.write.insertInto(copy, overwrite=True)
+            copy.alter(f"SET SERDEPROPERTIES (partitionOverwriteMode = '{overwrite_mode}')")
+            copy.add_partitions(partitions or {})
+            yield copy
         finally:
-            # The entry is external, so its files stay.
-            self.spark.sql(f"DROP TABLE {copy}")
+            copy.drop()
+
+    def _switch(self, partition: str, live: Folder, idle: Folder) -> None:
+        self.alter(f"{partition} SET {ddl.location(idle.uri)}")
+        idle.touch(f"{_GENERATION}{_generation(live) + 1}")
+
+    def _empty(self, retired: Mapping[Partition, Folder]) -> None:
+        """Overwrite with no rows the folders that the table or some partitions have left."""
+        retired = {values: folder for values, folder in retired.items() if folder.holds_data()}
+        nothing = self.spark.table(self.identifier).limit(0).write
+        if () in retired:
+            with self._stand_in(retired[()]) as copy:
+                nothing.insertInto(copy.identifier, overwrite=True)
+        elif retired:
+            with self.folder_of().staging() as root, self._stand_in(root, retired) as copy:
+                nothing.insertInto(copy.identifier, overwrite=True)
 
     def _fitted(self, rows: DataFrame) -> DataFrame:
         """Check the rows' columns against the table's, and put them in its order."""
@@ -202,10 +299,10 @@ class Table(CatalogEntry):
         return rows.select(*map(ddl.quote_name, self.spark.table(self.identifier).columns))
 
 
-def _twin(location: str) -> str:
-    """Give the standby folder for a table's own location, and the other way about."""
-    own = location.rstrip("/").removesuffix(beside("", _STANDBY))
-    return own if own != location.rstrip("/") else beside(own, _STANDBY)
+def _twins(either: Folder) -> tuple[Folder, Folder]:
+    """Give a table's own location and its standby folder, from either of them."""
+    own = either.uri.removesuffix(beside("", _STANDBY))
+    return Folder(either.spark, own), Folder(either.spark, beside(own, _STANDBY))
 
 
 def _generation(folder: Folder) -> int:
@@ -214,8 +311,16 @@ def _generation(folder: Folder) -> int:
     return max((int(name.removeprefix(_GENERATION)) for name in markers), default=0)
 
 
+def _live_roots(roots: Sequence[Folder], split: Sequence[str]) -> dict[str, Folder]:
+    """Tell for each partition's folder name, or for '' without any, which root has its rows."""
+    pattern = "/".join(f"{literal_glob(name)}=*" for name in split)
+    names = {name for root in roots for name in root.names(pattern)} if split else {""}
+    live = {name: max(roots, key=lambda root: _generation(root.child(name))) for name in names}
+    return {name: root for name, root in live.items() if root.child(name).holds_data()}
+
+
 def _partition_names(folder: Folder) -> list[str]:
     names: list[str] = []
     while found := folder.names("/".join(["[!_.]*=*"] * (len(names) + 1))):
-        names.append(found[0].partition("=")[0])
+        names = [part.partition("=")[0] for part in found[0].split("/")]
     return names

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartline.functions import json_text
+from chartline.functions.json_scan import object_texts
 
 # A file's status. Only the first two give documents.
 OK = "ok"
@@ -18,6 +19,7 @@ MISFIT = "misfit"  # An object does not fit the schema.
 NOT_DOCUMENTS = "not_documents"  # The first value is no object, nor an array of objects.
 MALFORMED = "malformed"  # There is no complete first value.
 BLANK = "blank"
+UNREADABLE = "unreadable"  # The bytes are no text, or their compression is broken.
 
 
 def parse_files(files: DataFrame) -> DataFrame:
@@ -38,6 +40,7 @@ def parse_files(files: DataFrame) -> DataFrame:
         F.when(whole.isNotNull(), OK)
         .when(first.isNotNull(), TRAILING)
         .when(first_text.isNotNull(), MISFIT)
+        .when(text.isNull(), UNREADABLE)
         .when(json_text.is_blank(text), BLANK)
         .when(json_text.starts_with_array_or_scalar(text), NOT_DOCUMENTS)
         .otherwise(MALFORMED)
@@ -56,3 +59,16 @@ def damaged(parsed: DataFrame) -> DataFrame:
 def documents_of(parsed: DataFrame, *keep: str) -> DataFrame:
     """Give one row per document of the parsed files, after the files' `keep` columns."""
     return parsed.select(*keep, F.inline("documents"))
+
+
+def with_document_texts(parsed: DataFrame) -> DataFrame:
+    """Add `texts`: each of the parsed documents exactly as it was sent.
+
+    They are cut out in the JVM. Only a file that is nested too deeply for that goes to Python.
+    """
+    content, count = F.col("content"), F.size("documents")
+    too_deep = F.when(F.size("texts") < count, content)
+    texts = F.slice(F.coalesce(object_texts(too_deep), "texts", F.array()), 1, count)
+    # As a generator's output, a list is not computed again for each use.
+    cut = parsed.withColumn("texts", F.explode(F.array(json_text.leading_object_texts(content))))
+    return cut.withColumn("texts", F.explode(F.array(texts)))

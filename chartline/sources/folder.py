@@ -1,64 +1,50 @@
-"""The source folder: JSON files at any depth, each holding one document or an array of them."""
+"""The source folder: JSON files at any depth, each holding one document or an array of them.
+
+The executors list the folder into a table, so the number of files is no limit to any one process.
+"""
 
 import math
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from chartline.functions.dates import in_utc
 from chartline.functions.json_text import STRICT_JSON
+from chartline.schemas import SOURCE_FILE
+from chartline.sources.file_access import ENTRY, read, walk
 from chartline.storage import Folder, literal_glob
+from chartline.workspace import checkpoint, checkpoint_counting
 
-# Up to this many backdated files are picked out of the listing by name.
-MAX_NAMED_FILES = 10_000
+# A task lists for this long before it hands its remaining subfolders on to other tasks.
+WALK_SECONDS = 2.0
 
 _TASK_BYTES = 128 * 1024 * 1024
-_MAX_MERGED_SPLITS = 64
+# Opening a file takes about as long as reading so many bytes.
+_OPEN_COST_BYTES = 32 * 1024
 
 
-def read_folder(spark: SparkSession, root: str) -> DataFrame:
-    """Give path (below the root), modified_at and content for every file, whatever its ending.
+def read_folder(spark: SparkSession, root: str, line_delimited: bool = False) -> DataFrame:
+    """Give path (below the root), modified_at and content for every file, whatever its name.
 
-    Folder names like dt=... add no column. As with all of Spark's readers, files of no bytes and
-    names starting with '_' or '.' are not data.
+    Only Hadoop's markers are left out (see MARKER_NAME). A file may be compressed with gzip, bzip2
+    or zstd, and be in any encoding of JSON; its content is null if it cannot be decoded. With
+    `line_delimited`, each line of a file is a row of its own.
     """
-    files = _scan(spark, root)
-    # The listing already holds the total size, but PySpark has no method that returns it.
-    listing = files._jdf.queryExecution().analyzed().collectLeaves().head()
-    return _contents(files, int(listing.stats().sizeInBytes()))
-
+    return read_files(list_files(spark, root), root, line_delimited)
 
-def read_new_files(spark: SparkSession, root: str, known: DataFrame) -> DataFrame:
-    """Read like read_folder, but only the files whose path is not among the `known` ones.
 
-    The listing alone tells which these are: all that are younger than every known file, and the
-    few that arrived backdated. No known file is opened, unless the backdated ones are too many to
-    name. Then everything from the oldest of them on is read, and a join drops what is known.
-    """
-    files, known = _scan(spark, root), known.select("path")
-    modified, is_new = F.unix_micros("modified"), F.col("known").isNull()
-    listing = files.join(known.withColumn("known", F.lit(True)), "path", "left")
-    new_bytes, oldest_new, newest_known = listing.agg(
-        F.sum(F.when(is_new, F.col("length"))),
-        F.min(F.when(is_new, modified)),
-        F.max(F.when(~is_new, modified)),
-    ).first()
-    if oldest_new is None:
-        return _contents(files.limit(0), 0)
-
-    since_oldest = files.where(modified >= oldest_new)
-    if newest_known is None or newest_known < oldest_new:
-        return _contents(since_oldest, new_bytes)
-
-    backdated = listing.where(is_new & (modified <= newest_known)).select("uri")
-    named = [uri for (uri,) in backdated.take(MAX_NAMED_FILES + 1)]
-    if len(named) > MAX_NAMED_FILES:
-        return _contents(since_oldest, new_bytes).join(known, "path", "left_anti")
-    return _contents(files.where((modified > newest_known) | F.col("uri").isin(named)), new_bytes)
+def read_new_files(
+    spark: SparkSession, root: str, known: DataFrame, line_delimited: bool = False
+) -> DataFrame:
+    """Read like read_folder, but open only the files whose path is not among the `known` ones."""
+    new = list_files(spark, root).join(known.select("path"), "path", "left_anti")
+    return read_files(new, root, line_delimited)
 
 
 def read_inferred(spark: SparkSession, root: str) -> DataFrame:
-    """Read the folder with whatever schema Spark infers, to explore a source of unknown shape.
+    """Read with Spark's own reader and whatever schema it infers, to explore an unknown source.
 
     This costs a second pass, and the types follow the data. Jobs use the declared schema.
     """
@@ -66,32 +52,34 @@ def read_inferred(spark: SparkSession, root: str) -> DataFrame:
     return reader.json(literal_glob(root))
 
 
-def _scan(spark: SparkSession, root: str) -> DataFrame:
-    """List the folder. A filter on `uri` or `modified` applies before any file is opened."""
-    folder = Folder(spark, root).uri
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    return reader.load(literal_glob(folder) + "/").select(
-        F.substr("path", F.lit(len(folder) + 2)).alias("path"),
-        F.col("_metadata.file_path").alias("uri"),
-        F.col("_metadata.file_modification_time").alias("modified"),
-        "length",
-        "content",
-    )
+def list_files(spark: SparkSession, root: str) -> DataFrame:
+    """Give path, modified_at and size of every file that lies below a root at this moment."""
+    uri, seconds = Folder(spark, root).uri, WALK_SECONDS
 
+    def list_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return walk(uri, (path for batch in batches for path in batch["path"].to_pylist()), seconds)
 
-def _contents(files: DataFrame, size: int) -> DataFrame:
-    """Read listed files of `size` bytes in all, in tasks that are sized by those bytes.
+    schema = from_arrow_schema(ENTRY, prefer_timestamp_ntz=True)
+    folders, files = spark.range(1, numPartitions=1).select(F.lit("").alias("path")), None
+    while True:
+        listed = folders.mapInArrow(list_partition, schema)
+        entries, unvisited = checkpoint_counting(listed, F.col("is_folder"))
+        found = entries.where("NOT is_folder").drop("is_folder")
+        files = found if files is None else files.union(found)
+        if not unvisited:
+            return files
+        tasks = min(unvisited, 4 * spark.sparkContext.defaultParallelism)
+        folders = entries.where("is_folder").select("path").repartition(tasks)
 
-    Spark charges megabytes for opening a file. With documents of a few kilobytes, each task, and
-    so each file written from it, would otherwise hold just a few dozen of them.
-    """
-    tasks = max(
-        files.sparkSession.sparkContext.defaultParallelism,
-        math.ceil(size / _TASK_BYTES),
-        math.ceil(files.rdd.getNumPartitions() / _MAX_MERGED_SPLITS),
-    )
-    return files.coalesce(tasks).select(
-        "path",
-        in_utc(F.col("modified")).alias("modified_at"),
-        F.col("content").cast("string").alias("content"),
-    )
+
+def read_files(listing: DataFrame, root: str, line_delimited: bool = False) -> DataFrame:
+    """Read the files of a listing, in tasks that are sized by their bytes."""
+    uri, seen = Folder(listing.sparkSession, root).uri, Observation()
+
+    def read_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return read(uri, (file for batch in batches for file in batch.to_pylist()), line_delimited)
+
+    listing = checkpoint(listing.observe(seen, F.sum(F.col("size") + _OPEN_COST_BYTES).alias("work")))
+    cores = listing.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil((seen.get["work"] or 0) / _TASK_BYTES))
+    return listing.repartition(tasks, "path").mapInArrow(read_partition, SOURCE_FILE)

@@ -1,5 +1,6 @@
 """The few folder operations that jobs need, on any file system that Spark can reach."""
 
+import copy
 import re
 import uuid
 from collections.abc import Iterator
@@ -7,19 +8,31 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_HADOOP = "org.apache.hadoop.fs"
+
 
 class Folder:
     """A folder on the cluster's storage. Names given to its methods are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self.spark = spark
+        self._new_path = getattr(spark._jvm, f"{_HADOOP}.Path")
+        self._settings = spark._jsparkSession.sessionState().newHadoopConf()
         root = self._new_path(path)
-        self._files = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._files = root.getFileSystem(self._settings)
         self.uri: str = self._files.makeQualified(root).toString().rstrip("/")
 
     def path(self, name: str = "") -> str:
         return f"{self.uri}/{name}"
 
+    def child(self, name: str) -> "Folder":
+        return self._elsewhere(self.path(name))
+
+    def parent(self) -> "Folder":
+        """Give the folder that holds this one. The root of a store is its own parent."""
+        parent = self._at("").getParent()
+        return self if parent is None else self._elsewhere(parent.toString())
+
     def exists(self, name: str = "") -> bool:
         return self._files.exists(self._at(name))
 
@@ -27,10 +40,17 @@ class Folder:
         """Tell whether another folder is this one, or lies somewhere below it."""
         return other.path().startswith(self.path())
 
+    def shares_store_with(self, other: "Folder") -> bool:
+        return self._files.getUri().equals(other._files.getUri())
+
     def names(self, pattern: str = "*") -> list[str]:
-        """List the last name of each entry that matches a glob pattern."""
-        found = self._files.globStatus(self._new_path(f"{literal_glob(self.uri)}/{pattern}"))
-        return [status.getPath().getName() for status in found or ()]
+        """List the entries that match a glob pattern, which may reach into subfolders."""
+        paths = (entry.getPath().toString().split("/") for entry in self._matches(pattern))
+        return ["/".join(parts[-1 - pattern.count("/") :]) for parts in paths]
+
+    def size(self, pattern: str) -> int:
+        """Sum the bytes of the files that match a glob pattern."""
+        return sum(entry.getLen() for entry in self._matches(pattern))
 
     def holds_data(self) -> bool:
         """Tell whether there is anything here that Spark's readers would not skip as hidden."""
@@ -48,28 +68,52 @@ class Folder:
     def touch(self, name: str) -> None:
         self._files.create(self._at(name)).close()
 
-    def move(self, name: str, new_name: str) -> None:
-        """Give an entry a new name that is not yet taken."""
-        target = self._at(new_name)
-        if self._files.exists(target):
-            raise FileExistsError(self.path(new_name))
+    def move_into(self, target: "Folder", pattern: str) -> None:
+        """Move the entries that match a pattern to another folder: all of them, or on error none."""
+        target.create()
+        moved = []
+        try:
+            for name in self.names(pattern):
+                if not self._files.rename(self._at(name), target._at(name)):
+                    raise OSError(f"could not move {self.path(name)} to {target.uri}")
+                moved.append(name)
+        except BaseException:
+            for name in moved:
+                self._files.rename(target._at(name), self._at(name))
+            raise
+
+    def move_over(self, name: str, path: str) -> None:
+        """Put a file in the place of another, if there is one, in a single step."""
+        target, jvm = self._new_path(path), self.spark._jvm
         self._files.mkdirs(target.getParent())
-        if not self._files.rename(self._at(name), target):
-            raise OSError(f"could not move {self.path(name)} to {self.path(new_name)}")
+        option = getattr(jvm, f"{_HADOOP}.Options$Rename")
+        options = self.spark.sparkContext._gateway.new_array(option, 1)
+        options[0] = option.OVERWRITE
+        context = getattr(jvm, f"{_HADOOP}.FileContext")
+        context.getFileContext(target.toUri(), self._settings).rename(self._at(name), target, options)
 
     @contextmanager
-    def staging(self) -> Iterator[str]:
+    def staging(self) -> Iterator["Folder"]:
         """Make a hidden subfolder under a fresh name, and remove it again afterwards."""
-        name = f"_staging_{uuid.uuid4().hex}"
-        self._files.mkdirs(self._at(name))
+        fresh = self.child(f"_staging_{uuid.uuid4().hex}")
+        work = fresh.child("work")
+        work.create()
         try:
-            yield name
+            yield work
         finally:
-            self._files.delete(self._at(name), True)
+            self._files.delete(fresh._at(""), True)
 
     def _at(self, name: str):
         return self._new_path(self.path(name))
 
+    def _elsewhere(self, uri: str) -> "Folder":
+        other = copy.copy(self)
+        other.uri = uri.rstrip("/")
+        return other
+
+    def _matches(self, pattern: str):
+        return self._files.globStatus(self._new_path(f"{literal_glob(self.uri)}/{pattern}")) or ()
+
 
 def literal_glob(path: str) -> str:
     """Escape a path for the readers, which would otherwise take it as a pattern."""

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chartline.functions.conditions import code_set
-from chartline.operators.joins import join_with_nulls
-from chartline.operators.reuse import reused
-from chartline.operators.versions import VERSION_ORDER, dated, greatest_per_key, identified
+from chartline.operators.versions import VERSION_ORDER, dated, identified
 from chartline.schemas import MONTH
+from chartline.sinks.catalog import in_partitions
+from chartline.sinks.merge import plan_merge
 from chartline.sources.lake import feed_path
 from chartline.streaming.job import RunningAggregate, StreamJob
 from chartline.streaming.keyed_table import KeyedTable
@@ -23,57 +23,45 @@ _COUNTS = "tenantId bigint, ano int, mes int, chapter_code string, events bigint
 class ChapterCounts(StreamJob):
     """Counts events per tenant, month and diagnosis chapter.
 
-    A second table remembers what each event contributes. A later version withdraws that and adds
-    its own, so a batch touches only the counts that it changes.
+    A second table, split by month, has each event's latest chapters. A batch is merged into it, and
+    the months that this changes are counted afresh, so no earlier contribution can linger.
     """
 
     name = "chapter_counts"
 
     def __init__(self, workspace: Workspace):
         super().__init__(workspace)
-        self._counts = KeyedTable(workspace, self.name, _CELL, live="events > 0")
-        self._events = KeyedTable(workspace, "counted_events", ["eventId"], VERSION_ORDER)
+        self._counts = workspace.table(self.name)
+        self._events = workspace.table("counted_events", MONTH)
 
     def transform(self, feed: DataFrame) -> DataFrame:
         chapters = code_set("diagnosis", "chapter").alias("chapters")
         versions = dated(identified(feed))
-        return versions.select("eventId", *VERSION_ORDER, "tenantId", *MONTH, chapters)
+        return versions.select("eventId", "updatedAt", "delivery_id", "tenantId", chapters, *MONTH)
 
     def create_tables(self, schema: T.StructType) -> None:
         self._events.create_if_absent(schema)
+        self._events.recover_partitions()
         self._counts.create_if_absent(T.StructType.fromDDL(_COUNTS))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        with reused(greatest_per_key(batch, ["eventId"], VERSION_ORDER)) as arrived:
-            counted = self._events.before(batch_id, arrived)
-            paired = arrived.join(
-                counted.select("eventId", F.struct("*").alias("old")), "eventId", "left"
+        merge = plan_merge(self._events, batch)
+        if months := merge.gaining | merge.losing:
+            recounted = (
+                merge.rows_after(months)
+                .where(F.col("mes").isNotNull())
+                .withColumn("chapter_code", F.explode("chapters"))
+                .groupBy(*_CELL)
+                .agg(F.count("*").alias("events"))
             )
-            old_version = F.struct(*(f"old.{name}" for name in VERSION_ORDER))
-            with reused(paired.where(F.struct(*VERSION_ORDER) > old_version)) as revised:
-                self._counts.upsert(self._new_counts(revised, batch_id), batch_id)
-                self._events.upsert(revised.drop("old").hint("rebalance"), batch_id)
+            unchanged = self._counts.read().where(~in_partitions(MONTH, months))
+            # The counts go first: once the events are merged, a repeated batch finds nothing to do.
+            self._counts.replace(unchanged.unionByName(recounted).hint("rebalance"))
+            merge.apply()
 
     def read(self) -> DataFrame:
         return self._counts.read()
 
-    def _new_counts(self, revised: DataFrame, batch_id: int) -> DataFrame:
-        def cells(versions: DataFrame, change: int) -> DataFrame:
-            chapter = F.explode("chapters").alias("chapter_code")
-            return versions.select("tenantId", *MONTH, chapter, F.lit(change).alias("change"))
-
-        changes = (
-            cells(revised, 1)
-            .unionByName(cells(revised.select("old.*"), -1))
-            .where(F.col("mes").isNotNull())
-            .groupBy(*_CELL)
-            .agg(F.sum("change").alias("change"))
-            .where(F.col("change") != 0)
-        )
-        events = F.coalesce("events", F.lit(0)) + F.col("change")
-        counts = join_with_nulls(changes, self._counts.before(batch_id), _CELL, "left")
-        return counts.select(*_CELL, events.alias("events"))
-
 
 class UnresolvedEvents(RunningAggregate):
     """Lists the triaged events without a resolution for which nothing has landed in 48 hours.

@@ -8,13 +8,16 @@ from chartline.functions.dates import month_start, utc_literal
 from chartline.operators.balance import gathered
 from chartline.operators.flatten import flatten
 from chartline.operators.reuse import reused
-from chartline.operators.versions import VERSION_ORDER, dated, greatest_per_key, identified
+from chartline.operators.versions import dated, greatest_per_key, identified
 from chartline.plans.reports.scope import report_columns
+from chartline.schemas import MONTH, REPORT
+from chartline.sinks.merge import plan_merge
 from chartline.sources.lake import feed_path
 from chartline.streaming.job import StreamJob
-from chartline.streaming.keyed_table import KeyedTable
 from chartline.workspace import Workspace, scratch
 
+_VERSION = ("updatedAt", "delivery_id")
+
 
 class FlatDeliveries(StreamJob):
     """Appends every delivery to a flat table exactly once, however late its retries come.
@@ -58,25 +61,30 @@ class FlatDeliveries(StreamJob):
 
 
 class CurrentRecords(StreamJob):
-    """Keeps each event's latest report row. Versions decide, not the order of their arrival."""
+    """Keeps each event's latest report row. Versions decide, not the order of their arrival.
+
+    The table is split by month, so reading one opens no other, and a batch rewrites only those in
+    which it replaces a row.
+    """
 
     name = "current_records"
 
     def __init__(self, workspace: Workspace):
         super().__init__(workspace)
-        self._records = KeyedTable(workspace, self.name, ["eventId"], VERSION_ORDER)
+        self._table = workspace.table(self.name, MONTH)
 
     def transform(self, feed: DataFrame) -> DataFrame:
-        return dated(identified(feed)).select(*report_columns(), *VERSION_ORDER)
+        return dated(identified(feed)).select(*report_columns(), *_VERSION)
 
     def create_tables(self, schema: T.StructType) -> None:
-        self._records.create_if_absent(schema, hidden=["event_date"])
+        self._table.create_if_absent(schema)
+        self._table.recover_partitions()
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._records.upsert(greatest_per_key(batch, ["eventId"], VERSION_ORDER), batch_id)
+        plan_merge(self._table, batch).apply()
 
     def read(self) -> DataFrame:
-        return self._records.read()
+        return self._table.read().select(*REPORT.names, *_VERSION)
 
 
 def stream_raw_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

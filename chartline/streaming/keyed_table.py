@@ -1,4 +1,4 @@
-"""A table with one row per key, which a stream updates at the cost of its changes alone."""
+"""The stored form of a running aggregate, which a stream updates at the cost of its changes."""
 
 from collections.abc import Sequence
 
@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chartline.operators.joins import broadcast_if_small, join_with_nulls
 from chartline.operators.versions import greatest_per_key
 from chartline.sinks.ddl import name_list
 from chartline.workspace import Workspace
@@ -18,32 +17,25 @@ COMPACT_EVERY = 50
 class KeyedTable:
     """The view `name` over the table `name`_changes, to which each batch appends.
 
-    A key's row is its greatest by `order`, and shows while it meets the SQL condition `live`.
+    A key's row is that of the latest batch, and shows while it meets the SQL condition `live`.
     A batch that is stored twice adds only copies, which the view hides.
     """
 
-    def __init__(
-        self,
-        workspace: Workspace,
-        name: str,
-        key: Sequence[str],
-        order: Sequence[str] = ("batch_id",),
-        live: str = "true",
-    ):
+    def __init__(self, workspace: Workspace, name: str, key: Sequence[str], live: str = "true"):
         self.identifier = workspace.table(name).identifier
         self._changes = workspace.table(f"{name}_changes")
-        self._key, self._order, self._live = key, order, live
+        self._key, self._live = key, live
 
-    def create_if_absent(self, schema: T.StructType, hidden: Sequence[str] = ()) -> None:
+    def create_if_absent(self, schema: T.StructType) -> None:
         self._changes.create_if_absent(T.StructType([*schema]).add("batch_id", T.LongType()))
         self._changes.spark.sql(
             f"""
             CREATE VIEW IF NOT EXISTS {self.identifier} AS
-            SELECT {name_list([name for name in schema.names if name not in hidden])}
+            SELECT {name_list(schema.names)}
             FROM (
                 SELECT latest.*
                 FROM (
-                    SELECT max_by(struct(*), struct({name_list(self._order)})) AS latest
+                    SELECT max_by(struct(*), batch_id) AS latest
                     FROM {self._changes.identifier}
                     GROUP BY {name_list(self._key)}
                 )
@@ -55,24 +47,11 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Insert or replace the keys of a batch's rows."""
         if batch_id and batch_id % COMPACT_EVERY == 0:
-            self._changes.replace(self._latest(self._earlier(batch_id)).where(self._live))
+            latest = greatest_per_key(self._changes.read(), self._key, ["batch_id"])
+            self._changes.replace(latest.where(self._live))
         self._changes.append(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
 
-    def before(self, batch_id: int, keys: DataFrame | None = None) -> DataFrame:
-        """Give all rows, or some keys', as they were before a batch, even a partly stored one."""
-        changes = self._earlier(batch_id)
-        if keys is not None:
-            wanted = broadcast_if_small(keys.select(*self._key))
-            changes = join_with_nulls(changes, wanted, self._key, "left_semi")
-        return self._latest(changes).drop("batch_id")
-
     def read(self) -> DataFrame:
         spark = self._changes.spark
         spark.catalog.refreshTable(self._changes.identifier)
         return spark.table(self.identifier)
-
-    def _earlier(self, batch_id: int) -> DataFrame:
-        return self._changes.read().where(F.col("batch_id") < batch_id)
-
-    def _latest(self, changes: DataFrame) -> DataFrame:
-        return greatest_per_key(changes, self._key, self._order)

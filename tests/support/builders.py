@@ -89,12 +89,13 @@ def write_lake(folder: Path, **tables: Sequence[dict]) -> str:
 
 
 def write_folder(root: Path, files: Mapping[str, object], modified: datetime | None = None) -> str:
-    """Write source files: a text as it is, anything else as JSON."""
+    """Write source files: a text or bytes as they are, anything else as JSON."""
     root.mkdir(parents=True, exist_ok=True)
     for path, content in files.items():
         target = root / path
         target.parent.mkdir(parents=True, exist_ok=True)
-        target.write_bytes(source_file(path, content)["content"].encode())
+        is_raw = isinstance(content, bytes)
+        target.write_bytes(content if is_raw else source_file(path, content)["content"].encode())
         if modified:
             seconds = modified.replace(tzinfo=timezone.utc).timestamp()
             os.utime(target, (seconds, seconds))

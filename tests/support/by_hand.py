@@ -25,6 +25,12 @@ def _refuse(word):
 decode = json.JSONDecoder(parse_int=Number, parse_float=Number, parse_constant=_refuse).raw_decode
 
 
+def kind_of(value) -> str:
+    if isinstance(value, Number):
+        return "long" if value.is_long() else "double"
+    return {dict: "struct", list: "array", str: "string", bool: "boolean"}[type(value)]
+
+
 def fits(value, kind: T.DataType = DOCUMENT) -> bool:
     if value is None or isinstance(kind, T.StringType):
         return True

@@ -3,7 +3,7 @@
 import re
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def executed_steps(result: DataFrame) -> list:
@@ -25,6 +25,10 @@ def fields_read(result: DataFrame) -> set[str]:
     return set(re.findall(r"(\w+):", "".join(schemas)))
 
 
+def files_read(scan) -> int:
+    return scan.metrics().apply("numFiles").value()
+
+
 def rows_shuffled(exchange) -> int:
     return exchange.metrics().apply("shuffleRecordsWritten").value()
 
@@ -39,6 +43,11 @@ def most_rows_in_one_task(result: DataFrame) -> float:
     return fullest
 
 
+def jobs_started(spark: SparkSession) -> int:
+    """Count the jobs of all threads so far."""
+    return spark.sparkContext._jsc.sc().dagScheduler().numTotalJobs()
+
+
 def _steps(step) -> Iterator:
     yield step
     if step.nodeName() == "AdaptiveSparkPlan":

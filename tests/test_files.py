@@ -8,11 +8,13 @@ from pathlib import Path
 import pytest
 from pyspark.sql import types as T
 
+from chartline.functions import json_scan
 from chartline.plans.files import health, repack, structure
+from chartline.plans.ingest.raw import run_ingest
 from chartline.schemas import DOCUMENT, HEADER, SOURCE_FILE
 from chartline.sources import lake
 from chartline.sources.documents import documents_of, parse_files
-from chartline.sources.folder import read_folder, read_inferred, read_new_files
+from chartline.sources.folder import read_folder, read_inferred
 from tests.support import by_hand
 from tests.support.builders import document, frame, read_rows, source_file, write_folder
 from tests.support.compare import assert_same_rows, values_of
@@ -45,6 +47,13 @@ def test_a_number_in_a_text_field_keeps_its_spelling(spark):
     assert dict(found.select("content", "eventId").collect()) == texts
 
 
+def test_a_value_taken_whole_does_not_depend_on_its_neighbours(spark):
+    whole = '{"eventId": "a", "eventTypeName": {"code": 5, "title": [{"name": 1.25}, "}"]}}'
+    texts = [whole, f'[{whole}, {{"eventId": 1.25}}]', f'[{{"other": 1e3}}, {whole}]']
+    found = documents_of(parse_files(files_frame(spark, texts))).where("eventId = 'a'")
+    assert values_of(found, "eventTypeName") == ['{"code":5,"title":[{"name":1.25},"}"]}'] * 3
+
+
 def test_parsing_equals_doing_it_by_hand(spark, any_lake):
     expected = [
         {"path": file["path"], **found}
@@ -55,33 +64,6 @@ def test_parsing_equals_doing_it_by_hand(spark, any_lake):
     assert_same_rows(documents_of(parsed, "path"), expected)
 
 
-def test_a_folder_reads_like_its_archive(spark, awkward_lake, tmp_path):
-    files = [file for file in read_rows(awkward_lake, "timeline_files") if file["content"]]
-    root = tmp_path / "odd [root] {a,b}"
-    for file in files:
-        write_folder(root, {file["path"]: file["content"]}, file["modified_at"])
-    assert_same_rows(read_folder(spark, f"{root}/"), files)
-
-
-@pytest.mark.parametrize("named_limit", [10, 0])
-def test_new_files_are_found_whatever_their_age(spark, tmp_path, monkeypatch, named_limit):
-    monkeypatch.setattr("chartline.sources.folder.MAX_NAMED_FILES", named_limit)
-    new = {"by hand/50%+[x] old": 2020, "as old as the known": 2023, "young": 2024}
-    for path, year in (new | {"known": 2023, "known too": 2021}).items():
-        write_folder(tmp_path, {path: path}, datetime(year, 1, 1))
-    known = spark.createDataFrame([("known",), ("known too",), ("gone",)], "path string")
-    assert values_of(read_new_files(spark, str(tmp_path), known), "content") == sorted(new)
-
-
-def test_known_files_are_not_opened_for_a_backdated_one(spark, tmp_path):
-    write_folder(tmp_path, {"backdated": "{}"}, datetime(2020, 1, 1))
-    write_folder(tmp_path, {"known": "too long to be read"}, datetime(2024, 1, 1))
-    session = spark.newSession()
-    session.conf.set("spark.sql.sources.binaryFile.maxLength", "5")
-    known = session.createDataFrame([("known",)], "path string")
-    assert values_of(read_new_files(session, str(tmp_path), known), "content") == ["{}"]
-
-
 def test_resent_files_are_grouped_by_their_text(spark, any_lake):
     arrivals = defaultdict(list)
     for file in read_rows(any_lake, "timeline_files"):
@@ -147,12 +129,6 @@ def test_the_run_ledger_follows_the_weekday_schedule(spark, any_lake):
     assert values_of(ledger, *ledger.columns) == expected
 
 
-def kind_of(value) -> str:
-    if isinstance(value, by_hand.Number):
-        return "long" if value.is_long() else "double"
-    return {dict: "struct", list: "array", str: "string", bool: "boolean"}[type(value)]
-
-
 def every_value(value, path=None):
     if path is not None:
         yield path, value
@@ -171,7 +147,7 @@ def test_the_inferred_schema_lists_every_path(spark, any_lake):
             values = list(every_value(found))
             filled.update({path for path, value in values if value is not None})
             for path, value in values:
-                kinds[path] |= set() if value is None else {kind_of(value)}
+                kinds[path] |= set() if value is None else {by_hand.kind_of(value)}
 
     def merged(seen: set) -> str:
         return min(seen) if len(seen) == 1 or seen == {"double", "long"} else "string"
@@ -298,3 +274,45 @@ def test_repacking_keeps_every_field_and_value(spark, any_lake, tmp_path):
             }
         )
     assert_same_rows(months, expected)
+
+
+def test_repacked_files_are_ingested_without_loss(spark, any_lake, workspace, tmp_path):
+    repack.pack_by_month(lake.archived_files(spark, any_lake), f"{tmp_path}/lines")
+    places = f"{tmp_path}/lines", workspace.folder("t")
+    table = run_ingest(spark, workspace.database, "t", *places, line_delimited=True)
+    files = read_rows(any_lake, "timeline_files")
+    documents = [found for file in files for found in by_hand.documents(file["content"])]
+    assert_same_rows(table.read(), [by_hand.flat_record(found) for found in documents])
+
+
+def test_sound_files_never_reach_python(spark, tmp_path, monkeypatch):
+    per_text = json_scan._per_text
+
+    def watched(scan, result, texts):
+        def refuse_values(text):
+            if "a value" in text:
+                raise ValueError("a sound file reached Python")
+            return scan(text)
+
+        return per_text(refuse_values, result, texts)
+
+    monkeypatch.setattr(json_scan, "_per_text", watched)
+    sound = [[document(f"a value {n}", n) | {"new": [n, n / 7 + 0.1]}] * 2 for n in range(50)]
+    files = files_frame(spark, map(json.dumps, sound))
+    assert values_of(structure.field_kinds(files), "documents") == [100]
+    assert ("new[]", "double,long") in values_of(structure.infer_fields(files), "field_path", "kinds")
+    assert values_of(structure.find_drift(files), "field_path", "files") == [("new", 50)]
+    assert values_of(repack.pack_by_month(files, f"{tmp_path}/lines"), "documents") == [100]
+
+
+def test_files_that_the_jvm_cannot_take_apart_still_count(spark, tmp_path):
+    deep = '{"deep": ' + "[" * 100 + "1.0" + "]" * 100 + "}"
+    files = files_frame(spark, [f"[{{}}, {deep}]", '{"a:1.5,b": 1, "a:1.5,b": "twice"}'])
+    fields = structure.infer_fields(files).where("kinds <> 'array'")
+    assert values_of(fields, "field_path", "kinds") == [
+        ("a:1.5,b", "string"),
+        ("deep" + "[]" * 100, "double"),
+    ]
+    assert values_of(structure.find_drift(files), "field_path") == ["a:1.5,b", "deep"]
+    repack.pack_by_month(files, f"{tmp_path}/lines")
+    assert deep in values_of(spark.read.text(f"{tmp_path}/lines"), "value")

@@ -24,6 +24,7 @@ from tests.support.builders import (
     write_folder,
 )
 from tests.support.compare import assert_same_rows, rows_of, run_sql, values_of
+from tests.support.failures import stopping
 
 FILES = {
     "a.json": document("a", diagnosis=[condition(1), None]),
@@ -38,6 +39,10 @@ def ingest(job, table: Table, root) -> Table:
     return job(table.spark, table.database, table.name, str(root), table.location)
 
 
+def data_files(workspace) -> set[Path]:
+    return set(Path(workspace.root).rglob("part-*.parquet"))
+
+
 def stop(*arguments, **options):
     raise InterruptedError
 
@@ -53,11 +58,34 @@ def test_ingest_creates_then_appends_and_quarantines(spark, workspace, tmp_path)
     assert ingest(raw.run_ingest, table, root).read().count() == 2 * len(LOADED)
 
 
-def test_ingest_equals_doing_it_by_hand(any_lake, workspace, tmp_path):
+def test_ingest_equals_doing_it_by_hand(spark, any_lake, workspace, tmp_path):
     files = {file["path"]: file["content"] for file in read_rows(any_lake, "timeline_files")}
     table = ingest(raw.run_ingest, workspace.table("records"), write_folder(tmp_path / "in", files))
     documents = [found for content in files.values() for found in by_hand.documents(content)]
     assert_same_rows(table.read(), [by_hand.flat_record(found) for found in documents])
+    assert values_of(spark.read.parquet(beside(table.location, "quarantine")), "path") == sorted(
+        path for path, content in files.items() if by_hand.examine(content)[0] != "ok"
+    )
+
+
+@pytest.mark.parametrize("job", [raw.run_ingest, incremental.run_incremental_ingest])
+def test_rows_are_written_once_and_never_cached(spark, workspace, tmp_path, monkeypatch, job):
+    monkeypatch.setattr(type(spark.range(0)), "persist", stop)
+    monkeypatch.setattr(Table, "append", stop)
+    files = {"_u.json": document("u"), ".d/10:30.json": document("d"), "empty": ""}
+    table = ingest(job, workspace.table("records"), write_folder(tmp_path / "in", files))
+    assert values_of(table.read(), "eventId") == ["d", "u"]
+    assert all(file.endswith(".gz.parquet") for file in table.read().inputFiles())
+    assert not list(Path(workspace.root).rglob("_staging*"))
+
+
+def test_a_run_that_cannot_quarantine_adds_no_rows(workspace, tmp_path, monkeypatch):
+    root, table = write_folder(tmp_path / "in", FILES), workspace.table("records")
+    ingest(raw.run_ingest, table, root)
+    monkeypatch.setattr("chartline.sinks.quarantine.quarantine_files", stop)
+    with pytest.raises(InterruptedError):
+        ingest(raw.run_ingest, table, root)
+    assert values_of(table.read(), "eventId") == LOADED
 
 
 def test_ingest_refuses_a_table_with_other_columns(spark, workspace, tmp_path):
@@ -103,7 +131,7 @@ def test_incremental_runs_load_each_file_once_even_if_it_is_backdated(spark, wor
     assert values_of(ledger.read(), "path") == sorted([*FILES, "later.json", "old/backdated.json"])
 
 
-@pytest.mark.parametrize("step", ["sinks.table.Table.replace_partitions", "storage.Folder.touch"])
+@pytest.mark.parametrize("step", ["sinks.table.Table.take_over", "storage.Folder.touch"])
 def test_a_stopped_incremental_run_loses_and_repeats_nothing(spark, workspace, tmp_path, step):
     root, table = tmp_path / "in", workspace.table("records")
     ingest(incremental.run_incremental_ingest, table, write_folder(root, {"0": document("early")}))
@@ -136,11 +164,14 @@ def test_new_fields_widen_the_table(spark, workspace):
     assert evolving.ingest_all_fields(files, table) == []
 
 
-def test_endless_new_fields_stop_the_run(spark, workspace, monkeypatch):
-    monkeypatch.setattr(evolving, "MAX_NEW_COLUMNS", 2)
-    files = frame(spark, [source_file("f", dict.fromkeys("abc", 1))], SOURCE_FILE)
+def test_any_number_of_new_fields_is_taken_unless_a_limit_is_asked_for(spark, workspace):
+    names, table = [f"field{number:04}" for number in range(2001)], workspace.table("records")
+    files = frame(spark, [source_file("f", dict.fromkeys(names, 1))], SOURCE_FILE)
     with pytest.raises(ValueError, match="undeclared fields"):
-        evolving.ingest_all_fields(files, workspace.table("records"))
+        evolving.ingest_all_fields(files, table, max_new_columns=2)
+    assert not table.exists()
+    assert evolving.ingest_all_fields(files, table) == names
+    assert values_of(table.read(), names[-1]) == ["1"]
 
 
 def test_new_columns_are_counted_like_by_hand(spark, any_lake):
@@ -172,19 +203,63 @@ def test_only_missing_versions_are_appended(spark, any_lake, workspace):
         assert_same_rows(table.read(), [*stored, *offered.values()])
 
 
-@pytest.mark.parametrize("bucket_by", [(), merge.EVENT_KEY])
-def test_merging_again_changes_nothing(spark, awkward_lake, workspace, bucket_by):
-    tables = workspace.table("current", bucket_by=bucket_by), workspace.table("unidentified")
+@pytest.mark.parametrize("split", [(), MONTH])
+def test_merging_again_changes_nothing(spark, awkward_lake, workspace, split):
+    tables = workspace.table("current", split), workspace.table("unidentified")
     records = flatten(lake.deliveries(spark, awkward_lake))
     merge.upsert_records(records, *tables)
-    once = [rows_of(table.read()) for table in tables]
-    merge.upsert_records(records, *tables)
+    once, files = [rows_of(table.read()) for table in tables], data_files(workspace)
+    for again in (records, records.limit(0)):
+        merge.upsert_records(again, *tables)
+    assert data_files(workspace) == files
     for table, expected in zip(tables, once):
         assert_same_rows(table.read(), expected)
     without_id = records.where("eventId IS NULL").drop("delivery_id", "landed_at").distinct()
     assert_same_rows(without_id, once[1])
 
 
+STORED = [
+    delivery(1, "moves", 33, "2024-01-05"),
+    delivery(2, "stays", 33, "2024-01-06"),
+    delivery(3, "revised", 33, "2024-02-05"),
+    delivery(4, "bystander", 33, "2024-03-05"),
+    delivery(5, "dated at last", 33, None),
+]
+ARRIVED = [
+    delivery(6, "moves", 34, "2024-02-01"),
+    delivery(7, "revised", 34, "2024-02-05"),
+    delivery(8, "bystander", 34, "2024-03-04"),
+    delivery(9, "dated at last", 34, "2024-03-01"),
+]
+MERGED = [
+    ("bystander", 33, 3),
+    ("dated at last", 34, 3),
+    ("moves", 34, 2),
+    ("revised", 34, 2),
+    ("stays", 33, 1),
+]
+
+
+def test_a_merge_rewrites_only_the_months_that_lose_a_row(spark, workspace):
+    current, unidentified = workspace.table("current", MONTH), workspace.table("unidentified")
+    merge.upsert_records(flatten(frame(spark, STORED)), current, unidentified)
+    before = data_files(workspace)
+    merge.upsert_records(flatten(frame(spark, ARRIVED)), current, unidentified)
+    assert values_of(current.read(), "eventId", "tenantId", "mes") == MERGED
+    assert {file.parent.name for file in before & data_files(workspace)} == {"mes=3"}
+
+
+@pytest.mark.parametrize("switches", [0, 1])
+def test_a_stopped_merge_loses_no_event_and_can_be_repeated(spark, workspace, switches):
+    current, unidentified = workspace.table("current", MONTH), workspace.table("unidentified")
+    merge.upsert_records(flatten(frame(spark, STORED)), current, unidentified)
+    with stopping(Table, "_switch", after=switches):
+        merge.upsert_records(flatten(frame(spark, ARRIVED)), current, unidentified)
+    assert set(values_of(current.read(), "eventId")) == {row[0] for row in MERGED}
+    merge.upsert_records(flatten(frame(spark, ARRIVED)), current, unidentified)
+    assert values_of(current.read(), "eventId", "tenantId", "mes") == MERGED
+
+
 def test_months_are_described_from_the_written_table(spark, any_lake):
     months = partitioned.partitioned_flat_table(spark, any_lake)
     expected = """
@@ -246,3 +321,18 @@ def test_purged_rows_are_in_no_file_any_more(spark, awkward_lake, workspace, spl
         assert 1 not in pq.ParquetFile(file).read()["tenantId"].to_pylist()
     again = maintenance.purge_tenants(table, tenants, date(2024, 6, 15))
     assert set(values_of(again, "rows_removed")) == {0}
+
+
+@pytest.mark.parametrize("split", [(), MONTH])
+def test_a_repeated_purge_erases_what_a_stopped_one_left_and_writes_nothing_again(
+    spark, awkward_lake, workspace, split
+):
+    table, tenants = workspace.table("records", split), lake.tenants(spark, awkward_lake)
+    table.create(partitioned.by_month(lake.stored_records(spark, awkward_lake)))
+    with stopping(Table, "_empty"):
+        maintenance.purge_tenants(table, tenants, date(2024, 6, 15))
+    written = set(table.read().inputFiles())
+    maintenance.purge_tenants(table, tenants, date(2024, 6, 15))
+    assert set(table.read().inputFiles()) == written
+    for file in data_files(workspace):
+        assert 1 not in pq.ParquetFile(file).read()["tenantId"].to_pylist()

@@ -47,6 +47,13 @@ def test_only_an_outsized_key_is_crowded(spark):
     assert set(values_of(keys.where(crowded(keys, "key")), "key")) == {2000}
 
 
+def test_evenly_spread_keys_are_never_crowded(spark, monkeypatch):
+    # At these sizes, some of the buckets hold more rows than are harmless.
+    monkeypatch.setattr("chartline.operators.balance._BUCKETS", 64)
+    for size in (62_000, 64_000, 200_000):
+        assert crowded(spark.range(size), "id") is None
+
+
 @pytest.mark.parametrize("look_ahead", [False, True])
 def test_a_stuck_event_is_ordered_across_its_stretches(spark, look_ahead):
     session = spark.newSession()

@@ -14,14 +14,15 @@ from chartline.plans.reports.monthly import build_report
 from chartline.plans.reports.scope import STANDING_REPORT
 from chartline.queries import find_queries
 from chartline.schemas import MONTH
+from chartline.sinks.merge import plan_merge
 from chartline.sources import lake
 from chartline.sources.documents import damaged, documents_of, parse_files
 from chartline.sources.folder import read_folder
 from chartline.sql import equivalent_sql
 from tests.support.awkward import awkward_tables
-from tests.support.builders import condition, delivery, document, write_folder, write_lake
+from tests.support.builders import condition, delivery, document, frame, write_folder, write_lake
 from tests.support.compare import assert_same_rows, run_statement, values_of
-from tests.support.plans import fields_read, most_rows_in_one_task, rows_shuffled, steps_named
+from tests.support.plans import fields_read, files_read, most_rows_in_one_task, steps_named
 
 QUERIES = find_queries()
 HOT_ROWS = 6000
@@ -106,7 +107,8 @@ def test_a_scan_with_splits_enough_is_not_spread(spark):
 
 def test_documents_get_from_files_to_flat_rows_without_a_shuffle(spark, tmp_path):
     parsed = parse_files(read_folder(spark, write_folder(tmp_path, {"a": document()})))
-    assert not steps_named(flatten(documents_of(parsed)), "Exchange")
+    (listing,) = steps_named(flatten(documents_of(parsed)), "Exchange")
+    assert list(listing.schema().names()) == ["path", "modified_at", "size"]
 
 
 def test_filtering_parsed_files_does_not_parse_them_again(spark, tmp_path):
@@ -143,14 +145,16 @@ def test_a_result_survives_the_loss_of_all_that_executors_hold(spark, awkward_la
     assert_same_rows(result, run_statement(equivalent_sql(QUERIES[name]), awkward_lake))
 
 
-def test_a_merge_shuffles_only_what_arrives(spark, awkward_lake, workspace):
-    current = workspace.table("current", bucket_by=merge.EVENT_KEY)
+def test_a_merge_does_not_shuffle_the_rows_that_stay(spark, awkward_lake, workspace):
+    current = workspace.table("current", MONTH)
     records = flatten(lake.deliveries(spark, awkward_lake))
-    for _ in range(2):
-        merge.upsert_records(records, current, workspace.table("unidentified"))
-    merged = merge.merge_latest(current, records.where("eventId = 'stuck'"))
-    assert [rows_shuffled(step) for step in steps_named(merged, "Exchange")] == [1]
-    assert len(current.read().inputFiles()) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    merge.upsert_records(records, current, workspace.table("unidentified"))
+    later = dated(flatten(frame(spark, [delivery(1, "stuck", 33, "2030-01-01")])))
+    planned = plan_merge(current, later)
+    assert (planned.winners.count(), planned.gaining, len(planned.losing)) == (1, {(2030, 1)}, 1)
+    rewritten = planned.rows_after(planned.losing)
+    assert not steps_named(rewritten, "Exchange")
+    assert [files_read(scan) for scan in steps_named(rewritten, "Scan parquet")] == [1]
 
 
 @pytest.mark.parametrize(

@@ -13,6 +13,7 @@ from chartline.sql import equivalent_sql
 from chartline.streaming import clinical, ingest, keyed_table, monitors
 from tests.support.builders import arrow_table, condition, delivery, read_rows
 from tests.support.compare import assert_same_rows, run_statement, values_of
+from tests.support.plans import files_read, steps_named
 
 JOBS = {
     ingest.FlatDeliveries: ingest.stream_raw_ingest,
@@ -77,6 +78,15 @@ def test_a_small_batch_adds_one_file(workspace, tmp_path):
     assert len(workspace.table("landing_volume_changes").read().inputFiles()) == 1
 
 
+def test_a_tenants_current_month_is_a_plain_scan_of_that_month(spark, awkward_lake, workspace):
+    job = ingest.CurrentRecords(workspace)
+    job.catch_up(lake.feed_path(awkward_lake))
+    stored = spark.table(workspace.table(job.name).identifier)
+    month = stored.where("tenantId = 33 AND ano = 2024 AND mes = 3")
+    assert not steps_named(month, "Exchange")
+    assert [files_read(scan) for scan in steps_named(month, "Scan parquet")] == [1]
+
+
 def test_a_revision_withdraws_its_earlier_count(workspace, tmp_path):
     job = clinical.ChapterCounts(workspace)
     steps = [

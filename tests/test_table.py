@@ -8,8 +8,9 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from chartline.sinks.table import ColumnMismatch
+from chartline.sinks.table import ColumnMismatch, Table
 from tests.support.compare import values_of
+from tests.support.failures import stopping
 
 
 def numbers(spark, *bounds):
@@ -76,17 +77,51 @@ def test_a_table_is_replaced_from_itself_and_found_again_by_a_new_catalog(spark,
         table.create_if_absent(numbers(spark, 0).schema)
         assert values_of(table.read(), "id") == list(range(size))
         assert table.read().dtypes == numbers(spark, 0).dtypes
+        files = Path(workspace.root).rglob("part-*")
+        assert sum(pq.ParquetFile(file).metadata.num_rows for file in files) == size
+
+
+@pytest.mark.parametrize("forgetful", [False, True], ids=["same catalog", "new catalog"])
+@pytest.mark.parametrize("step, after", [("_switch", 0), ("_switch", 2), ("_empty", 0)])
+def test_a_stop_while_partitions_are_switched_loses_nothing(spark, workspace, step, after, forgetful):
+    table = workspace.table("t", ("part",))
+    table.create(numbers(spark, 6).union(numbers(spark, 6)))
+    with stopping(Table, step, after):
+        table.replace(table.read().distinct())
+    if forgetful:
+        table.drop()
+        assert table.attach(numbers(spark, 0).schema)
+    assert set(values_of(table.read(), "id")) == set(range(6))
+    table.replace(table.read().distinct())
+    assert values_of(table.read(), "id") == list(range(6))
+
+
+@pytest.mark.parametrize("write", ["create", "create_or_append", "replace"])
+def test_a_failed_first_load_leaves_no_table(spark, workspace, write):
+    table = workspace.table("t")
+    with pytest.raises(Exception, match="stopped on purpose"):
+        getattr(table, write)(failing_at(numbers(spark, 50), 49))
+    assert not table.attach()
+    table.create(numbers(spark, 2))
+    assert table.read().count() == 2
+
+
+def test_a_table_format_is_asked_for_gzip_by_its_property(spark, workspace, monkeypatch):
+    statements, table = [], replace(workspace.table("t"), format="iceberg")
+    monkeypatch.setattr(spark, "sql", statements.append)
+    table.create_if_absent(numbers(spark, 0).schema)
+    assert "TBLPROPERTIES ('write.parquet.compression-codec' = 'gzip')" in statements[-1]
 
 
 def test_a_table_made_elsewhere_keeps_its_other_partitions_and_gets_gzip(spark, workspace):
     table = workspace.table("t")
     numbers(spark, 6).write.saveAsTable(table.identifier, path=table.location, partitionBy="part")
-    before = set(Path(table.location).rglob("part-*"))
+    before = set(Path(workspace.root).rglob("part-*"))
     table.replace_partitions(numbers(spark, 7, 8), outdated=[(None,), (1,)])
     table.append(numbers(spark, 9, 10))
     assert values_of(table.read(), "id") == [0, 3, 7, 9]
-    added = set(Path(table.location).rglob("part-*")) - before
-    assert sorted(pq.ParquetFile(file).metadata.num_rows for file in added) == [0, 1, 1]
+    added = set(Path(workspace.root).rglob("part-*")) - before
+    assert sorted(pq.ParquetFile(file).metadata.num_rows for file in added) == [1, 1]
     assert all(file.name.endswith(".gz.parquet") for file in added)
 
 
