@@ -255,10 +255,9 @@ def _dictionary_coverage(dictionary: Sequence[str]) -> Column:
 
 def _as_tables(spark: SparkSession, model: RandomForestClassificationModel) -> Forest:
     """Read the trees from the table of nodes in which Spark saves a forest."""
-    folder = Folder(spark, shared_folder(spark))
-    with folder.staging() as staging:
-        model.save(folder.path(f"{staging}/forest"))
-        saved = spark.read.parquet(literal_glob(folder.path(f"{staging}/forest/data")))
+    with Folder(spark, shared_folder(spark)).staging() as staging:
+        model.save(staging.path("forest"))
+        saved = spark.read.parquet(literal_glob(staging.path("forest/data")))
         nodes = sorted(saved.select("treeID", "nodeData.*").collect(), key=lambda node: node[:2])
 
     number = {(node.treeID, node.id): at for at, node in enumerate(nodes)}

@@ -68,9 +68,8 @@ def write_token_files(
     texts = docs.select(F.col(id_column).cast("long"), text_column).toDF("doc_id", "text")
     tokenized = _map_slices(texts, "text", tokenize, "doc_id long, n_tokens long, ids binary")
     with target.staging() as staging:
-        plain_path = target.path(f"{staging}/plain")
-        tokenized.write.parquet(plain_path, compression="zstd")
-        plain = spark.read.schema(tokenized.schema).parquet(literal_glob(plain_path))
+        tokenized.write.parquet(staging.path("plain"), compression="zstd")
+        plain = _table(spark, staging, "plain")
 
         ranks = _rank_table(plain, id_type, id_count)
         spark.createDataFrame(ranks).coalesce(1).write.parquet(target.path("ranks"))

@@ -29,7 +29,7 @@ _MEMO_ENTRY_BYTES = 130
 _SEPARATOR = " ~"
 
 # Every kind of character that tokenizers tell apart, for trying out whether cuts are safe.
-_TRIAL_CHARACTERS = ["s", "B", "7", ".", "'", " ", "\n", "é", "́", " "]
+_TRIAL_CHARACTERS = "sB7.' \né\N{COMBINING ACUTE ACCENT}\N{NO-BREAK SPACE}"
 
 _SPACE, _SOLID, _LETTER, _STOP = 1, 2, 3, 4
 
