@@ -100,8 +100,10 @@ class ColumnTokenizer:
         while begin < len(data):
             window = data[begin : begin + reach]
             is_cut = self._safe_cuts(window) if self.cuts_texts else np.zeros(len(window) + 1, bool)
-            is_cut[0] = True
-            is_cut[offsets[(offsets >= begin) & (offsets <= begin + len(window))] - begin] = True
+            ends = offsets[(offsets > begin) & (offsets <= begin + len(window))] - begin
+            # White space that ends a text is ahead of no word, whatever the next text starts with.
+            is_cut[ends - 1] = False
+            is_cut[0] = is_cut[ends] = True
             cuts = np.flatnonzero(is_cut)
             if len(cuts) == 1:
                 reach *= 2
