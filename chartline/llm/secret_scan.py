@@ -52,6 +52,25 @@ class Forest:
     votes: Sequence[float]
     depth: int
 
+    @classmethod
+    def of(cls, model: RandomForestClassificationModel, spark: SparkSession) -> "Forest":
+        """Read the trees from the table of nodes in which Spark saves a forest."""
+        with Folder(spark, shared_folder(spark)).staging() as staging:
+            model.save(staging.path("forest"))
+            saved = spark.read.parquet(literal_glob(staging.path("forest/data")))
+            nodes = sorted(saved.select("treeID", "nodeData.*").collect())
+
+        number = {(node.treeID, node.id): at for at, node in enumerate(nodes)}
+        return cls(
+            roots=[at for at, node in enumerate(nodes) if node.id == 0],
+            features=[max(node.split.featureIndex, 0) for node in nodes],
+            thresholds=[(node.split.leftCategoriesOrThreshold or [0.0])[0] for node in nodes],
+            lower=[number.get((node.treeID, node.leftChild), at) for at, node in enumerate(nodes)],
+            upper=[number.get((node.treeID, node.rightChild), at) for at, node in enumerate(nodes)],
+            votes=[node.impurityStats[1] / (sum(node.impurityStats) or 1) for node in nodes],
+            depth=model.getMaxDepth(),
+        )
+
     def probability(self, values: Column) -> Column:
         """Give the mean vote of the trees for an array of feature values."""
         roots, features, lower, upper = (
@@ -191,7 +210,7 @@ def fit_secret_filter(
         return SecretFilter(dictionary, Forest([0], [0], [0.0], [0], [0], labels or [1.0], 0))
     trainer = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed)
     model = trainer.fit(examples.withColumn("features", array_to_vector("values")))
-    return SecretFilter(dictionary, _as_tables(findings.sparkSession, model))
+    return SecretFilter(dictionary, Forest.of(model, findings.sparkSession))
 
 
 def _features(dictionary: Sequence[str]) -> Column:
@@ -253,25 +272,6 @@ def _dictionary_coverage(dictionary: Sequence[str]) -> Column:
     return covered / F.greatest(F.length("value") - _FRAGMENT_LETTERS + 1, F.lit(1))
 
 
-def _as_tables(spark: SparkSession, model: RandomForestClassificationModel) -> Forest:
-    """Read the trees from the table of nodes in which Spark saves a forest."""
-    with Folder(spark, shared_folder(spark)).staging() as staging:
-        model.save(staging.path("forest"))
-        saved = spark.read.parquet(literal_glob(staging.path("forest/data")))
-        nodes = sorted(saved.select("treeID", "nodeData.*").collect(), key=lambda node: node[:2])
-
-    number = {(node.treeID, node.id): at for at, node in enumerate(nodes)}
-    return Forest(
-        roots=[at for at, node in enumerate(nodes) if node.id == 0],
-        features=[max(node.split.featureIndex, 0) for node in nodes],
-        thresholds=[sum(node.split.leftCategoriesOrThreshold) for node in nodes],
-        lower=[number.get((node.treeID, node.leftChild), at) for at, node in enumerate(nodes)],
-        upper=[number.get((node.treeID, node.rightChild), at) for at, node in enumerate(nodes)],
-        votes=[node.impurityStats[1] / (sum(node.impurityStats) or 1) for node in nodes],
-        depth=model.getMaxDepth(),
-    )
-
-
 def _table(numbers: Sequence[float], kind: str) -> Column:
     return F.split(F.lit(" ".join(map(repr, numbers))), " ").cast(f"array<{kind}>")
 
