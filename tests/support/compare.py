@@ -1,13 +1,13 @@
 """Comparing results as bags of rows."""
 
 from collections.abc import Sequence
+from pathlib import Path
 
 import duckdb
 import pytest
 from pyspark.sql import DataFrame
 
 from chartline.sql import with_shared_steps
-from tests.support.builders import TABLES
 
 
 def rows_of(result: DataFrame) -> list[dict]:
@@ -23,8 +23,8 @@ def values_of(result: DataFrame, *columns: str) -> list:
 
 def run_statement(statement: str, data_dir: str) -> list[dict]:
     with duckdb.connect() as connection:
-        for table in TABLES:
-            connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(table)).create_view(table.stem)
         cursor = connection.execute(statement)
         names = [column[0] for column in cursor.description]
         return [dict(zip(names, row)) for row in cursor.fetchall()]
