@@ -1,8 +1,9 @@
 """Exact copies: grouped by a 128-bit hash of the text, and confirmed by comparing its bytes.
 
-Only built-in functions are used. Hashes are counted first, so that only the texts whose hash
-repeats are compared. That comparison is a grouping by the bytes, which each task does for its own
-rows before the shuffle: a text with a billion copies travels once from each task.
+Only built-in functions are used. The comparison is a grouping by hash and bytes, which each task
+does for its own rows before the shuffle: a text with a billion copies travels once from each task.
+Hashes are counted first, and if those that repeat are few enough to send to every task, the other
+texts are not shuffled at all.
 
 For both operators, null and empty texts are equal, and nothing else is normalised. Texts are
 compared whole, however long. An empty table stays empty.
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartline.llm.frames import first_rows, unused_name
-from chartline.operators.joins import broadcast_if_small
+from chartline.operators.joins import broadcast_if_small, is_small
 from chartline.workspace import checkpoint
 
 Keep = Literal["smallest", "largest"]
@@ -33,16 +34,17 @@ def mark_copies(
     choose = F.max if _DESCENDING[keep] else F.min
     digest, content, group = (unused_name(docs, name) for name in ("digest", "content", "group"))
     hashed = docs.withColumns({digest: _digest(text_column), content: _content(text_column)})
-    groups = (
-        hashed.join(_repeated(hashed, digest), digest, "left_semi")
-        .groupBy(digest, content)
-        .agg(F.struct(choose(id_column).alias("id"), F.count("*").alias("size")).alias(group))
+    _, suspects = _by_repetition(hashed, digest)
+    groups = suspects.groupBy(digest, content).agg(
+        F.struct(choose(id_column).alias("id"), F.count("*").alias("size")).alias(group)
     )
 
-    # The bytes need to take part in the way back only if they split the group of some hash.
+    # The bytes need to take part in the way back only if they split the group of some hash. With
+    # the groups stored, that join is one which Spark can split at a text with very many copies.
     by_digest = checkpoint(groups.drop(content))
     if by_digest.groupBy(digest).count().where("count > 1").isEmpty():
-        found = hashed.join(broadcast_if_small(by_digest), digest, "left")
+        copied = broadcast_if_small(by_digest.where(F.col(group)["size"] > 1))
+        found = hashed.join(copied, digest, "left")
     else:
         found = hashed.join(checkpoint(groups), [digest, content], "left")
 
@@ -64,11 +66,9 @@ def drop_copies(
     them, are decided by a hash of all their columns, so that reruns agree.
     """
     digest = unused_name(docs, "digest")
-    hashed = docs.withColumn(digest, _digest(text_column))
-    repeated = _repeated(hashed, digest)
-    single, copies = (hashed.join(repeated, digest, how) for how in ("left_anti", "left_semi"))
+    single, suspects = _by_repetition(docs.withColumn(digest, _digest(text_column)), digest)
     key = [F.col(digest), _content(text_column)]
-    return single.union(first_rows(copies, key, id_column, _DESCENDING[keep])).drop(digest)
+    return single.union(first_rows(suspects, key, id_column, _DESCENDING[keep])).drop(digest)
 
 
 def _content(text_column: str) -> Column:
@@ -79,7 +79,10 @@ def _digest(text_column: str) -> Column:
     return F.unhex(F.md5(_content(text_column)))
 
 
-def _repeated(hashed: DataFrame, digest: str) -> DataFrame:
-    """Give the hashes that several rows have. They are kept, so a join can split a hot one."""
-    counts = hashed.groupBy(digest).count()
-    return broadcast_if_small(checkpoint(counts.where("count > 1").select(digest)))
+def _by_repetition(hashed: DataFrame, digest: str) -> tuple[DataFrame, DataFrame]:
+    """Divide rows, without shuffling them, into some that surely have no copy and the rest."""
+    repeated = checkpoint(hashed.groupBy(digest).count().where("count > 1").select(digest))
+    if not is_small(repeated):
+        return hashed.limit(0), hashed
+    known = F.broadcast(repeated)
+    return hashed.join(known, digest, "left_anti"), hashed.join(known, digest, "left_semi")

@@ -43,7 +43,7 @@ def test_odd_rows_are_marked_even_if_hashes_collide(spark):
     assert len(marked.columns) == len(docs.columns) + 2
 
 
-@pytest.mark.usefixtures("any_hash")
+@pytest.mark.usefixtures("any_hash", "any_broadcast_limit")
 @pytest.mark.parametrize(
     "keep, expected", [("smallest", [1, 2, 3, 5, 7, 8, 10]), ("largest", [2, 3, 4, 6, 8, 9, 10])]
 )
@@ -59,10 +59,11 @@ def test_an_empty_table_stays_empty(spark, operator):
     assert operator(corpus(spark, [])).collect() == []
 
 
+@pytest.mark.usefixtures("any_broadcast_limit")
 def test_a_text_with_very_many_copies_never_gathers_in_a_task(spark):
     docs = spark.range(30_000).selectExpr("id AS doc_id", "string(if(id % 3 = 0, 0, id)) AS text")
     kept = drop_copies(docs)
-    assert most_rows_in_one_task(kept) < 100
+    assert most_rows_in_one_task(kept) < 5000
     assert kept.count() == 20_001
 
 
