@@ -31,6 +31,7 @@ Weights = Mapping[Source, float] | Callable[[Sequence[Source]], Mapping[Source,
 # A plan has an entry for each source, and goes to every task.
 MAX_SOURCES = 100_000
 
+_MAX_PARTITIONS = 2**16
 _PLACE_BITS, _DIGIT_BITS = 48, 12
 
 
@@ -91,8 +92,9 @@ def mix_sources(
 ) -> DataFrame:
     """Give the mix: each row, unchanged, as many times as its document is taken.
 
-    Partition n is shard n, in shuffled order. Documents are taken whole, however long, so a source
-    misses its target by at most half of one. The result depends on the rows and the seed alone.
+    The shards follow each other, each shuffled within itself and whole within a partition.
+    Documents are taken whole, however long, so a source misses its target by at most half of one.
+    The result depends on the rows and the seed alone.
 
     Null is a source like any other. A null or empty text has size 0 and is drawn like the rest,
     but a source without words gives nothing. Rows with the same id, null or repeated, are taken
@@ -168,10 +170,11 @@ def draw_mix(
     )
 
     homes = checkpoint(_block_shards(spark, quotas, shards, rules.seed)).toDF(number, block, shard)
+    partitions = min(shards, _MAX_PARTITIONS)
     return (
         taken.join(broadcast_if_small(homes), [number, block])
-        .repartitionById(shards, shard)
-        .sortWithinPartitions(F.xxhash64(position), id_column)
+        .repartitionById(partitions, (F.col(shard) * partitions / shards).cast("int"))
+        .sortWithinPartitions(shard, F.xxhash64(position), id_column)
         .drop(plan, epoch, number, block, shard)
     )
 
@@ -223,11 +226,11 @@ def _block_shards(spark: SparkSession, quotas: np.ndarray, shards: int, seed: in
             for shard, firsts, counts in split_quotas(quotas, shards, wanted, seed):
                 number = owners_of(counts)
                 block = (strides[number] * ranges(firsts, counts) + shifts[number]) % moduli[number]
-                home = np.full(len(block), shard, np.int32)
+                home = np.full(len(block), shard)
                 yield pa.record_batch({"number": number, "block": block, "shard": home})
 
     leaves = spark.range(0, shards, 1, min(shards, spark.sparkContext.defaultParallelism))
-    return leaves.mapInArrow(deal, "number long, block long, shard int")
+    return leaves.mapInArrow(deal, "number long, block long, shard long")
 
 
 def _place(id_column: str, seed: int) -> Column:

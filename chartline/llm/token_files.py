@@ -26,6 +26,8 @@ from chartline.operators.joins import broadcast_if_small
 from chartline.storage import Folder, literal_glob
 
 SHARD_TOKENS = 2**24
+# Beyond this number, shards grow instead. It bounds the sample and the table that describe them.
+MAX_SHARDS = 2**16
 
 _SAMPLES_PER_SHARD = 32
 
@@ -74,7 +76,9 @@ def write_token_files(
         ranks = _rank_table(plain, id_type, id_count)
         spark.createDataFrame(ranks).coalesce(1).write.parquet(target.path("ranks"))
         rank_of = np.argsort(ranks["token_id"].to_numpy()).astype(TOKEN_ID)
-        coded = _coded_shards(plain, id_type, rank_of, _shard_bounds(plain, shard_tokens))
+        total = int(ranks["occurrences"].to_numpy().sum())
+        bounds = _shard_bounds(plain, max(shard_tokens, total // MAX_SHARDS))
+        coded = _coded_shards(plain, id_type, rank_of, bounds)
         coded.write.parquet(target.path("tokens"), compression="none")
 
     sizes = _table(spark, target, "tokens").groupBy("shard").agg(F.sum("n_tokens").alias("n_tokens"))

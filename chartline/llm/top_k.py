@@ -18,15 +18,14 @@ from pyspark.sql import functions as F
 
 from chartline.llm.arrays import owners_of, ranges, run_starts
 
-SHARD_ROWS = 4096
-QUERY_BLOCK_ROWS = 16384
+TASK_COMPONENTS = 2**21
 
 _LEVELS = 31
 # After these impacts, each query looks whether it may stop.
 _PROOF_LEVELS = (8, 5, 3, 2, 1)
 # Rescoring so many possible members for each place costs less than reading on.
 _RESCORED_PER_PLACE = 16
-_QUERIES_AT_ONCE = 256
+_ACCUMULATORS = 2**21
 _RESCORED_COMPONENTS_AT_ONCE = 2**20
 
 _MATCH = pa.schema([(name, pa.int64()) for name in ("query_id", "vec_id", "score")])
@@ -46,14 +45,13 @@ def top_k_search(
     skip_own_id: bool = True,
     id_column: str = "vec_id",
     vector_column: str = "vector",
-    shard_rows: int = SHARD_ROWS,
-    query_block_rows: int = QUERY_BLOCK_ROWS,
+    task_components: int = TASK_COMPONENTS,
 ) -> DataFrame:
     """Give query_id, rank, vec_id and score of each query's k highest integer inner products.
 
-    Both tables have an integer id and an integer vector. Every block of queries meets every shard
-    in a task of its own. Both are dealt by id, so copies of one vector spread evenly, and only k
-    matches for each query leave a task.
+    Both tables have an integer id and an integer vector. Every block of queries meets every shard,
+    and either has at most about `task_components` components. Both are dealt by id, so copies of
+    one vector spread evenly, and only k matches for each query leave a shard.
 
     Ties go to the smaller id, and a query with fewer than k candidates gets them all. Rows with a
     null id, vector or component take no part. A shorter vector, even an empty one, counts as
@@ -64,22 +62,26 @@ def top_k_search(
     if k < 1:
         raise ValueError("k must be positive")
     queries, vectors = (_usable(rows, id_column, vector_column) for rows in (queries, vectors))
-    blocks = max(math.ceil(queries.count() / query_block_rows), 1)
-    shards = max(math.ceil(vectors.count() / shard_rows), 1)
+    (query_count, query_width), (count, width) = map(_extent, (queries, vectors))
+    rows_per_task = max(task_components // max(query_width, width, 1), 1)
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    blocks, shards = query_count // rows_per_task + 1, max(count // rows_per_task + 1, cores)
+    # Few bytes hold much work here, so the partitions are not left to be merged by their size.
+    usual = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = min(4 * blocks * shards, max(4 * cores, usual))
 
     def dealt(rows: DataFrame, own: str, own_count: int, other: str, other_count: int):
         placed = rows.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(own_count)).cast("int"))
-        every = F.explode(F.sequence(F.lit(0), F.lit(other_count - 1)))
-        # Few bytes hold much work here, so the partitions must not be merged by their size.
-        cells = placed.withColumn(other, every).repartition(blocks * shards, "block", "shard")
-        return cells.groupBy("block", "shard")
+        cells = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))))
+        return cells.repartition(partitions, "block", "shard").groupBy("block", "shard")
 
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
         if not len(block) or not len(shard):
             return _MATCH.empty_table()
-        width = max(_longest(block), _longest(shard), 1)
-        index, (ids, matrix) = ImpactIndex(*_matrix(shard, width)), _matrix(block, width)
-        lots = (slice(at, at + _QUERIES_AT_ONCE) for at in range(0, len(ids), _QUERIES_AT_ONCE))
+        longest = max(_longest(block), _longest(shard), 1)
+        index, (ids, matrix) = ImpactIndex(*_matrix(shard, longest)), _matrix(block, longest)
+        at_once = _ACCUMULATORS // len(shard) + 1
+        lots = (slice(at, at + at_once) for at in range(0, len(ids), at_once))
         return pa.concat_tables(index.search(ids[lot], matrix[lot], k, skip_own_id) for lot in lots)
 
     matches = (
@@ -184,6 +186,10 @@ def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     return typed.toDF("id", "vector").dropna().where(F.forall("vector", F.isnotnull))
 
 
+def _extent(rows: DataFrame) -> tuple[int, int]:
+    return tuple(rows.agg(F.count("*"), F.zeroifnull(F.max(F.size("vector")))).first())
+
+
 def _longest(rows: pa.Table) -> int:
     return int(rows["vector"].combine_chunks().value_lengths().to_numpy().max())
 

@@ -56,7 +56,7 @@ def test_odd_rows_in_many_shards_and_blocks(spark):
     usable |= dict.fromkeys(range(100, 130), [9] * 6) | {200: [], 201: [7], 202: [1] * 5000}
     unusable = [(None, [1]), (300, None), (301, [9, None]), (100, [9] * 6), (201, [8])]
     vectors = with_clashing(spark.createDataFrame([*usable.items(), *unusable], VECTORS), "id", "shard")
-    found = top_k_search(vectors, vectors, k=3, shard_rows=25, query_block_rows=50)
+    found = top_k_search(vectors, vectors, k=3, task_components=40 * 5000)
     ranked = values_of(found, "query_id", "rank", "vec_id", "score")
     assert [(query_id, *match) for query_id, _, *match in ranked] == best_by_hand(usable, 3)
 
