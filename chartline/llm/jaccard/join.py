@@ -3,7 +3,7 @@
 No similar pair is missed, and every link is confirmed on the words themselves. The only element of
 chance is that two shingles of one text could have the same 64-bit hash.
 
-For both operators, a text that is null or has no words has no shingles and is linked with nothing,
+For all operators, a text that is null or has no words has no shingles and is linked with nothing,
 not even its like. Texts are read whole, however long. A pair exactly on the threshold is linked.
 Exact copies, and so repeated rows, are compared once for all. An empty table stays empty.
 """
@@ -14,13 +14,37 @@ from pyspark.sql import functions as F
 from chartline.llm.frames import first_rows, unused_name
 from chartline.llm.jaccard.index import candidate_cells, screen
 from chartline.llm.jaccard.signatures import Similarity
-from chartline.llm.jaccard.verify import linked_components
+from chartline.llm.jaccard.verify import all_links, linked_components
 from chartline.operators.joins import broadcast_if_small
 from chartline.workspace import checkpoint
 
 NEAR_COPY = Similarity()
 
 
+def similar_pairs(
+    docs: DataFrame,
+    similarity: Similarity = NEAR_COPY,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+) -> DataFrame:
+    """Give doc_id, other_id and jaccard for every two different texts that are similar.
+
+    A text stands for all its copies under their smallest id, and doc_id is the smaller of the two,
+    null first. Other columns are not read. A group of near copies has pairs by the square of its
+    size, so prefer mark_near_copies where the groups are all that is wanted.
+    """
+    copies, nodes, cells, suspects = _candidates(docs, similarity, id_column, text_column)
+    ends = checkpoint(nodes.join(copies, "digest").select("node", F.struct("first_id", "n_shingles")))
+    links = all_links(cells, suspects, similarity)
+    named = links.join(ends.toDF("a", "one"), "a").join(ends.toDF("b", "other"), "b")
+    union = F.col("one.n_shingles") + F.col("other.n_shingles") - F.col("common")
+    return named.select(
+        F.least("one", "other")["first_id"].alias("doc_id"),
+        F.greatest("one", "other")["first_id"].alias("other_id"),
+        (F.col("common") / union).alias("jaccard"),
+    )
+
+
 def mark_near_copies(
     docs: DataFrame,
     similarity: Similarity = NEAR_COPY,
@@ -64,8 +88,10 @@ def drop_near_copies(
     return single.union(chosen.drop(digest, component))
 
 
-def _groups(docs: DataFrame, similarity: Similarity, id_column: str, text_column: str) -> DataFrame:
-    """Give digest, n_shingles and component of each text, and its component's first_id and rows."""
+def _candidates(
+    docs: DataFrame, similarity: Similarity, id_column: str, text_column: str
+) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """Give each text's copies, each text's node, the cells of candidates, and their texts."""
     rows = docs.select(_digest(text_column), text_column, id_column).toDF("digest", "text", "id")
     copies = checkpoint(
         rows.groupBy("digest").agg(
@@ -77,8 +103,13 @@ def _groups(docs: DataFrame, similarity: Similarity, id_column: str, text_column
     nodes = screen(rows.drop("id"), _total(copies, F.col("bytes")), similarity)
     suspects = nodes.select("node", "text").dropna()
     cells = candidate_cells(suspects, _total(suspects, F.octet_length("text")), similarity)
-    components = linked_components(cells, suspects, similarity)
+    return copies, nodes, cells, suspects
 
+
+def _groups(docs: DataFrame, similarity: Similarity, id_column: str, text_column: str) -> DataFrame:
+    """Give digest, n_shingles and component of each text, and its component's first_id and rows."""
+    copies, nodes, cells, suspects = _candidates(docs, similarity, id_column, text_column)
+    components = linked_components(cells, suspects, similarity)
     placed = nodes.drop("text").join(components, "node", "left").join(copies, "digest")
     placed = checkpoint(placed.withColumn("component", F.coalesce("component", "node")))
     totals = placed.groupBy("component").agg(
@@ -90,7 +121,8 @@ def _groups(docs: DataFrame, similarity: Similarity, id_column: str, text_column
 
 
 def _digest(text_column: str) -> Column:
-    return F.unhex(F.sha2(F.coalesce(F.col(text_column), F.lit("")), 256))
+    # As it is never null, joins add no filter on it, and can share one shuffle of the texts.
+    return F.coalesce(F.unhex(F.sha2(text_column, 256)), F.lit(b""))
 
 
 def _total(rows: DataFrame, amount: Column) -> int:

@@ -1,8 +1,8 @@
 """Comparing the candidates of each cell exactly, and joining the links into components.
 
 A cell's probing texts and its listed texts are each cut into lots of bounded size. A *tile* is one
-lot of each. It counts common shingles by a matrix product, and gives no more links than it takes to
-connect what is connected in it. No pair of texts is ever a row.
+lot of each, and counts their common shingles by a matrix product. For components, it gives no more
+links than it takes to connect what is connected in it.
 
 A large cell would have tiles by the square of its size, so it is worked off in two passes. The
 first compares every probing text with one lot of the listed ones, which connects the bulk of a
@@ -12,7 +12,7 @@ change a component, and compares all others.
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from chartline.llm.arrays import owners_of
@@ -31,23 +31,41 @@ _SHINGLES_AT_ONCE = 4096
 
 def linked_components(cells: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Give node and component for every text with a link, from its cells and node and text."""
-    load = F.least(F.greatest(F.octet_length("text") / LOT_BYTES, F.lit(1 / LOT_TEXTS)), F.lit(1))
-    lots = _in_lots(cells.join(texts.select("node", load.alias("load")), "node"))
+    lots = _in_lots(_with_load(cells, texts))
     first_pass = lots.withColumns(
         {"listed": F.col("listed") & (F.col("listed_lot") == 0), "listed_lots": F.lit(1)}
     )
-    components = connected_components(_links(first_pass, texts, similarity))
+    components = connected_components(_spanning_links(first_pass, texts, similarity))
 
     unfinished = lots.where("listed_lots > 1")
     if unfinished.isEmpty():
         return components
     rest = unfinished.withColumn("listed", F.col("listed") & (F.col("listed_lot") > 0))
-    further = _links(_in_lots(_outside_the_bulk(rest, components)), texts, similarity)
+    further = _spanning_links(_in_lots(_outside_the_bulk(rest, components)), texts, similarity)
     if further.isEmpty():
         return components
     return connected_components(further.union(components.select("component", "node")))
 
 
+def all_links(cells: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Give the nodes a and b of every similar pair once, with their `common` shingles."""
+
+    def verify(tile: pa.Table) -> pa.Table:
+        nodes, (sizes, left, right, common) = tile["node"].to_numpy(), _similar(tile, similarity)
+        # It is the larger set that is sure to find the other, and it probes in one cell only.
+        once = np.where(sizes[left] == sizes[right], nodes[left] > nodes[right], sizes[left] > sizes[right])
+        return pa.table({"a": nodes[left[once]], "b": nodes[right[once]], "common": common[once]})
+
+    tiles = _tiles(_in_lots(_with_load(cells, texts)), texts)
+    return tiles.applyInArrow(verify, "a long, b long, common long")
+
+
+def _with_load(cells: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add the share of a lot that the row's text takes."""
+    load = F.least(F.greatest(F.octet_length("text") / LOT_BYTES, F.lit(1 / LOT_TEXTS)), F.lit(1))
+    return cells.join(texts.select("node", load.alias("load")), "node")
+
+
 def _in_lots(cells: DataFrame) -> DataFrame:
     """Add for both roles the number of lots in the row's cell, and the row's own lot."""
     cells, roles = checkpoint(cells), ("probes", "listed")
@@ -79,8 +97,22 @@ def _outside_the_bulk(cells: DataFrame, components: DataFrame) -> DataFrame:
     )
 
 
-def _links(lots: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Send each text to the tiles of its lots, and give the links (a, b) that they find."""
+def _spanning_links(lots: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Link each text of each tile, b, to the smallest node a that similar pairs in it lead to."""
+
+    def verify(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by("node")
+        nodes, (_, left, right, _) = tile["node"].to_numpy(), _similar(tile, similarity)
+        roots = _roots(len(nodes), left, right)
+        linked = roots != np.arange(len(nodes))
+        return pa.table({"a": nodes[roots[linked]], "b": nodes[linked]})
+
+    links = _tiles(lots, texts).applyInArrow(verify, "a long, b long")
+    return checkpoint_releasing(links.distinct())
+
+
+def _tiles(lots: DataFrame, texts: DataFrame) -> GroupedData:
+    """Send each text to the tiles of its lots, with the roles that it has in each."""
 
     def tiles_as(role: str, other_role: str) -> Column:
         def tile(other_lot: Column) -> Column:
@@ -90,9 +122,6 @@ def _links(lots: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFra
         tiles = F.transform(F.sequence(F.lit(0), F.col(f"{other_role}_lots") - 1), tile)
         return F.when(F.col(role), tiles).otherwise(F.array())
 
-    def verify(tile: pa.Table) -> pa.Table:
-        return spanning_links(tile, similarity)
-
     own_tiles = F.array_union(tiles_as("probes", "listed"), tiles_as("listed", "probes"))
     placed = lots.where("probes OR listed").withColumn("tile", F.explode(own_tiles))
     roles = placed.selectExpr(
@@ -102,21 +131,16 @@ def _links(lots: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFra
         "probes AND tile DIV listed_lots = probes_lot AS probes",
         "listed AND tile % listed_lots = listed_lot AS listed",
     )
-    tiles = roles.join(texts, "node").groupBy("cell", "tile")
-    return checkpoint_releasing(tiles.applyInArrow(verify, "a long, b long").distinct())
+    return roles.join(texts, "node").groupBy("cell", "tile")
 
 
-def spanning_links(tile: pa.Table, similarity: Similarity) -> pa.Table:
-    """Link each text of a tile to the smallest node that similar pairs in it lead to."""
-    tile = tile.sort_by("node")
-    nodes = tile["node"].to_numpy()
+def _similar(tile: pa.Table, similarity: Similarity) -> tuple[np.ndarray, ...]:
+    """Give the sizes of a tile's sets, and probing row, listed row and overlap of similar pairs."""
     probes, listed = (np.flatnonzero(tile[role].to_numpy()) for role in ("probes", "listed"))
     sets = numbered_sets(tile["text"].combine_chunks(), similarity.shingle_words)
     common = _common_shingles(sets, probes, listed)
     left, right = similarity.holds(common, sets.sizes[probes, None], sets.sizes[listed]).nonzero()
-    roots = _roots(len(nodes), probes[left], listed[right])
-    linked = roots != np.arange(len(nodes))
-    return pa.table({"a": nodes[roots[linked]], "b": nodes[linked]})
+    return sets.sizes, probes[left], listed[right], common[left, right]
 
 
 def _common_shingles(sets: Sets, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:

@@ -1,6 +1,7 @@
 """The Jaccard join against comparing all pairs."""
 
 import random
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ from hypothesis import strategies as st
 
 from chartline.llm import queries
 from chartline.llm.jaccard import index, signatures, verify
-from chartline.llm.jaccard.join import drop_near_copies, mark_near_copies
+from chartline.llm.jaccard.join import drop_near_copies, mark_near_copies, similar_pairs
 from chartline.llm.jaccard.shingles import Sets, hashed_sets, numbered_sets
 from chartline.llm.jaccard.signatures import Segments, Similarity
 from tests.llm.support import (
@@ -109,10 +110,9 @@ def test_an_empty_table_stays_empty(spark):
     assert mark_near_copies(corpus(spark, [])).collect() == []
 
 
-@pytest.mark.parametrize("width, percent", [(5, 75), (2, 45)])
-def test_large_loose_groups_and_shared_passages_in_many_blocks_and_tiles(
-    spark, monkeypatch, width, percent
-):
+@pytest.fixture
+def hard_texts(monkeypatch) -> list[str]:
+    """A large loose group, a shared passage and copies of all sizes, in many blocks and tiles."""
     monkeypatch.setattr(index, "BLOCK_BYTES", 20_000)
     monkeypatch.setattr(verify, "LOT_TEXTS", 12)
     pick, passage = random.Random(0), prose(40, "passage")
@@ -121,7 +121,22 @@ def test_large_loose_groups_and_shared_passages_in_many_blocks_and_tiles(
     for size in range(1, 100):
         texts += [edited(prose(size, size), pick.randrange(4), copy) for copy in range(3)]
     pick.shuffle(texts)
-    assert_equals_all_pairs(spark, texts, width, percent)
+    return texts
+
+
+@pytest.mark.parametrize("width, percent", [(5, 75), (2, 45)])
+def test_components_equal_those_of_all_pairs(spark, hard_texts, width, percent):
+    assert_equals_all_pairs(spark, hard_texts, width, percent)
+
+
+def test_every_similar_pair_of_different_texts_is_given_once(spark, hard_texts):
+    sets = {hard_texts.index(text): shingles_by_hand(text) for text in hard_texts if text}
+    expected = [
+        (one, other, len(sets[one] & sets[other]) / len(sets[one] | sets[other]))
+        for one, other in combinations(sets, 2)
+    ]
+    found = similar_pairs(corpus(spark, enumerate([*hard_texts, None])))
+    assert values_of(found, *found.columns) == [pair for pair in expected if pair[2] >= 0.75]
 
 
 def test_sets_that_crowd_into_too_few_segments_are_still_joined(spark, monkeypatch):
