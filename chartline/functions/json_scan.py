@@ -1,7 +1,7 @@
 """The little about JSON that the JVM's functions cannot do, as Arrow-batched helpers.
 
-They are given only what is left over: broken files, files that name a key twice, and one specimen
-of each shape of document. A null text, which stands for any other file, gives null.
+They are given only what is left over: broken files, files that name a key twice, and extremely deep
+ones. A null text, which stands for any other file, gives null.
 """
 
 import json
@@ -19,7 +19,6 @@ from pyspark.sql.pandas.types import from_arrow_type
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _SPACE = re.compile(r"[ \t\r\n]*")
-_KINDS = {dict: "struct", list: "array", str: "string", bool: "boolean", float: "double"}
 
 
 def object_texts(content: Column) -> Column:
@@ -35,15 +34,6 @@ def without_repeated_keys(content: Column) -> Column:
     return _per_text(_first_value, pa.string(), content)
 
 
-def fields_of(document: Column) -> Column:
-    """List the distinct pairs of `steps` and `kind` for the values at any depth of a JSON object.
-
-    A step is a field's name, or null for the elements of an array. Null values have no kind.
-    """
-    field = pa.struct({"steps": pa.list_(pa.string()), "kind": pa.string()})
-    return _per_text(lambda text: list(set(_fields(json.loads(text)))), pa.list_(field), document)
-
-
 def _per_text(scan: Callable[[str], object], result: pa.DataType, texts: Column) -> Column:
     def scan_batch(batch: pa.Array) -> pa.Array:
         return pa.array([scan(text.as_py()) if text.is_valid else None for text in batch], result)
@@ -88,16 +78,3 @@ def _first_value(text: str) -> str | None:
         return json.dumps(_decoder().raw_decode(text, _skip_space(text, 0))[0])
     except (ValueError, RecursionError):
         return None
-
-
-def _fields(document: dict) -> Iterator[tuple[tuple, str | None]]:
-    pending = [((name,), value) for name, value in document.items()]
-    for steps, value in pending:
-        if type(value) is int:
-            yield steps, "long" if -(2**63) <= value < 2**63 else "double"
-        else:
-            yield steps, _KINDS.get(type(value))
-        if isinstance(value, dict):
-            pending += [((*steps, name), inner) for name, inner in value.items()]
-        elif isinstance(value, list):
-            pending += [((*steps, None), inner) for inner in value]

@@ -6,45 +6,32 @@ from pyspark.sql import types as T
 
 from chartline.functions.conditions import names_where
 from chartline.functions.dates import month_start
-from chartline.functions.json_scan import fields_of, without_repeated_keys
-from chartline.functions.json_text import replace_fractions, shape_of
+from chartline.functions.json_text import replace_fractions
+from chartline.operators.json_fields import ELEMENTS, MEMBERS, fields_by_shape, with_variant
 from chartline.schemas import DOCUMENT
 from chartline.sources import lake
 
 _KINDS = ("array", "boolean", "double", "long", "string", "struct")
-_MEMBERS, _ELEMENTS = "map<string, variant>", "array<variant>"
-
-
-def field_kinds(files: DataFrame) -> DataFrame:
-    """Give for each shape of document its `fields`, as steps and kind, and its `documents`.
-
-    Documents are reduced to their shapes and counted in the JVM. Only the distinct shapes, which
-    are far fewer, are walked to whatever depth they have.
-    """
-    shapes = _untyped(files).select(F.explode_outer("documents").alias("document")).dropna()
-    counted = shapes.groupBy(shape_of(F.to_json("document")).alias("shape")).count()
-    return counted.select(fields_of(F.col("shape")).alias("fields"), F.col("count").alias("documents"))
 
 
 def infer_fields(files: DataFrame) -> DataFrame:
     """Give every field path with its kinds, their merged type and the documents that fill it."""
-
-    def path_of(field: Column) -> Column:
-        steps = F.transform(field["steps"], lambda name: F.concat(F.lit("."), name))
-        return F.substr(F.array_join(steps, "", "[]"), F.lit(2))
-
-    # A path counts a document once, at the first of the kinds of value that it has there.
-    filled = F.transform("fields", lambda field: F.when(field["kind"].isNotNull(), path_of(field)))
-    entries = field_kinds(files).withColumn("filled", filled)
-    entries = entries.select("documents", "filled", F.posexplode_outer("fields").alias("at", "field"))
-    path = path_of(F.col("field"))
-    is_first = F.array_position("filled", path) == F.col("at") + 1
-    seen = {kind: F.bool_or(F.col("field.kind").eqNullSafe(kind)) for kind in _KINDS}
+    documents = _untyped(files).select(F.explode_outer("documents").alias("document")).dropna()
+    steps = F.transform("steps", lambda name: F.concat(F.lit("."), name))
+    path = F.substr(F.array_join(steps, "", "[]"), F.lit(2)).alias("field_path")
+    filled = F.when(F.col("kind").isNotNull(), F.col("documents")).otherwise(0)
     fields = (
-        entries.where(F.col("at").isNotNull())
-        .withColumns({"field_path": path, "documents": F.when(is_first, F.col("documents"))})
+        fields_by_shape(documents, F.to_json("document"))
+        .groupBy("shape", path)
+        .agg(
+            F.max(filled).alias("documents"),
+            *(F.bool_or(F.col("kind").eqNullSafe(kind)).alias(kind) for kind in _KINDS),
+        )
         .groupBy("field_path")
-        .agg(names_where(seen).alias("seen"), F.zeroifnull(F.sum("documents")).alias("documents"))
+        .agg(
+            names_where({kind: F.bool_or(kind) for kind in _KINDS}).alias("seen"),
+            F.sum("documents").alias("documents"),
+        )
     )
     kinds = F.array_join("seen", ",")
     merged = (
@@ -96,17 +83,13 @@ def _untyped(files: DataFrame) -> DataFrame:
     """Add `documents`: the objects of each file's first value as variants, fitting or not.
 
     They are null if that value holds anything else. Fractions are all 0.5, because a variant would
-    print 1.0 as an integer. Only a file that is no valid variant goes to Python.
+    print 1.0 as an integer.
     """
-    text, value = F.col("text"), F.col("value")
-    second_try = F.try_parse_json(without_repeated_keys(F.when(value.isNull(), text)))
-    are_objects = F.forall("documents", lambda one: one.try_cast(_MEMBERS).isNotNull())
+    value = F.col("value")
+    are_objects = F.forall("documents", lambda one: one.try_cast(MEMBERS).isNotNull())
     return (
-        files.withColumn("text", replace_fractions(F.col("content"), r"\0.5"))
-        # As a generator's output, the variant is not parsed again for each use.
-        .withColumn("value", F.explode(F.array(F.try_parse_json(text))))
-        .withColumn("value", F.coalesce(value, second_try))
-        .withColumn("documents", F.coalesce(value.try_cast(_ELEMENTS), F.array(value)))
+        with_variant(files.withColumn("text", replace_fractions(F.col("content"), r"\0.5")), "text")
+        .withColumn("documents", F.coalesce(value.try_cast(ELEMENTS), F.array(value)))
         .select(*files.columns, F.when(are_objects, F.col("documents")).alias("documents"))
     )
 
@@ -134,9 +117,9 @@ def _departures(value: Column, declared: T.DataType, path: str = "") -> Column:
 
     # What lies inside is null if the value is not of the declared kind.
     if isinstance(declared, T.StructType):
-        inside = F.transform(F.array(value.try_cast(_MEMBERS)), of_members)[0]
+        inside = F.transform(F.array(value.try_cast(MEMBERS)), of_members)[0]
     elif isinstance(declared, T.ArrayType):
-        inside = F.flatten(F.transform(value.try_cast(_ELEMENTS), of_element))
+        inside = F.flatten(F.transform(value.try_cast(ELEMENTS), of_element))
     else:
         inside = F.when(F.schema_of_variant(value) == "BIGINT", F.array())
     wrong = F.array(departure(F.lit(path), "wrong_kind"))

@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chartline.functions.json_scan import fields_of
-from chartline.functions.json_text import replace_fractions, shape_of, without_declared_fields
+from chartline.functions.json_text import replace_fractions, without_declared_fields
 from chartline.operators.flatten import RECORD_COLUMNS, flatten
+from chartline.operators.json_fields import fields_by_shape
 from chartline.plans.ingest.evolving import column_names
 from chartline.schemas import DOCUMENT
 from chartline.sinks.quarantine import screened
@@ -144,11 +144,10 @@ def run_typed_ingest(
 def infer_types(objects: DataFrame) -> Inferred:
     """Merge the types of the JSON objects in column `document`. Only distinct fields are collected."""
     unmarked = F.regexp_replace("document", f'"{_MARK}[^{_MARK}]*{_MARK}"', "0.5")
-    shapes = objects.select(shape_of(unmarked).alias("shape")).distinct()
-    root = Inferred({"struct"})
-    for steps, kind in shapes.select(F.inline_outer(fields_of(F.col("shape")))).distinct().collect():
+    fields, root = fields_by_shape(objects, unmarked), Inferred({"struct"})
+    for steps, kind in fields.select("steps", "kind").distinct().collect():
         place = root
-        for step in steps or ():
+        for step in steps:
             place = place.inside.setdefault(step, Inferred())
         place.kinds |= {kind} - {None}
     # A declared name that was spelled with escapes has not been cut out of the text.

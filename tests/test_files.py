@@ -5,7 +5,6 @@ from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 from pathlib import Path
 
-import pytest
 from pyspark.sql import types as T
 
 from chartline.functions import json_scan
@@ -286,21 +285,15 @@ def test_repacked_files_are_ingested_without_loss(spark, any_lake, workspace, tm
 
 
 def test_sound_files_never_reach_python(spark, tmp_path, monkeypatch):
-    per_text = json_scan._per_text
-
-    def watched(scan, result, texts):
-        def refuse_values(text):
-            if "a value" in text:
-                raise ValueError("a sound file reached Python")
-            return scan(text)
+    def refuse(text):
+        raise ValueError(f"{text} reached Python")
 
-        return per_text(refuse_values, result, texts)
-
-    monkeypatch.setattr(json_scan, "_per_text", watched)
-    sound = [[document(f"a value {n}", n) | {"new": [n, n / 7 + 0.1]}] * 2 for n in range(50)]
+    per_text = json_scan._per_text
+    monkeypatch.setattr(json_scan, "_per_text", lambda _, *rest: per_text(refuse, *rest))
+    sound = [[document(f"e{n}", n) | {"new": [n, n / 7 + 0.1]}] * 2 for n in range(50)]
     files = files_frame(spark, map(json.dumps, sound))
-    assert values_of(structure.field_kinds(files), "documents") == [100]
-    assert ("new[]", "double,long") in values_of(structure.infer_fields(files), "field_path", "kinds")
+    added = structure.infer_fields(files).where("field_path = 'new[]'")
+    assert values_of(added, "kinds", "documents") == [("double,long", 100)]
     assert values_of(structure.find_drift(files), "field_path", "files") == [("new", 50)]
     assert values_of(repack.pack_by_month(files, f"{tmp_path}/lines"), "documents") == [100]
 
