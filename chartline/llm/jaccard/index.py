@@ -12,7 +12,6 @@ adds the one-deletion neighbourhoods, and is the one in which lookups are alloca
 
 import math
 from collections.abc import Callable, Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,12 +19,20 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from chartline.llm.arrays import offsets_of, owners_of, run_starts, scramble
+from chartline.llm.arrays import (
+    binary_column,
+    bytes_of,
+    offsets_of,
+    owners_of,
+    run_starts,
+    scramble,
+    slices_by_bytes,
+)
 from chartline.llm.frames import checkpoint_releasing
 from chartline.llm.jaccard.shingles import hashed_sets
 from chartline.llm.jaccard.signatures import Segments, Similarity
 
-BLOCK_BYTES = 4 * 1024 * 1024
+BLOCK_BYTES = 2 * 1024 * 1024
 
 # A tally is a column of a matrix with these rows, of which the first index has only two. It counts
 # the texts with the key as a whole segment, and as a deletion. _MARK sums their hashes, and so names
@@ -195,7 +202,7 @@ def _consult_index(
         return _packed(tallies, bucket, np.full(len(bucket), block["block"][0].as_py()))
 
     def answer(asked: pa.Table) -> pa.Table:
-        totals, which = _add_up(np.concatenate(_unpacked(asked), axis=1))
+        totals, which = _add_up(_unpacked(asked).reshape(asked["keys"].to_numpy().sum(), -1).T)
         holders = totals[_WHOLE : _DELETED + 1].sum(axis=0)
         shared = ((totals[_WHOLE] > 0) & (holders > 1))[which]
         row = owners_of(asked["keys"].to_numpy())[shared]
@@ -222,7 +229,7 @@ def _look_up(answers: pa.Table, keys: np.ndarray, height: int) -> np.ndarray:
     """Give the total for each key; all zeros for one that the index has said nothing about."""
     end = np.zeros((height, 1), np.uint64)
     end[_KEY] = np.iinfo(np.uint64).max
-    totals = np.concatenate([*_unpacked(answers.sort_by("bucket")), end], axis=1)
+    totals = np.concatenate([_unpacked(answers.sort_by("bucket")).reshape(-1, height).T, end], axis=1)
     nearest = totals.take(np.searchsorted(totals[_KEY], keys), axis=1)
     return nearest * (nearest[_KEY] == keys)
 
@@ -231,13 +238,13 @@ def _packed(tallies: np.ndarray, bucket: np.ndarray, block: np.ndarray) -> pa.Ta
     """Give a row for each run of tallies that pass between the same bucket and block."""
     starts = run_starts(bucket, block)
     counts = np.diff(starts, append=len(bucket))
-    runs = [tallies[:, begin:end].tobytes() for begin, end in pairwise(offsets_of(counts))]
+    runs = binary_column(tallies.T.ravel(), offsets_of(counts * len(tallies)))
     return pa.table([bucket[starts], block[starts], counts, runs], _TALLIES)
 
 
-def _unpacked(rows: pa.Table) -> list[np.ndarray]:
-    runs = zip(rows["tallies"], rows["keys"].to_pylist())
-    return [np.frombuffer(run.as_buffer(), np.uint64).reshape(-1, keys) for run, keys in runs]
+def _unpacked(rows: pa.Table) -> np.ndarray:
+    """Give the numbers of the rows' tallies, one tally after another."""
+    return bytes_of(rows["tallies"])[0].view(np.uint64)
 
 
 def _block(key: str, count: int) -> Column:
@@ -248,6 +255,8 @@ def _first_of_each_digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
     """Thin out copies within a task, so that a very common text does not swell its block."""
     seen = set()
     for batch in batches:
-        rows = {digest: row for row, digest in enumerate(batch["digest"].to_pylist())}
-        yield batch.take(np.array([row for digest, row in rows.items() if digest not in seen], int))
-        seen.update(rows)
+        for run in slices_by_bytes(batch["text"], BLOCK_BYTES):
+            rows = {digest: row for row, digest in enumerate(batch["digest"][run].to_pylist())}
+            new = [row for digest, row in rows.items() if digest not in seen]
+            yield batch[run].take(np.array(new, int))
+            seen.update(rows)
