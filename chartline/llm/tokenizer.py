@@ -24,13 +24,16 @@ TOKEN_ID = np.dtype("<u4")
 BATCH_BYTES = 4 * 1024 * 1024
 MEMO_BYTES = 192 * 1024 * 1024
 
-_CALL_BYTES = 2048
+_CALL_BYTES = 16 * 1024
+_PIECES_PER_TEXT = 32
 _MEMO_ENTRY_BYTES = 130
 _SEPARATOR = " ~"
 
 # Every kind of character that tokenizers tell apart, for trying out whether cuts are safe.
 _TRIAL_CHARACTERS = "sB7.' \né\N{COMBINING ACUTE ACCENT}\N{NO-BREAK SPACE}"
 
+_FOLDED = bytes(range(256)).lower().replace(b"\n", b" ")
+
 _SPACE, _SOLID, _LETTER, _STOP = 1, 2, 3, 4
 
 
@@ -52,6 +55,7 @@ class ColumnTokenizer:
 
     There are two kinds of safe boundary: before the last white space ahead of a word, and between
     a letter and a punctuation mark. A tokenizer that fails a trial of them is given whole texts.
+    One that ignores case and line breaks gets its texts without them, so that more pieces are alike.
     """
 
     def __init__(self, definition: str):
@@ -63,7 +67,12 @@ class ColumnTokenizer:
 
         added = [token.content for token in self._library.get_added_tokens_decoder().values()]
         self._kinds = _byte_kinds(added)
-        self.cuts_texts = self._cuts_are_safe(added)
+        trial = "".join(chain(*product(_TRIAL_CHARACTERS, repeat=3)))
+        around_added = "".join(f"a\n\n{token}\n\na {token} a{token}." for token in added)
+        self.cuts_texts = self._cuts_are_safe(trial + around_added)
+        self.folds_texts = self._ids_of(trial) == self._ids_of(trial.encode().translate(_FOLDED).decode())
+        # Case does matter to an added token, and to how a letter composes with a combining mark.
+        self._unfoldable = [b"\xcc", b"\xcd", *(token.encode().translate(_FOLDED) for token in added)]
         self._separator_ids = self._ids_of(_SEPARATOR)
 
         self._slots: dict[bytes, int] = {}
@@ -108,10 +117,17 @@ class ColumnTokenizer:
             if len(cuts) == 1:
                 reach *= 2
                 continue
-            pieces = binary_column(window, cuts).dictionary_encode()
+            pieces = binary_column(self._folded(window), cuts).dictionary_encode()
             yield begin + cuts, self._recall(pieces.dictionary), pieces.indices
             begin, reach = begin + cuts[-1], self._batch_bytes
 
+    def _folded(self, data: np.ndarray) -> np.ndarray:
+        if not self.folds_texts:
+            return data
+        folded = data.tobytes().translate(_FOLDED)
+        is_safe = not any(unfoldable in folded for unfoldable in self._unfoldable)
+        return np.frombuffer(folded, np.uint8) if is_safe else data
+
     def _safe_cuts(self, data: np.ndarray) -> np.ndarray:
         """Tell for each position, the end included, whether a text may be cut there."""
         kinds = np.frombuffer(data.tobytes().translate(self._kinds), np.uint8)
@@ -159,21 +175,20 @@ class ColumnTokenizer:
         return binary_column(ids, offsets_of([len(each) for each in encoded]))
 
     def _encode_joined(self, pieces: np.ndarray) -> pa.Array:
-        """Encode pieces that start a word as one text, with a one-token word after each of them.
+        """Encode pieces that start a word several to a text, with a one-token word after each.
 
         That is nearly twice as fast. It cannot be undone if a piece holds that token itself.
         """
-        text = _SEPARATOR.encode().join([*pieces, b""])
-        ids = bytes_of(self._encode_each([text]))[0].view(TOKEN_ID)
+        lots = (pieces[at : at + _PIECES_PER_TEXT] for at in range(0, len(pieces), _PIECES_PER_TEXT))
+        texts = [_SEPARATOR.encode().join([*lot, b""]) for lot in lots]
+        ids = bytes_of(self._encode_each(texts))[0].view(TOKEN_ID)
         ends = np.flatnonzero(ids == self._separator_ids[0]) if len(self._separator_ids) == 1 else []
         if len(ends) != len(pieces):
             return self._encode_each(pieces)
         return binary_column(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
 
-    def _cuts_are_safe(self, added: list[str]) -> bool:
+    def _cuts_are_safe(self, text: str) -> bool:
         """Try whether cutting changes the words or the ids of a text with all kinds of boundary."""
-        around_added = (f"a\n\n{token}\n\na {token} a{token}." for token in added)
-        text = "".join(chain(*product(_TRIAL_CHARACTERS, repeat=3), around_added))
         data = np.frombuffer(text.encode(), np.uint8)
         cuts = np.unique([0, *np.flatnonzero(self._safe_cuts(data)), len(data)])
         pieces = binary_column(data, cuts).cast(pa.string()).to_pylist()

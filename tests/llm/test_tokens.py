@@ -18,8 +18,9 @@ from tests.support.compare import values_of
 from tests.support.plans import steps_named
 
 NAMES = [recipe.TRAINING_TOKENIZER, recipe.COUNTING_TOKENIZER]
-FRAGMENTS = [*"aZs7.,!'~ \n\r\t\x0b\x1c\0éΣİ語", "  ", "'ll", " ~", "word", "<|endoftext|>", "<|"]
-FRAGMENTS += ["\x85", "\xa0", "́", " ", "　", "\N{FACE WITH THERMOMETER}"]
+FRAGMENTS = [*"aZs7.,!'~ \n\r\t\x0b\x1c\0éΣİ語", "  ", "'ll", "'S", " ~", "word", "J̌"]
+FRAGMENTS += [*"\x85\xa0́ 　\N{FACE WITH THERMOMETER}"]
+FRAGMENTS += ["<|endoftext|>", "<|ENDOFTEXT|>", "<|"]
 
 
 def definition(name: str) -> str:
@@ -38,6 +39,7 @@ def test_pieces_give_the_ids_of_the_whole_text(monkeypatch, name):
     monkeypatch.setattr(tokenizer, "MEMO_BYTES", 20_000)
     in_pieces = ColumnTokenizer(definition(name))
     assert in_pieces.cuts_texts
+    assert in_pieces.folds_texts == (name == recipe.TRAINING_TOKENIZER)
 
     @settings(max_examples=400, deadline=None, derandomize=True, database=None)
     @given(st.lists(st.none() | st.text() | st.lists(st.sampled_from(FRAGMENTS)).map("".join)))
