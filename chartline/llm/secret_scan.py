@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chartline.llm.frames import let
@@ -182,8 +182,15 @@ def common_words(
     """Give the words of 4 to 16 ASCII letters that the most documents have, ties by spelling."""
     word = F.lit(rf"(?<![a-z0-9])[a-z]{{{_FRAGMENT_LETTERS},16}}+(?![a-z0-9])")
     own_words = F.array_distinct(F.regexp_extract_all(F.lower(text_column), word, 0))
-    counted = docs.select(F.explode_outer(own_words).alias("word")).groupBy("word").count()
-    return [row.word for row in counted.dropna().orderBy(F.desc("count"), "word").take(count)]
+    words = docs.select(F.explode_outer(own_words).alias("word")).dropna()
+    counted = checkpoint(words.groupBy("word").agg(F.count("*").alias("documents")))
+
+    # The least count that is enough comes first, or every partition would send its own best words.
+    by_count = counted.groupBy("documents").agg(F.count("*").alias("words"))
+    ahead = F.sum("words").over(Window.orderBy(F.desc("documents"))) - F.col("words")
+    enough = by_count.withColumn("ahead", ahead).where(F.col("ahead") < count).agg(F.min("documents"))
+    best = counted.where(F.col("documents") >= enough.scalar()).orderBy(F.desc("documents"), "word")
+    return [row.word for row in best.take(count)]
 
 
 def fit_secret_filter(
