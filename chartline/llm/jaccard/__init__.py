@@ -1,7 +1,7 @@
 """An exact Jaccard self-join on word shingles, by partitioning the universe of shingles.
 
 The method is that of Deng, Li, Wen and Feng (2015). Two similar sets differ in few shingles. If
-both are cut into the same segments, there are too few differences to go round, and so the sets are
+both are cut into the same segments, not every segment can hold two differences. So the sets are
 equal, or one deletion apart, in one of the segments that either of them chooses to look up.
 
     shingles     texts to sets

@@ -29,14 +29,14 @@ from chartline.llm.arrays import (
     slices_by_bytes,
 )
 from chartline.llm.frames import checkpoint_releasing
-from chartline.llm.jaccard.shingles import hashed_sets
+from chartline.llm.jaccard.shingles import Sets, hashed_sets
 from chartline.llm.jaccard.signatures import Segments, Similarity
 
 BLOCK_BYTES = 2 * 1024 * 1024
 
 # A tally is a column of a matrix with these rows, of which the first index has only two. It counts
-# the texts with the key as a whole segment, and as a deletion. _MARK sums their hashes, and so names
-# all lists with the same texts alike. _FIRST is the smallest of their nodes.
+# the texts with the key as a whole segment, and as a deletion. _MARK sums their hashes, and so
+# names all lists with the same texts alike. _FIRST is the smallest of their nodes.
 _KEY, _WHOLE, _DELETED, _MARK, _FIRST = range(5)
 _COMBINE = (np.minimum, np.add, np.add, np.add, np.minimum)
 
@@ -46,6 +46,7 @@ _TALLIES = pa.schema(
 _SCREENED = pa.schema(
     {"node": pa.int64(), "digest": pa.binary(), "n_shingles": pa.int64(), "text": pa.string()}
 )
+_SHARING = pa.schema({"node": pa.int64(), "n_shingles": pa.int64(), "shared": pa.int64()})
 
 # A block tells three things about a `name`, each with a list of `values`.
 _LIST_HOLDS_NODES, _CELL_LOOKS_UP_LISTS, _CELL_HAS_PROBES = range(3)
@@ -61,19 +62,16 @@ def screen(texts: DataFrame, text_bytes: int, similarity: Similarity) -> DataFra
     """
 
     def tally(block: pa.Table) -> np.ndarray:
-        sets = hashed_sets(block["text"].combine_chunks(), similarity.shingle_words)
-        keys, counts = np.unique(Segments(sets, similarity).keys, return_counts=True)
-        return np.stack([keys, counts.astype(np.uint64)])
+        return _counted(Segments(_sets(block, similarity), similarity).keys)
 
     def judge(block: pa.Table, answers: pa.Table) -> pa.Table:
         block = block.sort_by("digest")
-        own_texts = block["text"].combine_chunks()
-        sets = hashed_sets(own_texts, similarity.shingle_words)
+        sets = _sets(block, similarity)
         segments = Segments(sets, similarity)
         is_private = _look_up(answers, segments.keys, _WHOLE + 1)[_WHOLE] == 0
         suspect = np.bincount(segments.text, segments.may_link(is_private), len(block)) > 0
         nodes = (block["block"][0].as_py() << 32) + np.arange(len(block))
-        kept = own_texts.take(pa.array(np.arange(len(block)), mask=~suspect))
+        kept = block["text"].take(pa.array(np.arange(len(block)), mask=~suspect))
         return pa.table([nodes, block["digest"], sets.sizes, kept], _SCREENED)
 
     count = max(math.ceil(text_bytes / BLOCK_BYTES), 1)
@@ -83,8 +81,8 @@ def screen(texts: DataFrame, text_bytes: int, similarity: Similarity) -> DataFra
     return _consult_index(blocks, math.ceil(count / 4), tally, judge, _SCREENED)
 
 
-def candidate_cells(texts: DataFrame, text_bytes: int, similarity: Similarity) -> DataFrame:
-    """Give cell, node, probes and listed for rows of node and text, which have `text_bytes` in all.
+def candidate_cells(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Give cell, node, probes and listed for stored rows of node and text.
 
     Of every similar pair, one text probes in a cell in which the other is listed. A text probes in
     one cell only, named after the smallest node in the lists that it looks up, so that near copies
@@ -97,10 +95,7 @@ def candidate_cells(texts: DataFrame, text_bytes: int, similarity: Similarity) -
     def choose(block: pa.Table, answers: pa.Table) -> pa.Table:
         return _Neighbourhoods(block, similarity).facts(answers)
 
-    # With deletions and longer tallies, a byte of text takes several times the memory.
-    count = max(math.ceil(2 * text_bytes / BLOCK_BYTES), 1)
-    blocks = texts.withColumn("block", _block("node", count)).groupBy("block")
-    facts = _consult_index(blocks, count, tally, choose, _FACTS)
+    facts = _consult_index(*_small_blocks(texts), tally, choose, _FACTS)
 
     def told(fact: int) -> DataFrame:
         return facts.where(F.col("fact") == fact)
@@ -116,11 +111,26 @@ def candidate_cells(texts: DataFrame, text_bytes: int, similarity: Similarity) -
     return listed.union(probing).groupBy("cell", "node").agg(*roles)
 
 
+def shared_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Give node, n_shingles and how many of those are `shared` among some stored texts."""
+
+    def tally(block: pa.Table) -> np.ndarray:
+        return _counted(_sets(block, similarity).elements)
+
+    def count(block: pa.Table, answers: pa.Table) -> pa.Table:
+        sets = _sets(block, similarity)
+        is_shared = _look_up(answers, sets.elements, _WHOLE + 1)[_WHOLE] > 0
+        shared = np.diff(offsets_of(is_shared)[offsets_of(sets.sizes)])
+        return pa.table([block["node"], sets.sizes, shared], _SHARING)
+
+    return _consult_index(*_small_blocks(texts), tally, count, _SHARING)
+
+
 class _Neighbourhoods:
     """One block's entries in the second index: its segments, and their deletions."""
 
     def __init__(self, block: pa.Table, similarity: Similarity):
-        sets = hashed_sets(block["text"].combine_chunks(), similarity.shingle_words)
+        sets = _sets(block, similarity)
         self._number = block["block"][0].as_py()
         self._segments = Segments(sets, similarity)
         self._node_of_seat = block["node"].to_numpy().astype(np.uint64)[self._segments.text]
@@ -194,7 +204,7 @@ def _consult_index(
     conclude: Callable[[pa.Table, pa.Table], pa.Table],
     schema: pa.Schema,
 ) -> DataFrame:
-    """Add up the blocks' tallies, which are sorted by key, and let each conclude from the totals."""
+    """Add up the blocks' tallies, sorted by key, and let each conclude from the totals."""
 
     def ask(block: pa.Table) -> pa.Table:
         tallies = tally(block)
@@ -215,6 +225,22 @@ def _consult_index(
     return checkpoint_releasing(informed.applyInArrow(conclude, from_arrow_schema(schema)))
 
 
+def _small_blocks(texts: DataFrame) -> tuple[GroupedData, int]:
+    """Give the blocks and the number of buckets for an index with a key for every shingle."""
+    text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
+    count = math.ceil(2 * text_bytes / BLOCK_BYTES)
+    return texts.withColumn("block", _block("node", count)).groupBy("block"), count
+
+
+def _sets(block: pa.Table, similarity: Similarity) -> Sets:
+    return hashed_sets(block["text"].combine_chunks(), similarity.shingle_words)
+
+
+def _counted(keys: np.ndarray) -> np.ndarray:
+    distinct, counts = np.unique(keys, return_counts=True)
+    return np.stack([distinct, counts.astype(np.uint64)])
+
+
 def _add_up(tallies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Give one tally for each key in order, and which of them each given one went into."""
     order = np.argsort(tallies[_KEY])
@@ -229,7 +255,7 @@ def _look_up(answers: pa.Table, keys: np.ndarray, height: int) -> np.ndarray:
     """Give the total for each key; all zeros for one that the index has said nothing about."""
     end = np.zeros((height, 1), np.uint64)
     end[_KEY] = np.iinfo(np.uint64).max
-    totals = np.concatenate([_unpacked(answers.sort_by("bucket")).reshape(-1, height).T, end], axis=1)
+    totals = np.hstack([_unpacked(answers.sort_by("bucket")).reshape(-1, height).T, end])
     nearest = totals.take(np.searchsorted(totals[_KEY], keys), axis=1)
     return nearest * (nearest[_KEY] == keys)
 

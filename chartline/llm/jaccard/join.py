@@ -34,7 +34,8 @@ def similar_pairs(
     size, so prefer mark_near_copies where the groups are all that is wanted.
     """
     copies, nodes, cells, suspects = _candidates(docs, similarity, id_column, text_column)
-    ends = checkpoint(nodes.join(copies, "digest").select("node", F.struct("first_id", "n_shingles")))
+    end = F.struct("first_id", "n_shingles")
+    ends = checkpoint(nodes.join(copies, "digest").select("node", end))
     links = all_links(cells, suspects, similarity)
     named = links.join(ends.toDF("a", "one"), "a").join(ends.toDF("b", "other"), "b")
     union = F.col("one.n_shingles") + F.col("other.n_shingles") - F.col("common")
@@ -58,7 +59,8 @@ def mark_near_copies(
     """
     digest, found = unused_name(docs, "digest"), unused_name(docs, "found")
     groups = _groups(docs, similarity, id_column, text_column)
-    by_digest = groups.select("digest", F.struct("n_shingles", "first_id", "rows")).toDF(digest, found)
+    figures = F.struct("n_shingles", "first_id", "rows")
+    by_digest = groups.select("digest", figures).toDF(digest, found)
     is_empty = F.col(found)["n_shingles"] == 0
     marks = {
         "n_shingles": F.col(found)["n_shingles"],
@@ -100,10 +102,9 @@ def _candidates(
             F.max(F.octet_length("text")).alias("bytes"),
         )
     )
-    nodes = screen(rows.drop("id"), _total(copies, F.col("bytes")), similarity)
+    nodes = screen(rows.drop("id"), copies.agg(F.sum("bytes")).first()[0] or 0, similarity)
     suspects = nodes.select("node", "text").dropna()
-    cells = candidate_cells(suspects, _total(suspects, F.octet_length("text")), similarity)
-    return copies, nodes, cells, suspects
+    return copies, nodes, candidate_cells(suspects, similarity), suspects
 
 
 def _groups(docs: DataFrame, similarity: Similarity, id_column: str, text_column: str) -> DataFrame:
@@ -123,7 +124,3 @@ def _groups(docs: DataFrame, similarity: Similarity, id_column: str, text_column
 def _digest(text_column: str) -> Column:
     # As it is never null, joins add no filter on it, and can share one shuffle of the texts.
     return F.coalesce(F.unhex(F.sha2(text_column, 256)), F.lit(b""))
-
-
-def _total(rows: DataFrame, amount: Column) -> int:
-    return rows.agg(F.sum(amount)).first()[0] or 0

@@ -59,12 +59,14 @@ class _Windows:
         offsets = offsets_of(real)[offsets_of(by_text.value_lengths().to_numpy())]
         counts = np.diff(offsets)
         missing = np.maximum(width - counts, 0) * (counts > 0)
-        self._numbers = np.insert(numbers[real], np.repeat(offsets[1:], missing), len(self.spellings))
+        self._numbers = np.insert(
+            numbers[real], np.repeat(offsets[1:], missing), len(self.spellings)
+        )
         self._firsts = offsets_of(counts + missing)[:-1]
         self._counts = np.maximum(counts + missing - width + 1, 0)
 
     def columns(self, value_of_word: np.ndarray) -> Iterator[np.ndarray]:
-        """Give a value for the first word of the window at every position, the second, and so on."""
+        """Give a value for the first word of every window, then the second, and so on."""
         values = value_of_word.take(self._numbers)
         positions = max(len(values) - self._width + 1, 0)
         return (values[shift : shift + positions] for shift in range(self._width))

@@ -39,7 +39,8 @@ class Similarity:
         """The threshold as a fraction, so that a pair exactly on it is never lost to rounding."""
         return Fraction(self.threshold).limit_denominator(10**6).as_integer_ratio()
 
-    def holds(self, common: np.ndarray, size: np.ndarray, other_size: np.ndarray) -> np.ndarray:
+    def holds(self, common, size, other_size):
+        """Tell, for arrays or columns, whether two sets have enough shingles in common."""
         part, whole = self.ratio
         return whole * common >= part * (size + other_size - common)
 
@@ -81,7 +82,7 @@ class Segments:
         return segment[several], self.keys[segment[several]] - self._hashes[several]
 
     def may_link(self, free_steps: np.ndarray) -> np.ndarray:
-        """Tell by seat whether the steps that find no other set, by segment, are too few a proof."""
+        """Tell by seat whether too few steps find no other set to prove that none is similar."""
         return np.bincount(self.seat, free_steps, len(self.band)) < self.steps_for_any
 
     def allocate(self, first_costs: np.ndarray, second_costs: np.ndarray) -> np.ndarray:

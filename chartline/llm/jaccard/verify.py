@@ -4,10 +4,11 @@ A cell's probing texts and its listed texts are each cut into lots of bounded si
 lot of each, and counts their common shingles by a matrix product. For components, it gives no more
 links than it takes to connect what is connected in it.
 
-A large cell would have tiles by the square of its size, so it is worked off in two passes. The
-first compares every probing text with one lot of the listed ones, which connects the bulk of a
-group of near copies. The second leaves out the pairs that lie within that bulk, as they cannot
-change a component, and compares all others.
+A large cell would have tiles by the square of its size, so it is thinned in two ways that cannot
+change a component. Texts with too many shingles of their own to be similar to any other leave it,
+such as pages that only share a template. And all texts are first compared with one lot of anchors,
+which connects the bulk of a group of near copies; pairs within that bulk are then left out. Every
+other pair is compared.
 """
 
 import numpy as np
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from chartline.llm.arrays import owners_of
 from chartline.llm.frames import checkpoint_releasing
+from chartline.llm.jaccard.index import shared_shingles
 from chartline.llm.jaccard.shingles import Sets, numbered_sets
 from chartline.llm.jaccard.signatures import Similarity
 from chartline.operators.graph import connected_components
@@ -32,19 +34,12 @@ _SHINGLES_AT_ONCE = 4096
 def linked_components(cells: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Give node and component for every text with a link, from its cells and node and text."""
     lots = _in_lots(_with_load(cells, texts))
-    first_pass = lots.withColumns(
-        {"listed": F.col("listed") & (F.col("listed_lot") == 0), "listed_lots": F.lit(1)}
-    )
-    components = connected_components(_spanning_links(first_pass, texts, similarity))
-
-    unfinished = lots.where("listed_lots > 1")
-    if unfinished.isEmpty():
-        return components
-    rest = unfinished.withColumn("listed", F.col("listed") & (F.col("listed_lot") > 0))
-    further = _spanning_links(_in_lots(_outside_the_bulk(rest, components)), texts, similarity)
-    if further.isEmpty():
-        return components
-    return connected_components(further.union(components.select("component", "node")))
+    links = _spanning_links(lots.where("listed_lots = 1"), texts, similarity).drop("cell")
+    large = lots.where("listed_lots > 1").select(*cells.columns, "load")
+    if not large.isEmpty():
+        hopeful = _hopeful(large, texts, similarity)
+        links = links.union(_links_in_two_passes(hopeful, texts, similarity))
+    return connected_components(links)
 
 
 def all_links(cells: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -53,7 +48,8 @@ def all_links(cells: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
     def verify(tile: pa.Table) -> pa.Table:
         nodes, (sizes, left, right, common) = tile["node"].to_numpy(), _similar(tile, similarity)
         # It is the larger set that is sure to find the other, and it probes in one cell only.
-        once = np.where(sizes[left] == sizes[right], nodes[left] > nodes[right], sizes[left] > sizes[right])
+        place = np.lexsort((nodes, sizes)).argsort()
+        once = place[left] > place[right]
         return pa.table({"a": nodes[left[once]], "b": nodes[right[once]], "common": common[once]})
 
     tiles = _tiles(_in_lots(_with_load(cells, texts)), texts)
@@ -61,35 +57,70 @@ def all_links(cells: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
 
 
 def _with_load(cells: DataFrame, texts: DataFrame) -> DataFrame:
-    """Add the share of a lot that the row's text takes."""
-    load = F.least(F.greatest(F.octet_length("text") / LOT_BYTES, F.lit(1 / LOT_TEXTS)), F.lit(1))
+    """Add the share of a lot that the row's text takes. Any two texts fit in one."""
+    load = F.least(F.greatest(F.octet_length("text") / LOT_BYTES, F.lit(1 / LOT_TEXTS)), F.lit(0.5))
     return cells.join(texts.select("node", load.alias("load")), "node")
 
 
 def _in_lots(cells: DataFrame) -> DataFrame:
-    """Add for both roles the number of lots in the row's cell, and the row's own lot."""
+    """Add for both roles the number of lots in the row's cell, and the row's own lot.
+
+    A cell in which no text has one of the roles has no pairs, and is left out.
+    """
+
+    def needed(role: str) -> Column:
+        return F.ceil(F.sum(F.col("load") * F.col(role).cast("int"))).alias(f"{role}_lots")
+
     cells, roles = checkpoint(cells), ("probes", "listed")
-    needed = (F.ceil(F.sum(F.when(F.col(role), F.col("load")))).alias(f"{role}_lots") for role in roles)
-    large = cells.groupBy("cell").agg(*needed).where("probes_lots > 1 OR listed_lots > 1")
-    sized = cells.join(broadcast_if_small(checkpoint(large)), "cell", "left")
+    counts = cells.groupBy("cell").agg(*map(needed, roles))
+    sized = _by_cell(cells, counts.where("probes_lots * listed_lots <> 1"))
+    sized = sized.fillna(1, [f"{role}_lots" for role in roles])
     own = {f"{role}_lot": F.pmod(F.xxhash64("node"), f"{role}_lots") for role in roles}
-    return sized.fillna(1, [f"{role}_lots" for role in roles]).withColumns(own)
+    return sized.where("probes_lots * listed_lots > 0").withColumns(own)
+
+
+def _by_cell(rows: DataFrame, figures: DataFrame) -> DataFrame:
+    """Add figures of their cells to rows. Stored, they can be joined without gathering a cell."""
+    return rows.join(broadcast_if_small(checkpoint(figures)), "cell", "left")
+
 
+def _hopeful(cells: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Keep the texts that could be similar to one as small as their cell's, and mark that one."""
+    counts = shared_shingles(checkpoint(texts.join(cells, "node", "left_semi")), similarity)
+    counted = checkpoint(cells.join(counts, "node"))
+    smallest = counted.groupBy("cell").agg(F.min(F.struct("n_shingles", "node")).alias("smallest"))
+    shared, size = F.col("shared"), F.col("n_shingles")
+    at_best = similarity.holds(shared, size, F.greatest("smallest.n_shingles", shared))
+    is_smallest = (F.col("node") == F.col("smallest.node")).alias("is_smallest")
+    return _by_cell(counted, smallest).where(at_best).select(*cells.columns, is_smallest)
 
-def _outside_the_bulk(cells: DataFrame, components: DataFrame) -> DataFrame:
-    """Split each cell in two that have all its pairs but those within its largest component.
 
-    In one, the texts outside that component probe all listed ones. In the other, those inside it
-    probe the listed ones outside.
+def _links_in_two_passes(cells: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Link the texts of large cells to their anchors, and then whatever that leaves open."""
+    everyone = _in_lots(cells.withColumns({"looks_up": F.col("probes"), "probes": F.lit(True)}))
+    is_anchor = F.col("is_smallest") | (F.col("listed") & (F.col("listed_lot") == 0))
+    to_anchors = _spanning_links(everyone.withColumn("listed", is_anchor), texts, similarity)
+
+    stars = to_anchors.groupBy("cell", "a").count()
+    largest = stars.groupBy("cell").agg(F.max(F.struct("count", "a"))["a"].alias("centre"))
+    from_centre = _by_cell(to_anchors, largest).where("a = centre")
+    bulk = from_centre.selectExpr("cell", "b AS node", "centre")
+    rest = everyone.join(bulk, ["cell", "node"], "left").withColumns(
+        {"probes": F.col("looks_up"), "listed": F.col("listed") & ~is_anchor}
+    )
+    lots = _in_lots(_outside_the_bulk(rest, inside=F.col("centre").isNotNull()))
+    return to_anchors.drop("cell").union(_spanning_links(lots, texts, similarity).drop("cell"))
+
+
+def _outside_the_bulk(cells: DataFrame, inside: Column) -> DataFrame:
+    """Split each cell in two that have all its pairs but those between texts inside its bulk.
+
+    In one, the texts outside probe all listed ones. In the other, those inside probe the listed
+    ones outside.
     """
-    known = cells.join(components, "node", "left")
-    known = checkpoint(known.withColumn("component", F.coalesce("component", "node")))
-    sizes = known.groupBy("cell", "component").count()
-    largest = F.max(F.struct("count", "component"))["component"]
-    marked = known.join(checkpoint(sizes.groupBy("cell").agg(largest.alias("bulk"))), "cell")
-    inside, from_inside = F.col("component") == F.col("bulk"), F.col("from_inside")
-    return marked.withColumn("from_inside", F.explode(F.lit([False, True]))).select(
-        F.struct("cell", from_inside).alias("cell"),
+    from_inside = F.col("from_inside")
+    return cells.withColumn("from_inside", F.explode(F.lit([False, True]))).select(
+        F.xxhash64("cell", from_inside).alias("cell"),
         "node",
         "load",
         (F.col("probes") & (inside == from_inside)).alias("probes"),
@@ -98,17 +129,22 @@ def _outside_the_bulk(cells: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _spanning_links(lots: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Link each text of each tile, b, to the smallest node a that similar pairs in it lead to."""
+    """Give cell, a and b, linking each text b of a tile to the first that similar pairs lead to.
+
+    Listed texts come first, so the tiles that share them also share their roots.
+    """
 
     def verify(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("node")
+        tile = tile.sort_by([("listed", "descending"), ("node", "ascending")])
         nodes, (_, left, right, _) = tile["node"].to_numpy(), _similar(tile, similarity)
         roots = _roots(len(nodes), left, right)
         linked = roots != np.arange(len(nodes))
-        return pa.table({"a": nodes[roots[linked]], "b": nodes[linked]})
+        cell = tile["cell"].filter(linked)
+        return pa.table({"cell": cell, "a": nodes[roots[linked]], "b": nodes[linked]})
 
-    links = _tiles(lots, texts).applyInArrow(verify, "a long, b long")
-    return checkpoint_releasing(links.distinct())
+    return checkpoint_releasing(
+        _tiles(lots, texts).applyInArrow(verify, "cell long, a long, b long")
+    )
 
 
 def _tiles(lots: DataFrame, texts: DataFrame) -> GroupedData:

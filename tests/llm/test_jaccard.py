@@ -45,7 +45,9 @@ def test_sets_have_the_shingles_of_their_texts(texts, width):
         sets = make(pa.array(texts, pa.string()), width)
         found = [set(own) for own in np.split(sets.elements, np.cumsum(sets.sizes))[:-1]]
         assert [len(own) for own in found] == [len(own) for own in expected]
-        assert [len(own & found[0]) for own in found] == [len(own & expected[0]) for own in expected]
+        assert [len(own & found[0]) for own in found] == [
+            len(own & expected[0]) for own in expected
+        ]
 
 
 @pytest.mark.parametrize("percent", [40, 75, 90, 100])
@@ -139,6 +141,22 @@ def test_every_similar_pair_of_different_texts_is_given_once(spark, hard_texts):
     assert values_of(found, *found.columns) == [pair for pair in expected if pair[2] >= 0.75]
 
 
+def test_near_copies_and_templated_pages_are_not_compared_pair_by_pair(spark, monkeypatch):
+    monkeypatch.setattr(verify, "LOT_TEXTS", 20)
+    compared, common_shingles = spark.sparkContext.accumulator(0), verify._common_shingles
+
+    def counting(sets, rows, columns):
+        compared.add(len(rows) * len(columns))
+        return common_shingles(sets, rows, columns)
+
+    monkeypatch.setattr(verify, "_common_shingles", counting)
+    texts = [f"{numbered(1, 100)} copy{number}" for number in range(2000)]
+    texts += [f"{numbered(201, 300)} {numbered(n, n + 19)}" for n in range(1000, 41_000, 20)]
+    marked = mark_near_copies(corpus(spark, enumerate(texts)))
+    assert values_of(marked, "component_id") == [0] * 2000 + list(range(2000, 4000))
+    assert compared.value < 100 * len(texts)
+
+
 def test_sets_that_crowd_into_too_few_segments_are_still_joined(spark, monkeypatch):
     monkeypatch.setattr(signatures, "_MIN_SEGMENTS", 2)
     monkeypatch.setattr(signatures, "_SEGMENTS_PER_DIFFERENCE", 0)
