@@ -77,7 +77,8 @@ def identify_languages(
     Only the whole text is read, and nothing is shuffled. Each language after the first must raise
     the log likelihood by `penalty` times the log of the number of words. lang_pred has the largest
     share, and is the first in the alphabet on a tie. For a mixed text the score is that share. For
-    a text in one language it is that language's probability against the others.
+    a text in one language it is that language's probability against the others. Either is
+    lowered by the share of words that are in no script the model knows.
 
     A text that is null or has no letter is `und`, with score 0 and no shares. Every row is kept,
     repeated or not, with all its columns; those that have one of the three names are replaced. An
@@ -127,9 +128,10 @@ def predict(texts: pa.Array, model: LanguageModel, penalty: float) -> pa.StructA
     words = _Words(texts)
     readable = np.flatnonzero(words.distinct_by_text)
     if model.languages and len(readable):
-        likelihoods = words.likelihoods(model).take(words.spelling, axis=1)
+        likelihoods, is_known = (each.take(words.spelling, axis=-1) for each in words.judged(model))
         evidence = _Evidence(likelihoods, words.occurrences, words.distinct_by_text[readable])
         shares[readable, :-1], scores[readable] = _best_mixture(evidence, model.log_priors, penalty)
+        scores[readable] *= evidence.total(is_known) / evidence.total(1)
 
     main = np.where(shares.any(axis=1), shares.argmax(axis=1), len(model.languages))
     rows, present = shares.nonzero()
@@ -149,7 +151,8 @@ class _Words:
         by_text = pc.ascii_split_whitespace(texts.cast(pa.string()).fill_null(""))
         words = by_text.flatten().dictionary_encode()
         spelled, _ = bytes_of(pc.binary_join_element_wise(words.dictionary, "", " "))
-        points = np.frombuffer(spelled.tobytes().decode(errors="replace").encode("utf-32-le"), "<u4")
+        characters = spelled.tobytes().decode(errors="replace")
+        points = np.frombuffer(characters.encode("utf-32-le"), "<u4")
         self._offsets = np.append(0, np.flatnonzero(points == ord(" ")) + 1)
         self._characters, is_letter = _fold(points)
 
@@ -168,12 +171,12 @@ class _Words:
         counts[0] = 0
         return counts
 
-    def likelihoods(self, model: LanguageModel) -> np.ndarray:
-        """Give the likelihood by language and spelling, relative to the spelling's best."""
+    def judged(self, model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
+        """Give relative likelihoods by language and spelling, and which spellings tell anything."""
         by_position = sum(model.log_likelihoods.take(each, axis=0) for each in self._buckets())
         # The n-grams of all orders tell of the same characters, so the orders are averaged.
         logs = np.add.reduceat(by_position.T.copy(), self._offsets[:-1], axis=1) / _ORDERS
-        return np.exp(logs - logs.max(axis=0)) + np.float32(_LEAST_LIKELIHOOD)
+        return np.exp(logs - logs.max(axis=0)) + np.float32(_LEAST_LIKELIHOOD), logs.any(axis=0)
 
     def _buckets(self) -> Iterator[np.ndarray]:
         """Give for each order the bucket of the n-gram that ends at each position, or 0 for none.
@@ -224,7 +227,8 @@ def _smoothed(counts: np.ndarray) -> np.ndarray:
         totals, kinds = counts.sum(axis=0, dtype=float), np.count_nonzero(counts, axis=0)
         pooled = counts[seen] @ (1 / totals).astype(np.float32) / len(totals)
         for language, (total, novel) in enumerate(zip(totals, kinds)):
-            logs[seen, language] = np.log((counts[seen, language] + novel * pooled) / (total + novel))
+            blended = counts[seen, language] + novel * pooled
+            logs[seen, language] = np.log(blended / (total + novel))
     return logs
 
 
@@ -284,5 +288,6 @@ def _best_mixture(
         worth = likelihood + log_priors[mixed.argmax(axis=0)] - (size - 1) * price[hopeful]
         better = worth > best[hopeful]
         won = hopeful[better]
-        best[won], shares[won], scores[won] = worth[better], mixed.T[better], mixed.max(axis=0)[better]
+        best[won], shares[won] = worth[better], mixed.T[better]
+        scores[won] = shares[won].max(axis=1)
     return shares, scores

@@ -161,12 +161,12 @@ def draw_mix(
     by_source = broadcast_if_small(plan_table(spark, plans).select(F.struct("*").alias(plan)))
     own = F.col(plan)["source"].eqNullSafe(F.col(source_column).cast("string"))
     position = F.shiftleft(F.col(epoch).cast("long"), _PLACE_BITS) + _place(id_column, rules.seed)
-    width = F.col(plan)["block_width"]
+    own_block = F.call_function("div", position, F.col(plan)["block_width"])
     taken = (
         docs.join(by_source, own)
         .withColumn(epoch, F.explode(F.sequence(F.lit(0), F.lit(rules.max_epochs - 1))))
         .where(position < F.col(plan)["cutoff"])
-        .withColumns({number: F.col(plan)["number"], block: F.call_function("div", position, width)})
+        .withColumns({number: F.col(plan)["number"], block: own_block})
     )
 
     homes = checkpoint(_block_shards(spark, quotas, shards, rules.seed)).toDF(number, block, shard)
@@ -256,8 +256,8 @@ def _places_reaching(
 
     wanted = pa.table({**numbers, "missing": [float(amounts[source]) for source in sources]})
     found = spark.createDataFrame(wanted).withColumn("prefix", F.lit(0))
+    before = F.sum("words").over(Window.partitionBy("number").orderBy("prefix")) - F.col("words")
     for shift in range(_PLACE_BITS - _DIGIT_BITS, -1, -_DIGIT_BITS):
-        before = F.sum("words").over(Window.partitionBy("number").orderBy("prefix")) - F.col("words")
         found = (
             # One row of numbers for each source, so MAX_SOURCES bounds the broadcast.
             placed.join(F.broadcast(found), "number")

@@ -30,7 +30,7 @@ class PackingRules:
     end_id: the id that follows each document.
     pad_id: the id that fills a sequence up.
     max_padding: the share of a sequence that may be padding before a document is cut to fill it.
-    pool_sequences: how many sequences' worth of pieces a task chooses from, which bounds its memory.
+    pool_sequences: how many sequences' worth of pieces a task holds, and chooses from.
     """
 
     capacity: int
@@ -67,7 +67,7 @@ def pack_documents(
     their names. An empty table gives no sequence.
     """
     tokenizer = shared_tokenizer(docs.sparkSession, tokenizer_file)
-    texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
+    texts = docs.select(id_column, F.col(text_column).cast("string")).toDF("doc_id", "text")
     schema = _sequence_schema(texts.schema["doc_id"].dataType)
     arrow_schema = to_arrow_schema(schema)
 

@@ -61,8 +61,8 @@ class Recognizer:
                 yield Span(self.kind, *match.span(), self._score(text, *match.span()))
 
     def _matches(self, text: str) -> Iterator[re.Match]:
-        plain = re.compile(self.pattern)
-        guarded = re.compile(f"(?<!{self.leading_run}){self.pattern}") if self.leading_run else plain
+        guard = f"(?<!{self.leading_run})" if self.leading_run else ""
+        plain, guarded = re.compile(self.pattern), re.compile(guard + self.pattern)
         position = 0
         while match := plain.match(text, position) or guarded.search(text, position):
             yield match
@@ -107,10 +107,8 @@ def _is_iban(match: str) -> bool:
 def _is_cpf(match: str) -> bool:
     """Check both modulo 11 digits of a Brazilian taxpayer number."""
     digits = _digits(match)
-    return len(set(digits)) > 1 and all(
-        10 * sum(digit * (at + 1 - i) for i, digit in enumerate(digits[:at])) % 11 % 10 == digits[at]
-        for at in (9, 10)
-    )
+    sums = (sum(digits[at] * (count + 1 - at) for at in range(count)) for count in (9, 10))
+    return len(set(digits)) > 1 and [10 * total % 11 % 10 for total in sums] == digits[9:]
 
 
 def _is_social_security_number(match: str) -> bool:

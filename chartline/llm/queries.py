@@ -39,7 +39,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     plans = plan_mix(sized, recipe.MIX)
     drawn = draw_mix(sized, plans, recipe.MIX).select(*sized.columns, F.lit(1).alias("copies"))
     counted = drawn.union(sized.withColumn("copies", F.lit(0))).groupBy(sized.columns)
-    targets = plan_table(spark, plans).select("source", F.col("size").alias("source_size"), "target")
+    targets = plan_table(spark, plans).selectExpr("source", "size AS source_size", "target")
     taken = counted.agg(F.sum("copies").alias("copies"))
     return join_with_nulls(taken, broadcast_if_small(targets), ["source"]).select(
         "doc_id",

@@ -74,7 +74,7 @@ class Forest:
     def probability(self, values: Column) -> Column:
         """Give the mean vote of the trees for an array of feature values."""
         roots, features, lower, upper = (
-            _table(numbers, "int") for numbers in (self.roots, self.features, self.lower, self.upper)
+            _table(column, "int") for column in (self.roots, self.features, self.lower, self.upper)
         )
         thresholds, votes = _table(self.thresholds, "double"), _table(self.votes, "double")
         levels = F.array_repeat(F.lit(0), self.depth)
@@ -188,8 +188,9 @@ def common_words(
     # The least count that is enough comes first, or every partition would send its own best words.
     by_count = counted.groupBy("documents").agg(F.count("*").alias("words"))
     ahead = F.sum("words").over(Window.orderBy(F.desc("documents"))) - F.col("words")
-    enough = by_count.withColumn("ahead", ahead).where(F.col("ahead") < count).agg(F.min("documents"))
-    best = counted.where(F.col("documents") >= enough.scalar()).orderBy(F.desc("documents"), "word")
+    enough = by_count.withColumn("ahead", ahead).where(F.col("ahead") < count)
+    least = enough.agg(F.min("documents")).scalar()
+    best = counted.where(F.col("documents") >= least).orderBy(F.desc("documents"), "word")
     return [row.word for row in best.take(count)]
 
 

@@ -23,4 +23,4 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, text_column: str = "text"
     def length_in_tokens(texts: pa.Array) -> pa.Array:
         return pa.array(tokenizer.value.count(texts))
 
-    return docs.withColumn("n_tokens", length_in_tokens(text_column))
+    return docs.withColumn("n_tokens", length_in_tokens(F.col(text_column).cast("string")))

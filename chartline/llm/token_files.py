@@ -81,7 +81,8 @@ def write_token_files(
         coded = _coded_shards(plain, id_type, rank_of, bounds)
         coded.write.parquet(target.path("tokens"), compression="none")
 
-    sizes = _table(spark, target, "tokens").groupBy("shard").agg(F.sum("n_tokens").alias("n_tokens"))
+    written = _table(spark, target, "tokens")
+    sizes = written.groupBy("shard").agg(F.sum("n_tokens").alias("n_tokens"))
     first_token = F.sum("n_tokens").over(Window.orderBy("shard")) - F.col("n_tokens")
     shards = sizes.select("shard", first_token.alias("first_token"), "n_tokens")
     shards.write.parquet(target.path("shards"))

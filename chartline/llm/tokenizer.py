@@ -55,7 +55,7 @@ class ColumnTokenizer:
 
     There are two kinds of safe boundary: before the last white space ahead of a word, and between
     a letter and a punctuation mark. A tokenizer that fails a trial of them is given whole texts.
-    One that ignores case and line breaks gets its texts without them, so that more pieces are alike.
+    One that ignores case and line breaks gets its texts without them, so more pieces are alike.
     """
 
     def __init__(self, definition: str):
@@ -70,9 +70,10 @@ class ColumnTokenizer:
         trial = "".join(chain(*product(_TRIAL_CHARACTERS, repeat=3)))
         around_added = "".join(f"a\n\n{token}\n\na {token} a{token}." for token in added)
         self.cuts_texts = self._cuts_are_safe(trial + around_added)
-        self.folds_texts = self._ids_of(trial) == self._ids_of(trial.encode().translate(_FOLDED).decode())
+        folded_trial, *folded_added = (text.encode().translate(_FOLDED) for text in (trial, *added))
+        self.folds_texts = self._ids_of(trial) == self._ids_of(folded_trial.decode())
         # Case does matter to an added token, and to how a letter composes with a combining mark.
-        self._unfoldable = [b"\xcc", b"\xcd", *(token.encode().translate(_FOLDED) for token in added)]
+        self._unfoldable = [b"\xcc", b"\xcd", *folded_added]
         self._separator_ids = self._ids_of(_SEPARATOR)
 
         self._slots: dict[bytes, int] = {}
@@ -158,6 +159,7 @@ class ColumnTokenizer:
 
     def _make_room(self) -> None:
         """Forget the later half of a full memo. The common pieces were met early."""
+
         def size() -> int:
             return self._key_bytes + self._memo.nbytes + _MEMO_ENTRY_BYTES * len(self._slots)
 
@@ -179,11 +181,11 @@ class ColumnTokenizer:
 
         That is nearly twice as fast. It cannot be undone if a piece holds that token itself.
         """
-        lots = (pieces[at : at + _PIECES_PER_TEXT] for at in range(0, len(pieces), _PIECES_PER_TEXT))
+        lots = np.split(pieces, range(_PIECES_PER_TEXT, len(pieces), _PIECES_PER_TEXT))
         texts = [_SEPARATOR.encode().join([*lot, b""]) for lot in lots]
         ids = bytes_of(self._encode_each(texts))[0].view(TOKEN_ID)
-        ends = np.flatnonzero(ids == self._separator_ids[0]) if len(self._separator_ids) == 1 else []
-        if len(ends) != len(pieces):
+        ends = np.flatnonzero(np.isin(ids, self._separator_ids))
+        if len(self._separator_ids) != 1 or len(ends) != len(pieces):
             return self._encode_each(pieces)
         return binary_column(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
 

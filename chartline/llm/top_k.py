@@ -90,7 +90,8 @@ def top_k_search(
         .applyInArrow(search, "query_id long, vec_id long, score long")
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return matches.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    ranked = matches.select("query_id", rank.alias("rank"), "vec_id", "score")
+    return ranked.where(F.col("rank") <= k)
 
 
 class ImpactIndex:
@@ -165,8 +166,8 @@ class ImpactIndex:
             pairs.append((unproven[done][query], row))
             if done.all():
                 break
-            unproven = unproven[~done]
-            weights, accumulators = (part.compress(~done, axis=1) for part in (weights, accumulators))
+            unproven, weights = unproven[~done], weights.compress(~done, axis=1)
+            accumulators = accumulators.compress(~done, axis=1)
         return tuple(map(np.concatenate, zip(*pairs)))
 
     def _exact_scores(self, queries: np.ndarray, query: np.ndarray, row: np.ndarray) -> np.ndarray:

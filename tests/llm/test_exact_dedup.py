@@ -18,7 +18,9 @@ ROWS += [(7, LONG), (8, LONG + "."), (9, LONG), (10, "twice"), (10, "twice")]
 @pytest.fixture(params=["128 bits", "colliding"])
 def any_hash(request, monkeypatch):
     if request.param == "colliding":
-        monkeypatch.setattr(exact_dedup, "_digest", lambda text: F.length(F.concat_ws("", text)) % 2)
+        monkeypatch.setattr(
+            exact_dedup, "_digest", lambda text: F.length(F.concat_ws("", text)) % 2
+        )
 
 
 @pytest.mark.usefixtures("any_hash", "any_broadcast_limit")

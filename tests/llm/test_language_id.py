@@ -30,7 +30,13 @@ def test_only_labelled_texts_with_letters_teach_a_language(model):
 
 
 @pytest.mark.parametrize(
-    "words", [{"bb": 200}, {"aa": 140, "bb": 60}, {"aa": 20, "cc": 180}, {"aa": 50, "bb": 90, "cc": 60}]
+    "words",
+    [
+        {"bb": 200},
+        {"aa": 140, "bb": 60},
+        {"aa": 20, "cc": 180},
+        {"aa": 50, "bb": 90, "cc": 60},
+    ]
 )
 def test_the_languages_of_a_mixture_and_their_shares_are_found(model, words):
     (found,) = predict(pa.array([mixture(**words)]), model, penalty=2).to_pylist()
@@ -53,7 +59,14 @@ def test_a_prediction_does_not_depend_on_the_other_texts_of_its_batch(model):
 
 
 def test_odd_rows_are_identified_from_their_whole_text(spark, model):
-    texts = [None, "", " \n", "12, 34 ́!", mixture(aa=2000, bb=300_000), *[mixture(cc=9).upper()] * 2]
+    texts = [
+        None,
+        "",
+        " \n",
+        "12, 34 \u0301!",
+        mixture(aa=2000, bb=300_000),
+        *[mixture(cc=9).upper()] * 2,
+    ]
     docs = with_clashing(corpus(spark, [(None, text) for text in texts]), "SCORE", "fields")
     found = identify_languages(docs, model)
     assert [(name, round(score, 1)) for name, score in values_of(found, "lang_pred", "score")] == [
@@ -66,7 +79,7 @@ def test_odd_rows_are_identified_from_their_whole_text(spark, model):
 
 
 def test_the_filter_keeps_rows_unchanged_and_predicts_once(spark, model):
-    texts = [mixture(aa=9), mixture(bb=9), mixture(aa=70, bb=60, cc=60), None, "42"]
+    texts = [mixture(aa=9), mixture(bb=9), mixture(aa=70, bb=60, cc=60), None, "42", "λόγος 語"]
     docs = with_clashing(corpus(spark, enumerate(texts)), "score", "lang_pred")
     kept = keep_identified(docs, model)
     assert values_of(kept, "doc_id", "score") == [(0, "mine"), (1, "mine")]
@@ -94,7 +107,9 @@ def test_a_model_too_large_to_send_is_refused(spark, monkeypatch):
 
 
 def test_held_out_documents_teach_nothing(spark):
-    rows = [(n, "word", "held" if zlib.crc32(b"%d" % n) % 5 == 0 else "seen") for n in range(-9, 30)]
+    rows = [
+        (n, "word", "held" if zlib.crc32(b"%d" % n) % 5 == 0 else "seen") for n in range(-9, 30)
+    ]
     assert recipe.language_model(corpus(spark, rows)).languages == ("seen",)
 
 

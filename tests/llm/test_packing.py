@@ -92,7 +92,9 @@ def test_the_sample_is_packed_whole_with_little_padding(spark, sample_lake):
         ids, own = np.array([*ids_by_hand(row["text"]), 2], "<u4"), by_document[row["doc_id"]]
         bounds = [0, *accumulate(piece["length"] for piece in own)]
         assert bounds == [*(piece["start"] for piece in own), len(ids)]
-        assert [piece["ids_crc32"] for piece in own] == [*map(zlib.crc32, np.split(ids, bounds[1:-1]))]
+        assert [piece["ids_crc32"] for piece in own] == [
+            *map(zlib.crc32, np.split(ids, bounds[1:-1]))
+        ]
     assert max(piece["offset"] + piece["length"] for piece in pieces) == 4096
     room = 4096 * len({piece["sequence_id"] for piece in pieces})
     assert sum(piece["length"] for piece in pieces) > 0.99 * room

@@ -11,7 +11,9 @@ from tests.support.compare import rows_of, values_of
 
 def test_each_stage_acts_on_all_that_the_one_before_it_kept(spark, tmp_path):
     languages, sources = ["aa", "bb"], ["x", "y", None]
-    clean = [(n, prose(200, n, languages[n % 2]), languages[n % 2], sources[n % 3]) for n in range(90)]
+    clean = [
+        (n, prose(200, n, languages[n % 2]), languages[n % 2], sources[n % 3]) for n in range(90)
+    ]
     clean += [(None, prose(200, "no id")), (90, prose(6000, "long"), None, "y")]
     unreadable = [(100, None, "aa"), (101, ""), (102, "12 34", "bb")]
     copies = [(110, clean[0][1]), clean[1], (None, clean[2][1])]
@@ -31,7 +33,8 @@ def test_each_stage_acts_on_all_that_the_one_before_it_kept(spark, tmp_path):
     assert ids["jaccard_join"] - ids["source_mix"] == Counter([120, 121])
     assert ids["source_mix"] == Counter(row[0] for row in clean)
 
-    by_id, words, tokens = {row["doc_id"]: row for row in corpus_table(clean).to_pylist()}, Counter(), {}
+    by_id = {row["doc_id"]: row for row in corpus_table(clean).to_pylist()}
+    words, tokens = Counter(), {}
     for doc_id, times in ids["packing"].items():
         words[by_id[doc_id]["source"]] += times * len(by_id[doc_id]["text"].split())
         tokens[doc_id] = times * (len(ids_by_hand(by_id[doc_id]["text"])) + 1)
@@ -46,5 +49,5 @@ def test_each_stage_acts_on_all_that_the_one_before_it_kept(spark, tmp_path):
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     pq.write_table(corpus_table([]), tmp_path / "documents.parquet")
     sequences = corpus_pipeline.run(spark, str(tmp_path))
-    assert sequences.columns == ["sequence_id", "n_tokens", "input_ids", "pieces"]
+    assert sequences.columns == ["sequence_id", "n_tokens", "input_ids", "pieces", "doc_ids"]
     assert sequences.collect() == []

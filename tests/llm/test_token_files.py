@@ -44,7 +44,8 @@ def test_any_documents_decode_without_the_others(documents):
     lengths = np.array([len(ranks) for ranks in documents])
     control, data = encode_ranks(np.array(sum(documents, []), "<u4"), lengths)
     for run in (slice(None), slice(1, None), slice(1, 2)):
-        assert decode_ranks(control[run], data[run], lengths[run]).tolist() == sum(documents[run], [])
+        decoded = decode_ranks(control[run], data[run], lengths[run])
+        assert decoded.tolist() == sum(documents[run], [])
 
 
 @pytest.mark.parametrize("end_id", [1, 70_000])
@@ -63,7 +64,8 @@ def test_odd_rows_come_back_in_order_from_several_shards(spark, tmp_path, end_id
 
     shards = [pq.read_table(file) for file in sorted(Path(folder, "tokens").glob("part-*"))]
     assert len(shards) > 2
-    assert [key for shard in shards for key in shard["doc_id"].to_pylist()] == [row[0] for row in rows]
+    in_file_order = [key for shard in shards for key in shard["doc_id"].to_pylist()]
+    assert in_file_order == [doc_id for doc_id, _ in rows]
     counts = Counter(token for ids in wanted for token in ids)
     ranked = pq.read_table(Path(folder, "ranks")).sort_by("rank")["token_id"].to_pylist()
     assert ranked[: len(counts)] == sorted(counts, key=lambda token: (-counts[token], token))

@@ -18,8 +18,8 @@ from tests.support.compare import values_of
 from tests.support.plans import steps_named
 
 NAMES = [recipe.TRAINING_TOKENIZER, recipe.COUNTING_TOKENIZER]
-FRAGMENTS = [*"aZs7.,!'~ \n\r\t\x0b\x1c\0éΣİ語", "  ", "'ll", "'S", " ~", "word", "J̌"]
-FRAGMENTS += [*"\x85\xa0́ 　\N{FACE WITH THERMOMETER}"]
+FRAGMENTS = [*"aZs7.,!'~ \n\r\t\x0b\x1c\0éΣİ語", "  ", "'ll", "'S", " ~", "word", "J\u030c"]
+FRAGMENTS += [*"\x85\xa0\u0301\u2028\u3000\N{FACE WITH THERMOMETER}"]
 FRAGMENTS += ["<|endoftext|>", "<|ENDOFTEXT|>", "<|"]
 
 

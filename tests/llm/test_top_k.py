@@ -40,7 +40,8 @@ def test_the_index_is_exact(shape):
     vectors = SHAPES[shape](np.random.default_rng(0)).astype(np.int64)
     ids = np.arange(len(vectors))
     found = ImpactIndex(ids, vectors).search(ids, vectors, k=4, skip_own_id=True)
-    assert list(zip(*found.to_pydict().values())) == best_by_hand(dict(enumerate(vectors.tolist())), 4)
+    expected = best_by_hand(dict(enumerate(vectors.tolist())), k=4)
+    assert list(zip(*found.to_pydict().values())) == expected
 
 
 def test_queries_stop_before_the_low_impacts_once_they_have_their_proof():
@@ -55,7 +56,9 @@ def test_odd_rows_in_many_shards_and_blocks(spark):
     usable = {number - 5: pick.integers(-9, 9, 6).tolist() for number in range(60)}
     usable |= dict.fromkeys(range(100, 130), [9] * 6) | {200: [], 201: [7], 202: [1] * 5000}
     unusable = [(None, [1]), (300, None), (301, [9, None]), (100, [9] * 6), (201, [8])]
-    vectors = with_clashing(spark.createDataFrame([*usable.items(), *unusable], VECTORS), "id", "shard")
+    vectors = with_clashing(
+        spark.createDataFrame([*usable.items(), *unusable], VECTORS), "id", "shard"
+    )
     found = top_k_search(vectors, vectors, k=3, task_components=40 * 5000)
     ranked = values_of(found, "query_id", "rank", "vec_id", "score")
     assert [(query_id, *match) for query_id, _, *match in ranked] == best_by_hand(usable, 3)
