@@ -5,6 +5,8 @@ last return the columns that they were given, extra ones included, whatever thei
 read whole, however long, and an empty table passes through as empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from chartline.llm import recipe
@@ -15,6 +17,7 @@ from chartline.llm.mixing import mix_sources
 from chartline.llm.packing import pack_documents
 from chartline.llm.tables import documents
 from chartline.llm.tokenizer import tokenizer_path
+from chartline.session import build_session
 from chartline.storage import literal_glob
 from chartline.workspace import scratch
 
@@ -56,11 +59,12 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give the training sequences of 4096 ids, each with the doc_id and place of its pieces.
+    """Give the training sequences of 4096 ids, each with its pieces and their doc_ids.
 
     A null or empty text is the end id alone, and a repeated row is packed each time.
     """
-    return pack_documents(docs, tokenizer_path(recipe.TRAINING_TOKENIZER), recipe.PACKING)
+    sequences = pack_documents(docs, tokenizer_path(recipe.TRAINING_TOKENIZER), recipe.PACKING)
+    return sequences.withColumn("doc_ids", sequences["pieces.doc_id"])
 
 
 STAGES = [
@@ -72,10 +76,25 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a folder's documents, each written to the shared folder and read again."""
-    workspace, docs = scratch(spark, "corpus"), documents(spark, sf_dir)
+def run(spark: SparkSession, sf_dir: str, output_folder: str | None = None) -> DataFrame:
+    """Apply the stages to a folder's documents. Each result is written, and read by the next.
+
+    The results go below the output folder, by default a fresh one below spark.checkpoint.dir.
+    """
+    folder, docs = output_folder or scratch(spark, "corpus").root, documents(spark, sf_dir)
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(workspace.folder(name))
-        docs = spark.read.parquet(literal_glob(workspace.folder(name)))
+        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        docs = spark.read.parquet(literal_glob(f"{folder}/{name}"))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
+    parser.add_argument("data_dir", help="folder that holds documents.parquet")
+    parser.add_argument("output_folder", help="new folder for each stage's result, as Parquet")
+    args = parser.parse_args()
+    run(build_session("chartline corpus"), args.data_dir, args.output_folder)
+
+
+if __name__ == "__main__":
+    main()
