@@ -59,11 +59,10 @@ def upsert_records(records: DataFrame, current: Table, unidentified: Table) -> N
     """
     versions, has_id = dated(records), F.col("eventId").isNotNull()
     current.create_if_absent(versions.select(*RECORD_COLUMNS, *MONTH).schema)
-    nameless = records.where(~has_id).select(*RECORD_COLUMNS)
-    unidentified.create_if_absent(nameless.schema)
-    unseen, count = checkpoint_counting(nameless.subtract(unidentified.read().select(*RECORD_COLUMNS)))
-    if count:
-        unidentified.append(unseen)
+    if current.partition_columns():
+        # A run may have stopped between writing a new month's files and registering that month.
+        current.recover_partitions()
+    _append_unseen(records.where(~has_id).select(*RECORD_COLUMNS), unidentified)
     plan_merge(current, versions.where(has_id)).apply()
 
 
@@ -91,3 +90,14 @@ def upsert_latest_records(spark: SparkSession, data_dir: str) -> DataFrame:
     upsert_records(lake.stored_records(spark, data_dir), current, unidentified)
     upsert_records(flatten(lake.deliveries(spark, data_dir)), current, unidentified)
     return current.read().select(*RECORD_COLUMNS)
+
+
+def _append_unseen(records: DataFrame, table: Table) -> None:
+    """Append, once each, the records that a table lacks. If there are none, no file is written."""
+    table.create_if_absent(records.schema)
+    offered, stored = (
+        rows.select(F.struct(*RECORD_COLUMNS).alias("row")) for rows in (records, table.read())
+    )
+    unseen, count = checkpoint_counting(offered.distinct().join(stored, "row", "left_anti"))
+    if count:
+        table.append(unseen.select("row.*"))

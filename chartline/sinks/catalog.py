@@ -56,10 +56,18 @@ class CatalogEntry:
         names = self.spark.sql(f"SHOW PARTITIONS {self.identifier}").collect()
         return {partition_of_folder(name): name for (name,) in names}
 
-    def folder_of(self, values: Partition = ()) -> Folder:
-        """Give the folder in which the table, or one of its partitions, lies now."""
-        partition = ddl.partition(self.partition_columns(), values) if values else ""
-        return Folder(self.spark, self.describe(partition)["location"])
+    def folder(self) -> Folder:
+        """Give the folder in which the table lies now."""
+        return Folder(self.spark, self.describe()["location"])
+
+    def folders_of(self, partitions: Iterable[Partition]) -> dict[Partition, Folder]:
+        """Give the folders in which some partitions lie now; () stands for a table without any."""
+        split = self.partition_columns()
+        clauses = {values: ddl.partition(split, values) if split else "" for values in partitions}
+        return {
+            values: Folder(self.spark, self.describe(clause)["location"])
+            for values, clause in clauses.items()
+        }
 
     def add_partitions(self, folders: Mapping[Partition, Folder]) -> None:
         if folders:
@@ -101,7 +109,7 @@ def partition_of_folder(name: str) -> Partition:
 
 
 def in_partitions(split: Sequence[str], partitions: Iterable[Sequence]) -> Column:
-    """Tell whether a row lies in one of some partitions, in a way that spares reading the others."""
+    """Tell whether a row lies in one of some partitions, so that the others are not read."""
     own = (F.coalesce(F.col(name).cast("string"), F.lit(_NULL_PARTITION)) for name in split)
     wanted = (
         "/".join(_NULL_PARTITION if value is None else value for value in as_partition(values))

@@ -49,7 +49,8 @@ def write_csv_folders(rows: DataFrame, by: str, root: str, folders: Collection[s
     Each of `folders` below the root ends up holding its rows alone: an earlier report is replaced,
     by a bare header if there are no rows now. Other folders stay untouched.
     """
-    spark, target, columns = rows.sparkSession, Folder(rows.sparkSession, root), rows.drop(by).columns
+    spark, columns = rows.sparkSession, rows.drop(by).columns
+    target = Folder(spark, root)
     header = spark.range(1, numPartitions=1).select(*_header(columns))
     bare_size = len(header.first().line.encode()) + 1
     wanted = spark.createDataFrame(pa.table({"folder": pa.array(set(folders), pa.string())}))

@@ -87,7 +87,7 @@ def plan_merge(table: Table, versions: DataFrame) -> Merge:
 
 
 def _ranked(rows: DataFrame, columns: Sequence[str], is_stored: bool) -> DataFrame:
-    """Give eventId, is_stored and, as `ranked`, a struct with the row that compares like versions."""
+    """Give eventId, is_stored and, as `ranked`, the row in a struct that sorts like versions."""
     delivery = F.col("delivery_id") if "delivery_id" in rows.columns else F.lit(None).cast("bigint")
     ranked = F.struct(
         leading_date("updatedAt").alias("event_date"),

@@ -50,8 +50,8 @@ def screened(
     entries = without_sound_content(parsed).select(*keep, receipt.alias("receipt"), document)
     is_receipt = F.col("document").isNull()
     carrier = F.when(is_receipt, F.to_json("receipt", _EXACT_TIMES)).otherwise(F.col("eventId"))
-    marked = entries.select("*", "document.*").withColumns({"eventId": carrier, "receipt": is_receipt})
-    rows = shape(marked.drop("document"))
+    opened = entries.select("*", "document.*")
+    rows = shape(opened.withColumns({"eventId": carrier, "receipt": is_receipt}).drop("document"))
 
     with Folder(parsed.sparkSession, output).parent().staging() as staging:
         rows.write.partitionBy("receipt").options(**WRITE_OPTIONS).parquet(staging.uri, "append")

@@ -91,7 +91,9 @@ class Table(CatalogEntry):
 
         self._register(roots[0] if split else live[""], [*columns.values(), *unknown], split)
         if split:
-            self.add_partitions({partition_of_folder(name): live[name].child(name) for name in live})
+            self.add_partitions(
+                {partition_of_folder(name): live[name].child(name) for name in live}
+            )
         return True
 
     def check_columns(self, rows: DataFrame) -> None:
@@ -150,7 +152,7 @@ class Table(CatalogEntry):
                 return
             if partition:
                 self.alter(f"ADD IF NOT EXISTS {ddl.partition(list(partition), values)}")
-            staged.folder.move_into(self.folder_of(values), "part-*")
+            staged.folder.move_into(self.folders_of([values])[values], "part-*")
             self.spark.catalog.refreshTable(self.identifier)
             _log.info("appended to %s", self.identifier)
 
@@ -160,7 +162,7 @@ class Table(CatalogEntry):
             self.create_or_append(rows)
         elif self.partition_columns():
             self.replace_partitions(rows, self.partitions())
-        elif not (live := self.folder_of()).holds_data():
+        elif not (live := self.folder()).holds_data():
             self.append(rows)
         else:
             (idle,) = (twin for twin in _twins(live) if twin.uri != live.uri)
@@ -179,9 +181,9 @@ class Table(CatalogEntry):
         split = self.partition_columns()
         if not split or self.partition_by not in ((), tuple(split)):
             raise ColumnMismatch(f"{self.identifier} is split by {split}, not {self.partition_by}")
-        known, (home, standby) = self.partitions(), _twins(self.folder_of())
+        known, (home, standby) = self.partitions(), _twins(self.folder())
         outdated = [values for values in map(as_partition, outdated) if values in known]
-        live = {values: self.folder_of(values) for values in outdated}
+        live = self.folders_of(outdated)
         idle = {
             values: (standby if home.contains(folder) else home).child(known[values])
             for values, folder in live.items()
@@ -195,28 +197,27 @@ class Table(CatalogEntry):
             written, names = set(map(tuple, seen.get["partitions"])), copy.partitions()
 
         self.add_partitions({values: home.child(names[values]) for values in written - set(known)})
-        live |= {values: self.folder_of(values) for values in (written & set(known)) - set(live)}
-        retired = {}
-        for values, folder in live.items():
-            successor = idle.get(values) or home.child(known[values])
-            if values not in written:
-                self.alter(f"DROP {ddl.partition(split, values)}")
-            elif successor.uri == folder.uri:
-                continue
-            else:
-                self._switch(ddl.partition(split, values), folder, successor)
-            retired[values] = folder
-        # A dropped partition must not come back from what a stopped run left in its twin.
-        self._empty({values: idle[values] for values in idle.keys() - written})
+        live |= self.folders_of((written & set(known)) - set(live))
+        successors = {values: idle.get(values) or home.child(known[values]) for values in live}
+        retired = {values: old for values, old in live.items() if old.uri != successors[values].uri}
+        for values, old in retired.items():
+            if values in written:
+                self._switch(ddl.partition(split, values), old, successors[values])
+
+        # Both folders of a partition are emptied before it is dropped, so none is lost sight of.
+        dropped = {values: idle[values] for values in idle.keys() - written}
+        self._empty(dropped)
         self._empty(retired)
+        for values in dropped:
+            self.alter(f"DROP {ddl.partition(split, values)}")
         self.spark.catalog.refreshTable(self.identifier)
         _log.info("replaced %d partitions of %s", len(written | set(live)), self.identifier)
 
     def forget_previous_content(self) -> None:
         """Empty the idle folders, in case a stopped run has left rows there that must be erased."""
         places = self.partitions() if self.partition_columns() else {(): ""}
-        live = {self.folder_of(values).uri for values in places}
-        for root in _twins(self.folder_of()):
+        live = {folder.uri for folder in self.folders_of(places).values()}
+        for root in _twins(self.folder()):
             twins = {values: root.child(name) for values, name in places.items()}
             self._empty({values: twin for values, twin in twins.items() if twin.uri not in live})
 
@@ -279,8 +280,8 @@ class Table(CatalogEntry):
             copy.drop()
 
     def _switch(self, partition: str, live: Folder, idle: Folder) -> None:
-        self.alter(f"{partition} SET {ddl.location(idle.uri)}")
         idle.touch(f"{_GENERATION}{_generation(live) + 1}")
+        self.alter(f"{partition} SET {ddl.location(idle.uri)}")
 
     def _empty(self, retired: Mapping[Partition, Folder]) -> None:
         """Overwrite with no rows the folders that the table or some partitions have left."""
@@ -290,7 +291,7 @@ class Table(CatalogEntry):
             with self._stand_in(retired[()]) as copy:
                 nothing.insertInto(copy.identifier, overwrite=True)
         elif retired:
-            with self.folder_of().staging() as root, self._stand_in(root, retired) as copy:
+            with self.folder().staging() as root, self._stand_in(root, retired) as copy:
                 nothing.insertInto(copy.identifier, overwrite=True)
 
     def _fitted(self, rows: DataFrame) -> DataFrame:
