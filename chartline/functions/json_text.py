@@ -108,7 +108,7 @@ def without_declared_fields(document: Column) -> Column:
 
 
 def replace_fractions(text: Column, replacement: str) -> Column:
-    """Replace each number with a fraction or exponent, outside strings; $2 stands for the number."""
+    """Replace each number that has a fraction or exponent, outside strings; $2 stands for it."""
     passed_over = rf'[^"\d-]++|{_ANY_STRING}|-?\d++(?![.eE])'
     pattern = rf"\G((?:{passed_over})*+)({_NUMBER})(?![\d.eE])"
     return F.regexp_replace(text, pattern, f"$1{replacement}")
@@ -119,7 +119,8 @@ def shape_of(text: Column) -> Column:
     string_value = r'(")(?:[^"\\]++|\\.)*+(")(?!\s*+:)'
     short_integer = r"(?<=[\s:,\[])-?\d{1,18}+(?=[\s,\]}])"
     emptied = F.regexp_replace(text, f"{string_value}|({_ANY_STRING})", "$1$2$3")
-    return F.regexp_replace(emptied, rf"\G((?:{_ANY_STRING}|(?!{short_integer}).)*+)-?\d++", r"$1\0")
+    passed_over = f"{_ANY_STRING}|(?!{short_integer})."
+    return F.regexp_replace(emptied, rf"(?s)\G((?:{passed_over})*+)-?\d++", r"$1\0")
 
 
 def top_level_fields(text: Column) -> Column:

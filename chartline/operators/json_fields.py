@@ -69,7 +69,9 @@ def _opened() -> Column:
             .when(scalar != "VOID", "double")
         )
         steps = F.array_append("steps", step.cast("string"))
-        return entry(steps, F.coalesce(container, scalar_kind), F.when(container.isNotNull(), content))
+        return entry(
+            steps, F.coalesce(container, scalar_kind), F.when(container.isNotNull(), content)
+        )
 
     def entry(steps: Column, own_kind: Column, unopened: Column) -> Column:
         return F.struct(steps.alias("steps"), own_kind.alias("kind"), unopened.alias("value"))

@@ -104,7 +104,9 @@ def _departures(value: Column, declared: T.DataType, path: str = "") -> Column:
         prefix = f"{path}." if path else ""
         unknown = F.filter(F.map_keys(members), lambda name: ~name.isin(declared.names))
         return F.concat(
-            F.transform(unknown, lambda name: departure(F.concat(F.lit(prefix), name), "undeclared")),
+            F.transform(
+                unknown, lambda name: departure(F.concat(F.lit(prefix), name), "undeclared")
+            ),
             *(
                 _departures(members[field.name], field.dataType, prefix + field.name)
                 for field in declared

@@ -33,7 +33,10 @@ def added_columns(table: Table) -> dict[str, str]:
 
 
 def ingest_all_fields(
-    files: DataFrame, table: Table, quarantine: str | None = None, max_new_columns: int | None = None
+    files: DataFrame,
+    table: Table,
+    quarantine: str | None = None,
+    max_new_columns: int | None = None,
 ) -> list[str]:
     """Append the files' documents after widening the table for them; return the new fields.
 
@@ -44,8 +47,8 @@ def ingest_all_fields(
         undeclared = F.map_filter(fields, lambda name, _: ~name.isin(DOCUMENT.names))
         return document.withField("undeclared", undeclared)
 
-    fields = F.when(F.size("documents") > 0, top_level_fields(F.col("content"))).otherwise(F.array())
-    documents = F.zip_with("documents", fields, with_undeclared)
+    fields = F.when(F.size("documents") > 0, top_level_fields(F.col("content")))
+    documents = F.zip_with("documents", F.coalesce(fields, F.array()), with_undeclared)
     parsed = parse_files(files).withColumn("documents", documents)
     with screened(parsed, table.location, quarantine, shape=flatten) as screening:
         records = screening.rows.read()

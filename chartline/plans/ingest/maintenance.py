@@ -44,7 +44,8 @@ def purge_tenants(table: Table, tenants: DataFrame, closed_by: date) -> DataFram
         return table.read().groupBy("tenantId").agg(F.count("*").alias(name))
 
     closed = broadcast_if_small(tenants.where(F.col("closed_on") <= closed_by).select("tenantId"))
-    before, rows, split = checkpoint(count_as("rows_before")), table.read(), table.partition_columns()
+    before = checkpoint(count_as("rows_before"))
+    rows, split = table.read(), table.partition_columns()
     affected = rows.join(closed, "tenantId", "left_semi").select(*split).distinct().collect()
     staying = rows.where(in_partitions(split, affected)).join(closed, "tenantId", "left_anti")
     if affected and split:

@@ -33,7 +33,7 @@ _SCALARS = {"boolean": "boolean", "string": "string", "long": "bigint", "double"
 
 @dataclass
 class Inferred:
-    """The kinds of value seen at one place, and the places inside; None names an array's elements."""
+    """The kinds of value at one place, and the places inside; None names an array's elements."""
 
     kinds: set[str] = field(default_factory=set)
     inside: dict[str | None, "Inferred"] = field(default_factory=dict)
@@ -83,10 +83,11 @@ class Inferred:
             stored = {key: value[name] for key, name in self.stored_names().items()}
             return self.scalars_of_fields(stored, F.concat(path, F.lit(".")))
         if self.kind == "array":
-            inner = F.transform(
-                value, lambda one, at: self.elements.scalars(one, F.printf(F.lit("%s[%d]"), path, at))
-            )
-            return F.coalesce(F.flatten(inner), F.array())
+
+            def of_element(element: Column, at: Column) -> Column:
+                return self.elements.scalars(element, F.printf(F.lit("%s[%d]"), path, at))
+
+            return F.coalesce(F.flatten(F.transform(value, of_element)), F.array())
         typed = (
             (value if kind == self.kind else F.lit(None)).cast(name).alias(f"{name}_value")
             for kind, name in _SCALARS.items()
@@ -95,7 +96,9 @@ class Inferred:
         return F.when(value.isNotNull(), entry).otherwise(F.array())
 
     def scalars_of_fields(self, stored: Mapping[str, Column], prefix: Column) -> Column:
-        lists = (self.inside[key].scalars(stored[key], F.concat(prefix, F.lit(key))) for key in stored)
+        lists = (
+            self.inside[key].scalars(stored[key], F.concat(prefix, F.lit(key))) for key in stored
+        )
         return F.concat(Inferred().scalars(F.lit(None), prefix), *lists)
 
     def _inner_texts(self) -> dict[str, T.DataType]:
@@ -135,14 +138,14 @@ def run_typed_ingest(
     quarantine: str | None = None,
     line_delimited: bool = False,
 ) -> Table:
-    """Ingest every file below a root with inferred types, as gzip Parquet at the output location."""
+    """Ingest every file below a root with inferred types, into a gzip Parquet table."""
     target = Table(spark, database, table, output_location)
     ingest_typed(read_folder(spark, input_root, line_delimited), target, quarantine)
     return target
 
 
 def infer_types(objects: DataFrame) -> Inferred:
-    """Merge the types of the JSON objects in column `document`. Only distinct fields are collected."""
+    """Merge the types of the JSON objects in column `document`, collecting each field once."""
     unmarked = F.regexp_replace("document", f'"{_MARK}[^{_MARK}]*{_MARK}"', "0.5")
     fields, root = fields_by_shape(objects, unmarked), Inferred({"struct"})
     for steps, kind in fields.select("steps", "kind").distinct().collect():
@@ -163,5 +166,7 @@ def ingest_typed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     table = scratch(spark, "typed").table("records")
     inferred = ingest_typed(lake.archived_files(spark, data_dir), table)
     names = inferred.stored_names(taken=[*ORIGIN, *RECORD_COLUMNS])
-    scalars = inferred.scalars_of_fields({key: F.col(name) for key, name in names.items()}, F.lit(""))
+    scalars = inferred.scalars_of_fields(
+        {key: F.col(name) for key, name in names.items()}, F.lit("")
+    )
     return table.read().select(*ORIGIN, F.inline(scalars))

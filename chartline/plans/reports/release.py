@@ -25,8 +25,9 @@ def coarsen_rare_diagnoses(deliveries: DataFrame, min_events: int = MIN_EVENTS)
         F.get(f"event.diagnosis.{level}.code", 0).alias(code) for level, code in zip(LEVELS, _CODES)
     )
     versions = dated_events(deliveries).select("eventId", *_REPORT, *VERSION_ORDER, *first_codes)
-    events = greatest_per_key(versions, ["eventId", *MONTH], VERSION_ORDER).dropna(subset="tenantId")
-    counted = events.groupBy(*_REPORT, *_CODES).agg(F.count("*").alias("events"))
+    events = greatest_per_key(versions, ["eventId", *MONTH], VERSION_ORDER)
+    owned = events.where(F.col("tenantId").isNotNull())
+    counted = owned.groupBy(*_REPORT, *_CODES).agg(F.count("*").alias("events"))
 
     # All further groupings are of counts within one report, and share this shuffle.
     groups = counted.repartition(*_REPORT).withColumn("level", F.lit(None).cast("string"))

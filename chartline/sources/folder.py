@@ -79,7 +79,8 @@ def read_files(listing: DataFrame, root: str, line_delimited: bool = False) -> D
     def read_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return read(uri, (file for batch in batches for file in batch.to_pylist()), line_delimited)
 
-    listing = checkpoint(listing.observe(seen, F.sum(F.col("size") + _OPEN_COST_BYTES).alias("work")))
+    work = F.sum(F.col("size") + _OPEN_COST_BYTES)
+    listing = checkpoint(listing.observe(seen, work.alias("work")))
     cores = listing.sparkSession.sparkContext.defaultParallelism
     tasks = max(cores, math.ceil((seen.get["work"] or 0) / _TASK_BYTES))
     return listing.repartition(tasks, "path").mapInArrow(read_partition, SOURCE_FILE)

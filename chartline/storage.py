@@ -69,7 +69,7 @@ class Folder:
         self._files.create(self._at(name)).close()
 
     def move_into(self, target: "Folder", pattern: str) -> None:
-        """Move the entries that match a pattern to another folder: all of them, or on error none."""
+        """Move the entries that match a pattern to another folder: all, or on error none."""
         target.create()
         moved = []
         try:
@@ -90,7 +90,8 @@ class Folder:
         options = self.spark.sparkContext._gateway.new_array(option, 1)
         options[0] = option.OVERWRITE
         context = getattr(jvm, f"{_HADOOP}.FileContext")
-        context.getFileContext(target.toUri(), self._settings).rename(self._at(name), target, options)
+        store = context.getFileContext(target.toUri(), self._settings)
+        store.rename(self._at(name), target, options)
 
     @contextmanager
     def staging(self) -> Iterator["Folder"]:

@@ -67,7 +67,9 @@ def test_a_second_complaint_can_change_the_severity(spark, workspace):
         return delivery(number, f"e{number}", 1, day, complaints=listed, **fields)
 
     kinds = [([1], 1), ([1, 3], 1), ([1, 2], 5)] * 50
-    feed = [visit(n, "2024-01-01", ids, severity={"id": step}) for n, (ids, step) in enumerate(kinds)]
+    feed = [
+        visit(n, "2024-01-01", ids, severity={"id": step}) for n, (ids, step) in enumerate(kinds)
+    ]
     feed += [visit(900 + n, "2024-04-01", ids) for n, ids in enumerate([[1], [1, 3], [1, 7, 2]])]
     found = severity.train_and_predict(frame(spark, feed), workspace)
     assert values_of(found, "eventId", "predicted_severity_id") == [
@@ -215,7 +217,9 @@ def test_a_steady_weekly_rhythm_is_continued(spark, weeks):
 
 def test_history_older_than_half_a_year_moves_the_forecast(spark):
     def total(old_count: int) -> float:
-        rows = [(1, start - timedelta(ago), old_count if ago > 190 else 100) for ago in range(1, 400)]
+        rows = [
+            (1, start - timedelta(ago), old_count if ago > 190 else 100) for ago in range(1, 400)
+        ]
         daily = spark.createDataFrame(rows, "tenantId bigint, day date, deliveries bigint")
         return sum(values_of(volume.forecast_volume(daily, start), "forecast"))
 

@@ -83,7 +83,9 @@ def test_a_table_is_replaced_from_itself_and_found_again_by_a_new_catalog(spark,
 
 @pytest.mark.parametrize("forgetful", [False, True], ids=["same catalog", "new catalog"])
 @pytest.mark.parametrize("step, after", [("_switch", 0), ("_switch", 2), ("_empty", 0)])
-def test_a_stop_while_partitions_are_switched_loses_nothing(spark, workspace, step, after, forgetful):
+def test_a_stop_while_partitions_are_switched_loses_nothing(
+    spark, workspace, step, after, forgetful
+):
     table = workspace.table("t", ("part",))
     table.create(numbers(spark, 6).union(numbers(spark, 6)))
     with stopping(Table, step, after):

@@ -12,8 +12,10 @@ from tests.support.compare import rows_of, values_of
 
 FILES = {
     "a": '{"n": 1, "x": 1, "mix": 1.50, "flag": true, "day": "2024-01-01", "none": null, "e": {}}',
-    "b": '[{"x": 1e1, "mix": {"k": [10.0, "é"], "a": 1}}, {"o": {"Id": 1, "id": [[2], []], "a b": {}}}]',
-    "c": '{"mix": "1.50", "big": 9223372036854775808, "path": "mine", "l": [{"v": 1}, null, {"v": "x"}]}',
+    "b": '[{"x": 1e1, "mix": {"k": [10.0, "é"], "a": 1}},'
+    '{"o": {"Id": 1, "id": [[2], []], "a b": {}}}]',
+    "c": '{"mix": "1.50", "big": 9223372036854775808, "path": "mine",'
+    '"l": [{"v": 1}, null, {"v": "x"}]}',
     "d": '{"n": "lost", "n": 2, "event": {"inner": 1}} trailing',
     "misfit": '{"tenantId": "33", "n": "would make it text"}',
 }
@@ -24,7 +26,9 @@ def as_json(value) -> str:
         return "{" + ",".join(f"{as_json(key)}:{as_json(value[key])}" for key in value) + "}"
     if isinstance(value, list):
         return "[" + ",".join(map(as_json, value)) + "]"
-    return str(value) if isinstance(value, by_hand.Number) else json.dumps(value, ensure_ascii=False)
+    if isinstance(value, by_hand.Number):
+        return str(value)
+    return json.dumps(value, ensure_ascii=False)
 
 
 def parts_of(value, place, path):

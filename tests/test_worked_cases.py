@@ -1,4 +1,4 @@
-"""The exact queries on a few rows each, with ties and nulls, whose results were worked out by hand."""
+"""The exact queries on a few rows each, with ties and nulls, against results worked out by hand."""
 
 import hashlib
 from concurrent.futures import ThreadPoolExecutor
@@ -36,7 +36,9 @@ def visit(number, event, tenant=1, day="2024-03-05", found=None, suspected=None,
 
 
 def visits(first: int, count: int, *header, **fields) -> list[dict]:
-    return [visit(number, f"e{number}", *header, **fields) for number in range(first, first + count)]
+    return [
+        visit(number, f"e{number}", *header, **fields) for number in range(first, first + count)
+    ]
 
 
 def stored(event, tenant=1, day="2024-03-05", **columns) -> dict:
@@ -117,7 +119,11 @@ CASES = {
     # B2 reaches exactly three times its baseline, which is not enough.
     "weekly_diagnosis_spikes": Case(
         [
-            *(visit(n, f"w{n}", 1, str(date(2024, 3, 10) - timedelta(7 * n)), [2]) for n in range(1, 9)),
+            *(
+                visit(
+                    n, f"w{n}", 1, str(date(2024, 3, 10) - timedelta(7 * n)), [2]
+                ) for n in range(1, 9)
+            ),
             visit(9, "once", 1, "2024-02-01", [1]),
             *visits(10, 2, 1, "2024-03-04", [1, 1, 2]),
             visit(12, "sunday", None, "2024-03-10", [2, None, 1]),
@@ -132,7 +138,13 @@ CASES = {
             ("a", 3, "L4", "broken", None, None),
             ("a", 4, "L9", "unknown", None, None),
         ],
-        {"code_book": [*BOOK["code_book"], book_entry(3, replaced_by="L2"), book_entry(4, replaced_by="L4")]},
+        {
+            "code_book": [
+                *BOOK["code_book"],
+                book_entry(3, replaced_by="L2"),
+                book_entry(4, replaced_by="L4"),
+            ]
+        },
     ),
     "hypothesis_agreement": Case(
         [*FEED, *visits(7, 2, found=[condition(1, leaf=None)], suspected=[1])],
@@ -157,12 +169,25 @@ CASES = {
         [(1, "L1", 3, 4, 3, 0.75, 1.25)],
     ),
     "diagnosis_clusters": Case(
-        [*FEED, *visits(10, 2, found=[2, 1]), *visits(20, 2, found=[2, 3]), visit(30, "e", found=[3, 4])],
-        [("L1", 4, 1, "L1", 3), ("L2", 5, 2, "L1", 3), ("L3", 3, 1, "L1", 3), ("L4", 1, 0, "L4", 1)],
+        [
+            *FEED,
+            *visits(10, 2, found=[2, 1]),
+            *visits(20, 2, found=[2, 3]),
+            visit(30, "e", found=[3, 4]),
+        ],
+        [
+            ("L1", 4, 1, "L1", 3),
+            ("L2", 5, 2, "L1", 3),
+            ("L3", 3, 1, "L1", 3),
+            ("L4", 1, 0, "L4", 1),
+        ],
     ),
     "frequent_diagnosis_sets": Case(
         [*FEED, *visits(10, 3, found=[2, 1, None, 3, 1]), *visits(20, 2, found=[1, 4])],
-        [*((codes, 2, 3, 3 / 8) for codes in ("L1, L2", "L1, L3", "L2, L3")), ("L1, L2, L3", 3, 3, 3 / 8)],
+        [
+            *((codes, 2, 3, 3 / 8) for codes in ("L1, L2", "L1, L3", "L2, L3")),
+            ("L1, L2, L3", 3, 3, 3 / 8),
+        ],
     ),
     "severity_resolution_mix": Case(
         FEED,
@@ -214,7 +239,10 @@ CASES = {
             visit(2, None, landed=LATER, severity=3, complaints=[{"id": 1, "name": "Cough"}]),
             visit(3, "a", complaints=[{"id": 1, "name": ""}] * 2),
         ],
-        [("complaints", 1, "Cough", 2, 4, LANDED, LATER), ("severity", 3, None, 0, 1, LATER, LATER)],
+        [
+            ("complaints", 1, "Cough", 2, 4, LANDED, LATER),
+            ("severity", 3, None, 0, 1, LATER, LATER),
+        ],
     ),
     "field_completeness": Case(
         [
@@ -282,8 +310,12 @@ CASES = {
     "flatten_loss_audit": Case(
         [
             *FEED,
-            visit(7, None, found=[condition(1, book="a,b")], suspected=[condition(1, book="a,b"), 2]),
-            visit(8, "e", found=[1, condition(2, version="11", leaf={"code": "x", "title": "a, b"})]),
+            visit(
+                7, None, found=[condition(1, book="a,b")], suspected=[condition(1, book="a,b"), 2]
+            ),
+            visit(
+                8, "e", found=[1, condition(2, version="11", leaf={"code": "x", "title": "a, b"})]
+            ),
         ],
         [
             (2, FOUND, "skipped_value", "a", 3),
@@ -296,7 +328,13 @@ CASES = {
     "reconcile_source_and_table": Case(
         FEED,
         [(None, 2024, 4, 0, 1, 0, 0), (1, None, None, 0, 1, 1, 0), (1, 2024, 3, 2, 1, 0, 2)],
-        {"stored_records": [*[stored("a")] * 3, stored(None, 1, "2024-03-07"), stored("d", 1, None)]},
+        {
+            "stored_records": [
+                *[stored("a")] * 3,
+                stored(None, 1, "2024-03-07"),
+                stored("d", 1, None),
+            ]
+        },
     ),
     "stored_code_counts": Case(
         [],
@@ -324,7 +362,13 @@ CASES = {
             *(("a", 0, "L1", at, "L2") for at in (0, 1)),
             *(("a", 1, None, at, "L2") for at in (0, 1)),
         ],
-        columns=("eventId", "diagnosis_pos", f"{FOUND}_leaf_code", "hypothesis_pos", f"{SUSPECTED}_leaf_code"),
+        columns=(
+            "eventId",
+            "diagnosis_pos",
+            f"{FOUND}_leaf_code",
+            "hypothesis_pos",
+            f"{SUSPECTED}_leaf_code",
+        ),
     ),
     "report_from_stored_records": Case(
         [],
@@ -333,7 +377,9 @@ CASES = {
             **BOOK,
             "stored_records": [
                 stored("a", 33, diagnosis_leaf_code="L1, L9"),
-                *[stored("a", 33, diagnosis_leaf_code="L2, L1", diagnosis_leaf_title="x, y, z")] * 2,
+                *[
+                    stored("a", 33, diagnosis_leaf_code="L2, L1", diagnosis_leaf_title="x, y, z")
+                ] * 2,
                 stored("b", 33, diagnosis_leaf_code="L9"),
                 stored(None, 33, diagnosis_leaf_code=", L1"),
                 stored("moved", 33),
