@@ -107,9 +107,10 @@ def without_declared_fields(document: Column) -> Column:
     return F.regexp_replace(rest, r",\s*+}\z", "}")
 
 
-def replace_fractions(text: Column, replacement: str) -> Column:
-    """Replace each number that has a fraction or exponent, outside strings; $2 stands for it."""
-    passed_over = rf'[^"\d-]++|{_ANY_STRING}|-?\d++(?![.eE])'
+def replace_fractions(text: Column, replacement: str, minus_zero: bool = False) -> Column:
+    """Replace each number with a fraction or exponent, and if asked -0; $2 stands for it."""
+    integer = r"(?!-0)-?\d++" if minus_zero else r"-?\d++"
+    passed_over = rf'[^"\d-]++|{_ANY_STRING}|{integer}(?![.eE])'
     pattern = rf"\G((?:{passed_over})*+)({_NUMBER})(?![\d.eE])"
     return F.regexp_replace(text, pattern, f"$1{replacement}")
 

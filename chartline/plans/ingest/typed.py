@@ -26,7 +26,7 @@ from chartline.workspace import scratch
 
 ORIGIN = ("path", "doc_number")
 
-# Fractions are parsed as strings between two of these noncharacters, to keep their spelling.
+# Numbers that the parser would respell pass through it as strings, between two noncharacters.
 _MARK = "\ufdd0"
 _SCALARS = {"boolean": "boolean", "string": "string", "long": "bigint", "double": "double"}
 
@@ -112,8 +112,9 @@ def ingest_typed(files: DataFrame, table: Table, quarantine: str | None = None)
     """
 
     def with_rest(document: Column, at: Column) -> Column:
-        rest = replace_fractions(without_declared_fields(F.col("texts")[at]), f'"{_MARK}$2{_MARK}"')
-        return document.withField("doc_number", at).withField("rest", rest)
+        rest = without_declared_fields(F.col("texts")[at])
+        marked = replace_fractions(rest, f'"{_MARK}$2{_MARK}"', minus_zero=True)
+        return document.withField("doc_number", at).withField("rest", marked)
 
     parsed = with_document_texts(parse_files(files))
     parsed = parsed.withColumn("documents", F.transform("documents", with_rest))
@@ -146,7 +147,8 @@ def run_typed_ingest(
 
 def infer_types(objects: DataFrame) -> Inferred:
     """Merge the types of the JSON objects in column `document`, collecting each field once."""
-    unmarked = F.regexp_replace("document", f'"{_MARK}[^{_MARK}]*{_MARK}"', "0.5")
+    with_zeros = F.replace("document", F.lit(f'"{_MARK}-0{_MARK}"'), F.lit("0"))
+    unmarked = F.regexp_replace(with_zeros, f'"{_MARK}[^{_MARK}]*{_MARK}"', "0.5")
     fields, root = fields_by_shape(objects, unmarked), Inferred({"struct"})
     for steps, kind in fields.select("steps", "kind").distinct().collect():
         place = root

@@ -11,8 +11,8 @@ from tests.support.builders import read_rows, source_file, write_folder, write_l
 from tests.support.compare import rows_of, values_of
 
 FILES = {
-    "a": '{"n": 1, "x": 1, "mix": 1.50, "flag": true, "day": "2024-01-01", "none": null, "e": {}}',
-    "b": '[{"x": 1e1, "mix": {"k": [10.0, "é"], "a": 1}},'
+    "a": '{"n": -0, "x": 1, "mix": 1.50, "flag": true, "day": "2024-01-01", "none": null, "e": {}}',
+    "b": '[{"x": 1e1, "mix": {"k": [10.0, -0, "é"], "a": 1}},'
     '{"o": {"Id": 1, "id": [[2], []], "a b": {}}}]',
     "c": '{"mix": "1.50", "big": 9223372036854775808, "path": "mine",'
     '"l": [{"v": 1}, null, {"v": "x"}]}',
@@ -79,7 +79,7 @@ def test_mixtures_keep_their_spelling(spark, tmp_path):
     found = typed.ingest_typed_columns(spark, data_dir)
     assert values_of(found, *found.columns) == scalars_by_hand(data_dir)
     mixed = values_of(found.where("field_path = 'mix'"), "string_value")
-    assert mixed == ["1.50", "1.50", '{"k":[10.0,"é"],"a":1}']
+    assert mixed == ["1.50", "1.50", '{"k":[10.0,-0,"é"],"a":1}']
 
 
 def test_columns_have_the_merged_types(spark, workspace, tmp_path):
