@@ -3,7 +3,8 @@
 Texts are dealt into blocks of bounded size, and the keys of segments into buckets by their range.
 A block sends each bucket one packed row with a tally for each of its keys, however many of its
 texts have that key. The bucket adds the tallies up, and answers only for keys that several texts
-share. So a passage in a third of all texts weighs on no task.
+share. A very common passage is in every block, so very many blocks ask through relays, which add up
+their tallies first.
 
 The index is built twice. The first has whole segments only. Most texts have enough segments of
 their own there to prove that nothing is similar to them. The second, over the remaining texts,
@@ -15,7 +16,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -33,6 +34,8 @@ from chartline.llm.jaccard.shingles import Sets, hashed_sets
 from chartline.llm.jaccard.signatures import Segments, Similarity
 
 BLOCK_BYTES = 2 * 1024 * 1024
+# The most tallies of one key that a task adds up.
+FAN_IN = 2**18
 
 # A tally is a column of a matrix with these rows, of which the first index has only two. It counts
 # the texts with the key as a whole segment, and as a deletion. _MARK sums their hashes, and so
@@ -77,8 +80,8 @@ def screen(texts: DataFrame, text_bytes: int, similarity: Similarity) -> DataFra
     count = max(math.ceil(text_bytes / BLOCK_BYTES), 1)
     thinned = texts.mapInArrow(_first_of_each_digest, texts.schema)
     dealt = thinned.withColumn("block", _block("digest", count)).repartition("block")
-    blocks = dealt.dropDuplicates(["block", "digest"]).groupBy("block")
-    return _consult_index(blocks, math.ceil(count / 4), tally, judge, _SCREENED)
+    distinct = dealt.dropDuplicates(["block", "digest"])
+    return _consult_index(distinct, count, tally, judge, _SCREENED, blocks_per_bucket=4)
 
 
 def candidate_cells(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -198,38 +201,65 @@ class _Neighbourhoods:
 
 
 def _consult_index(
-    blocks: GroupedData,
-    buckets: int,
+    dealt: DataFrame,
+    count: int,
     tally: Callable[[pa.Table], np.ndarray],
     conclude: Callable[[pa.Table, pa.Table], pa.Table],
     schema: pa.Schema,
+    blocks_per_bucket: int = 1,
 ) -> DataFrame:
-    """Add up the blocks' tallies, sorted by key, and let each conclude from the totals."""
+    """Add up the tallies of `count` blocks, sorted by key, and let each conclude from them."""
+    buckets = math.ceil(count / blocks_per_bucket)
 
     def ask(block: pa.Table) -> pa.Table:
         tallies = tally(block)
         bucket = (tallies[_KEY] >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
         return _packed(tallies, bucket, np.full(len(bucket), block["block"][0].as_py()))
 
-    def answer(asked: pa.Table) -> pa.Table:
-        totals, which = _add_up(_unpacked(asked).reshape(asked["keys"].to_numpy().sum(), -1).T)
-        holders = totals[_WHOLE : _DELETED + 1].sum(axis=0)
-        shared = ((totals[_WHOLE] > 0) & (holders > 1))[which]
-        row = owners_of(asked["keys"].to_numpy())[shared]
-        bucket, block = (asked[name].to_numpy()[row] for name in ("bucket", "block"))
-        return _packed(totals[:, which[shared]], bucket, block)
-
+    blocks = dealt.groupBy("block")
     questions = blocks.applyInArrow(ask, from_arrow_schema(_TALLIES))
-    answers = questions.groupBy("bucket").applyInArrow(answer, from_arrow_schema(_TALLIES))
-    informed = blocks.cogroup(answers.groupBy("block"))
+    informed = blocks.cogroup(_answers(questions, count).groupBy("block"))
     return checkpoint_releasing(informed.applyInArrow(conclude, from_arrow_schema(schema)))
 
 
-def _small_blocks(texts: DataFrame) -> tuple[GroupedData, int]:
-    """Give the blocks and the number of buckets for an index with a key for every shingle."""
+def _answers(questions: DataFrame, blocks: int) -> DataFrame:
+    """Tell each of so many blocks the totals of those of its keys that several texts share."""
+
+    def answer(asked: pa.Table) -> pa.Table:
+        totals, which = _add_up(_unpacked(asked))
+        is_shared = (totals[_WHOLE] > 0) & (totals[_WHOLE : _DELETED + 1].sum(axis=0) > 1)
+        return _addressed(asked, totals[:, which[is_shared[which]]], is_shared[which])
+
+    def pass_up(asked: pa.Table) -> pa.Table:
+        totals, _ = _add_up(_unpacked(asked))
+        sender = (np.full(totals.shape[1], asked[name][0].as_py()) for name in ("bucket", "relay"))
+        return _packed(totals, *sender)
+
+    def pass_down(asked: pa.Table, heard: pa.Table) -> pa.Table:
+        tallies = _unpacked(asked)
+        totals = _look_up(heard, tallies[_KEY], len(tallies))
+        return _addressed(asked, totals[:, totals[_WHOLE] > 0], totals[_WHOLE] > 0)
+
+    schema = from_arrow_schema(_TALLIES)
+    if blocks <= FAN_IN:
+        return questions.groupBy("bucket").applyInArrow(answer, schema)
+    count = math.ceil(blocks / FAN_IN)
+    relays = questions.withColumn("relay", F.col("block") % count).groupBy("bucket", "relay")
+    to_relays = _answers(relays.applyInArrow(pass_up, schema), count)
+    return relays.cogroup(to_relays.groupBy("bucket", "block")).applyInArrow(pass_down, schema)
+
+
+def _addressed(asked: pa.Table, totals: np.ndarray, is_answered: np.ndarray) -> pa.Table:
+    """Pack the totals for some of the tallies asked about, each for the block that asked."""
+    row = owners_of(asked["keys"].to_numpy())[is_answered]
+    return _packed(totals, asked["bucket"].to_numpy()[row], asked["block"].to_numpy()[row])
+
+
+def _small_blocks(texts: DataFrame) -> tuple[DataFrame, int]:
+    """Deal texts into blocks, and count those, for an index with a key for every shingle."""
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     count = math.ceil(2 * text_bytes / BLOCK_BYTES)
-    return texts.withColumn("block", _block("node", count)).groupBy("block"), count
+    return texts.withColumn("block", _block("node", count)), count
 
 
 def _sets(block: pa.Table, similarity: Similarity) -> Sets:
@@ -255,7 +285,7 @@ def _look_up(answers: pa.Table, keys: np.ndarray, height: int) -> np.ndarray:
     """Give the total for each key; all zeros for one that the index has said nothing about."""
     end = np.zeros((height, 1), np.uint64)
     end[_KEY] = np.iinfo(np.uint64).max
-    totals = np.hstack([_unpacked(answers.sort_by("bucket")).reshape(-1, height).T, end])
+    totals = np.hstack([_unpacked(answers.sort_by("bucket")), end]) if len(answers) else end
     nearest = totals.take(np.searchsorted(totals[_KEY], keys), axis=1)
     return nearest * (nearest[_KEY] == keys)
 
@@ -269,8 +299,7 @@ def _packed(tallies: np.ndarray, bucket: np.ndarray, block: np.ndarray) -> pa.Ta
 
 
 def _unpacked(rows: pa.Table) -> np.ndarray:
-    """Give the numbers of the rows' tallies, one tally after another."""
-    return bytes_of(rows["tallies"])[0].view(np.uint64)
+    return bytes_of(rows["tallies"])[0].view(np.uint64).reshape(rows["keys"].to_numpy().sum(), -1).T
 
 
 def _block(key: str, count: int) -> Column:

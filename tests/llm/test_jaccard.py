@@ -131,7 +131,9 @@ def test_components_equal_those_of_all_pairs(spark, hard_texts, width, percent):
     assert_equals_all_pairs(spark, hard_texts, width, percent)
 
 
-def test_every_similar_pair_of_different_texts_is_given_once(spark, hard_texts):
+@pytest.mark.parametrize("fan_in", [index.FAN_IN, 3], ids=["direct", "through relays"])
+def test_every_similar_pair_is_given_once(spark, hard_texts, monkeypatch, fan_in):
+    monkeypatch.setattr(index, "FAN_IN", fan_in)
     sets = {hard_texts.index(text): shingles_by_hand(text) for text in hard_texts if text}
     expected = [
         (one, other, len(sets[one] & sets[other]) / len(sets[one] | sets[other]))
