@@ -3,6 +3,8 @@
 Both jobs expect a large table and little that is new, and write nothing if nothing is.
 """
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,8 +64,12 @@ def upsert_records(records: DataFrame, current: Table, unidentified: Table) -> N
     if current.partition_columns():
         # A run may have stopped between writing a new month's files and registering that month.
         current.recover_partitions()
-    _append_unseen(records.where(~has_id).select(*RECORD_COLUMNS), unidentified)
-    plan_merge(current, versions.where(has_id)).apply()
+    nameless = records.where(~has_id).select(*RECORD_COLUMNS)
+    # The few rows without an id would leave the cluster idle, so they are stored alongside.
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        set_aside = pool.submit(_append_unseen, nameless, unidentified)
+        plan_merge(current, versions.where(has_id)).apply()
+        set_aside.result()
 
 
 def idempotent_append(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from chartline.functions.dates import leading_date
 from chartline.operators.joins import broadcast_if_small
-from chartline.sinks.catalog import in_partitions
+from chartline.sinks.catalog import as_partition, in_partitions
 from chartline.sinks.table import Table
 from chartline.workspace import checkpoint
 
@@ -39,11 +39,16 @@ class Merge:
         stopped run can leave an event twice, until it is repeated, but never lose one.
         """
         split = self.table.partition_columns()
-        if growing := self.gaining - self.losing:
+        rewritten = self.losing
+        if rewritten and split:
+            # Partitions that do not exist yet are written in the same job.
+            known = self.table.partitions()
+            rewritten |= {values for values in self.gaining if as_partition(values) not in known}
+        if growing := self.gaining - rewritten:
             added = self.winners.where(in_partitions(split, growing))
             self.table.append(added.hint("rebalance", *split))
         if self.losing and split:
-            rows = self.rows_after(self.losing).hint("rebalance", *split)
+            rows = self.rows_after(rewritten).hint("rebalance", *split)
             self.table.replace_partitions(rows, sorted(self.losing, key=_nulls_first, reverse=True))
         elif self.losing:
             self.table.replace(self.rows_after(self.losing))

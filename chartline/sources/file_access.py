@@ -14,6 +14,7 @@ import time
 import zlib
 from collections import deque
 from collections.abc import Iterable, Iterator
+from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -36,6 +37,7 @@ ENTRY = pa.schema(
 )
 TEXT = pa.schema({"path": pa.string(), "modified_at": pa.timestamp("us"), "content": pa.string()})
 
+_BUFFER_BYTES = 1024 * 1024
 _BATCH_ROWS = 10_000
 _BATCH_CHARACTERS = 8 * 1024 * 1024
 
@@ -81,29 +83,28 @@ def read(uri: str, files: Iterable[dict], line_delimited: bool) -> Iterator[pa.R
     store, root = open_store(uri)
     rows, characters = [], 0
     for file in files:
-        with store.open_input_stream(f"{root}/{file['path']}", compression=None) as stream:
-            stored = stream.read()
-        for text in decode(stored, line_delimited):
-            rows.append((file["path"], file["modified_at"], text))
-            characters += len(text or "")
-            if len(rows) == _BATCH_ROWS or characters >= _BATCH_CHARACTERS:
-                yield _batch(rows, TEXT)
-                rows, characters = [], 0
+        with store.open_input_stream(f"{root}/{file['path']}", compression=None) as stored:
+            for text in decode(stored, line_delimited):
+                rows.append((file["path"], file["modified_at"], text))
+                characters += len(text or "")
+                if len(rows) == _BATCH_ROWS or characters >= _BATCH_CHARACTERS:
+                    yield _batch(rows, TEXT)
+                    rows, characters = [], 0
     yield _batch(rows, TEXT)
 
 
-def decode(stored: bytes, line_delimited: bool = False) -> Iterator[str | None]:
+def decode(stored: BinaryIO, line_delimited: bool = False) -> Iterator[str | None]:
     """Give a file's text, or its lines that are not blank; None from where it cannot be read.
 
     The first bytes tell the compression, and whether the text is UTF-8, UTF-16 or UTF-32. Every
     file gives at least one row, so that none goes unaccounted for.
     """
     try:
-        stream = io.BytesIO(stored)
+        plain = io.BufferedReader(_Fetched(stored), _BUFFER_BYTES)
+        start = plain.peek(4)[:4]
         for magic, decompressed in _DECOMPRESSORS.items():
-            if stored.startswith(magic):
-                stream = decompressed(stream)
-        plain = io.BufferedReader(stream)
+            if start.startswith(magic):
+                plain = io.BufferedReader(decompressed(plain))
         text = io.TextIOWrapper(plain, json.detect_encoding(plain.peek(4)[:4]), newline="\n")
         if line_delimited:
             lines = (line for line in text if line.strip(" \t\r\n"))
@@ -115,5 +116,29 @@ def decode(stored: bytes, line_delimited: bool = False) -> Iterator[str | None]:
         yield None
 
 
+class _Fetched(io.RawIOBase):
+    """A stream whose failures fail the task, instead of passing for damage to the file."""
+
+    def __init__(self, stream: BinaryIO):
+        self._stream = stream
+
+    def readable(self) -> bool:
+        return True
+
+    def readall(self) -> bytes:
+        return self._fetch(None)
+
+    def readinto(self, buffer) -> int:
+        chunk = self._fetch(len(buffer))
+        buffer[: len(chunk)] = chunk
+        return len(chunk)
+
+    def _fetch(self, size: int | None) -> bytes:
+        try:
+            return self._stream.read(size)
+        except OSError as error:
+            raise RuntimeError("the store failed while a source file was being read") from error
+
+
 def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(schema)))

@@ -3,6 +3,7 @@
 import bz2
 import codecs
 import gzip
+import io
 import json
 import os
 from datetime import datetime
@@ -64,9 +65,18 @@ def test_compression_and_encoding_are_told_from_the_bytes(spark, tmp_path):
 def test_lines_end_only_at_line_feeds_and_no_file_goes_without_a_row():
     lines = ['{"a": "\N{LINE SEPARATOR}"}\r\n', "{bad\n", "[]"]
     stored = gzip.compress("\n \n".join(lines).encode("utf-16"))
-    assert list(decode(stored, line_delimited=True)) == lines
-    assert list(decode(stored[:-4], line_delimited=True))[-1] is None
-    assert list(decode(b"\n", line_delimited=True)) == [""]
+    assert list(decode(io.BytesIO(stored), line_delimited=True)) == lines
+    assert list(decode(io.BytesIO(stored[:-4]), line_delimited=True))[-1] is None
+    assert list(decode(io.BytesIO(b"\n"), line_delimited=True)) == [""]
+
+
+def test_a_failing_store_is_not_taken_for_a_damaged_file():
+    class Failing(io.BytesIO):
+        def read(self, size=None):
+            raise ConnectionResetError
+
+    with pytest.raises(RuntimeError, match="the store failed"):
+        list(decode(Failing()))
 
 
 def test_no_known_file_is_opened_however_many_are_backdated(spark, tmp_path):

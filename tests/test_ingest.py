@@ -230,11 +230,13 @@ ARRIVED = [
     delivery(7, "revised", 34, "2024-02-05"),
     delivery(8, "bystander", 34, "2024-03-04"),
     delivery(9, "dated at last", 34, "2024-03-01"),
+    delivery(10, "new month", 34, "2024-04-01"),
 ]
 MERGED = [
     ("bystander", 33, 3),
     ("dated at last", 34, 3),
     ("moves", 34, 2),
+    ("new month", 34, 4),
     ("revised", 34, 2),
     ("stays", 33, 1),
 ]
