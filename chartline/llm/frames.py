@@ -4,7 +4,7 @@ import pickle
 from collections.abc import Callable, Sequence
 
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from chartline.workspace import checkpoint
@@ -12,6 +12,8 @@ from chartline.workspace import checkpoint
 # The most that is ever sent to every Python worker.
 MAX_SHARED_BYTES = 256 * 1024 * 1024
 
+_ROWS_PER_TASK = 50_000
+
 
 def unused_name(rows: DataFrame, name: str) -> str:
     """Give a name for a working column that no column of the rows has, in any case."""
@@ -47,11 +49,18 @@ def _row_hash() -> Column:
     return F.xxhash64(F.to_json(F.struct("*")))
 
 
-def checkpoint_releasing(rows: DataFrame) -> DataFrame:
-    """Checkpoint rows, and free the disk that their shuffles would hold until the next cleanup."""
-    kept = checkpoint(rows)
-    rows.rdd.cleanShuffleDependencies(blocking=True)
-    return kept
+def settled(rows: DataFrame) -> DataFrame:
+    """Checkpoint one of a long job's results, so that it costs the later steps as little as it can.
+
+    The disk that its shuffles held is freed at once, and it is read in no more tasks than its
+    rows call for, which after a filter may be far fewer than computed it.
+    """
+    seen = Observation()
+    observed = rows.observe(seen, F.count("*").alias("rows"))
+    kept = checkpoint(observed)
+    observed.rdd.cleanShuffleDependencies(blocking=True)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return kept.coalesce(max(cores, seen.get["rows"] // _ROWS_PER_TASK))
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -29,7 +29,7 @@ from chartline.llm.arrays import (
     scramble,
     slices_by_bytes,
 )
-from chartline.llm.frames import checkpoint_releasing
+from chartline.llm.frames import settled
 from chartline.llm.jaccard.shingles import Sets, hashed_sets
 from chartline.llm.jaccard.signatures import Segments, Similarity
 
@@ -219,7 +219,7 @@ def _consult_index(
     blocks = dealt.groupBy("block")
     questions = blocks.applyInArrow(ask, from_arrow_schema(_TALLIES))
     informed = blocks.cogroup(_answers(questions, count).groupBy("block"))
-    return checkpoint_releasing(informed.applyInArrow(conclude, from_arrow_schema(schema)))
+    return settled(informed.applyInArrow(conclude, from_arrow_schema(schema)))
 
 
 def _answers(questions: DataFrame, blocks: int) -> DataFrame:

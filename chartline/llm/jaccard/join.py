@@ -11,12 +11,11 @@ Exact copies, and so repeated rows, are compared once for all. An empty table st
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartline.llm.frames import first_rows, unused_name
+from chartline.llm.frames import first_rows, settled, unused_name
 from chartline.llm.jaccard.index import candidate_cells, screen
 from chartline.llm.jaccard.signatures import Similarity
 from chartline.llm.jaccard.verify import all_links, linked_components
 from chartline.operators.joins import broadcast_if_small
-from chartline.workspace import checkpoint
 
 NEAR_COPY = Similarity()
 
@@ -35,7 +34,7 @@ def similar_pairs(
     """
     copies, nodes, cells, suspects = _candidates(docs, similarity, id_column, text_column)
     end = F.struct("first_id", "n_shingles")
-    ends = checkpoint(nodes.join(copies, "digest").select("node", end))
+    ends = settled(nodes.join(copies, "digest").select("node", end))
     links = all_links(cells, suspects, similarity)
     named = links.join(ends.toDF("a", "one"), "a").join(ends.toDF("b", "other"), "b")
     union = F.col("one.n_shingles") + F.col("other.n_shingles") - F.col("common")
@@ -95,7 +94,7 @@ def _candidates(
 ) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
     """Give each text's copies, each text's node, the cells of candidates, and their texts."""
     rows = docs.select(_digest(text_column), text_column, id_column).toDF("digest", "text", "id")
-    copies = checkpoint(
+    copies = settled(
         rows.groupBy("digest").agg(
             F.min("id").alias("first_id"),
             F.count("*").alias("rows"),
@@ -112,13 +111,13 @@ def _groups(docs: DataFrame, similarity: Similarity, id_column: str, text_column
     copies, nodes, cells, suspects = _candidates(docs, similarity, id_column, text_column)
     components = linked_components(cells, suspects, similarity)
     placed = nodes.drop("text").join(components, "node", "left").join(copies, "digest")
-    placed = checkpoint(placed.withColumn("component", F.coalesce("component", "node")))
+    placed = settled(placed.withColumn("component", F.coalesce("component", "node")))
     totals = placed.groupBy("component").agg(
         F.min("first_id").alias("first_id"), F.sum("rows").alias("rows")
     )
     # With both sides stored, the join is one that Spark can split at a very large component.
     texts = placed.select("digest", "n_shingles", "component")
-    return checkpoint(texts.join(checkpoint(totals), "component"))
+    return settled(texts.join(settled(totals), "component"))
 
 
 def _digest(text_column: str) -> Column:

@@ -17,13 +17,12 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from chartline.llm.arrays import owners_of
-from chartline.llm.frames import checkpoint_releasing
+from chartline.llm.frames import settled
 from chartline.llm.jaccard.index import shared_shingles
 from chartline.llm.jaccard.shingles import Sets, numbered_sets
 from chartline.llm.jaccard.signatures import Similarity
 from chartline.operators.graph import connected_components
 from chartline.operators.joins import broadcast_if_small
-from chartline.workspace import checkpoint
 
 LOT_BYTES = 1024 * 1024
 LOT_TEXTS = 1024
@@ -71,7 +70,7 @@ def _in_lots(cells: DataFrame) -> DataFrame:
     def needed(role: str) -> Column:
         return F.ceil(F.sum(F.col("load") * F.col(role).cast("int"))).alias(f"{role}_lots")
 
-    cells, roles = checkpoint(cells), ("probes", "listed")
+    cells, roles = settled(cells), ("probes", "listed")
     counts = cells.groupBy("cell").agg(*map(needed, roles))
     sized = _by_cell(cells, counts.where("probes_lots * listed_lots <> 1"))
     sized = sized.fillna(1, [f"{role}_lots" for role in roles])
@@ -81,13 +80,13 @@ def _in_lots(cells: DataFrame) -> DataFrame:
 
 def _by_cell(rows: DataFrame, figures: DataFrame) -> DataFrame:
     """Add figures of their cells to rows. Stored, they can be joined without gathering a cell."""
-    return rows.join(broadcast_if_small(checkpoint(figures)), "cell", "left")
+    return rows.join(broadcast_if_small(settled(figures)), "cell", "left")
 
 
 def _hopeful(cells: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Keep the texts that could be similar to one as small as their cell's, and mark that one."""
-    counts = shared_shingles(checkpoint(texts.join(cells, "node", "left_semi")), similarity)
-    counted = checkpoint(cells.join(counts, "node"))
+    counts = shared_shingles(settled(texts.join(cells, "node", "left_semi")), similarity)
+    counted = settled(cells.join(counts, "node"))
     smallest = counted.groupBy("cell").agg(F.min(F.struct("n_shingles", "node")).alias("smallest"))
     shared, size = F.col("shared"), F.col("n_shingles")
     at_best = similarity.holds(shared, size, F.greatest("smallest.n_shingles", shared))
@@ -142,7 +141,7 @@ def _spanning_links(lots: DataFrame, texts: DataFrame, similarity: Similarity) -
         cell = tile["cell"].filter(linked)
         return pa.table({"cell": cell, "a": nodes[roots[linked]], "b": nodes[linked]})
 
-    return checkpoint_releasing(
+    return settled(
         _tiles(lots, texts).applyInArrow(verify, "cell long, a long, b long")
     )
 
