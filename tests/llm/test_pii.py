@@ -108,5 +108,5 @@ def test_the_sample_has_the_spans_of_the_plain_patterns(spark, sample_lake):
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         counts = (sum(span[0] == kind for span in spans) for kind in PLAIN_RULES)
         expected.append((row["doc_id"], *counts, hashlib.sha256(listed.encode()).hexdigest()))
-    found = queries.personal_data(spark, sample_lake).drop("spans")
+    found = queries.personal_data(spark, sample_lake).drop("spans", "top_score")
     assert values_of(found, *found.columns) == sorted(expected)
