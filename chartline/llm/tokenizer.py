@@ -7,7 +7,8 @@ not met before go to the tokenizer's library. The ids are those of the whole tex
 
 import os
 from collections.abc import Iterator
-from itertools import chain, product, repeat
+from functools import cached_property
+from itertools import chain, product
 from pathlib import Path
 
 import numpy as np
@@ -18,15 +19,15 @@ from pyspark.sql import SparkSession
 
 from chartline.llm.arrays import binary_column, bytes_of, offsets_of, slices_by_bytes
 from chartline.llm.frames import share
+from chartline.llm.memo import Memo
 
 TOKEN_ID = np.dtype("<u4")
 
-BATCH_BYTES = 4 * 1024 * 1024
-MEMO_BYTES = 192 * 1024 * 1024
+BATCH_BYTES = 1024 * 1024
+MEMO_BYTES = 96 * 1024 * 1024
 
 _CALL_BYTES = 16 * 1024
 _PIECES_PER_TEXT = 32
-_MEMO_ENTRY_BYTES = 130
 _SEPARATOR = " ~"
 
 # Every kind of character that tokenizers tell apart, for trying out whether cuts are safe.
@@ -76,9 +77,9 @@ class ColumnTokenizer:
         self._unfoldable = [b"\xcc", b"\xcd", *folded_added]
         self._separator_ids = self._ids_of(_SEPARATOR)
 
-        self._slots: dict[bytes, int] = {}
-        self._memo = pa.array([], pa.binary())
-        self._key_bytes = 0
+    @cached_property
+    def _memo(self) -> Memo:
+        return Memo(self._memo_bytes)
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """Give the number of tokens of each text, without ever putting its ids together."""
@@ -106,6 +107,9 @@ class ColumnTokenizer:
 
         Each gives its cuts, the ids of its distinct pieces, and which of those each piece is.
         """
+        # Workers are reused, and their allocators keep what earlier batches and jobs have freed.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
         begin, reach = 0, self._batch_bytes
         while begin < len(data):
             window = data[begin : begin + reach]
@@ -119,7 +123,8 @@ class ColumnTokenizer:
                 reach *= 2
                 continue
             pieces = binary_column(self._folded(window), cuts).dictionary_encode()
-            yield begin + cuts, self._recall(pieces.dictionary), pieces.indices
+            ids = self._memo.values_of(pieces.dictionary, self._encode_pieces)
+            yield begin + cuts, ids, pieces.indices
             begin, reach = begin + cuts[-1], self._batch_bytes
 
     def _folded(self, data: np.ndarray) -> np.ndarray:
@@ -137,36 +142,18 @@ class ColumnTokenizer:
         is_cut[1:-1] |= (kinds[:-1] == _LETTER) & (kinds[1:] == _STOP)
         return is_cut
 
-    def _recall(self, pieces: pa.Array) -> pa.Array:
-        """Give the ids of distinct pieces, encoding and remembering those that are new."""
-        self._make_room()
-        keys = pieces.to_numpy(zero_copy_only=False)
-        slots = np.fromiter(map(self._slots.get, keys, repeat(-1)), np.int64, len(keys))
+    def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
+        """Give the ids of each piece, from calls to the library that are balanced by bytes."""
         data, offsets = bytes_of(pieces)
         starts_word = self._safe_cuts(data)[offsets[:-1]] & (data[offsets[:-1]] <= ord(" "))
         joinable = starts_word & (np.diff(offsets) > 1) & self.cuts_texts
 
-        learned = [self._memo]
-        for chosen, encode in ((joinable, self._encode_joined), (~joinable, self._encode_each)):
-            new = np.flatnonzero(chosen & (slots < 0))
-            slots[new] = len(self._slots) + np.arange(len(new))
-            self._slots.update(zip(keys[new], slots[new].tolist()))
-            self._key_bytes += int(np.diff(offsets)[new].sum())
-            calls = slices_by_bytes(pieces.take(new), _CALL_BYTES)
-            learned += [encode(keys[new[call]]) for call in calls]
-        self._memo = pa.concat_arrays(learned)
-        return self._memo.take(slots)
-
-    def _make_room(self) -> None:
-        """Forget the later half of a full memo. The common pieces were met early."""
-
-        def size() -> int:
-            return self._key_bytes + self._memo.nbytes + _MEMO_ENTRY_BYTES * len(self._slots)
-
-        while self._slots and size() > self._memo_bytes:
-            self._memo = self._memo[: len(self._slots) // 2]
-            while len(self._slots) > len(self._memo):
-                self._key_bytes -= len(self._slots.popitem()[0])
+        parts = [pa.array([], pa.binary())]
+        for chosen, encode in ((~joinable, self._encode_each), (joinable, self._encode_joined)):
+            own = pieces.filter(chosen)
+            texts = own.to_numpy(zero_copy_only=False)
+            parts += [encode(texts[call]) for call in slices_by_bytes(own, _CALL_BYTES)]
+        return pa.concat_arrays(parts).take(np.argsort(np.argsort(joinable, kind="stable")))
 
     def _encode_each(self, pieces: np.ndarray) -> pa.Array:
         # Spark already runs one task on each core.
