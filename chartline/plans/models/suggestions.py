@@ -4,13 +4,14 @@ A block's score is the sum, over the event's complaints, of how often that block
 complaint in training. Every block that ever did is scored.
 """
 
+import math
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chartline.functions.conditions import code_set, complaint_set
-from chartline.operators.joins import broadcast_if_small, join_with_nulls
+from chartline.operators.joins import broadcast_if_small, is_small, join_with_nulls
 from chartline.operators.ranking import top_per_group
 from chartline.operators.versions import latest_events
 from chartline.plans.models.evaluation import TRAINED_UNTIL, dated_before, report_evaluation
@@ -18,6 +19,8 @@ from chartline.sources import lake
 from chartline.workspace import Workspace, checkpoint, scratch
 
 PLACES = 5
+# A task adds up and ranks about so many weights, however many sets of complaints there are.
+WEIGHTS_PER_TASK = 1_000_000
 # Rates are kept in whole billionths, so that their sums do not depend on the order of rows.
 _UNIT = 10**9
 # A rarely seen complaint counts as if it had this many more events without the block.
@@ -65,20 +68,38 @@ def fit_suggestions(training: DataFrame) -> DataFrame:
 
 def suggest(events: DataFrame, model: DataFrame) -> DataFrame:
     """Add `suggested`, the best blocks in order. Each set of complaints is scored only once."""
-    scores = (
-        events.select("complaints")
-        .distinct()
-        .withColumn("complaint_id", F.explode(F.array_append("complaints", F.lit(None))))
-        .transform(join_with_nulls, broadcast_if_small(model), ["complaint_id"])
-        .groupBy("complaints", "block_code")
-        .agg(F.sum("weight").alias("score"))
-    )
-    best = top_per_group(scores, ["complaints"], [F.desc("score"), "block_code"], PLACES, "place")
+    distinct = events.select("complaints").distinct()
+    sets = checkpoint(distinct.withColumn("set_id", F.monotonically_increasing_id()))
+    weights = _weights_by_set(sets, model)
+    scores = weights.groupBy("set_id", "block_code").agg(F.sum("weight").alias("score"))
+    best = top_per_group(scores, ["set_id"], [F.desc("score"), "block_code"], PLACES, "place")
     ordered = F.sort_array(F.collect_list(F.struct("place", "block_code")))["block_code"]
-    answers = checkpoint(best.groupBy("complaints").agg(ordered.alias("suggested")))
+    by_set = best.groupBy("set_id").agg(ordered.alias("suggested"))
+    answers = checkpoint(sets.join(by_set, "set_id").drop("set_id"))
     return events.join(broadcast_if_small(answers), "complaints")
 
 
+def _weights_by_set(sets: DataFrame, model: DataFrame) -> DataFrame:
+    """Give the model's rows for each set's complaints, with all those of one set in one task.
+
+    A set of a few bytes brings hundreds of weights, so tasks are sized by counting the weights.
+    """
+    key = ["complaint_id"]
+    complaint = F.explode(F.array_append("complaints", F.lit(None))).alias("complaint_id")
+    asked = sets.select("set_id", complaint)
+    work = join_with_nulls(
+        asked.groupBy(key).agg(F.count("*").alias("sets")),
+        model.groupBy(key).agg(F.count("*").alias("blocks")),
+        key,
+    )
+    weights = work.agg(F.sum(F.col("sets") * F.col("blocks"))).first()[0] or 0
+    cores = sets.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(weights / WEIGHTS_PER_TASK))
+    if is_small(model):
+        return join_with_nulls(asked.repartition(tasks, "set_id"), F.broadcast(model), key)
+    return join_with_nulls(asked, model, key).repartition(tasks, "set_id")
+
+
 def train_and_suggest(
     deliveries: DataFrame, workspace: Workspace, until: date = TRAINED_UNTIL
 ) -> DataFrame:
