@@ -39,7 +39,8 @@ TEXT = pa.schema({"path": pa.string(), "modified_at": pa.timestamp("us"), "conte
 
 _BUFFER_BYTES = 1024 * 1024
 _BATCH_ROWS = 10_000
-_BATCH_CHARACTERS = 8 * 1024 * 1024
+# A worker needs many times this to build and send a batch, and keeps that memory afterwards.
+_BATCH_BYTES = 512 * 1024
 
 # How files of each kind of compression begin.
 _DECOMPRESSORS = {
@@ -79,17 +80,23 @@ def walk(uri: str, folders: Iterable[str], seconds: float) -> Iterator[pa.Record
 
 
 def read(uri: str, files: Iterable[dict], line_delimited: bool) -> Iterator[pa.RecordBatch]:
-    """Give the text of each listed file, or of each of its lines, in batches of bounded size."""
+    """Give the text of each listed file, or of each of its lines, in batches of bounded size.
+
+    Texts wait as UTF-8, since one wide character makes a whole string take four bytes for each.
+    A text that is larger than a batch is sent whole, in a batch of its own.
+    """
     store, root = open_store(uri)
-    rows, characters = [], 0
+    rows, size = [], 0
     for file in files:
         with store.open_input_stream(f"{root}/{file['path']}", compression=None) as stored:
             for text in decode(stored, line_delimited):
-                rows.append((file["path"], file["modified_at"], text))
-                characters += len(text or "")
-                if len(rows) == _BATCH_ROWS or characters >= _BATCH_CHARACTERS:
+                content = None if text is None else text.encode()
+                length = len(content or b"")
+                if rows and (len(rows) == _BATCH_ROWS or size + length > _BATCH_BYTES):
                     yield _batch(rows, TEXT)
-                    rows, characters = [], 0
+                    rows, size = [], 0
+                rows.append((file["path"], file["modified_at"], content))
+                size += length
     yield _batch(rows, TEXT)
 
 

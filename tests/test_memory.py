@@ -4,11 +4,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from chartline.plans.models import suggestions
+from chartline.sources.file_access import read
 from chartline.workspace import checkpoint
+from tests.support.builders import write_folder
 from tests.support.compare import values_of
 from tests.support.plans import steps_named
 
 SETS, BLOCKS = 200, 50
+MEGABYTE = 1024 * 1024
 
 
 def shuffles_with(column: str, *results) -> list:
@@ -46,3 +49,19 @@ def test_more_weights_are_scored_in_more_tasks(spark, monkeypatch):
     monkeypatch.setattr(suggestions, "WEIGHTS_PER_TASK", SETS * BLOCKS // 25)
     ranking = steps_named(score_sets(spark, monkeypatch)[-1], "Window")[0]
     assert ranking.outputPartitioning().numPartitions() == 25
+
+
+def read_batches(root, files: dict) -> list:
+    listing = [{"path": path, "modified_at": None} for path in files]
+    return list(read(f"file:{write_folder(root, files)}", listing, line_delimited=False))
+
+
+def contents(batches: list) -> list:
+    return [text for batch in batches for text in batch["content"].to_pylist()]
+
+
+def test_many_files_are_sent_in_small_batches(tmp_path):
+    files = {f"{number}.json": f'{{"eventId": "{number:020000}"}}' for number in range(200)}
+    batches = read_batches(tmp_path, files)
+    assert max(batch.nbytes for batch in batches) < MEGABYTE
+    assert contents(batches) == list(files.values())
