@@ -65,3 +65,10 @@ def test_many_files_are_sent_in_small_batches(tmp_path):
     batches = read_batches(tmp_path, files)
     assert max(batch.nbytes for batch in batches) < MEGABYTE
     assert contents(batches) == list(files.values())
+
+
+def test_a_large_file_is_sent_whole_and_alone(tmp_path):
+    files = {"before": "{}", "large": f"[{' ' * 2 * MEGABYTE}]", "after": "{}", "empty": ""}
+    batches = read_batches(tmp_path, files)
+    assert [batch.num_rows for batch in batches] == [1, 1, 2]
+    assert contents(batches) == list(files.values())
