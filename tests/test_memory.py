@@ -1,5 +1,7 @@
 """What one task holds at a time must not grow with the input. All documents are made up."""
 
+import gzip
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -72,3 +74,11 @@ def test_a_large_file_is_sent_whole_and_alone(tmp_path):
     batches = read_batches(tmp_path, files)
     assert [batch.num_rows for batch in batches] == [1, 1, 2]
     assert contents(batches) == list(files.values())
+
+
+def test_batches_are_bounded_by_decoded_bytes_whatever_the_files_form(tmp_path):
+    text = '{"eventId": "' + "\N{FACE WITH THERMOMETER}" * 20_000 + '"}'
+    forms = [gzip.compress(text.encode()), text.encode("utf-16"), text.encode("utf-8-sig")]
+    batches = read_batches(tmp_path, {str(number): forms[number % 3] for number in range(60)})
+    assert max(batch.nbytes for batch in batches) < MEGABYTE
+    assert contents(batches) == [text] * 60
