@@ -4,16 +4,24 @@ Every choice is an aggregation, so each task reduces its own share of a key to o
 the shuffle. An event, or the group without an id, may hold any share of the rows.
 """
 
+import math
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartline.functions.dates import leading_date
+from chartline.operators.joins import is_small
+from chartline.workspace import checkpoint
 
 # What makes one delivery of an event later than another.
 VERSION_ORDER = ("event_date", "updatedAt", "delivery_id")
 
+# A task compares about so many bulky rows of retried deliveries.
+COPIES_PER_TASK = 200_000
+# A delivery with more copies than this is reduced in each task, not gathered in one.
+_STORM_COPIES = 1000
+
 
 def dated(documents: DataFrame) -> DataFrame:
     """Add event_date, the date that updatedAt starts with, and its year `ano` and month `mes`."""
@@ -74,12 +82,40 @@ def latest_events(deliveries: DataFrame, *columns: Column | str) -> DataFrame:
     return latest.withColumns(_month_of(F.col("event_date")))
 
 
-def without_retries(deliveries: DataFrame, *columns: Column | str) -> DataFrame:
+def without_retries(
+    deliveries: DataFrame, *columns: Column | str, bulky: bool = False
+) -> DataFrame:
     """Give delivery_id and `columns` once per delivery; all columns if none are named.
 
-    A retry repeats the whole row, so the distinct rows are the distinct deliveries.
+    A retry repeats the whole row, so the distinct rows are the distinct deliveries. Say `bulky`
+    for rows with whole documents or lists: then the ids are counted at once, and only the rows of
+    those that repeat are compared. All others pass through without being held in memory.
     """
-    return (deliveries.select("delivery_id", *columns) if columns else deliveries).distinct()
+    rows = deliveries.select("delivery_id", *columns) if columns else deliveries
+    return _distinct_among_retried(rows) if bulky else rows.distinct()
+
+
+def _distinct_among_retried(rows: DataFrame) -> DataFrame:
+    # Rows without an id join those of id 0, which only means that they are compared.
+    key, copies = F.coalesce("delivery_id", F.lit(0)), F.col("count")
+    retried = checkpoint(rows.groupBy(key.alias("_id")).count().where(copies > 1))
+    is_storm = copies > _STORM_COPIES
+    to_compare, storms = retried.agg(F.sum(F.when(~is_storm, copies)), F.count_if(is_storm)).first()
+    # Either way a task holds only ids; a sort-merge join would hold the rows.
+    strategy = "broadcast" if is_small(retried.select("_id")) else "shuffle_hash"
+
+    def matched(ids: DataFrame, how: str = "left_semi") -> DataFrame:
+        return rows.join(ids.select("_id").hint(strategy), key == F.col("_id"), how)
+
+    once = matched(retried, "left_anti")
+    if to_compare:
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        tasks = max(cores, math.ceil(to_compare / COPIES_PER_TASK))
+        dealt = matched(retried.where(~is_storm)).repartition(tasks, "delivery_id")
+        once = once.union(dealt.distinct())
+    if storms:
+        once = once.union(matched(retried.where(is_storm)).distinct())
+    return once
 
 
 def _month_of(day: Column) -> dict[str, Column]:

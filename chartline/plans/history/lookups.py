@@ -14,7 +14,7 @@ def derive_lookups(deliveries: DataFrame) -> DataFrame:
     lists = {name: F.array(f"event.{name}") for name in LOOKUPS}
     lists["complaints"] = F.col("event.complaints")
     mentions = (
-        without_retries(deliveries.withColumns(lists), "landed_at", *lists)
+        without_retries(deliveries.withColumns(lists), "landed_at", *lists, bulky=True)
         .unpivot("landed_at", list(lists), "dimension", "mentions")
         .select("dimension", "landed_at", F.inline("mentions"))
         .where(F.col("id").isNotNull())

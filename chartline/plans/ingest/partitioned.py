@@ -37,7 +37,7 @@ def describe_months(table: Table) -> DataFrame:
 def replace_month(deliveries: DataFrame, table: Table, year: int, month: int) -> None:
     """Make one month of the table hold exactly its deliveries, each once; it may end empty."""
     of_month = deliveries.where(in_month(leading_date("updatedAt"), month, year))
-    records = by_month(without_retries(flatten(of_month), *RECORD_COLUMNS))
+    records = by_month(without_retries(flatten(of_month), *RECORD_COLUMNS, bulky=True))
     table.create_if_absent(records.schema)
     table.replace_partitions(records, outdated=[(year, month)])
 

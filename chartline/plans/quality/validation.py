@@ -39,11 +39,12 @@ def split_feed(
 ) -> None:
     """Store each delivery once and whole: as accepted, or in the quarantine with its problems.
 
-    The verdict is reached before the shuffle that drops retries, so each row is shuffled once.
+    The retried deliveries are found once for both tables, and only their documents are compared.
     """
-    checked, is_sound = find_problems(deliveries, tenants), F.size("problems") == 0
-    accepted.replace(without_retries(checked.where(is_sound).drop("problems")))
-    quarantine.replace(without_retries(checked.where(~is_sound)))
+    checked = find_problems(without_retries(deliveries, bulky=True), tenants)
+    is_sound = F.size("problems") == 0
+    accepted.replace(checked.where(is_sound).drop("problems"))
+    quarantine.replace(checked.where(~is_sound))
 
 
 def profile_fields(deliveries: DataFrame) -> DataFrame:

@@ -1,16 +1,19 @@
 """What one task holds at a time must not grow with the input. All documents are made up."""
 
 import gzip
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from chartline.operators import versions
 from chartline.plans.models import suggestions
+from chartline.plans.quality.validation import split_feed
 from chartline.sources.file_access import read
 from chartline.workspace import checkpoint
-from tests.support.builders import write_folder
+from tests.support.builders import condition, delivery, frame, write_folder
 from tests.support.compare import values_of
-from tests.support.plans import steps_named
+from tests.support.plans import rows_shuffled, steps_named
 
 SETS, BLOCKS = 200, 50
 MEGABYTE = 1024 * 1024
@@ -82,3 +85,38 @@ def test_batches_are_bounded_by_decoded_bytes_whatever_the_files_form(tmp_path):
     batches = read_batches(tmp_path, {str(number): forms[number % 3] for number in range(60)})
     assert max(batch.nbytes for batch in batches) < MEGABYTE
     assert contents(batches) == [text] * 60
+
+
+@pytest.fixture
+def feed(spark):
+    """300 deliveries of two tenants, ten of which were retried."""
+    numbers = [*range(300), *range(10)]
+    rows = [delivery(n, f"e{n}", n % 2, "2020-01-01", diagnosis=[condition(n)]) for n in numbers]
+    return frame(spark, rows)
+
+
+def test_validation_compares_only_the_retried_documents(spark, feed):
+    written = []
+    table = SimpleNamespace(replace=written.append)
+    split_feed(feed, spark.createDataFrame([(0,)], "tenantId long"), table, table)
+    for rows, first in zip(written, (0, 1), strict=True):
+        assert sum(map(rows_shuffled, shuffles_with("event", rows))) <= 20
+        assert values_of(rows, "delivery_id") == list(range(first, 300, 2))
+
+
+@pytest.mark.usefixtures("any_broadcast_limit")
+def test_bulky_rows_lose_exact_copies_and_nothing_else(spark):
+    odd = [(None, "a"), (None, "a"), (None, "b"), (0, "a"), (1, "a"), (1, None), (2, "a")]
+    given = [*odd, *[(3, "storm")] * 1500, (3, "other"), *[(4, "retry")] * 3]
+    rows = spark.createDataFrame(given, "delivery_id long, text string")
+    found = versions.without_retries(rows, bulky=True).collect()
+    assert sorted(map(tuple, found), key=repr) == sorted(set(given), key=repr)
+
+
+def test_a_feed_that_is_sent_again_is_compared_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(versions, "COPIES_PER_TASK", 10)
+    rows = spark.range(200).select((F.col("id") % 100).alias("delivery_id"))
+    once = versions.without_retries(rows, bulky=True)
+    (shuffle,) = shuffles_with("delivery_id", once)
+    assert shuffle.outputPartitioning().numPartitions() == 20
+    assert values_of(once, "delivery_id") == list(range(100))
