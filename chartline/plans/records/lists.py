@@ -15,7 +15,7 @@ _IDS = ("delivery_id", "eventId", "tenantId")
 def condition_rows(deliveries: DataFrame) -> DataFrame:
     """Give one row per delivery, side and element, with codes and titles kept together."""
     lists = F.struct(*(f"event.{side}" for side in SIDES)).alias("event")
-    once = without_retries(deliveries, "eventId", "tenantId", lists)
+    once = without_retries(deliveries, "eventId", "tenantId", lists, bulky=True)
     return unnest_conditions(once, *_IDS).select(
         "delivery_id",
         "side",

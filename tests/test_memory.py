@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from chartline.operators import versions
 from chartline.plans.models import suggestions
 from chartline.plans.quality.validation import split_feed
+from chartline.plans.records.lists import condition_rows
 from chartline.sources.file_access import read
 from chartline.workspace import checkpoint
 from tests.support.builders import condition, delivery, frame, write_folder
@@ -120,3 +121,9 @@ def test_a_feed_that_is_sent_again_is_compared_in_more_tasks(spark, monkeypatch)
     (shuffle,) = shuffles_with("delivery_id", once)
     assert shuffle.outputPartitioning().numPartitions() == 20
     assert values_of(once, "delivery_id") == list(range(100))
+
+
+def test_unnesting_compares_only_the_retried_lists(feed):
+    rows = condition_rows(feed)
+    assert sum(map(rows_shuffled, shuffles_with("event", rows))) <= 20
+    assert values_of(rows, "delivery_id") == sorted([*range(300)] * 2)
