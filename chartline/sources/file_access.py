@@ -8,12 +8,14 @@ import bz2
 import gzip
 import io
 import json
+import os
 import re
 import sys
 import time
 import zlib
 from collections import deque
 from collections.abc import Iterable, Iterator
+from itertools import chain, islice
 from typing import BinaryIO
 from urllib.parse import quote
 
@@ -41,6 +43,8 @@ _BUFFER_BYTES = 1024 * 1024
 _BATCH_ROWS = 10_000
 # A worker needs many times this to build and send a batch, and keeps that memory afterwards.
 _BATCH_BYTES = 512 * 1024
+# A task that has so many subfolders left to list hands any more on to other tasks.
+_WAITING_FOLDERS = 10_000
 
 # How files of each kind of compression begin.
 _DECOMPRESSORS = {
@@ -58,25 +62,43 @@ def open_store(uri: str) -> tuple[fs.FileSystem, str]:
 
 
 def walk(uri: str, folders: Iterable[str], seconds: float) -> Iterator[pa.RecordBatch]:
-    """List the files below some folders of a root. Folders that time ran out for are listed too.
+    """List the files below some folders of a root, and the folders that time or room ran out for.
 
     Paths are relative to the root, and those of folders end in a slash.
     """
+    entries = _entries_below(uri, folders, seconds)
+    while rows := list(islice(entries, _BATCH_ROWS)):
+        yield _batch(rows, ENTRY)
+        rows.clear()
+
+
+def _entries_below(uri: str, folders: Iterable[str], seconds: float) -> Iterator[tuple]:
     store, root = open_store(uri)
-    waiting, entries = deque(folders), []
-    given, deadline = len(waiting), time.monotonic() + seconds
-    while waiting and (given > 0 or time.monotonic() < deadline):
-        folder, given = waiting.popleft(), given - 1
-        for entry in store.get_file_info(fs.FileSelector(f"{root}/{folder}")):
+    waiting, deadline = deque(), time.monotonic() + seconds
+
+    def subfolders() -> Iterator[str]:
+        while waiting and time.monotonic() < deadline:
+            yield waiting.popleft()
+
+    for folder in chain(folders, subfolders()):
+        for entry in _children(store, f"{root}/{folder}"):
             path = folder + entry.base_name
             if entry.type == fs.FileType.Directory:
                 waiting.append(f"{path}/")
+                if len(waiting) > _WAITING_FOLDERS:
+                    yield waiting.pop(), None, 0, True
             elif entry.is_file and not MARKER_NAME.fullmatch(entry.base_name):
-                entries.append((path, entry.mtime_ns // 1000, entry.size, False))
-            if len(entries) == _BATCH_ROWS:
-                yield _batch(entries, ENTRY)
-                entries = []
-    yield _batch(entries + [(folder, None, 0, True) for folder in waiting], ENTRY)
+                yield path, entry.mtime_ns // 1000, entry.size, False
+    yield from ((folder, None, 0, True) for folder in waiting)
+
+
+def _children(store: fs.FileSystem, folder: str) -> Iterator[fs.FileInfo]:
+    """Give a mounted folder's entries one at a time. Arrow lists any other only as a whole."""
+    if isinstance(store, fs.LocalFileSystem):
+        with os.scandir(folder.encode()) as entries:
+            yield from (store.get_file_info(entry.path.decode()) for entry in entries)
+    else:
+        yield from store.get_file_info(fs.FileSelector(folder))
 
 
 def read(uri: str, files: Iterable[dict], line_delimited: bool) -> Iterator[pa.RecordBatch]:

@@ -77,7 +77,8 @@ def read_files(listing: DataFrame, root: str, line_delimited: bool = False) -> D
     uri, seen = Folder(listing.sparkSession, root).uri, Observation()
 
     def read_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return read(uri, (file for batch in batches for file in batch.to_pylist()), line_delimited)
+        files = (file.as_py() for batch in batches for file in batch.to_struct_array())
+        return read(uri, files, line_delimited)
 
     work = F.sum(F.col("size") + _OPEN_COST_BYTES)
     listing = checkpoint(listing.observe(seen, work.alias("work")))

@@ -1,8 +1,10 @@
 """What one task holds at a time must not grow with the input. All documents are made up."""
 
 import gzip
+import tracemalloc
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from chartline.operators import versions
 from chartline.plans.models import suggestions
 from chartline.plans.quality.validation import split_feed
 from chartline.plans.records.lists import condition_rows
-from chartline.sources.file_access import read
+from chartline.sources.file_access import read, walk
 from chartline.workspace import checkpoint
 from tests.support.builders import condition, delivery, frame, write_folder
 from tests.support.compare import values_of
@@ -57,6 +59,44 @@ def test_more_weights_are_scored_in_more_tasks(spark, monkeypatch):
     assert ranking.outputPartitioning().numPartitions() == 25
 
 
+def rows_and_peak_bytes(batches) -> tuple[int, int]:
+    """Count the rows of batches as they are made, and the most that Python and Arrow held."""
+    rows, most_in_arrow, before = 0, 0, pa.total_allocated_bytes()
+    tracemalloc.start()
+    try:
+        for batch in batches:
+            rows += batch.num_rows
+            most_in_arrow = max(most_in_arrow, pa.total_allocated_bytes() - before)
+        return rows, tracemalloc.get_traced_memory()[1] + most_in_arrow
+    finally:
+        tracemalloc.stop()
+
+
+def listed(root, folders: list) -> list:
+    return [entry for batch in walk(f"file:{root}", folders, 600) for entry in batch.to_pylist()]
+
+
+def test_a_fuller_folder_is_listed_in_no_more_memory(tmp_path):
+    peaks = []
+    for count in (10_000, 30_000):
+        for number in range(count):
+            (tmp_path / f"{number:05}.json").touch()
+        assert len({entry["path"] for entry in listed(tmp_path, [""])}) == count
+        rows, peak = rows_and_peak_bytes(walk(f"file:{tmp_path}", [""], 600))
+        assert rows == count
+        peaks.append(peak)
+    assert peaks[1] < 1.2 * peaks[0]
+
+
+def test_subfolders_beyond_a_tasks_room_are_handed_on(tmp_path):
+    files = {f"{number}/event.json": "{}" for number in range(10_050)}
+    first = listed(write_folder(tmp_path, files), [""])
+    handed_on = [entry["path"] for entry in first if entry["is_folder"]]
+    assert len(handed_on) == 50
+    entries = first + listed(tmp_path, handed_on)
+    assert sorted(entry["path"] for entry in entries if not entry["is_folder"]) == sorted(files)
+
+
 def read_batches(root, files: dict) -> list:
     listing = [{"path": path, "modified_at": None} for path in files]
     return list(read(f"file:{write_folder(root, files)}", listing, line_delimited=False))
