@@ -15,7 +15,7 @@ import time
 import zlib
 from collections import deque
 from collections.abc import Iterable, Iterator
-from itertools import chain, islice
+from itertools import accumulate, chain, islice
 from typing import BinaryIO
 from urllib.parse import quote
 
@@ -40,6 +40,7 @@ ENTRY = pa.schema(
 TEXT = pa.schema({"path": pa.string(), "modified_at": pa.timestamp("us"), "content": pa.string()})
 
 _BUFFER_BYTES = 1024 * 1024
+_PIECE_CHARACTERS = 16 * 1024
 _BATCH_ROWS = 10_000
 # A worker needs many times this to build and send a batch, and keeps that memory afterwards.
 _BATCH_BYTES = 512 * 1024
@@ -104,29 +105,43 @@ def _children(store: fs.FileSystem, folder: str) -> Iterator[fs.FileInfo]:
 def read(uri: str, files: Iterable[dict], line_delimited: bool) -> Iterator[pa.RecordBatch]:
     """Give the text of each listed file, or of each of its lines, in batches of bounded size.
 
-    Texts wait as UTF-8, since one wide character makes a whole string take four bytes for each.
     A text that is larger than a batch is sent whole, in a batch of its own.
     """
     store, root = open_store(uri)
     rows, size = [], 0
     for file in files:
         with store.open_input_stream(f"{root}/{file['path']}", compression=None) as stored:
-            for text in decode(stored, line_delimited):
-                content = None if text is None else text.encode()
+            for content in _contents(stored, line_delimited):
                 length = len(content or b"")
                 if rows and (len(rows) == _BATCH_ROWS or size + length > _BATCH_BYTES):
-                    yield _batch(rows, TEXT)
+                    yield _text_batch(rows)
                     rows, size = [], 0
                 rows.append((file["path"], file["modified_at"], content))
                 size += length
-    yield _batch(rows, TEXT)
+    yield _text_batch(rows)
+
+
+def _contents(stored: BinaryIO, line_delimited: bool) -> Iterable[bytes | None]:
+    """Give a file's whole text, or each of its lines, as UTF-8; None where it cannot be read.
+
+    A whole text is never one string: a single wide character would make each take four bytes.
+    """
+    texts = decode(stored, line_delimited)
+    if line_delimited:
+        return (None if line is None else line.encode() for line in texts)
+    whole = io.BytesIO()
+    for piece in texts:
+        if piece is None:
+            return [None]
+        whole.write(piece.encode())
+    return [whole.getvalue()]
 
 
 def decode(stored: BinaryIO, line_delimited: bool = False) -> Iterator[str | None]:
-    """Give a file's text, or its lines that are not blank; None from where it cannot be read.
+    """Give a file's text in pieces, or its non-blank lines; None from where it cannot be read.
 
     The first bytes tell the compression, and whether the text is UTF-8, UTF-16 or UTF-32. Every
-    file gives at least one row, so that none goes unaccounted for.
+    file gives at least one line, so that none goes unaccounted for.
     """
     try:
         plain = io.BufferedReader(_Fetched(stored), _BUFFER_BYTES)
@@ -140,7 +155,8 @@ def decode(stored: BinaryIO, line_delimited: bool = False) -> Iterator[str | Non
             yield next(lines, "")
             yield from lines
         else:
-            yield text.read()
+            while piece := text.read(_PIECE_CHARACTERS):
+                yield piece
     except (OSError, EOFError, UnicodeError, zlib.error):
         yield None
 
@@ -154,15 +170,12 @@ class _Fetched(io.RawIOBase):
     def readable(self) -> bool:
         return True
 
-    def readall(self) -> bytes:
-        return self._fetch(None)
-
     def readinto(self, buffer) -> int:
         chunk = self._fetch(len(buffer))
         buffer[: len(chunk)] = chunk
         return len(chunk)
 
-    def _fetch(self, size: int | None) -> bytes:
+    def _fetch(self, size: int) -> bytes:
         try:
             return self._stream.read(size)
         except OSError as error:
@@ -171,3 +184,15 @@ class _Fetched(io.RawIOBase):
 
 def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(schema)))
+
+
+def _text_batch(rows: list[tuple]) -> pa.RecordBatch:
+    """Build a batch around the texts' bytes, so that a text that goes alone is not copied."""
+    paths, times, contents = ([row[column] for row in rows] for column in range(len(TEXT)))
+    readable = pa.array([content is not None for content in contents], pa.bool_())
+    ends = accumulate(len(content or b"") for content in contents)
+    offsets = pa.array([0, *ends], pa.int32())
+    data = pa.py_buffer(b"".join(filter(None, contents)))
+    buffers = [readable.buffers()[1], offsets.buffers()[1], data]
+    texts = pa.Array.from_buffers(pa.string(), len(rows), buffers)
+    return pa.record_batch([paths, times, texts], schema=TEXT)

@@ -128,6 +128,30 @@ def test_batches_are_bounded_by_decoded_bytes_whatever_the_files_form(tmp_path):
     assert contents(batches) == [text] * 60
 
 
+@pytest.mark.parametrize("encoding", ["utf-8", "utf-8-sig", "utf-16", "utf-16-be", "utf-32"])
+@pytest.mark.parametrize("stored", [bytes, gzip.compress], ids=["plain", "gzip"])
+def test_a_large_file_is_held_only_once_whatever_its_form(tmp_path, encoding, stored):
+    text = "[" + '{"eventId": "é \N{FACE WITH THERMOMETER}"},\r\n' * 400_000 + "{}]"
+    assert contents(read_batches(tmp_path, {"large": stored(text.encode(encoding))})) == [text]
+    batches = read(f"file:{tmp_path}", [{"path": "large", "modified_at": None}], False)
+    rows, peak = rows_and_peak_bytes(batches)
+    assert rows == 1
+    assert peak < 1.5 * len(text.encode())
+
+
+def test_a_file_that_breaks_off_late_gives_none_of_its_text(tmp_path):
+    # The damage is made up for this test.
+    text = "{}" + " " * 2 * MEGABYTE + "é"
+    files = {
+        "cut gzip": gzip.compress(text.encode())[:-4],
+        "empty": "",
+        "cut utf-8": text.encode()[:-1],
+        "sound": "{}",
+        "cut utf-16": text.encode("utf-16")[:-1],
+    }
+    assert contents(read_batches(tmp_path, files)) == [None, "", None, "{}", None]
+
+
 @pytest.fixture
 def feed(spark):
     """300 deliveries of two tenants, ten of which were retried."""
