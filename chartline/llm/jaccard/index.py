@@ -32,6 +32,7 @@ from chartline.llm.arrays import (
 from chartline.llm.frames import settled
 from chartline.llm.jaccard.shingles import Sets, hashed_sets
 from chartline.llm.jaccard.signatures import Segments, Similarity
+from chartline.llm.memory import release_leftovers
 
 BLOCK_BYTES = 2 * 1024 * 1024
 # The most tallies of one key that a task adds up.
@@ -263,6 +264,7 @@ def _small_blocks(texts: DataFrame) -> tuple[DataFrame, int]:
 
 
 def _sets(block: pa.Table, similarity: Similarity) -> Sets:
+    release_leftovers()
     return hashed_sets(block["text"].combine_chunks(), similarity.shingle_words)
 
 
@@ -308,6 +310,7 @@ def _block(key: str, count: int) -> Column:
 
 def _first_of_each_digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Thin out copies within a task, so that a very common text does not swell its block."""
+    release_leftovers()
     seen = set()
     for batch in batches:
         for run in slices_by_bytes(batch["text"], BLOCK_BYTES):

@@ -21,6 +21,7 @@ from chartline.llm.frames import settled
 from chartline.llm.jaccard.index import shared_shingles
 from chartline.llm.jaccard.shingles import Sets, numbered_sets
 from chartline.llm.jaccard.signatures import Similarity
+from chartline.llm.memory import release_leftovers
 from chartline.operators.graph import connected_components
 from chartline.operators.joins import broadcast_if_small
 
@@ -171,6 +172,7 @@ def _tiles(lots: DataFrame, texts: DataFrame) -> GroupedData:
 
 def _similar(tile: pa.Table, similarity: Similarity) -> tuple[np.ndarray, ...]:
     """Give the sizes of a tile's sets, and probing row, listed row and overlap of similar pairs."""
+    release_leftovers()
     probes, listed = (np.flatnonzero(tile[role].to_numpy()) for role in ("probes", "listed"))
     sets = numbered_sets(tile["text"].combine_chunks(), similarity.shingle_words)
     common = _common_shingles(sets, probes, listed)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from chartline.llm.arrays import bytes_of, offsets_of, owners_of, ranges, slices_by_bytes
 from chartline.llm.frames import share, with_fields
+from chartline.llm.memory import release_leftovers
 
 UNDETERMINED = "und"
 
@@ -31,6 +32,8 @@ _EM_STEPS = 20
 _LEAST_LIKELIHOOD = 1e-3
 # The bytes of text in hand at once, times the number of languages.
 _WORK_BYTES = 8 * 1024 * 1024
+# The languages whose counts a task keeps between batches, at two megabytes each.
+_HELD_LANGUAGES = 32
 
 _PREDICTION = "lang_pred string, score double, lang_shares map<string, double>"
 
@@ -115,6 +118,7 @@ def _prediction(
 
     @F.arrow_udf(_PREDICTION)
     def language_mixture(texts: pa.Array) -> pa.Array:
+        release_leftovers()
         runs = slices_by_bytes(texts, slice_bytes)
         return pa.concat_arrays([predict(texts[rows], shared.value, penalty) for rows in runs])
 
@@ -207,14 +211,26 @@ def _fold(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add counts up over a task's batches. The language unseen for longest is the first to go."""
+    release_leftovers()
+    held = {}
     for batch in batches:
-        for language in batch["lang"].unique():
+        for language in batch["lang"].unique().to_pylist():
             texts = batch["text"].filter(pc.equal(batch["lang"], language))
             runs = slices_by_bytes(texts, _WORK_BYTES // 2)
             counts = sum(_Words(texts[rows]).ngram_counts() for rows in runs).astype(float)
-            seen = np.flatnonzero(counts)
-            columns = [pa.repeat(language.as_py(), len(seen)), seen, counts[seen]]
-            yield pa.record_batch(columns, ["lang", "bucket", "occurrences"])
+            held[language] = held.pop(language, 0) + counts
+            if len(held) > _HELD_LANGUAGES:
+                oldest = next(iter(held))
+                yield _count_rows(oldest, held.pop(oldest))
+    for language, counts in held.items():
+        yield _count_rows(language, counts)
+
+
+def _count_rows(language: str, counts: np.ndarray) -> pa.RecordBatch:
+    seen = np.flatnonzero(counts)
+    columns = [pa.repeat(language, len(seen)), seen, counts[seen]]
+    return pa.record_batch(columns, ["lang", "bucket", "occurrences"])
 
 
 def _smoothed(counts: np.ndarray) -> np.ndarray:

@@ -20,6 +20,7 @@ from pyspark.sql import SparkSession
 from chartline.llm.arrays import binary_column, bytes_of, offsets_of, slices_by_bytes
 from chartline.llm.frames import share
 from chartline.llm.memo import Memo
+from chartline.llm.memory import release_leftovers
 
 TOKEN_ID = np.dtype("<u4")
 
@@ -108,8 +109,8 @@ class ColumnTokenizer:
         Each gives its cuts, the ids of its distinct pieces, and which of those each piece is.
         """
         # Workers are reused, and their allocators keep what earlier batches and jobs have freed.
+        release_leftovers()
         pa.default_memory_pool().release_unused()
-        pa.system_memory_pool().release_unused()
         begin, reach = 0, self._batch_bytes
         while begin < len(data):
             window = data[begin : begin + reach]

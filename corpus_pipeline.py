@@ -3,6 +3,9 @@
 Each stage takes (spark, docs, sf_dir) and works on all that the one before it kept. All but the
 last return the columns that they were given, extra ones included, whatever their names. Texts are
 read whole, however long, and an empty table passes through as empty.
+
+The stages that send texts to Python limit the session's Arrow batches. As their results are lazy,
+the limit stays in force after they return.
 """
 
 import argparse
@@ -13,6 +16,7 @@ from chartline.llm import recipe
 from chartline.llm.exact_dedup import drop_copies
 from chartline.llm.jaccard.join import drop_near_copies
 from chartline.llm.language_id import keep_identified
+from chartline.llm.memory import use_small_batches
 from chartline.llm.mixing import mix_sources
 from chartline.llm.packing import pack_documents
 from chartline.llm.tables import documents
@@ -29,6 +33,7 @@ def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     so one with a null label, id or source stays, as do repeated rows. Texts that are null, empty or
     without a letter go. Where no row has a label, nothing else does.
     """
+    use_small_batches(spark)
     return keep_identified(docs, recipe.language_model(docs), min_score=0.5)
 
 
@@ -46,6 +51,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     It is the one with the smallest doc_id, null last; of rows that tie in that, one stays. Texts
     that are null or have no words are linked with nothing, and all stay.
     """
+    use_small_batches(spark)
     return drop_near_copies(docs)
 
 
@@ -63,6 +69,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     A null or empty text is the end id alone, and a repeated row is packed each time.
     """
+    use_small_batches(spark)
     sequences = pack_documents(docs, tokenizer_path(recipe.TRAINING_TOKENIZER), recipe.PACKING)
     return sequences.withColumn("doc_ids", sequences["pieces.doc_id"])
 
